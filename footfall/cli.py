@@ -1,0 +1,48 @@
+"""Compute each user's recency and frequency per page type from event and lookup CSV files."""
+
+import argparse
+import dataclasses
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
+
+from footfall.jobs.metrics_job import run_job
+from footfall.request import DEFAULT_OUTPUT, DEFAULT_PARTITIONS, InvalidRequest, JobOptions
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="footfall", description=__doc__)
+
+    request = parser.add_argument_group("request")
+    request.add_argument("-p", "--page-type", required=True, help="page types, such as 'news, movies'")
+    request.add_argument("-m", "--metric-type", required=True, help="'dur' (recency), 'fre' (frequency) or both")
+    request.add_argument("-t", "--time-window", required=True, help="windows in days, such as '30, 365'")
+    request.add_argument("-d", "--date-ref", required=True, help="reference date as day/month/year")
+
+    files = parser.add_argument_group("files")
+    files.add_argument("--events", default="data/fact.csv", help="event file or folder (%(default)s)")
+    files.add_argument("--lookup", default="data/lookup.csv", help="lookup file (%(default)s)")
+    files.add_argument("-o", "--output", help=f"result folder ({DEFAULT_OUTPUT})")
+    files.add_argument("--folder-only", action="store_true", help="do not also write OUTPUT.csv")
+
+    split = parser.add_argument_group("partitioning by user").add_mutually_exclusive_group()
+    split.add_argument("-np", "--n-partitions", help=f"least number of partitions ({DEFAULT_PARTITIONS})")
+    split.add_argument("--adaptive", action="store_true", help="let Spark choose their number")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the job. An invalid request ends the program before Spark is started or any data is read."""
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    try:
+        options = JobOptions.parse(
+            args.page_type, args.metric_type, args.time_window, args.date_ref, args.n_partitions, args.output
+        )
+    except InvalidRequest as error:
+        parser.error(str(error))
+    if args.adaptive:
+        options = dataclasses.replace(options, partitions=None)
+
+    spark = spark or SparkSession.builder.appName("footfall").getOrCreate()
+    run_job(spark, args.events, args.lookup, options, single_file=not args.folder_only)
