@@ -67,8 +67,8 @@ class FeedStore:
     def _add(self, deliveries: DataFrame, run: dt.date) -> None:
         (self._announced / run.isoformat()).touch()
         messages = readable_messages(deliveries).withColumn("event_date", event_day())
-        by_date = spread_by(messages, ["event_date"]).withColumn("run", date_literal(run))
-        write_folders(by_date, self._events_path, ["event_date", "run"])
+        with spread_by(messages, ["event_date"]) as by_date:
+            write_folders(by_date.withColumn("run", date_literal(run)), self._events_path, ["event_date", "run"])
         unreadable = deliveries.where(parse_feed_time(F.col("event_date")).isNull()).distinct()
         write_table(unreadable, f"{self._quarantine_path}/run={run.isoformat()}")
         (self._confirmed / run.isoformat()).touch()

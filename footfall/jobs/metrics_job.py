@@ -11,6 +11,7 @@ from footfall.plans.partitioning import user_partitions
 from footfall.request import JobOptions, MetricRequest
 from footfall.sinks.csv import join_csv_parts, write_metrics_csv
 from footfall.sources.csv import read_event_csv, read_lookup_csv
+from footfall.sources.tables import table_from_rows
 
 
 def run_job(
@@ -55,7 +56,8 @@ def compare_partitionings(
             timings.append((options, time.perf_counter() - started))
 
     row_counts = {options: read_result(spark, options.output, request).count() for options in dict(timings)}
-    measured = spark.createDataFrame(
+    measured = table_from_rows(
+        spark,
         [(options.partitions, row_counts[options], seconds) for options, seconds in timings],
         "n_partitions int, result_rows bigint, seconds double",
     )

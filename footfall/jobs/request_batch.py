@@ -1,9 +1,7 @@
 """Running a table of stored requests with a single pass over the log."""
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,13 +10,17 @@ from footfall.operators.enrich import has_type, typed_views
 from footfall.operators.history import daily_counts
 from footfall.operators.metrics import rf_metrics
 from footfall.operators.requests import parse_requests
+from footfall.plans.concurrency import map_concurrently
 from footfall.plans.lineage import materialize
 from footfall.request import MetricRequest
 from footfall.sinks.csv import write_metrics_csv
 from footfall.sinks.folders import write_table
+from footfall.sources.tables import table_from_rows
 
 log = logging.getLogger(__name__)
 
+_TOTALS_SCHEMA = "request_id bigint, column_no int, column_name string, result_rows bigint, total bigint"
+
 
 def run_requests(
     requests: DataFrame, views: DataFrame, lookup: DataFrame, output: str, concurrency: int = 4
@@ -44,8 +46,9 @@ def run_requests(
             valid[folder] = MetricRequest(row.page_types, row.metrics, row.windows, row.reference_date)
         else:
             log.info("Skipping request %s: %s", row.request_id, row.status)
-    if valid:
-        _write_results(valid, views, lookup, concurrency)
+    if not valid:
+        return table_from_rows(spark, [], _TOTALS_SCHEMA)
+    _write_results(valid, views, lookup, concurrency)
 
     columns = (
         parsed.where(F.col("status") == "ok")
@@ -63,23 +66,21 @@ def _write_results(
     latest = max(request.reference_date for request in requests.values())
     rollup = materialize(daily_counts(typed_views(views, lookup, page_types, latest)), "request-rollup")
 
-    def write(folder: str, request: MetricRequest) -> None:
+    def write(folder: str) -> None:
+        request = requests[folder]
         counted = rollup.where(has_type(request.page_types) & dated_before(request.reference_date))
         write_metrics_csv(rf_metrics(counted, request), folder)
 
-    with ThreadPoolExecutor(concurrency) as pool:
-        in_job_group = inheritable_thread_target(views.sparkSession)
-        for write_done in [pool.submit(in_job_group(write), *item) for item in requests.items()]:
-            write_done.result()
+    map_concurrently(views.sparkSession, write, requests, concurrency)
 
 
 def _column_totals(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
     """Rows and sum per request and position. Read as lines, results of any width share one scan."""
-    reader = spark.read.schema("value string, request_id bigint")
-    lines = (reader.option("basePath", root) if folders else reader).text(folders)
+    lines = spark.read.schema("value string, request_id bigint").option("basePath", root).text(folders)
     return (
         lines.where(F.col("value").rlike(r"\A-?\d*,"))
         .select("request_id", F.posexplode(F.split("value", ",")).alias("column_no", "field"))
+        .where(F.col("column_no") > 0)
         .groupBy("request_id", "column_no")
         .agg(F.count("*").alias("result_rows"), F.sum(F.nullif("field", F.lit("")).cast("bigint")).alias("total"))
     )

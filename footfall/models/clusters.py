@@ -1,13 +1,15 @@
 """User segments found by k-means on the logarithms of recency and frequency."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.plans.concurrency import map_concurrently
 from footfall.plans.lineage import cached
 from footfall.request import RECENCY, measure_name
 from footfall.sinks.folders import write_table
+from footfall.sources.tables import table_from_rows
 
 Centre = tuple[float, float]
 
@@ -29,12 +31,15 @@ def fit_centres(metrics: DataFrame, window: int, clusters: int, restarts: int =
         .sortWithinPartitions(*names)
         .select(array_to_vector(F.array(*_coordinates(window))).alias("features"), "users")
     )
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, weightCol="users", initSteps=clusters, maxIter=100, tol=1e-3, seed=seed).fit(points)
+
     with cached(points):
         centres = [row.features for row in points.take(clusters + 1)]
         if len(centres) > clusters:
-            k_means = KMeans(k=clusters, weightCol="users", initSteps=clusters, maxIter=100, tol=1e-3)
-            fits = (k_means.setSeed(seed).fit(points) for seed in range(restarts))
-            centres = min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()
+            fits = map_concurrently(metrics.sparkSession, fit, range(restarts))
+            centres = min(fits, key=lambda model: model.summary.trainingCost).clusterCenters()
     return sorted((float(x), float(y)) for x, y in centres)
 
 
@@ -47,7 +52,7 @@ def assign_clusters(metrics: DataFrame, window: int, centres: list[Centre]) -> D
 
 def save_centres(spark: SparkSession, centres: list[Centre], path: str) -> None:
     rows = [(number, *centre) for number, centre in enumerate(centres)]
-    write_table(spark.createDataFrame(rows, "cluster_no int, log_dur double, log_fre double").coalesce(1), path)
+    write_table(table_from_rows(spark, rows, "cluster_no int, log_dur double, log_fre double").coalesce(1), path)
 
 
 def load_centres(spark: SparkSession, path: str) -> list[Centre]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import date_literal, dated_before
 from footfall.operators.enrich import has_type
-from footfall.operators.metrics import request_aggregates
+from footfall.operators.metrics import aggregate_request
 from footfall.request import RECENCY, MetricRequest, measure_name
 
 ROLLUP_KEYS = ("user_id", "webpage_type", "event_date")
@@ -29,14 +29,13 @@ def metrics_at_dates(rollup: DataFrame, request: MetricRequest, dates: Sequence[
     The rollup is shuffled once, before its rows are repeated for the dates that they precede.
     """
     all_dates = F.array(*map(date_literal, sorted(set(dates))))
-    return (
+    dated = (
         rollup.where(has_type(request.page_types) & dated_before(max(dates)))
         .repartition("user_id")
         .withColumn("reference_date", F.explode(all_dates))
         .where(F.col("event_date") < F.col("reference_date"))
-        .groupBy("reference_date", "user_id")
-        .agg(*request_aggregates(request, F.datediff("reference_date", "event_date")))
     )
+    return aggregate_request(dated, ["reference_date", "user_id"], request, F.datediff("reference_date", "event_date"))
 
 
 def point_in_time_metrics(rollup: DataFrame, windows: Sequence[int]) -> DataFrame:

@@ -34,18 +34,20 @@ def rf_metrics(events: DataFrame, request: MetricRequest) -> DataFrame:
     is_wide = len(request.page_types) > 1 and len(request.columns) > MAX_SINGLE_STAGE_COLUMNS
     if is_wide and not events.isStreaming:
         return widen(user_type_metrics(events, request.reference_date, request.frequency_windows), request)
-    return _weighted(events).groupBy("user_id").agg(*request_aggregates(request, age_at(request.reference_date)))
+    return aggregate_request(_weighted(events), ["user_id"], request, age_at(request.reference_date))
 
 
-def request_aggregates(request: MetricRequest, age: Column) -> list[Column]:
-    """One aggregate over typed views for each column of the request."""
-    ages = {name: F.when(F.col("webpage_type") == name, age) for name in request.page_types}
+def aggregate_request(typed: DataFrame, keys: Sequence[str], request: MetricRequest, age: Column) -> DataFrame:
+    """All columns of a request in one aggregation, so that only one partial row per key and task is shuffled."""
+    # With an age column per type, a view's type is compared once instead of once for every window.
+    ages = {name: f"age_{position}" for position, name in enumerate(request.page_types)}
+    aged = typed.withColumns({ages[name]: F.when(F.col("webpage_type") == name, age) for name in ages})
     aggregates = []
     for column in request.columns:
-        type_age = ages[column.page_type]
+        type_age = F.col(ages[column.page_type])
         value = F.nullifzero(recency(type_age)) if column.is_recency else frequency(type_age, column.window)
         aggregates.append(value.alias(column.name))
-    return aggregates
+    return aged.groupBy(*keys).agg(*aggregates)
 
 
 def user_type_metrics(events: DataFrame, reference_date: dt.date, windows: Sequence[int]) -> DataFrame:

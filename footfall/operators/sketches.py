@@ -64,12 +64,15 @@ def frequent_users(views: DataFrame, share: float) -> DataFrame:
     if not 0 < share <= 1:
         raise ValueError("share must be above 0 and at most 1")
     counters, most_users = math.ceil(12 / share), math.ceil(2 / share)
+    fill = F.expr(f"approx_top_k_accumulate(user_id, {counters})")
+    merge = F.expr(f"approx_top_k_combine(sketch, {counters})")
+    # The last merge groups by a constant: without any key it would also run on no rows, and fail.
     return (
         identified(views)
         .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
-        .agg(F.expr(f"approx_top_k_accumulate(user_id, {counters})").alias("sketch"), F.count("*").alias("total"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("total").alias("total"))
-        .where(F.col("total") > 0)
+        .agg(fill.alias("sketch"), F.count("*").alias("total"))
+        .groupBy(F.lit(True))
+        .agg(merge.alias("sketch"), F.sum("total").alias("total"))
         .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_users})")), "total")
         .where(F.col("count") >= F.col("total") * (0.75 * share))
         .select(F.col("item").alias("user_id"), F.col("count").alias("approx_views"))

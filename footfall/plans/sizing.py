@@ -28,10 +28,16 @@ def broadcast_if_small(df: DataFrame, max_bytes: int | None = None) -> DataFrame
 
 
 def task_count(df: DataFrame, fraction: float = 1.0) -> int:
-    """How many tasks suit a fraction of the data: one per core, but each with 1 to 128 MiB of input."""
+    """How many tasks suit a fraction of the data: one per core, but each with 0.2 to 64 MiB of input."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(df)
     if size is None:
         return cores
-    mebibytes = max(size * fraction / MEBIBYTE, 1)
-    return math.ceil(max(min(cores, mebibytes), mebibytes / 128))
+    mebibytes = size * fraction / MEBIBYTE
+    return math.ceil(max(1, min(cores, mebibytes / 0.2), mebibytes / 64))
+
+
+def fits_on_heap(df: DataFrame) -> bool:
+    """Whether the cluster could hold a few objects for each row: true up to 8 MiB of input per core."""
+    size = estimated_bytes(df)
+    return size is not None and size <= 8 * MEBIBYTE * df.sparkSession.sparkContext.defaultParallelism

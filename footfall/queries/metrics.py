@@ -25,7 +25,7 @@ from footfall.queries.presets import (
 from footfall.queries.sql_parts import ANY_TYPE, DELIVERIES, MAIN_TYPE, counted_views, wide_metrics
 from footfall.request import FREQUENCY, RECENCY, MetricRequest
 from footfall.sources.feed import parse_times
-from footfall.sources.tables import lookup_from_rows, read_log, read_table
+from footfall.sources.tables import read_log, read_table, table_from_rows
 
 
 def rf_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ RF_METRICS_TEXT_TIMES_SQL = wide_metrics(counted_views("2019-10-12", views=DELIV
 def rf_metrics_inline_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics over product events, grouped into browsing and converting by a lookup given as rows."""
     stages = [("click", "browse"), ("view", "browse"), ("purchase", "convert"), ("signup", "convert")]
-    lookup = lookup_from_rows(spark, stages, "web_pageid string, webpage_type string")
+    lookup = table_from_rows(spark, stages, "web_pageid string, webpage_type string")
     views = read_table(spark, data_dir, "events").select(
         "user_id", F.col("ts").alias("event_date"), F.col("event_type").alias("web_pageid")
     )

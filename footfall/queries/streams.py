@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.plans.sizing import task_count
+from footfall.plans.sizing import fits_on_heap, task_count
 from footfall.queries.files import event_files
 from footfall.queries.presets import LONG_WINDOWS, MAIN_TYPES, both_metrics
 from footfall.queries.sql_parts import (
@@ -156,7 +156,7 @@ GROUP BY hour_start
 def _replayed(
     spark: SparkSession, data_dir: str, name: str, order_by: str | None = None
 ) -> tuple[DataFrame, StreamOptions]:
-    """A table as a stream, and options that size the state's partitions to its batches."""
+    """A table as a stream, and options that suit the state to its size."""
     table = read_table(spark, data_dir, name)
     stream = replay(table, working_folder(spark, "inbox"), _REPLAY_BATCHES, order_by)
-    return stream, StreamOptions(partitions=task_count(table, 1 / _REPLAY_BATCHES))
+    return stream, StreamOptions(partitions=task_count(table, 1 / _REPLAY_BATCHES), large_state=not fits_on_heap(table))

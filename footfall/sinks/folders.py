@@ -1,9 +1,11 @@
 """Output folders that a rerun replaces."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from footfall.plans.settings import session_settings
 from footfall.storage.paths import SharedPath
 
 # What Spark leaves in an output folder, whether the write finished or not.
@@ -22,16 +24,26 @@ def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
-def spread_by(df: DataFrame, folders: Sequence[str]) -> DataFrame:
-    """Gather each folder's rows into few files, while adaptive execution splits up outsized folders."""
-    return df.hint("rebalance", *folders) if folders else df
-
-
 def write_table(df: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
     """Replace a Parquet table, with one folder per value of the ``folders`` columns."""
-    replacing(spread_by(df, folders), path).partitionBy(list(folders)).parquet(path)
+    with spread_by(df, folders) as rows:
+        replacing(rows, path).partitionBy(list(folders)).parquet(path)
 
 
 def write_folders(df: DataFrame, path: str, folders: Sequence[str]) -> None:
     """Replace only those folders of a Parquet table for which there are rows."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folders).parquet(path)
+
+
+@contextmanager
+def spread_by(df: DataFrame, folders: Sequence[str]) -> Iterator[DataFrame]:
+    """Arrange rows for a write inside the block: few files per folder, but no folder too much for a task.
+
+    Adaptive execution splits an outsized folder over several tasks. It is kept from merging all small
+    ones into one task, because opening a file costs time however little goes into it.
+    """
+    if not folders:
+        yield df
+        return
+    with session_settings(df.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        yield df.hint("rebalance", *folders)

@@ -1,7 +1,8 @@
-"""Parquet tables and lookups given as rows."""
+"""Parquet tables and small tables given as rows."""
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -36,11 +37,15 @@ def read_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "page_views"), read_table(spark, data_dir, "page_lookup")
 
 
-def lookup_from_rows(
-    spark: SparkSession, rows: Sequence[tuple], schema: str | Sequence[str] = SCHEMAS["page_lookup"]
-) -> DataFrame:
-    """A lookup from ``(page, type)`` pairs. Given only column names as schema, the types are inferred."""
-    return spark.createDataFrame(rows, schema)
+def table_from_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str | Sequence[str]) -> DataFrame:
+    """A small table, such as a lookup, from rows in memory. Given only column names, types are inferred.
+
+    Sent as Arrow data the rows become part of the plan, so Spark knows their size and can broadcast them.
+    """
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else None
+    names = schema if declared is None else declared.names
+    columns = {name: [row[position] for row in rows] for position, name in enumerate(names)}
+    return spark.createDataFrame(pa.table(columns), declared)
 
 
 def read_folders(spark: SparkSession, root: str, schema: StructType | str, names: Sequence[str]) -> DataFrame:

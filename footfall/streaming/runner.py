@@ -9,9 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from footfall.plans.settings import session_settings
 from footfall.storage.versioned import VersionedTable
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
-    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
 }
 
@@ -21,12 +22,14 @@ class StreamOptions:
     """How a stream is run.
 
     With an ``interval`` such as ``"1 minute"`` it runs until stopped; without, it works off what has
-    arrived and ends. ``partitions`` is the number of partitions of its state, by default the session's
-    shuffle partitions. Spark fixes it at the first start.
+    arrived and ends. Its state has ``partitions`` partitions, by default as many as the session's
+    shuffles. With ``large_state`` it is kept in RocksDB, which is slower than the session's default store
+    but not limited by the heap. Spark fixes both at the first start.
     """
 
     interval: str | None = None
     partitions: int | None = None
+    large_state: bool = True
 
 
 def start_stream(
@@ -35,9 +38,9 @@ def start_stream(
     options: StreamOptions,
     sink: Callable[[DataStreamWriter], DataStreamWriter],
 ) -> StreamingQuery:
-    """Start a stream. Its state is kept in RocksDB, off the heap, unless the session names another store."""
+    """Start a stream to the sink that ``sink`` sets up, resuming from the checkpoint if there is one."""
     spark = stream.sparkSession
-    settings = {} if spark.conf.get(_STATE_PROVIDER, None) else dict(_STATE_ON_DISK)
+    settings = dict(_STATE_ON_DISK) if options.large_state else {}
     if options.partitions:
         settings["spark.sql.shuffle.partitions"] = options.partitions
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
@@ -73,7 +76,10 @@ def write_to_table(
     def sink(writer: DataStreamWriter) -> DataStreamWriter:
         return writer.outputMode(output_mode).foreachBatch(write_once)
 
-    return start_stream(stream, f"{table.path}/_checkpoint", options, sink)
+    # Only in append mode can a batch without input have output. Otherwise it would just add an empty version.
+    idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": output_mode == "append"}
+    with session_settings(stream.sparkSession, idle_batches):
+        return start_stream(stream, f"{table.path}/_checkpoint", options, sink)
 
 
 def await_all(queries: list[StreamingQuery]) -> None:

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,7 +34,7 @@ class LiveVisits:
         self.open = VersionedTable(spark, f"{path}/open", _OPEN_SCHEMA)
 
     def start(self, feed: DataFrame, options: StreamOptions) -> list[StreamingQuery]:
-        return [write_to_table(timely_views(identified(feed)), self.open, "append", options, self._advance)]
+        return [write_to_table(timely_views(identified(feed)), self.open, "update", options, self._advance)]
 
     def read(self) -> DataFrame:
         """All visits so far, finished or still open."""
@@ -49,28 +49,27 @@ class LiveVisits:
             (received,) = views.agg(F.max("received_at")).first()
             if received is None:
                 return
-            can_grow = F.col("last_view") >= time_literal(received - MAX_DELAY - self._gap)
-            with cached(self._merged_with_open(views)) as pages:
-                visit = ["user_id", "visit_start"]
-                still_open = pages.where(can_grow).select(*visit).distinct()
-                self.finished.upsert(_summarize(pages.join(still_open, visit, "left_anti")), batch_id)
-                self.open.replace(pages.join(still_open, visit, "left_semi"), batch_id)
+            with cached(self._merged_with_open(views, received - MAX_DELAY)) as pages:
+                self.finished.upsert(_summarize(pages.where(~F.col("is_open"))), batch_id)
+                self.open.replace(pages.where("is_open").drop("is_open"), batch_id)
 
-    def _merged_with_open(self, views: DataFrame) -> DataFrame:
-        """Take each new view as a visit of its own, and fuse all visits that touch."""
+    def _merged_with_open(self, views: DataFrame, complete_until: dt.datetime) -> DataFrame:
+        """Take each new view as a visit of its own, fuse all visits that touch, and mark those still open."""
         moment = F.col("event_date")
         arrivals = views.select(
             "user_id", moment.alias("visit_start"), "web_pageid", moment.alias("last_view"), F.lit(1).alias("views")
         )
-        pages = self.open.read().unionByName(arrivals).withColumn("slot", time_slot(F.col("visit_start"), self._gap))
+        pages = arrivals.unionByName(self.open.read()).withColumn("slot", time_slot(F.col("visit_start"), self._gap))
         spans = pages.groupBy("user_id", "slot").agg(
             F.min("visit_start").alias("first_view"), F.max("last_view").alias("last_view")
         )
-        fused = with_visit_start(spans, self._gap).select("user_id", "slot", "visit_start")
+        visit_end = F.max("last_view").over(Window.partitionBy("user_id", "visit_start"))
+        is_open = visit_end >= time_literal(complete_until - self._gap)
+        fused = with_visit_start(spans, self._gap).select("user_id", "slot", "visit_start", is_open.alias("is_open"))
         return (
             pages.drop("visit_start")
             .join(fused, ["user_id", "slot"])
-            .groupBy("user_id", "visit_start", "web_pageid")
+            .groupBy("user_id", "visit_start", "is_open", "web_pageid")
             .agg(F.max("last_view").alias("last_view"), F.sum("views").alias("views"))
         )
 
