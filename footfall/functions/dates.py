@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 _EPOCH = dt.datetime(1970, 1, 1)
 
 
+def days_before(day: dt.date, days: int) -> dt.date:
+    """An earlier date. A window longer than the calendar reaches back to its first day."""
+    return dt.date.fromordinal(max(day.toordinal() - days, 1))
+
+
 def date_literal(day: dt.date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 

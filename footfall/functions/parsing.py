@@ -1,6 +1,8 @@
 """Strict parsers for the text fields of the logs. Whatever is not exactly in form becomes null."""
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # How event CSV files write the time of a view.
@@ -36,10 +38,11 @@ def parse_feed_time(text: Column) -> Column:
     return F.when(matches(text, rf"{_YEAR}-\d\d-\d\d {_CLOCK}"), text.try_cast("timestamp_ntz"))
 
 
-def evaluated_once(**columns: Column) -> Column:
-    """The named columns, in a form that later filters cannot be pushed into.
+def with_parsed(rows: DataFrame, name: str, parse: Callable[[Column], Column]) -> DataFrame:
+    """Replace a text column with its parsed value, which is worked out once per row.
 
-    The optimizer copies a projected expression into every filter and join condition that uses it, so a
-    text field would be parsed several times per row. It leaves the output of a generator alone.
+    The optimizer copies a projected expression into every filter and join condition that uses it, and
+    each copy would parse the text anew. It leaves the output of a generator alone.
     """
-    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+    value = F.explode(F.array(parse(F.col(name)))).alias(name)
+    return rows.select(*(value if column == name else column for column in rows.columns))

@@ -16,6 +16,12 @@ from footfall.sources.tables import read_folders
 from footfall.storage.paths import SharedPath
 
 
+def month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
+    """The first days of months from one date to another, both included."""
+    days = (first + dt.timedelta(days=offset) for offset in range((last - first).days + 1))
+    return [day for day in days if day.day == 1]
+
+
 class SnapshotHistory:
     """A request's results for many dates. A snapshot is complete once its folder holds ``_SUCCESS``."""
 
@@ -48,7 +54,8 @@ class SnapshotHistory:
     def read(self) -> DataFrame:
         """All complete snapshots."""
         schema = StructType([StructField("reference_date", DateType()), *metrics_schema(self._request)])
-        return read_folders(self._spark, self._path, schema, list(map(_folder, self.complete_dates()))).to(schema)
+        folders = [_folder(day) for day in self.complete_dates()]
+        return read_folders(self._spark, self._path, schema, folders).to(schema)
 
 
 def _folder(day: dt.date) -> str:

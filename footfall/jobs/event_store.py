@@ -24,7 +24,10 @@ def write_date_store(views: DataFrame, path: str) -> None:
 
 def read_date_store(spark: SparkSession, path: str, before: dt.date | None = None) -> DataFrame:
     """The stored log. Given ``before``, the folders of that day and later ones are not even listed."""
-    names = SharedPath(spark, path).names("event_date=*" if before is None else "event_date=[0-9]*")
+    store = SharedPath(spark, path)
+    if not store.exists():
+        raise FileNotFoundError(path)
+    names = store.names("event_date=*" if before is None else "event_date=[0-9]*")
     if before is not None:
         names = [name for name in names if name < f"event_date={before.isoformat()}"]
     return read_folders(spark, path, _EVENT_SCHEMA, names)
@@ -68,7 +71,8 @@ class FeedStore:
         (self._announced / run.isoformat()).touch()
         messages = readable_messages(deliveries).withColumn("event_date", event_day())
         with spread_by(messages, ["event_date"]) as by_date:
-            write_folders(by_date.withColumn("run", date_literal(run)), self._events_path, ["event_date", "run"])
+            of_run = by_date.withColumn("run", date_literal(run))
+            write_folders(of_run, self._events_path, ["event_date", "run"])
         unreadable = deliveries.where(parse_feed_time(F.col("event_date")).isNull()).distinct()
         write_table(unreadable, f"{self._quarantine_path}/run={run.isoformat()}")
         (self._confirmed / run.isoformat()).touch()

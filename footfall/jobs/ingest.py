@@ -1,23 +1,45 @@
 """Strict intake of raw event lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.quality import check_event_lines
-from footfall.plans.lineage import cached
 from footfall.sinks.folders import write_table
 
-EVENT_COLUMNS = ("user_id", "event_date", "web_pageid")
-ORIGIN_COLUMNS = ("file_name", "line_no", "line_text")
+_EVENT_COLUMNS = ("user_id", "event_date", "web_pageid")
+_ORIGIN_COLUMNS = ("file_name", "line_no", "line_text")
+_SCHEMA = (
+    "user_id bigint, event_date date, web_pageid bigint, "
+    "file_name string, line_no bigint, line_text string, reason string, verdict string"
+)
 
 
-def quarantine_bad_lines(lines: DataFrame, events_path: str, quarantine_path: str) -> None:
-    """Write complete events as a typed table, and all other lines with origin and reason to a quarantine.
+class CheckedEvents:
+    """Event lines sorted into complete, typed events and a quarantine.
 
-    Lines are parsed once for both tables; in between, only the rejected ones keep their text.
+    The two lie in the folders ``verdict=accepted`` and ``verdict=rejected``. One write fills both, so the
+    lines are parsed once, nothing has to be cached, and a stop cannot leave one ahead of the other.
     """
-    is_rejected = F.isnotnull("reason")
-    origin = (F.when(is_rejected, F.col(name)).alias(name) for name in ORIGIN_COLUMNS)
-    with cached(check_event_lines(lines).select(*EVENT_COLUMNS, *origin, "reason")) as checked:
-        write_table(checked.where(~is_rejected).select(*EVENT_COLUMNS), events_path)
-        write_table(checked.where(is_rejected).select(*ORIGIN_COLUMNS, "reason"), quarantine_path)
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._path = path
+
+    def replace(self, lines: DataFrame) -> None:
+        """Check archived lines and store them in place of earlier ones."""
+        is_rejected = F.isnotnull("reason")
+        verdict = F.when(is_rejected, "rejected").otherwise("accepted").alias("verdict")
+        origin = (F.when(is_rejected, F.col(name)).alias(name) for name in _ORIGIN_COLUMNS)
+        checked = check_event_lines(lines).select(*_EVENT_COLUMNS, *origin, "reason", verdict)
+        write_table(checked, self._path, ["verdict"], regroup=False)
+
+    def events(self) -> DataFrame:
+        """The accepted lines as a log in which no field is null."""
+        return self._with_verdict("accepted").select(*_EVENT_COLUMNS)
+
+    def quarantine(self) -> DataFrame:
+        """The rejected lines, each with its place, its text and the first ``reason`` against it."""
+        return self._with_verdict("rejected").select(*_ORIGIN_COLUMNS, "reason")
+
+    def _with_verdict(self, verdict: str) -> DataFrame:
+        return self._spark.read.schema(_SCHEMA).parquet(self._path).where(F.col("verdict") == verdict)

@@ -1,0 +1,137 @@
+"""Load tests: an enlarged log, and timings from which to choose a partitioning and a layout."""
+
+import time
+from collections.abc import Callable, Hashable, Mapping, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from footfall.jobs.event_store import read_date_store, write_date_store
+from footfall.jobs.metrics_job import read_result, run_job
+from footfall.jobs.rollup_store import RollupStore
+from footfall.jobs.user_store import UserStore, bucket_count
+from footfall.operators.amplify import user_copier
+from footfall.operators.enrich import typed_views
+from footfall.operators.history import metrics_from_rollup
+from footfall.operators.metrics import metrics_from_log
+from footfall.request import JobOptions, MetricRequest
+from footfall.sinks.csv import write_event_csv, write_metrics_csv
+from footfall.sinks.folders import write_table
+from footfall.sources.csv import read_event_fields
+from footfall.sources.tables import table_from_rows
+from footfall.storage.workspace import working_table_name
+
+
+def write_amplified_log(views: DataFrame, path: str, copies: int) -> DataFrame:
+    """Write copies of a log as event files, each copy but the first under new user ids.
+
+    Returns every source user's id in each copy, with the number of lines found for it in the files.
+    """
+    copy_users = user_copier(views, copies)
+    write_event_csv(copy_users(views), path, folders=["copy_no"])
+
+    lines = read_event_fields(views.sparkSession, path, "copy_no int").withColumn("is_line", F.lit(True))
+    return (
+        copy_users(views.select("user_id").distinct())
+        .unionByName(lines, allowMissingColumns=True)
+        .groupBy("copy_no", "user_id")
+        .agg(F.max("source_user_id").alias("source_user_id"), F.count("is_line").alias("views"))
+        .select("copy_no", "source_user_id", "user_id", "views")
+    )
+
+
+def compare_partitionings(
+    spark: SparkSession,
+    events_path: str,
+    lookup_path: str,
+    request: MetricRequest,
+    output: str,
+    settings: Sequence[int | None] = (None, 8, 16, 32, 64),
+    runs: int = 5,
+) -> DataFrame:
+    """Time the whole job under each number of user partitions; ``None`` leaves the number to Spark.
+
+    Returns one row per setting with its times, how it compares with the fastest, and its number of
+    result rows as a check.
+    """
+    options = {count: JobOptions(request, count, f"{output}/{count or 'adaptive'}") for count in settings}
+    jobs = {count: partial(run_job, spark, events_path, lookup_path, options[count]) for count in settings}
+    rows = [
+        (count, read_result(spark, options[count].output, request).count(), seconds)
+        for count, seconds in _time_in_turns(jobs, runs).items()
+    ]
+    return _summarize(spark, rows, "n_partitions int, result_rows bigint")
+
+
+def compare_layouts(
+    views: DataFrame, lookup: DataFrame, request: MetricRequest, output: str, runs: int = 3
+) -> DataFrame:
+    """Store a log in each layout, then time the request on each and on the log ``as_given``.
+
+    Returns what ``compare_partitionings`` does, and the ``build_seconds`` that a layout must earn back.
+    """
+    spark = views.sparkSession
+    typed = typed_views(views, lookup)
+    flat, by_date = f"{output}/parquet", f"{output}/by_date"
+    rollup = RollupStore(spark, f"{output}/rollup")
+    by_user = UserStore(spark, working_table_name("by_user"), f"{output}/by_user")
+    builds = {
+        "parquet": lambda: write_table(views, flat),
+        "by_date": lambda: write_date_store(views, by_date),
+        "rollup": lambda: rollup.rebuild(typed),
+        "by_user": lambda: by_user.rebuild(typed, bucket_count(views)),
+    }
+    build_seconds = {"as_given": 0.0} | {layout: _seconds(build) for layout, build in builds.items()}
+
+    day = request.reference_date
+    answers = {
+        "as_given": lambda: metrics_from_log(views, lookup, request),
+        "parquet": lambda: metrics_from_log(spark.read.schema(views.schema).parquet(flat), lookup, request),
+        "by_date": lambda: metrics_from_log(read_date_store(spark, by_date, day), lookup, request),
+        "rollup": lambda: metrics_from_rollup(rollup.read(day), request),
+        "by_user": lambda: metrics_from_rollup(by_user.read(), request),
+    }
+
+    def deliver(layout: str) -> None:
+        write_metrics_csv(answers[layout](), f"{output}/results/{layout}")
+
+    timings = _time_in_turns({layout: partial(deliver, layout) for layout in answers}, runs)
+    rows = []
+    for layout, seconds in timings.items():
+        result = read_result(spark, f"{output}/results/{layout}", request)
+        rows.append((layout, result.count(), build_seconds[layout], seconds))
+    return _summarize(spark, rows, "layout string, result_rows bigint, build_seconds double")
+
+
+def _seconds(job: Callable[[], None]) -> float:
+    started = time.perf_counter()
+    job()
+    return time.perf_counter() - started
+
+
+def _time_in_turns(jobs: Mapping[Hashable, Callable[[], None]], runs: int) -> dict[Hashable, list[float]]:
+    """The jobs take turns, so that warm-up and load from other work fall on all alike."""
+    timings = {name: [] for name in jobs}
+    for _ in range(runs):
+        for name, job in jobs.items():
+            timings[name].append(_seconds(job))
+    return timings
+
+
+def _summarize(spark: SparkSession, rows: list[tuple], labels: str) -> DataFrame:
+    """Statistics for rows that hold the columns declared in ``labels``, then a list of seconds."""
+    timings = table_from_rows(spark, rows, f"{labels}, seconds array<double>")
+    fastest = F.min("median_seconds").over(Window.partitionBy())
+    return (
+        timings.withColumn("seconds", F.explode("seconds"))
+        .groupBy(*timings.columns[:-1])
+        .agg(
+            F.count("*").alias("runs"),
+            F.avg("seconds").alias("mean_seconds"),
+            F.median("seconds").alias("median_seconds"),
+            F.min("seconds").alias("min_seconds"),
+            F.max("seconds").alias("max_seconds"),
+        )
+        .withColumn("slowdown", F.col("median_seconds") / fastest)
+    )

@@ -1,74 +1,35 @@
 """The metrics job from end to end: event and lookup CSV files in, recency and frequency out."""
 
-import time
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.metrics import metrics_from_log, metrics_schema
 from footfall.plans.partitioning import user_partitions
 from footfall.request import JobOptions, MetricRequest
 from footfall.sinks.csv import join_csv_parts, write_metrics_csv
 from footfall.sources.csv import read_event_csv, read_lookup_csv
-from footfall.sources.tables import table_from_rows
 
 
 def run_job(
     spark: SparkSession, events_path: str, lookup_path: str, options: JobOptions, single_file: bool = True
+) -> None:
+    """Read event and lookup CSV files, and deliver the requested metrics."""
+    views, lookup = read_event_csv(spark, events_path), read_lookup_csv(spark, lookup_path)
+    deliver_metrics(views, lookup, options, single_file)
+
+
+def deliver_metrics(
+    views: DataFrame, lookup: DataFrame, options: JobOptions, single_file: bool = True
 ) -> None:
     """Write the requested metrics to the folder ``options.output`` and, if wanted, to ``<output>.csv``.
 
     A rerun replaces both.
     """
-    views, lookup = read_event_csv(spark, events_path), read_lookup_csv(spark, lookup_path)
     with user_partitions(views, options.partitions):
         write_metrics_csv(metrics_from_log(views, lookup, options.request), options.output)
     if single_file:
-        join_csv_parts(spark, options.output, f"{options.output.rstrip('/')}.csv")
+        join_csv_parts(views.sparkSession, options.output, f"{options.output.rstrip('/')}.csv")
 
 
 def read_result(spark: SparkSession, path: str, request: MetricRequest) -> DataFrame:
     """Read a result back from its folder or its single file."""
     return spark.read.csv(path, metrics_schema(request), header=True, escape='"')
-
-
-def compare_partitionings(
-    spark: SparkSession,
-    events_path: str,
-    lookup_path: str,
-    request: MetricRequest,
-    output: str,
-    settings: Sequence[int | None] = (None, 8, 16, 32, 64),
-    runs: int = 5,
-) -> DataFrame:
-    """Time the whole job under each number of user partitions; ``None`` leaves the number to Spark.
-
-    The settings take turns, so that warm-up and load from other jobs fall on all alike. Returns one row
-    per setting with its times, how it compares with the fastest, and its number of result rows as a check.
-    """
-    timings = []
-    for _ in range(runs):
-        for partitions in settings:
-            options = JobOptions(request, partitions, f"{output}/{partitions or 'adaptive'}")
-            started = time.perf_counter()
-            run_job(spark, events_path, lookup_path, options)
-            timings.append((options, time.perf_counter() - started))
-
-    row_counts = {options: read_result(spark, options.output, request).count() for options in dict(timings)}
-    measured = table_from_rows(
-        spark,
-        [(options.partitions, row_counts[options], seconds) for options, seconds in timings],
-        "n_partitions int, result_rows bigint, seconds double",
-    )
-    return (
-        measured.groupBy("n_partitions", "result_rows")
-        .agg(
-            F.count("*").alias("runs"),
-            F.avg("seconds").alias("mean_seconds"),
-            F.median("seconds").alias("median_seconds"),
-            F.min("seconds").alias("min_seconds"),
-            F.max("seconds").alias("max_seconds"),
-        )
-        .withColumn("slowdown", F.col("median_seconds") / F.min("median_seconds").over(Window.partitionBy()))
-    )

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import age_at, dated_before
+from footfall.functions.dates import age_at, dated_before, days_before
 from footfall.functions.measures import column_named, frequency, recency
 from footfall.jobs.rollup_store import RollupStore
 from footfall.operators.enrich import typed_views
@@ -28,9 +28,13 @@ class DailyMetrics:
 
     def __init__(self, spark: SparkSession, path: str, request: MetricRequest) -> None:
         self._request = request
-        self._metrics = VersionedTable(spark, f"{path}/metrics", metrics_schema(request).add("change", "string"))
+        schema = metrics_schema(request).add("change", "string")
+        self._metrics = VersionedTable(spark, f"{path}/metrics", schema)
         self._counts = RollupStore(spark, f"{path}/daily_counts")
 
+    def is_initialized(self) -> bool:
+        return self._metrics.progress() is not None
+
     def reference_date(self) -> dt.date:
         """The date for which the stored metrics hold."""
         progress = self._metrics.progress()
@@ -45,7 +49,7 @@ class DailyMetrics:
         """Compute the table from the whole log, for the request's own reference date."""
         request, day = self._request, self._request.reference_date
         typed = typed_views(views, lookup, request.page_types, day)
-        oldest_needed = day - max(request.frequency_windows, default=0) * _ONE_DAY
+        oldest_needed = days_before(day, max((0, *request.frequency_windows)))
         self._counts.rebuild(typed.where(~dated_before(oldest_needed)), day - _ONE_DAY)
         self._metrics.replace(rf_metrics(typed, request).withColumn("change", F.lit("new")), day.toordinal())
 
@@ -61,13 +65,13 @@ class DailyMetrics:
 
         # After a stop, the counts may be ahead of the metrics.
         uncounted_from = self._counts.covered_through() + _ONE_DAY
-        arrivals = typed_views(views.where(~dated_before(uncounted_from)), lookup, self._request.page_types, new_date)
+        uncounted = views.where(~dated_before(uncounted_from))
+        arrivals = typed_views(uncounted, lookup, self._request.page_types, new_date)
         self._counts.add(arrivals, _days(uncounted_from, new_date), new_date - _ONE_DAY)
 
         entering = _days(old_date, new_date)
-        leaving = {
-            day - max(window - 1, 0) * _ONE_DAY for day in entering for window in self._request.frequency_windows
-        }
+        windows = self._request.frequency_windows
+        leaving = {days_before(day, max(window - 1, 0)) for day in entering for window in windows}
         moved_on = self._moved_on(self._counts.read_days(entering | leaving), old_date, new_date)
         self._metrics.replace(moved_on, new_date.toordinal())
 
@@ -84,7 +88,8 @@ class DailyMetrics:
                 effects.append(recency(new_age).alias(effect))
                 values.append(F.least(stored + (new_date - old_date).days, effect).alias(column.name))
             else:
-                effects.append((frequency(new_age, column.window) - frequency(old_age, column.window)).alias(effect))
+                gain = frequency(new_age, column.window) - frequency(old_age, column.window)
+                effects.append(gain.alias(effect))
                 values.append((F.zeroifnull(stored) + F.zeroifnull(effect)).alias(column.name))
                 recounts.append(F.col(effect) != 0)
 

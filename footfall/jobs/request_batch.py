@@ -5,10 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import dated_before
-from footfall.operators.enrich import has_type, typed_views
-from footfall.operators.history import daily_counts
-from footfall.operators.metrics import rf_metrics
+from footfall.operators.enrich import typed_views
+from footfall.operators.history import daily_counts, metrics_from_rollup
 from footfall.operators.requests import parse_requests
 from footfall.plans.concurrency import map_concurrently
 from footfall.plans.lineage import materialize
@@ -67,9 +65,7 @@ def _write_results(
     rollup = materialize(daily_counts(typed_views(views, lookup, page_types, latest)), "request-rollup")
 
     def write(folder: str) -> None:
-        request = requests[folder]
-        counted = rollup.where(has_type(request.page_types) & dated_before(request.reference_date))
-        write_metrics_csv(rf_metrics(counted, request), folder)
+        write_metrics_csv(metrics_from_rollup(rollup, requests[folder]), folder)
 
     map_concurrently(views.sparkSession, write, requests, concurrency)
 
@@ -77,10 +73,11 @@ def _write_results(
 def _column_totals(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
     """Rows and sum per request and position. Read as lines, results of any width share one scan."""
     lines = spark.read.schema("value string, request_id bigint").option("basePath", root).text(folders)
+    value = F.nullif("field", F.lit("")).cast("bigint")
     return (
         lines.where(F.col("value").rlike(r"\A-?\d*,"))
         .select("request_id", F.posexplode(F.split("value", ",")).alias("column_no", "field"))
         .where(F.col("column_no") > 0)
         .groupBy("request_id", "column_no")
-        .agg(F.count("*").alias("result_rows"), F.sum(F.nullif("field", F.lit("")).cast("bigint")).alias("total"))
+        .agg(F.count("*").alias("result_rows"), F.sum(value).alias("total"))
     )

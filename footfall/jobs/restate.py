@@ -44,6 +44,9 @@ class _PublishedMetrics:
         fields += [StructField(name, LongType()) for pair in self._old_names.items() for name in pair[::-1]]
         self.table = VersionedTable(spark, f"{path}/metrics", StructType(fields), _KEYS)
 
+    def is_published(self) -> bool:
+        return self.table.progress() is not None
+
     def read(self) -> DataFrame:
         """The metrics with all corrections so far."""
         return self.table.read().drop(*self._old_names.values())
@@ -117,13 +120,14 @@ class LookupEditRestatement(_PublishedMetrics):
             self.lookup.replace(apply_edits(self.lookup.read(), edits), latest)
 
         pages = listing_changes(self.lookup.read(as_of=applied), self.lookup.read(as_of=latest))
+        measures = rf_aggregates(self._reference_date, self._windows)
         affected = (
             views.where(dated_before(self._reference_date))
             .join(broadcast_if_small(pages.where(has_type(self._page_types))), "web_pageid")
             .withColumnRenamed("listings", "views")
             .withColumn("event_date", F.when(F.col("views") > 0, F.col("event_date")))
             .groupBy(*_KEYS)
-            .agg(*rf_aggregates(self._reference_date, self._windows), F.bool_or("is_changed").alias("is_changed"))
+            .agg(*measures, F.bool_or("is_changed").alias("is_changed"))
             .where("is_changed")
             .drop("is_changed")
         )

@@ -24,7 +24,8 @@ class RollupStore:
 
     def rebuild(self, typed: DataFrame, through: dt.date | None = None) -> None:
         """Replace the rollup with that of these views. ``through`` is the last day of receipt they cover."""
-        self.table.replace(_with_month(daily_counts(typed)), through.toordinal() if through else _NOTHING_MERGED)
+        progress = through.toordinal() if through else _NOTHING_MERGED
+        self.table.replace(_with_month(daily_counts(typed)), progress)
 
     def covered_through(self) -> dt.date | None:
         """The last day whose deliveries are in the rollup."""
@@ -51,6 +52,7 @@ class RollupStore:
             *ROLLUP_KEYS, (F.col("views") + F.zeroifnull("earlier_views")).alias("views")
         )
         self.table.upsert(_with_month(totals), through.toordinal())
+        self.table.compact_if_due()
 
     def merge_feed(self, feed: DataFrame, lookup: DataFrame, through: dt.date) -> None:
         """Add the messages received since the last merge, up to a day whose deliveries are complete.
@@ -61,8 +63,9 @@ class RollupStore:
         if self.table.has_reached(through.toordinal()):
             return
         deliveries = received_on(feed, self.covered_through(), through)
-        days = parse_times(deliveries).select(event_day().alias("day")).dropna().distinct()
-        self.add(typed_views(readable_messages(deliveries), lookup), {row.day for row in days.collect()}, through)
+        # The calendar bounds these, and they let the merge skip all other days of the rollup.
+        days = {day for (day,) in parse_times(deliveries).select(event_day()).dropna().distinct().collect()}
+        self.add(typed_views(readable_messages(deliveries), lookup), days, through)
 
 
 def _with_month(rollup: DataFrame) -> DataFrame:

@@ -1,11 +1,17 @@
-"""User segments found by k-means on the logarithms of recency and frequency."""
+"""User segments found by k-means on the logarithms of recency and frequency.
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+K-means from a random start needs dozens of passes, and several starts to avoid a poor optimum. In two
+dimensions a grid of fixed size describes the users so well that all this searching can be done on it. The
+passes over the users themselves then only have to settle the best result, which takes two or three.
+"""
+
+from itertools import count
+from typing import NamedTuple
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.plans.concurrency import map_concurrently
 from footfall.plans.lineage import cached
 from footfall.request import RECENCY, measure_name
 from footfall.sinks.folders import write_table
@@ -13,51 +19,128 @@ from footfall.sources.tables import table_from_rows
 
 Centre = tuple[float, float]
 
-# Seeding draws per partition, so a fixed layout makes the fit the same on any cluster.
-_POINT_PARTITIONS = 8
+_GRID_STEPS = 128
+_MAX_ITERATIONS = 100
+# The fit is settled once moving the centres to their clusters' means moves at most this share of users.
+_SETTLED_SHARE = 0.005
+# Means are rounded, so that they do not depend on the order in which tasks finish.
+_DIGITS = 11
 
 
-def fit_centres(metrics: DataFrame, window: int, clusters: int, restarts: int = 3) -> list[Centre]:
-    """The centres of the best of several k-means runs, by rising recency.
+class _Cluster(NamedTuple):
+    mean: Centre
+    centre: Centre
+    users: int
+    newcomers: int
 
-    Both metrics are whole numbers, so many users share each point. The runs go over the distinct points,
-    weighted by their users, and hardly get slower as the users grow in number.
-    """
-    names = [RECENCY, measure_name(window)]
-    points = (
-        metrics.groupBy(*names)
-        .agg(F.count("*").alias("users"))
-        .repartition(_POINT_PARTITIONS, *names)
-        .sortWithinPartitions(*names)
-        .select(array_to_vector(F.array(*_coordinates(window))).alias("features"), "users")
-    )
 
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, weightCol="users", initSteps=clusters, maxIter=100, tol=1e-3, seed=seed).fit(points)
-
-    with cached(points):
-        centres = [row.features for row in points.take(clusters + 1)]
-        if len(centres) > clusters:
-            fits = map_concurrently(metrics.sparkSession, fit, range(restarts))
-            centres = min(fits, key=lambda model: model.summary.trainingCost).clusterCenters()
-    return sorted((float(x), float(y)) for x, y in centres)
+def fit_centres(metrics: DataFrame, window: int, clusters: int, starts: int = 20) -> list[Centre]:
+    """The centres of the segments, from the most to the least recent; fewer if users differ too little."""
+    x, y = _coordinates(window)
+    counts = metrics.groupBy(RECENCY, measure_name(window)).agg(F.count("*").alias("users"))
+    with cached(counts.select(x.alias("x"), y.alias("y"), "users")) as points:
+        grid = _grid(points)
+        if not len(grid):
+            return []
+        _, centres = min(_fit_grid(grid[:, :2], grid[:, 2], clusters, seed) for seed in range(starts))
+        return _settle(points, centres, clusters)
 
 
 def assign_clusters(metrics: DataFrame, window: int, centres: list[Centre]) -> DataFrame:
     """Add ``cluster_no``, the position of each user's nearest centre."""
-    x, y = _coordinates(window)
-    distances = F.array(*(F.hypot(x - cx, y - cy) for cx, cy in centres)).cast("array<double>")
-    return metrics.withColumn("cluster_no", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+    return metrics.withColumn("cluster_no", _nearest(centres, *_coordinates(window)))
 
 
 def save_centres(spark: SparkSession, centres: list[Centre], path: str) -> None:
     rows = [(number, *centre) for number, centre in enumerate(centres)]
-    write_table(table_from_rows(spark, rows, "cluster_no int, log_dur double, log_fre double").coalesce(1), path)
+    schema = "cluster_no int, log_dur double, log_fre double"
+    write_table(table_from_rows(spark, rows, schema).coalesce(1), path)
 
 
 def load_centres(spark: SparkSession, path: str) -> list[Centre]:
     return [(row.log_dur, row.log_fre) for row in sorted(spark.read.parquet(path).collect())]
 
 
+def _grid(points: DataFrame) -> np.ndarray:
+    """The mean ``x``, the mean ``y`` and the users of each occupied cell: at most 129 by 129 rows."""
+    cells = []
+    ranges = points.agg(*(F.array(F.min(axis), F.max(axis)) for axis in "xy")).first()
+    for axis, (low, high) in zip("xy", ranges, strict=True):
+        step = (high - low) / _GRID_STEPS if low != high else 1.0
+        cells.append(F.floor((F.col(axis) - low) / step))
+    summary = points.groupBy(*cells).agg(_mean("x"), _mean("y"), F.sum("users").alias("users"))
+    return np.array(sorted(summary.select("x", "y", "users").collect()))
+
+
+def _fit_grid(cells: np.ndarray, users: np.ndarray, clusters: int, seed: int) -> tuple[float, list[Centre]]:
+    """Lloyd's algorithm from a k-means++ start. Returns the summed squared distances and the centres."""
+
+    def distances_to(centres: np.ndarray) -> np.ndarray:
+        return ((cells[:, None] - centres) ** 2).sum(axis=2)
+
+    random = np.random.default_rng(seed)
+    centres, odds = np.empty((0, 2)), users
+    for _ in range(min(clusters, len(cells))):
+        centres = np.vstack([centres, random.choice(cells, p=odds / odds.sum())])
+        odds = users * distances_to(centres).min(axis=1)
+
+    nearest = None
+    for _ in range(_MAX_ITERATIONS):
+        earlier, nearest = nearest, distances_to(centres).argmin(axis=1)
+        if np.array_equal(earlier, nearest):
+            break
+        for number in np.unique(nearest):
+            centres[number] = np.average(cells, axis=0, weights=users * (nearest == number))
+    return users @ distances_to(centres).min(axis=1), list(map(tuple, centres.tolist()))
+
+
+def _settle(points: DataFrame, centres: list[Centre], clusters: int) -> list[Centre]:
+    """Lloyd's algorithm over the exact points. A missing cluster is started on the worst served point."""
+    earlier = []
+    for iteration in count(1):
+        found = _clusters(points, centres, earlier)
+        if len(found) < clusters and (outlier := _farthest(points, centres)):
+            earlier, centres = [], [*(cluster.centre for cluster in found), outlier]
+            continue
+        moved = sum(cluster.newcomers for cluster in found) / sum(cluster.users for cluster in found)
+        if earlier and (moved <= _SETTLED_SHARE or iteration >= _MAX_ITERATIONS):
+            return earlier
+        earlier, centres = [cluster.centre for cluster in found], [cluster.mean for cluster in found]
+
+
+def _clusters(points: DataFrame, centres: list[Centre], earlier: list[Centre]) -> list[_Cluster]:
+    """The clusters with users, by rising mean. Newcomers were in another under the ``earlier`` centres."""
+    x, y = F.col("x"), F.col("y")
+    newcomers = F.when(_nearest(earlier, x, y) == F.col("cluster_no"), 0).otherwise(F.col("users"))
+    rows = (
+        points.withColumn("cluster_no", _nearest(centres, x, y))
+        .groupBy("cluster_no")
+        .agg(_mean("x"), _mean("y"), F.sum("users").alias("users"), F.sum(newcomers).alias("newcomers"))
+        .collect()
+    )
+    return sorted(_Cluster((row.x, row.y), centres[row.cluster_no], row.users, row.newcomers) for row in rows)
+
+
+def _farthest(points: DataFrame, centres: list[Centre]) -> Centre | None:
+    """The point that is farthest from its nearest centre, unless every point lies on one."""
+    distance = F.array_min(_distances(centres, F.col("x"), F.col("y")))
+    apart = points.where(distance > 10.0**-_DIGITS)
+    point = apart.orderBy(distance.desc(), "x", "y").select("x", "y").first()
+    return point and tuple(point)
+
+
 def _coordinates(window: int) -> tuple[Column, Column]:
     return F.log(RECENCY), F.log1p(measure_name(window))
+
+
+def _mean(axis: str) -> Column:
+    return F.round(F.sum(F.col(axis) * F.col("users")) / F.sum("users"), _DIGITS).alias(axis)
+
+
+def _distances(centres: list[Centre], x: Column, y: Column) -> Column:
+    return F.array(*(F.hypot(x - cx, y - cy) for cx, cy in centres)).cast("array<double>")
+
+
+def _nearest(centres: list[Centre], x: Column, y: Column) -> Column:
+    distances = _distances(centres, x, y)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -119,7 +119,10 @@ def _timing_terms(model: DropoutModel, patterns: DataFrame) -> Expansion:
     terms = [
         r * base[0] - x * F.log(tenure) + softplus,
         *(base[i] + gone * odds[i] for i in range(4)),
-        *(base2.get((i, j), 0) + gone * (odds2.get((i, j), 0) + (1 - gone) * odds[i] * odds[j]) for i, j in pairs),
+        *(
+            base2.get((i, j), 0) + gone * (odds2.get((i, j), 0) + (1 - gone) * odds[i] * odds[j])
+            for i, j in pairs
+        ),
     ]
     sums = rows.agg(*(F.sum(term * F.col("users")) for term in terms)).first()
 
@@ -130,7 +133,10 @@ def _timing_terms(model: DropoutModel, patterns: DataFrame) -> Expansion:
 
 
 def _maximize(
-    objective: Callable[[np.ndarray], Expansion], point: np.ndarray, tolerance: float = 1e-6, max_steps: int = 200
+    objective: Callable[[np.ndarray], Expansion],
+    point: np.ndarray,
+    tolerance: float = 1e-6,
+    max_steps: int = 200,
 ) -> np.ndarray:
     """Newton's method on the logarithms of positive parameters, with steps shortened until they gain."""
     value, gradient, hessian = objective(point)

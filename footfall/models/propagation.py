@@ -1,12 +1,13 @@
 """Suggested types for pages that the lookup lacks or disputes, spread from known pages by shared readers."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.plans.lineage import materialize
 from footfall.plans.sizing import broadcast_if_small
 
-_ITERATIONS_PER_CHECKPOINT = 3
+# A row carries the scores of up to this many types, so links are not repeated for every single type.
+_TYPES_PER_BLOCK = 32
 
 
 def known_types(lookup: DataFrame) -> DataFrame:
@@ -31,38 +32,55 @@ def propagate_types(views: DataFrame, lookup: DataFrame, iterations: int) -> Dat
     """
     if iterations < 1:
         raise ValueError("iterations must be positive")
-    flows = _flows(views, lookup)
-    from_known = flows.where(F.isnotnull("webpage_type")).select(
-        "web_pageid", "webpage_type", (F.col("weight") / F.col("page_degree")).alias("score")
+    type_no = F.row_number().over(Window.orderBy("webpage_type")) - 1
+    types = lookup.select("webpage_type").where(F.col("webpage_type") != "").distinct()
+    types = broadcast_if_small(types.withColumn("type_no", type_no))
+    known = materialize(known_types(lookup).join(types, "webpage_type").drop("webpage_type"), "known-pages")
+
+    width = min(max(types.count(), 1), _TYPES_PER_BLOCK)
+    return (
+        _iterate(_flows(views, known), width, iterations)
+        .select("web_pageid", "block", F.posexplode("scores").alias("place", "score"))
+        .where(F.col("score") > 0)
+        .join(types, F.col("type_no") == F.col("block") * width + F.col("place"))
+        .select("web_pageid", "webpage_type", "score")
+    )
+
+
+def _iterate(flows: DataFrame, width: int, iterations: int) -> DataFrame:
+    """The ``scores`` of each open page, as an array for each ``block`` of ``width`` types."""
+
+    def weighted_sums(weight: str) -> Column:
+        sums = ", ".join(f"sum(scores[{place}] * {weight})" for place in range(width))
+        return F.expr(f"array({sums}) AS scores")
+
+    type_no = F.col("type_no")
+    in_place = F.array_insert(F.array_repeat(F.lit(0.0), width - 1), type_no % width + 1, F.col("weight"))
+    from_known = flows.where(F.isnotnull("type_no")).select(
+        "web_pageid", "page_degree", F.floor(type_no / width).alias("block"), in_place.alias("scores")
     )
     # Readers of a single open page only hand its scores back to it, and stand together as one reader.
-    edges = flows.where(F.isnull("webpage_type")).select(
-        F.isnull("user_id").alias("is_pooled"),
-        F.coalesce("user_id", "web_pageid").alias("reader"),
-        "web_pageid",
-        "weight",
-        "page_degree",
+    edges = flows.where(F.isnull("type_no")).withColumns(
+        {"is_pooled": F.isnull("user_id"), "reader": F.coalesce("user_id", "web_pageid")}
     )
+    mean_over_pages, mean_over_users = weighted_sums("weight"), weighted_sums("(1 / page_degree)")
 
-    reader = ["is_pooled", "reader"]
-    scores = from_known
-    for done in range(1, iterations):
-        if done % _ITERATIONS_PER_CHECKPOINT == 1 and done > 1:
-            scores = materialize(scores, "page-scores")
+    scores = from_known.groupBy("web_pageid", "block").agg(mean_over_users)
+    for _ in range(1, iterations):
         scores = (
-            edges.join(scores, "web_pageid")
-            .groupBy(*reader, "webpage_type")
-            .agg(F.sum(F.col("score") * F.col("weight")).alias("score"))
-            .join(edges, reader)
-            .select("web_pageid", "webpage_type", (F.col("score") / F.col("page_degree")).alias("score"))
-            .unionByName(from_known)
-            .groupBy("web_pageid", "webpage_type")
-            .agg(F.sum("score").alias("score"))
+            edges.join(broadcast_if_small(materialize(scores, "page-scores")), "web_pageid")
+            .groupBy("is_pooled", "reader", "block")
+            .agg(mean_over_pages)
+            .join(edges, ["is_pooled", "reader"])
+            .select(*from_known.columns)
+            .union(from_known)
+            .groupBy("web_pageid", "block")
+            .agg(mean_over_users)
         )
-    return scores.where(F.col("score") > 0)
+    return scores
 
 
-def _flows(views: DataFrame, lookup: DataFrame) -> DataFrame:
+def _flows(views: DataFrame, known: DataFrame) -> DataFrame:
     """What each open page is linked to, with its number of users as ``page_degree``.
 
     A row with a type holds, summed over the page's users, the share of their pages known as that type.
@@ -73,21 +91,21 @@ def _flows(views: DataFrame, lookup: DataFrame) -> DataFrame:
         views.select("user_id", "web_pageid")
         .where(F.isnotnull("user_id") & F.isnotnull("web_pageid"))
         .distinct()
-        .join(broadcast_if_small(known_types(lookup)), "web_pageid", "left")
+        .join(broadcast_if_small(known), "web_pageid", "left")
     )
-    is_open, of_user = F.isnull("webpage_type"), Window.partitionBy("user_id")
+    is_open, of_user = F.isnull("type_no"), Window.partitionBy("user_id")
     tastes = (
-        links.groupBy("user_id", "webpage_type")
+        links.groupBy("user_id", "type_no")
         .agg(F.count("*").alias("pages"))
-        .select("*", F.sum("pages").over(of_user).alias("degree"), F.bool_or(is_open).over(of_user).alias("matters"))
+        .withColumns({"degree": F.sum("pages").over(of_user), "matters": F.bool_or(is_open).over(of_user)})
         .where("matters")
     )
     bridging_user = F.when(is_open & (F.col("pages") > 1), F.col("user_id"))
     flows = materialize(
         links.where(is_open)
-        .drop("webpage_type")
+        .drop("type_no")
         .join(tastes, "user_id")
-        .groupBy("web_pageid", "webpage_type", bridging_user.alias("user_id"))
+        .groupBy("web_pageid", "type_no", bridging_user.alias("user_id"))
         .agg(
             F.sum(F.when(is_open, 1).otherwise(F.col("pages")) / F.col("degree")).alias("weight"),
             F.count_if(is_open).alias("users"),

@@ -76,8 +76,8 @@ def return_gaps(typed: DataFrame, percents: Sequence[int]) -> DataFrame:
     gap = F.datediff("event_date", F.lag("event_date").over(_timeline())).cast("bigint")
     of_type = Window.partitionBy("webpage_type")
     percentiles = (
-        F.min(F.when(F.col("up_to") * 100 >= F.col("total") * percent, F.col("days"))).alias(f"p{percent}_days")
-        for percent in percents
+        F.min(F.when(F.col("up_to") * 100 >= F.col("total") * p, F.col("days"))).alias(f"p{p}_days")
+        for p in percents
     )
     return (
         _active_days(typed)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import date_literal, dated_before
 from footfall.operators.enrich import has_type
-from footfall.operators.metrics import aggregate_request
+from footfall.operators.metrics import aggregate_request, rf_metrics
 from footfall.request import RECENCY, MetricRequest, measure_name
 
 ROLLUP_KEYS = ("user_id", "webpage_type", "event_date")
@@ -23,6 +23,12 @@ def daily_counts(typed: DataFrame) -> DataFrame:
     return typed.where(F.isnotnull("event_date")).groupBy(*ROLLUP_KEYS).agg(F.sum("views").alias("views"))
 
 
+def metrics_from_rollup(rollup: DataFrame, request: MetricRequest) -> DataFrame:
+    """The same result as ``metrics_from_log`` gives for the log behind the rollup."""
+    counted = rollup.where(has_type(request.page_types) & dated_before(request.reference_date))
+    return rf_metrics(counted, request)
+
+
 def metrics_at_dates(rollup: DataFrame, request: MetricRequest, dates: Sequence[dt.date]) -> DataFrame:
     """The request's result for each of several reference dates, which take the place of its own.
 
@@ -35,7 +41,8 @@ def metrics_at_dates(rollup: DataFrame, request: MetricRequest, dates: Sequence[
         .withColumn("reference_date", F.explode(all_dates))
         .where(F.col("event_date") < F.col("reference_date"))
     )
-    return aggregate_request(dated, ["reference_date", "user_id"], request, F.datediff("reference_date", "event_date"))
+    age = F.datediff("reference_date", "event_date")
+    return aggregate_request(dated, ["reference_date", "user_id"], request, age)
 
 
 def point_in_time_metrics(rollup: DataFrame, windows: Sequence[int]) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import dated_before, event_day
 from footfall.operators.enrich import has_type, page_listings
+from footfall.plans.lineage import materialize
 from footfall.plans.sizing import broadcast_if_small
 
 
@@ -41,11 +42,13 @@ def typed_views_as_of(
     and filed by month, so a view is only compared with the periods of its own month, however often the
     page was edited. Views from before the first or after the last edit use the month of that edit.
     """
+    edit_month = _month_no("valid_from")
     edited_months = edits.groupBy("web_pageid").agg(
-        F.min(_month_no("valid_from")).alias("first_month"), F.max(_month_no("valid_from")).alias("last_month")
+        F.min(edit_month).alias("first_month"), F.max(edit_month).alias("last_month")
     )
     nearest_month = F.least(F.greatest(_month_no("event_date"), "first_month"), "last_month")
-    periods = _type_periods(lookup, edits).where(has_type(page_types))
+    # Spark cannot estimate the size of the periods, but knows it once they are written.
+    periods = materialize(_type_periods(lookup, edits).where(has_type(page_types)), "type-periods")
     has_begun = F.isnull("valid_from") | (F.col("valid_from") <= F.col("event_date"))
     has_not_ended = F.isnull("valid_to") | (F.col("event_date") < F.col("valid_to"))
     return (

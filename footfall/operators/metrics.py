@@ -37,8 +37,10 @@ def rf_metrics(events: DataFrame, request: MetricRequest) -> DataFrame:
     return aggregate_request(_weighted(events), ["user_id"], request, age_at(request.reference_date))
 
 
-def aggregate_request(typed: DataFrame, keys: Sequence[str], request: MetricRequest, age: Column) -> DataFrame:
-    """All columns of a request in one aggregation, so that only one partial row per key and task is shuffled."""
+def aggregate_request(
+    typed: DataFrame, keys: Sequence[str], request: MetricRequest, age: Column
+) -> DataFrame:
+    """All columns of a request in one aggregation, which shuffles one partial row per key and task."""
     # With an age column per type, a view's type is compared once instead of once for every window.
     ages = {name: f"age_{position}" for position, name in enumerate(request.page_types)}
     aged = typed.withColumns({ages[name]: F.when(F.col("webpage_type") == name, age) for name in ages})
@@ -58,7 +60,8 @@ def user_type_metrics(events: DataFrame, reference_date: dt.date, windows: Seque
 def rf_aggregates(reference_date: dt.date, windows: Sequence[int]) -> list[Column]:
     """``dur`` and a ``fre_<window>`` for each window, over a group of typed views."""
     age = age_at(reference_date)
-    return [recency(age).alias(RECENCY), *(frequency(age, days).alias(measure_name(days)) for days in windows)]
+    frequencies = (frequency(age, days).alias(measure_name(days)) for days in windows)
+    return [recency(age).alias(RECENCY), *frequencies]
 
 
 def widen(long_form: DataFrame, request: MetricRequest) -> DataFrame:

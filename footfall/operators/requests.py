@@ -52,10 +52,11 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Each request's status and, if it is valid, its settings and the header line of its result."""
     is_valid = F.col("status") == "ok"
+    settings = ("reference_date", "n_partitions", "output_path")
     return parse_requests(requests).select(
         "request_id",
         "status",
-        *(F.when(is_valid, F.col(name)).alias(name) for name in ("reference_date", "n_partitions", "output_path")),
+        *(F.when(is_valid, F.col(name)).alias(name) for name in settings),
         F.when(is_valid, F.concat_ws(",", F.lit(USER_HEADER), "column_names")).alias("header"),
     )
 
@@ -70,7 +71,8 @@ def _integer(text: Column) -> Column:
 
 
 def _date(text: Column) -> Column:
-    return F.when(matches(text, DATE_PATTERN), F.regexp_replace(text, DATE_PATTERN, "$3-$2-$1").try_cast("date"))
+    year_first = F.regexp_replace(text, DATE_PATTERN, "$3-$2-$1")
+    return F.when(matches(text, DATE_PATTERN), year_first.try_cast("date"))
 
 
 def _column_names(page_type: Column) -> Column:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import age_at, dated_before
+from footfall.functions.dates import age_at, dated_before, days_before
 from footfall.functions.measures import frequency, recency, share_of_total
 from footfall.operators.metrics import user_type_metrics
 from footfall.plans.lineage import materialize
@@ -47,7 +47,8 @@ def rf_scores(metrics: DataFrame, window: int, levels: int = 5) -> DataFrame:
         return F.array(*(F.min(F.when(condition, F.col("merit"))) for condition in reached))
 
     def score(name: str) -> Column:
-        return F.size(F.filter(name, lambda limit: limit <= merits[name])) + 1
+        passed = (F.when(F.col(name)[k] <= merits[name], 1).otherwise(0) for k in range(levels - 1))
+        return sum(passed, F.lit(1))
 
     limits_per_type = steps.groupBy("webpage_type").agg(*(limits(name).alias(name) for name in merits))
     limits_per_type = broadcast_if_small(materialize(limits_per_type, "score-limits"))
@@ -119,7 +120,8 @@ def return_rates(
 def favourite_types(typed: DataFrame, reference_date: dt.date, window: int) -> DataFrame:
     """Each user's most viewed type in the window. Ties go to the more recent one, then to the first name."""
     count = measure_name(window)
-    recent = typed.where(dated_before(reference_date) & ~dated_before(reference_date - dt.timedelta(window - 1)))
+    first_day = days_before(reference_date, max(window - 1, 0))
+    recent = typed.where(dated_before(reference_date) & ~dated_before(first_day))
     preference = F.struct((-F.col(count)).alias("rank"), RECENCY, "webpage_type", count)
     return (
         user_type_metrics(recent, reference_date, [window])

@@ -44,7 +44,9 @@ def metric_quantiles(
     """Per type, cut points of the named long-form metrics. Their ranks are off by at most 1/accuracy."""
     fractions = [percent / 100 for percent in percents]
     cut_points = (
-        F.struct(F.lit(name).alias("metric"), F.percentile_approx(name, fractions, accuracy).alias("cut_point"))
+        F.struct(
+            F.lit(name).alias("metric"), F.percentile_approx(name, fractions, accuracy).alias("cut_point")
+        )
         for name in names
     )
     return (

@@ -60,11 +60,12 @@ def visit_metrics(
         .agg(F.min("event_date").alias("first_view"), F.max("event_date").alias("last_view"))
     )
     age = age_at(reference_date)
+    counts = (F.count_if(age < days).alias(f"visits_{days}") for days in windows)
     return (
         with_visit_start(spans, gap)
         .where(F.isnotnull("webpage_type"))
         .select("user_id", "webpage_type", F.col("visit_start").alias("event_date"))
         .distinct()
         .groupBy("user_id", "webpage_type")
-        .agg(recency(age).alias(RECENCY), *(F.count_if(age < days).alias(f"visits_{days}") for days in windows))
+        .agg(recency(age).alias(RECENCY), *counts)
     )

@@ -4,3 +4,20 @@ Every query takes ``(spark, data_dir)`` and returns a DataFrame. Those that stor
 new working folder under ``spark.checkpoint.dir``. The ``*_SQL`` constant beside a query states the same
 result in DuckDB's SQL; the tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from footfall.queries import audience, estimates, files, metrics, profiles, stores, streams
+
+
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name. They are the public functions of this package's topic modules."""
+    return {
+        name: function
+        for module in (metrics, files, profiles, audience, estimates, stores, streams)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
+    }

@@ -6,18 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import audience, segments
 from footfall.operators.enrich import identified, typed_views
-from footfall.operators.metrics import user_type_metrics
+from footfall.queries.inputs import four_year_metrics
 from footfall.queries.presets import HALF_YEAR_DAYS, MAIN_TYPES, NEW_YEAR, REPORT_DATE
 from footfall.queries.sql_parts import ANY_TYPE, counted_views, long_metrics
 from footfall.sources.tables import read_log, read_table
 
 
-def four_year_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``dur`` and ``fre_1460`` of the identified users, for news and for movies."""
-    typed = identified(typed_views(*read_log(spark, data_dir), MAIN_TYPES, REPORT_DATE))
-    return user_type_metrics(typed, REPORT_DATE, [1460])
-
-
 def rf_quintile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's scores from 1 to 5 on recency and on frequency, against all users of the type."""
     return segments.rf_scores(four_year_metrics(spark, data_dir), window=1460)
@@ -42,7 +36,9 @@ def rf_segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _segments_at(day: str) -> str:
     return f"""(
         SELECT user_id, webpage_type,
-            CASE WHEN fre_365 = 0 THEN 'lapsed' WHEN fre_365 < 5 THEN 'occasional' ELSE 'regular' END AS segment
+            CASE WHEN fre_365 = 0 THEN 'lapsed'
+                 WHEN fre_365 < 5 THEN 'occasional'
+                 ELSE 'regular' END AS segment
         FROM {long_metrics(counted_views(day), 365)} WHERE user_id IS NOT NULL
     )"""
 
@@ -182,6 +178,7 @@ WITH paced AS (
     FROM paced WHERE gap > 0 GROUP BY webpage_type
 )
 SELECT webpage_type, gaps, mean_days, days[(gaps * 50 + 99) // 100] AS p50_days,
-    days[(gaps * 90 + 99) // 100] AS p90_days, days[(gaps * 99 + 99) // 100] AS p99_days, days[gaps] AS max_days
+    days[(gaps * 90 + 99) // 100] AS p90_days, days[(gaps * 99 + 99) // 100] AS p99_days,
+    days[gaps] AS max_days
 FROM gathered
 """

@@ -1,39 +1,23 @@
 """The job on CSV files: reading, checking, running and delivering."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from footfall.jobs.ingest import quarantine_bad_lines
-from footfall.jobs.metrics_job import compare_partitionings, read_result, run_job
+from footfall.jobs.ingest import CheckedEvents
+from footfall.jobs.load_test import compare_layouts, compare_partitionings, write_amplified_log
+from footfall.jobs.metrics_job import read_result, run_job
 from footfall.jobs.request_batch import run_requests
-from footfall.operators.amplify import user_copier
 from footfall.operators.metrics import metrics_from_log
 from footfall.operators.requests import validate_requests
-from footfall.plans.joins import join_null_safe
+from footfall.queries.inputs import event_files, lookup_file
 from footfall.queries.presets import LONG_WINDOWS, PAST_REPORT_DATE, SHORT_WINDOWS, both_metrics
 from footfall.queries.sql_parts import ANY_TYPE, CSV_EVENTS, CSV_LOOKUP, counted_views, wide_metrics
 from footfall.request import JobOptions
-from footfall.sinks.csv import EVENT_HEADER, LOOKUP_HEADER, join_csv_parts, write_event_csv, write_metrics_csv
+from footfall.sinks.csv import join_csv_parts, write_metrics_csv
 from footfall.sources import csv
-from footfall.sources.line_archive import restore_csv
 from footfall.sources.tables import read_log, read_table
 from footfall.storage.workspace import working_folder
 
 
-def event_files(spark: SparkSession, data_dir: str, by_file: bool = False) -> str:
-    """Restore the archived event files, and return their folder."""
-    path = working_folder(spark, "event-files")
-    restore_csv(read_table(spark, data_dir, "fact_csv_lines"), path, EVENT_HEADER, by_file)
-    return path
-
-
-def lookup_file(spark: SparkSession, data_dir: str) -> str:
-    """Restore the archived lookup file, and return its folder."""
-    path = working_folder(spark, "lookup-file")
-    restore_csv(read_table(spark, data_dir, "lookup_csv_lines"), path, LOOKUP_HEADER)
-    return path
-
-
 def read_event_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event files as typed rows, keeping what is readable of malformed lines."""
     return csv.read_event_csv(spark, event_files(spark, data_dir))
@@ -52,9 +36,9 @@ READ_LOOKUP_CSV_SQL = f"SELECT * FROM {CSV_LOOKUP}"
 
 def event_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the event lines into a table of complete events and a quarantine, and return the quarantine."""
-    folder = working_folder(spark, "checked-events")
-    quarantine_bad_lines(read_table(spark, data_dir, "fact_csv_lines"), f"{folder}/events", f"{folder}/quarantine")
-    return spark.read.parquet(f"{folder}/quarantine")
+    checked = CheckedEvents(spark, working_folder(spark, "checked-events"))
+    checked.replace(read_table(spark, data_dir, "fact_csv_lines"))
+    return checked.quarantine()
 
 
 EVENT_CSV_QUARANTINE_SQL = f"""
@@ -71,7 +55,8 @@ WHERE reason IS NOT NULL
 def rf_job_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The command-line job from its text options to its CSV output, which is read back."""
     output = f"{working_folder(spark, 'job')}/output"
-    options = JobOptions.parse("news, movies", "fre, dur", "365, 730, 1460, 2920", "12/10/2019", output=output)
+    as_typed = "news, movies", "fre, dur", "365, 730, 1460, 2920", "12/10/2019"
+    options = JobOptions.parse(*as_typed, output=output)
     run_job(spark, event_files(spark, data_dir), lookup_file(spark, data_dir), options)
     return read_result(spark, output, options.request)
 
@@ -93,7 +78,8 @@ def rf_export_single_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 RF_EXPORT_SINGLE_CSV_SQL = f"""
 SELECT 'USER_ID,pageview_news_dur,pageview_news_fre_365,pageview_news_fre_730' AS line_text, true AS is_first
 UNION ALL
-SELECT concat(user_id, ',', min(age), ',', count(*) FILTER (age < 365), ',', count(*) FILTER (age < 730)), false
+SELECT concat(user_id, ',', min(age), ',', count(*) FILTER (age < 365), ',', count(*) FILTER (age < 730)),
+    false
 FROM {counted_views("2017-10-12")}
 WHERE webpage_type = 'news'
 GROUP BY user_id
@@ -137,7 +123,8 @@ listed AS (
 
 RF_REQUEST_VALIDATION_SQL = f"""
 WITH {_CHECKED_REQUESTS}
-SELECT request_id, status, reference_date, parts AS n_partitions, coalesce(output_path, 'output') AS output_path,
+SELECT request_id, status, reference_date, parts AS n_partitions,
+    coalesce(output_path, 'output') AS output_path,
     'USER_ID,' || array_to_string([m.name FOR m IN measures], ',') AS header
 FROM checked WHERE status = 'ok'
 UNION ALL
@@ -161,7 +148,8 @@ WITH {_CHECKED_REQUESTS}, wanted AS (
         min(reference_date - day) FILTER (webpage_type = m.page_type AND m.days IS NULL),
         count(*) FILTER (webpage_type = m.page_type AND reference_date - day < m.days)
     ) AS cell
-    FROM wanted JOIN {counted_views(None, ANY_TYPE)} ON list_contains(types, webpage_type) AND day < reference_date
+    FROM wanted JOIN {counted_views(None, ANY_TYPE)}
+        ON list_contains(types, webpage_type) AND day < reference_date
     GROUP BY request_id, column_no, user_id
 )
 SELECT request_id, column_no, m.name AS column_name, count(cell) AS result_rows,
@@ -178,16 +166,15 @@ def partitioning_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_partitionings(spark, events, lookup, both_metrics(LONG_WINDOWS), output)
 
 
+def layout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What it costs to store the event files in each layout, and to answer a past request from it."""
+    views = csv.read_event_csv(spark, event_files(spark, data_dir))
+    lookup = csv.read_lookup_csv(spark, lookup_file(spark, data_dir))
+    request = both_metrics(SHORT_WINDOWS, PAST_REPORT_DATE)
+    return compare_layouts(views, lookup, request, working_folder(spark, "layouts"))
+
+
 def amplify_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write four copies of the log as event files. Returns each user's id and written rows in each copy."""
+    """Write four copies of the log as event files, and return each user's id and rows in each copy."""
     views = read_table(spark, data_dir, "page_views")
-    copy_users = user_copier(views, copies=4)
-    path = working_folder(spark, "amplified-log")
-    write_event_csv(copy_users(views), path, folders=["copy_no"])
-
-    written = csv.read_event_csv(spark, path, folders="copy_no int")
-    counts = written.groupBy("copy_no", "user_id").agg(F.count("*").alias("views"))
-    users = copy_users(views.select("user_id").distinct())
-    return join_null_safe(users, counts, ["copy_no", "user_id"], "inner").select(
-        "copy_no", "source_user_id", "user_id", "views"
-    )
+    return write_amplified_log(views, working_folder(spark, "amplified-log"), copies=4)

@@ -5,14 +5,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import date_literal, dated_before
+from footfall.functions.dates import date_literal
 from footfall.operators import enrich, metrics
 from footfall.operators.enrich import identified, typed_views
 from footfall.operators.history import daily_counts, point_in_time_metrics
 from footfall.operators.lookup_edits import typed_views_as_of
 from footfall.operators.metrics import metrics_from_log, sample_users
+from footfall.operators.purchases import typed_purchases
 from footfall.operators.visits import visit_metrics
-from footfall.plans.sizing import broadcast_if_small
 from footfall.queries.presets import (
     LONG_WINDOWS,
     MAIN_TYPES,
@@ -79,8 +79,9 @@ PORTAL_SECTIONS = ("news", "movies", "sport", "music", "travel", "finance", "gam
 
 
 def rf_metrics_many_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both metrics for the portal's nine sections: a request so wide that it is pivoted from the long form."""
-    return metrics_from_log(*read_log(spark, data_dir), both_metrics(LONG_WINDOWS, page_types=PORTAL_SECTIONS))
+    """Both metrics for the portal's nine sections: so wide a request is pivoted from the long form."""
+    request = both_metrics(LONG_WINDOWS, page_types=PORTAL_SECTIONS)
+    return metrics_from_log(*read_log(spark, data_dir), request)
 
 
 RF_METRICS_MANY_TYPES_SQL = wide_metrics(
@@ -90,7 +91,8 @@ RF_METRICS_MANY_TYPES_SQL = wide_metrics(
 
 def rf_metrics_unfiltered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transform without the date filter: later views count too, and a recency of zero becomes null."""
-    return metrics.rf_metrics(typed_views(*read_log(spark, data_dir), MAIN_TYPES), both_metrics(SHORT_WINDOWS))
+    typed = typed_views(*read_log(spark, data_dir), MAIN_TYPES)
+    return metrics.rf_metrics(typed, both_metrics(SHORT_WINDOWS))
 
 
 RF_METRICS_UNFILTERED_SQL = f"""
@@ -119,7 +121,8 @@ def rf_metrics_inline_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     views = read_table(spark, data_dir, "events").select(
         "user_id", F.col("ts").alias("event_date"), F.col("event_type").alias("web_pageid")
     )
-    return metrics_from_log(views, lookup, both_metrics([7, 14, 21], dt.date(2024, 1, 25), ["browse", "convert"]))
+    request = both_metrics([7, 14, 21], dt.date(2024, 1, 25), ["browse", "convert"])
+    return metrics_from_log(views, lookup, request)
 
 
 RF_METRICS_INLINE_LOOKUP_SQL = f"""
@@ -134,23 +137,19 @@ WITH aged AS (
 
 
 def rf_metrics_large_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's recency and frequency per product type: the lookup is a catalogue that keeps growing.
-
-    Order lines meet the catalogue first, so that only those of the wanted types are moved to their orders.
-    """
-    parts = (
-        read_table(spark, data_dir, "part")
-        .where(F.col("p_type").isin("ECONOMY", "PROMO"))
-        .select("p_partkey", F.lower("p_type").alias("webpage_type"))
-    )
+    """Each customer's recency and frequency per product type, from a catalogue that keeps growing."""
+    lines = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_partkey")
+    orders = read_table(spark, data_dir, "orders").select("o_orderkey", "o_custkey", "o_orderdate")
+    parts = read_table(spark, data_dir, "part").select("p_partkey", "p_type")
     request = both_metrics([365, 730, 1460], dt.date(2000, 1, 1), ["economy", "promo"])
-    purchases = (
-        read_table(spark, data_dir, "lineitem")
-        .join(broadcast_if_small(parts), F.col("l_partkey") == F.col("p_partkey"))
-        .join(read_table(spark, data_dir, "orders"), F.col("l_orderkey") == F.col("o_orderkey"))
-        .select(F.col("o_custkey").alias("user_id"), F.col("o_orderdate").alias("event_date"), "webpage_type")
+    purchases = typed_purchases(
+        lines.toDF("order_id", "product_id"),
+        orders.toDF("order_id", "user_id", "event_date"),
+        parts.toDF("product_id", "product_type"),
+        {name.upper(): name for name in request.page_types},
+        request.reference_date,
     )
-    return metrics.rf_metrics(purchases.where(dated_before(request.reference_date)), request)
+    return metrics.rf_metrics(purchases, request)
 
 
 RF_METRICS_LARGE_LOOKUP_SQL = f"""
@@ -175,7 +174,8 @@ WITH deciding AS (
     SELECT * FROM lookup_edits
     QUALIFY row_number() OVER (PARTITION BY web_pageid, valid_from ORDER BY edit_id DESC) = 1
 ), matched AS (
-    SELECT v.user_id, v.web_pageid, DATE '2019-10-12' - v.event_date::DATE AS age, e.is_removal, e.webpage_type
+    SELECT v.user_id, v.web_pageid, e.is_removal, e.webpage_type,
+        DATE '2019-10-12' - v.event_date::DATE AS age
     FROM (SELECT * FROM page_views WHERE event_date < DATE '2019-10-12') v
     ASOF LEFT JOIN deciding e ON v.web_pageid = e.web_pageid AND v.event_date >= e.valid_from
 ), typed AS (
@@ -204,7 +204,8 @@ WITH paced AS (
         count(*) FILTER (pause > INTERVAL 30 MINUTE) OVER (PARTITION BY user_id ORDER BY event_date) AS visit
     FROM paced
 ), aged AS (
-    SELECT *, DATE '2019-10-12' - min(event_date::DATE) OVER (PARTITION BY user_id, visit) AS age FROM numbered
+    SELECT *, DATE '2019-10-12' - min(event_date::DATE) OVER (PARTITION BY user_id, visit) AS age
+    FROM numbered
 )
 SELECT user_id, webpage_type, min(age) AS dur,
     count(DISTINCT visit) FILTER (age < 365) AS visits_365,

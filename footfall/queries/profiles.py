@@ -33,7 +33,8 @@ def profile_events_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PROFILE_EVENTS_PER_YEAR_SQL = """
 SELECT year(event_date)::INTEGER AS event_year, count(*) AS views, count(DISTINCT user_id) AS users,
-    count(DISTINCT event_date::DATE) AS active_days, count(*) / (SELECT count(*) FROM page_views) AS view_share
+    count(DISTINCT event_date::DATE) AS active_days,
+    count(*) / (SELECT count(*) FROM page_views) AS view_share
 FROM page_views
 GROUP BY event_year
 """

@@ -31,7 +31,8 @@ def wide_metrics(source: str, windows: Sequence[int], types: Sequence[str] = ("n
     for name in types:
         of_type = f"webpage_type = '{name}'"
         columns.append(f'nullif(min(age) FILTER ({of_type}), 0) AS "pageview_{name}_dur"')
-        columns += [f'count(*) FILTER ({of_type} AND age < {w}) AS "pageview_{name}_fre_{w}"' for w in windows]
+        for days in windows:
+            columns.append(f'count(*) FILTER ({of_type} AND age < {days}) AS "pageview_{name}_fre_{days}"')
     return f"SELECT user_id, {', '.join(columns)} FROM {source} GROUP BY user_id"
 
 

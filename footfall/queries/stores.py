@@ -5,15 +5,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.jobs.backfill import SnapshotHistory
+from footfall.jobs.backfill import SnapshotHistory, month_starts
 from footfall.jobs.event_store import FeedStore, read_date_store, write_date_store
 from footfall.jobs.refresh import DailyMetrics
 from footfall.jobs.restate import LateViewRestatement, LookupEditRestatement
 from footfall.jobs.rollup_store import RollupStore
+from footfall.jobs.user_store import UserStore, bucket_count
 from footfall.operators.enrich import typed_views
-from footfall.operators.history import metrics_at_dates
+from footfall.operators.history import metrics_at_dates, metrics_from_rollup
 from footfall.operators.metrics import metrics_from_log
-from footfall.queries.files import event_files
+from footfall.queries.inputs import event_files
 from footfall.queries.presets import (
     LONG_WINDOWS,
     MAIN_TYPES,
@@ -35,7 +36,7 @@ from footfall.queries.sql_parts import (
 from footfall.sources.csv import read_event_csv
 from footfall.sources.feed import receipt_days
 from footfall.sources.tables import read_log, read_table
-from footfall.storage.workspace import working_folder
+from footfall.storage.workspace import working_folder, working_table_name
 
 _EVE_OF_REPORT = REPORT_DATE - dt.timedelta(days=1)
 
@@ -126,6 +127,17 @@ def rf_metrics_from_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 RF_METRICS_FROM_ROLLUP_SQL = snapshots(["2017-10-12", "2019-01-01", "2019-10-12"], [365, 730, 1460, 2920])
 
 
+def rf_metrics_from_user_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the rollup split by user, then answer a request from it without any shuffle."""
+    views, lookup = read_log(spark, data_dir)
+    store = UserStore(spark, working_table_name("by_user"), working_folder(spark, "user-store"))
+    store.rebuild(typed_views(views, lookup), bucket_count(views))
+    return metrics_from_rollup(store.read(), both_metrics(LONG_WINDOWS))
+
+
+RF_METRICS_FROM_USER_BUCKETS_SQL = wide_metrics(counted_views("2019-10-12"), [365, 730, 1460, 2920])
+
+
 def daily_rollup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the stored rollup of the log, and return the table."""
     store = _stored_rollup(spark, data_dir)
@@ -149,7 +161,8 @@ DAILY_ROLLUP_MERGE_SQL = _rollup_of(_log_and_feed())
 def rf_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the metrics of one day, move them on to the next, and return them with what changed."""
     views, lookup = read_log(spark, data_dir)
-    table = DailyMetrics(spark, working_folder(spark, "daily-metrics"), both_metrics(SHORT_WINDOWS, _EVE_OF_REPORT))
+    request = both_metrics(SHORT_WINDOWS, _EVE_OF_REPORT)
+    table = DailyMetrics(spark, working_folder(spark, "daily-metrics"), request)
     table.initialize(views, lookup)
     table.refresh(views, lookup, REPORT_DATE)
     return table.read()
@@ -157,7 +170,8 @@ def rf_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RF_DAILY_REFRESH_SQL = f"""
 WITH old AS (
-    SELECT user_id, [*COLUMNS('_fre_')] AS counts FROM ({wide_metrics(counted_views("2019-10-11"), [365, 730])})
+    SELECT user_id, [*COLUMNS('_fre_')] AS counts
+    FROM ({wide_metrics(counted_views("2019-10-11"), [365, 730])})
 ), new AS (
     SELECT *, [*COLUMNS('_fre_')] AS counts FROM ({wide_metrics(counted_views("2019-10-12"), [365, 730])})
 )
@@ -168,7 +182,7 @@ SELECT new.* EXCLUDE (counts), CASE
 FROM new LEFT JOIN old ON new.user_id IS NOT DISTINCT FROM old.user_id
 """
 
-_MONTH_STARTS = (dt.date(2018, 11, 1), dt.date(2018, 12, 1), *(dt.date(2019, month, 1) for month in range(1, 11)))
+_MONTH_STARTS = month_starts(dt.date(2018, 11, 1), REPORT_DATE)
 
 
 def rf_backfill_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +226,8 @@ RF_RESTATE_LATE_VIEWS_SQL = _differences(
 def rf_restate_lookup_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish metrics, merge the pending edits into their lookup, and list the rows that this changes."""
     views, lookup = read_log(spark, data_dir)
-    metrics = LookupEditRestatement(spark, working_folder(spark, "lookup-edits"), MAIN_TYPES, REPORT_DATE, [365])
+    path = working_folder(spark, "lookup-edits")
+    metrics = LookupEditRestatement(spark, path, MAIN_TYPES, REPORT_DATE, [365])
     metrics.publish(views, lookup)
     metrics.restate(views, read_table(spark, data_dir, "lookup_edits"))
     return metrics.corrections()

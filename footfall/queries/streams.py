@@ -1,9 +1,12 @@
 """The streaming jobs, each run over a replay of a stored table until it has caught up."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from footfall.plans.sizing import fits_on_heap, task_count
-from footfall.queries.files import event_files
+from footfall.queries.inputs import event_files
 from footfall.queries.presets import LONG_WINDOWS, MAIN_TYPES, both_metrics
 from footfall.queries.sql_parts import (
     ANY_TYPE,
@@ -14,24 +17,22 @@ from footfall.queries.sql_parts import (
     wide_metrics,
 )
 from footfall.sources.csv import stream_event_csv
-from footfall.sources.tables import read_table
+from footfall.sources.tables import read_log, read_table
 from footfall.storage.workspace import working_folder
 from footfall.streaming.alerts import LapseAlerts
 from footfall.streaming.health import FeedHealth
 from footfall.streaming.ingest import CsvIntake
 from footfall.streaming.metrics import LiveMetrics, LiveRollup, SlidingMetrics
-from footfall.streaming.replay import replay
+from footfall.streaming.replay import batch_count, replay
 from footfall.streaming.runner import StreamOptions, await_all
 from footfall.streaming.visits import LiveVisits
 
-_REPLAY_BATCHES = 3
-
 
 def stream_rf_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics job as a stream over the log. Its table ends up equal to the batch result."""
-    views, options = _replayed(spark, data_dir, "page_views")
+    views, lookup = read_log(spark, data_dir)
     job = LiveMetrics(spark, working_folder(spark, "live-metrics"), both_metrics(LONG_WINDOWS))
-    await_all(job.start(views, read_table(spark, data_dir, "page_lookup"), options))
+    _catch_up(job.start, views, "event_date", lookup)
     return job.read()
 
 
@@ -58,9 +59,9 @@ GROUP BY file_name, event_year
 
 def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily rollup of the live feed, waiting one day for late views."""
-    feed, options = _replayed(spark, data_dir, "view_feed", "received_at")
+    feed = read_table(spark, data_dir, "view_feed")
     job = LiveRollup(spark, working_folder(spark, "live-rollup"))
-    await_all(job.start(feed, read_table(spark, data_dir, "page_lookup"), options))
+    _catch_up(job.start, feed, "received_at", read_table(spark, data_dir, "page_lookup"))
     return job.read()
 
 
@@ -73,15 +74,16 @@ GROUP BY ALL
 
 def stream_sliding_rf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-day recency and frequency from the live feed, with the reference date moving on every day."""
-    feed, options = _replayed(spark, data_dir, "view_feed", "received_at")
+    feed = read_table(spark, data_dir, "view_feed")
     job = SlidingMetrics(spark, working_folder(spark, "sliding-metrics"), MAIN_TYPES, window=7)
-    await_all(job.start(feed, read_table(spark, data_dir, "page_lookup"), options))
+    _catch_up(job.start, feed, "received_at", read_table(spark, data_dir, "page_lookup"))
     return job.read()
 
 
 STREAM_SLIDING_RF_SQL = f"""
 WITH aged AS (
-    SELECT user_id, webpage_type, day, unnest(range(1, 7)) AS age FROM {counted_views(None, views=TIMELY_MESSAGES)}
+    SELECT user_id, webpage_type, day, unnest(range(1, 7)) AS age
+    FROM {counted_views(None, views=TIMELY_MESSAGES)}
 )
 SELECT day + age::INTEGER AS reference_date, user_id, webpage_type, min(age) AS dur, count(*) AS fre_7
 FROM aged
@@ -91,9 +93,9 @@ GROUP BY 1, 2, 3
 
 def stream_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed grouped into visits, those still open at its end included."""
-    feed, options = _replayed(spark, data_dir, "view_feed", "received_at")
+    feed = read_table(spark, data_dir, "view_feed")
     job = LiveVisits(spark, working_folder(spark, "live-visits"))
-    await_all(job.start(feed, options))
+    _catch_up(job.start, feed, "received_at")
     return job.read()
 
 
@@ -115,9 +117,9 @@ GROUP BY user_id, visit
 
 def stream_lapse_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each time that a user's seven-day frequency fell to zero."""
-    feed, options = _replayed(spark, data_dir, "view_feed", "received_at")
+    feed = read_table(spark, data_dir, "view_feed")
     job = LapseAlerts(spark, working_folder(spark, "lapse-alerts"), window=7)
-    await_all(job.start(feed, options))
+    _catch_up(job.start, feed, "received_at")
     return job.read()
 
 
@@ -135,9 +137,9 @@ QUALIFY coalesce(lead(day) OVER timeline - day, 7) > 6 AND day + 7 < max(day) OV
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour of the live feed: redelivered, unreadable, early and late messages, and unknown pages."""
-    feed, options = _replayed(spark, data_dir, "view_feed", "received_at")
+    feed = read_table(spark, data_dir, "view_feed")
     job = FeedHealth(spark, working_folder(spark, "feed-health"))
-    await_all(job.start(feed, read_table(spark, data_dir, "page_lookup"), options))
+    _catch_up(job.start, feed, "received_at", read_table(spark, data_dir, "page_lookup"))
     return job.read()
 
 
@@ -148,15 +150,17 @@ SELECT date_trunc('hour', received_at) AS hour_start, count(*) AS deliveries,
     count(DISTINCT message_id) FILTER (received_at < event_date) AS early,
     count(DISTINCT message_id) FILTER (received_at > event_date + INTERVAL 24 HOUR) AS late,
     count(DISTINCT message_id) FILTER (is_listed IS NULL) AS unknown_pages
-FROM {DELIVERIES} LEFT JOIN (SELECT DISTINCT web_pageid, true AS is_listed FROM page_lookup) USING (web_pageid)
+FROM {DELIVERIES}
+LEFT JOIN (SELECT DISTINCT web_pageid, true AS is_listed FROM page_lookup) USING (web_pageid)
 GROUP BY hour_start
 """
 
 
-def _replayed(
-    spark: SparkSession, data_dir: str, name: str, order_by: str | None = None
-) -> tuple[DataFrame, StreamOptions]:
-    """A table as a stream, and options that suit the state to its size."""
-    table = read_table(spark, data_dir, name)
-    stream = replay(table, working_folder(spark, "inbox"), _REPLAY_BATCHES, order_by)
-    return stream, StreamOptions(partitions=task_count(table, 1 / _REPLAY_BATCHES), large_state=not fits_on_heap(table))
+def _catch_up(
+    start: Callable[..., list[StreamingQuery]], table: DataFrame, time: str, *static_inputs: DataFrame
+) -> None:
+    """Replay a table to a job in order of a time column, with the job's state suited to the table's size."""
+    batches = batch_count(table)
+    options = StreamOptions(partitions=task_count(table, 1 / batches), large_state=not fits_on_heap(table))
+    folder = working_folder(table.sparkSession, "replay")
+    replay(table, time, folder, batches, lambda stream: start(stream, *static_inputs, options))

@@ -114,7 +114,7 @@ class JobOptions:
         if page_types is None or metrics is None or windows is None or reference_date is None:
             raise InvalidRequest("missing_option", "page types, metrics, windows and date are required")
         days = [_parse_int(token, "bad_window") for token in split_list(windows)]
-        date = _parse_date(reference_date)
+        date = parse_date(reference_date)
         count = DEFAULT_PARTITIONS if partitions is None else _parse_int(partitions, "bad_partitions", 1)
         request = MetricRequest(split_list(page_types), split_list(metrics), days, date)
         return cls(request, count, DEFAULT_OUTPUT if output is None else output)
@@ -131,7 +131,8 @@ def _parse_int(text: str, status: str, least: int = -(2**31)) -> int:
     raise InvalidRequest(status, f"{text!r} is not an integer from {least} to {2**31 - 1}")
 
 
-def _parse_date(text: str) -> dt.date:
+def parse_date(text: str) -> dt.date:
+    """A date written as day/month/year."""
     match = re.fullmatch(DATE_PATTERN, text)
     if not match:
         raise InvalidRequest("bad_date", f"{text!r} is not written as day/month/year")

@@ -24,15 +24,20 @@ def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
-def write_table(df: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
-    """Replace a Parquet table, with one folder per value of the ``folders`` columns."""
-    with spread_by(df, folders) as rows:
+def write_table(df: DataFrame, path: str, folders: Sequence[str] = (), regroup: bool = True) -> None:
+    """Replace a Parquet table, with one folder per value of the ``folders`` columns.
+
+    Without ``regroup`` the rows are not shuffled, and every task may write a file to every folder. That
+    suits a handful of folders.
+    """
+    with spread_by(df, folders if regroup else ()) as rows:
         replacing(rows, path).partitionBy(list(folders)).parquet(path)
 
 
 def write_folders(df: DataFrame, path: str, folders: Sequence[str]) -> None:
     """Replace only those folders of a Parquet table for which there are rows."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folders).parquet(path)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*folders).parquet(path)
 
 
 @contextmanager

@@ -4,38 +4,33 @@ Files have a header, and fields bind by position whatever it says. Blank lines a
 trimmed. A missing or unreadable field becomes null while the others survive; extra fields are ignored.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from footfall.functions.parsing import evaluated_once, parse_id, parse_log_date
+from footfall.functions.parsing import parse_id, parse_log_date, with_parsed
 
-# Fields are read as text and typed afterwards: Spark's own conversions accept more than the format does.
-EVENT_FIELDS = "user_id string, event_date string, web_pageid string"
+# Times are read as text and typed afterwards, because Spark's date patterns accept more than the format.
+EVENT_FIELDS = "user_id bigint, event_date string, web_pageid bigint"
 LOOKUP_FIELDS = "web_pageid string, webpage_type string"
 
 # Backslashes are ordinary text. Lines run together by a broken export can hold very many fields.
 DIALECT = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": "100000"}
 
+# Sound event fields are ASCII. Read as Latin-1, the digits of other scripts cannot pass for an id.
+_EVENT_FILES = {"header": True, "encoding": "ISO-8859-1", **DIALECT}
 
-def typed_event(fields: DataFrame | Column) -> Column:
-    """``user_id``, ``event_date`` and ``web_pageid`` from the text fields of those names."""
-    return evaluated_once(
-        user_id=parse_id(fields["user_id"]),
-        event_date=parse_log_date(fields["event_date"]),
-        web_pageid=parse_id(fields["web_pageid"]),
-    )
 
+def read_event_csv(spark: SparkSession, path: str) -> DataFrame:
+    """One view per line of ``user id,"dd/MM/yyyy HH:mm",page id``. The time of day is dropped."""
+    return with_parsed(read_event_fields(spark, path), "event_date", parse_log_date)
 
-def read_event_csv(spark: SparkSession, path: str, folders: str | None = None) -> DataFrame:
-    """One view per line of ``user id,"dd/MM/yyyy HH:mm",page id``. The time of day is dropped.
 
-    If the files lie in folders named ``column=value``, ``folders`` declares the columns to take from those.
+def read_event_fields(spark: SparkSession, path: str, *folders: str) -> DataFrame:
+    """The views with their times still as text, for work that needs only the ids.
+
+    If the files lie in folders named ``column=value``, ``folders`` declares each such column.
     """
-    declared = StructType.fromDDL(folders) if folders else StructType()
-    schema = f"{EVENT_FIELDS}, {folders}" if folders else EVENT_FIELDS
-    fields = spark.read.options(header=True, **DIALECT).csv(path, schema)
-    return fields.select(typed_event(fields), *declared.names)
+    return spark.read.options(**_EVENT_FILES).csv(path, ", ".join([EVENT_FIELDS, *folders]))
 
 
 def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -53,17 +48,16 @@ def stream_event_csv(
 
     With ``in_parts``, each file comes as a folder ``file_name=<name>`` of parts with a header each.
     """
-    reader = spark.readStream.options(header=True, **DIALECT)
+    reader = spark.readStream.options(**_EVENT_FILES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if in_parts:
         fields = reader.csv(path, f"{EVENT_FIELDS}, file_name string")
-        file_name = F.col("file_name")
     else:
-        fields = reader.csv(path, EVENT_FIELDS)
         # Spark reports the name as in a URI, where a plus sign stands for itself.
         file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return fields.select(file_name.alias("file_name"), typed_event(fields))
+        fields = reader.csv(path, EVENT_FIELDS).withColumn("file_name", file_name)
+    return with_parsed(fields, "event_date", parse_log_date)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -10,15 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import time_literal
-from footfall.functions.parsing import evaluated_once, parse_feed_time
+from footfall.functions.parsing import parse_feed_time, with_parsed
 
 MAX_DELAY = dt.timedelta(hours=24)
 
 
 def parse_times(feed: DataFrame) -> DataFrame:
     """The feed with ``event_date`` as a timestamp, null where the text is no real time."""
-    others = [name for name in feed.columns if name != "event_date"]
-    return feed.select(*others, evaluated_once(event_date=parse_feed_time(F.col("event_date"))))
+    return with_parsed(feed, "event_date", parse_feed_time)
 
 
 def readable_messages(feed: DataFrame) -> DataFrame:

@@ -26,10 +26,15 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, with its declared schema if it has one."""
+def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A Parquet table, with the schema that is declared for its name if there is one."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return reader.parquet(path)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``<data_dir>/<name>.parquet``."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", name)
 
 
 def read_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -37,6 +42,16 @@ def read_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "page_views"), read_table(spark, data_dir, "page_lookup")
 
 
+def stream_folder(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The rows of the Parquet files that arrive in a folder or below it, oldest file first."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
+
+
 def table_from_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str | Sequence[str]) -> DataFrame:
     """A small table, such as a lookup, from rows in memory. Given only column names, types are inferred.
 
@@ -54,6 +69,6 @@ def read_folders(spark: SparkSession, root: str, schema: StructType | str, names
     if names:
         reader = reader.option("basePath", root)
     # Left alone, Spark lists every folder in a task of its own.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-    with session_settings(spark, listing):
+    cores = spark.sparkContext.defaultParallelism
+    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
         return reader.parquet(*(f"{root}/{name}" for name in names))

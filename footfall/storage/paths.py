@@ -53,11 +53,8 @@ class SharedPath:
         """Create an empty file. It appears in one step, which makes it a safe marker."""
         self._fs.create(self._path).close()
 
-    def set_modified(self, epoch_millis: int) -> None:
-        self._fs.setTimes(self._path, epoch_millis, -1)
-
     def move_to(self, target: SharedPath) -> None:
-        """Rename a file, taking the place of an earlier file of that name."""
+        """Rename a file or folder. It can take the place of an earlier file, but never of a folder."""
         if target.is_folder():
             raise IsADirectoryError(str(target))
         if not target.exists():

@@ -9,10 +9,12 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from footfall.functions.measures import column_named
 from footfall.plans.joins import join_null_safe
+from footfall.plans.sizing import estimated_bytes
 from footfall.sinks.folders import write_table
 from footfall.storage.paths import SharedPath
 
 _DELETED = "_deleted"
+_CHANGES_PER_REVIEW = 50
 
 
 class _Commit(NamedTuple):
@@ -96,6 +98,17 @@ class VersionedTable:
         if len(live) > 1:
             self.replace(self.read(), live[-1].progress)
 
+    def compact_if_due(self) -> None:
+        """Compact once many changes have piled up and outweigh the snapshot.
+
+        Rewriting then never costs more than twice what the changes did, however large the table is.
+        """
+        first, *changes = self._live_commits() or [None]
+        if changes and len(changes) % _CHANGES_PER_REVIEW == 0:
+            settled = estimated_bytes(self._read_snapshot(first)) if first.is_snapshot else 0
+            if estimated_bytes(self._read_changes(changes)) >= settled:
+                self.compact()
+
     def superseded_folders(self) -> list[str]:
         """The folders that only earlier states need, for housekeeping to remove when it sees fit."""
         live = set(self._live_commits())

@@ -15,6 +15,11 @@ def working_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/footfall/{purpose}-{uuid.uuid4().hex}"
 
 
+def working_table_name(purpose: str) -> str:
+    """A new, unused name for a catalog table whose files lie in a working folder."""
+    return f"footfall_{purpose}_{uuid.uuid4().hex}"
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.dates import event_day
 from footfall.operators.enrich import identified
+from footfall.plans.lineage import cached
 from footfall.storage.versioned import VersionedTable
 from footfall.streaming.messages import timely_views
 from footfall.streaming.runner import StreamOptions, write_to_table
@@ -42,13 +43,18 @@ class LapseAlerts:
         return self.table.read()
 
     def _append_alerts(self, spells: DataFrame, batch_id: int) -> None:
+        # Spells only end when the feed's date moves on, so most batches need not read the table.
+        with cached(spells):
+            if spells.count():
+                self.table.upsert(self._as_alerts(spells), batch_id)
+
+    def _as_alerts(self, spells: DataFrame) -> DataFrame:
         """A user's total goes on from their last alert, so the stream keeps no state for lapsed users."""
         earlier = self.table.read().groupBy("user_id").agg(F.max("views_so_far").alias("earlier_views"))
         in_batch = F.sum("views").over(Window.partitionBy("user_id").orderBy("last_date"))
-        alerts = earlier.join(spells, "user_id", "right").select(
+        return earlier.join(spells, "user_id", "right").select(
             "user_id",
             "last_date",
             F.date_add("last_date", self._window).alias("alert_date"),
             (F.zeroifnull("earlier_views") + in_batch).alias("views_so_far"),
         )
-        self.table.upsert(alerts, batch_id)

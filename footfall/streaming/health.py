@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.functions.dates import to_wall_clock
 from footfall.plans.sizing import broadcast_if_small
 from footfall.storage.versioned import VersionedTable
-from footfall.streaming.messages import with_clock, with_fault, without_copies
+from footfall.streaming.messages import FAULTS, distinct_messages, with_clock, with_fault
 from footfall.streaming.runner import StreamOptions, write_to_table
 
 _SCHEMA = (
@@ -26,10 +26,11 @@ class FeedHealth:
 
     def start(self, feed: DataFrame, lookup: DataFrame, options: StreamOptions) -> list[StreamingQuery]:
         """Upsert the counts of the running hour with every batch."""
-        deliveries = with_clock(feed, F.col("received_at"), dt.timedelta())
+        receipt, no_delay = F.col("received_at"), dt.timedelta()
+        deliveries = with_clock(feed, receipt, no_delay)
         listed = lookup.select("web_pageid").distinct().withColumn("is_listed", F.lit(True))
         messages = (
-            with_fault(without_copies(deliveries))
+            distinct_messages(with_fault(feed), receipt, no_delay)
             .join(broadcast_if_small(listed), "web_pageid", "left")
             .select("clock", F.lit(True).alias("is_message"), "fault", "is_listed")
         )
@@ -40,7 +41,7 @@ class FeedHealth:
             .agg(
                 F.count_if(F.isnull("is_message")).alias("deliveries"),
                 F.count("is_message").alias("messages"),
-                *(F.count_if(F.col("fault") == fault).alias(fault) for fault in ("unreadable", "early", "late")),
+                *(F.count_if(F.col("fault") == fault).alias(fault) for fault in FAULTS),
                 (F.count("is_message") - F.count("is_listed")).alias("unknown_pages"),
             )
             .withColumn("hour_start", to_wall_clock(F.col("window.start")))

@@ -7,13 +7,18 @@ timely message can ever fall behind one.
 """
 
 import datetime as dt
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import to_instant
 from footfall.sources.feed import MAX_DELAY, is_early, is_late, parse_times
 
+FAULTS = ("unreadable", "early", "late")
+
 # Spark counts a row that is exactly on the watermark as late.
 _MARGIN = dt.timedelta(minutes=1)
 
@@ -30,12 +35,27 @@ def with_clock(deliveries: DataFrame, moment: Column, delay: dt.timedelta) -> Da
     return deliveries.withColumn("clock", to_instant(moment)).withWatermark("clock", f"{seconds} seconds")
 
 
-def without_copies(deliveries: DataFrame) -> DataFrame:
-    """Each message once. It is remembered only until the watermark has passed its ``clock``."""
-    return deliveries.dropDuplicates(["message_id", "clock"])
+def distinct_messages(deliveries: DataFrame, moment: Column, delay: dt.timedelta) -> DataFrame:
+    """Each message once, ``with_clock``. It is remembered only until the watermark has passed it."""
+    return with_clock(thin_copies(deliveries), moment, delay).dropDuplicates(["message_id", "clock"])
+
+
+def thin_copies(deliveries: DataFrame) -> DataFrame:
+    """Drop the copies of a message that lie in one Arrow batch, in the task that reads them.
+
+    A stream removes duplicates only after its shuffle, so every copy of a message that a device resends
+    without end would go to one task. This lets through one in ten thousand or so.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, positions = np.unique(batch["message_id"].to_numpy(), return_index=True)
+            yield batch.take(positions)
+
+    return deliveries.mapInArrow(first_copies, deliveries.schema)
 
 
 def timely_views(feed: DataFrame, moment: Column | None = None) -> DataFrame:
     """Each timely message once. Its ``clock`` is the time of the view, or a ``moment`` derived from that."""
     timely = with_fault(feed).where(F.isnull("fault")).drop("fault")
-    return without_copies(with_clock(timely, F.col("event_date") if moment is None else moment, MAX_DELAY))
+    return distinct_messages(timely, F.col("event_date") if moment is None else moment, MAX_DELAY)

@@ -13,7 +13,7 @@ from footfall.operators.history import ROLLUP_KEYS
 from footfall.operators.metrics import metrics_from_log, metrics_schema
 from footfall.request import RECENCY, MetricRequest, measure_name
 from footfall.storage.versioned import VersionedTable
-from footfall.streaming.messages import timely_views, with_clock, with_fault, without_copies
+from footfall.streaming.messages import distinct_messages, timely_views, with_fault
 from footfall.streaming.runner import StreamOptions, append_to_files, write_to_table
 
 
@@ -33,10 +33,10 @@ class LiveMetrics:
 
 
 class LiveRollup:
-    """The daily rollup of the feed's timely views. All other messages go to a side table, with their fault."""
+    """The daily rollup of the feed's timely views. Other messages go to a side table, with their fault."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = path
+        self._set_aside_path = f"{path}/set_aside"
         schema = "user_id bigint, webpage_type string, event_date date, views bigint"
         self.table = VersionedTable(spark, f"{path}/rollup", schema, ROLLUP_KEYS)
 
@@ -49,17 +49,17 @@ class LiveRollup:
             .drop("window")
         )
         faulty = with_fault(feed).where(F.isnotnull("fault"))
-        set_aside = without_copies(with_clock(faulty, F.col("received_at"), dt.timedelta())).drop("clock")
+        set_aside = distinct_messages(faulty, F.col("received_at"), dt.timedelta()).drop("clock")
         return [
             write_to_table(counts, self.table, "update", options),
-            append_to_files(set_aside, f"{self._path}/set_aside", f"{self._path}/set_aside_checkpoint", options),
+            append_to_files(set_aside, self._set_aside_path, f"{self._set_aside_path}_checkpoint", options),
         ]
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def read_set_aside(self) -> DataFrame:
-        return self.table.spark.read.parquet(f"{self._path}/set_aside")
+        return self.table.spark.read.parquet(self._set_aside_path)
 
 
 class SlidingMetrics:

@@ -1,47 +1,51 @@
-"""Stored tables replayed as streams, to start a streaming job from history or to rerun it."""
+"""Stored tables replayed to a streaming job, to start it from history or to rerun it."""
 
 import math
-import time
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
 
-from footfall.plans.sizing import task_count
+from footfall.functions.dates import clock_seconds
+from footfall.plans.sizing import MEBIBYTE, estimated_bytes
+from footfall.sinks.folders import write_table
+from footfall.sources.tables import stream_folder
 from footfall.storage.paths import SharedPath
+from footfall.streaming.runner import await_all
 
+_MIN_BATCHES = 3
+_BATCH_BYTES_PER_CORE = 1024 * MEBIBYTE
 
-def stream_folder(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The rows of the Parquet files that arrive in a folder, oldest file first."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
 
+def batch_count(table: DataFrame) -> int:
+    """In how many batches to replay a table, so that none asks too much of the cluster's state stores."""
+    batch_bytes = _BATCH_BYTES_PER_CORE * table.sparkSession.sparkContext.defaultParallelism
+    return max(_MIN_BATCHES, math.ceil((estimated_bytes(table) or 0) / batch_bytes))
 
-def replay(table: DataFrame, inbox: str, batches: int, order_by: str | None = None) -> DataFrame:
-    """Deliver a table to a new inbox folder, and return it as a stream of about so many batches.
 
-    With ``order_by``, each file holds one range of that column and the files arrive in its order.
+def replay(
+    table: DataFrame, time: str, folder: str, batches: int, start: Callable[[DataFrame], list[StreamingQuery]]
+) -> None:
+    """Deliver a table to a job in about so many batches, each a later stretch of the ``time`` column.
+
+    The table is cut up in a new ``folder``, without a sort or a shuffle. After each batch has reached the
+    inbox, ``start`` is given the inbox as a stream and must work off what has arrived.
     """
     spark = table.sparkSession
-    files = batches * task_count(table, 1 / batches)
-    if order_by:
-        # The second key lets a value with very many rows span several files.
-        table = table.repartitionByRange(files, F.col(order_by), F.spark_partition_id())
-    else:
-        table = table.repartition(files)
-
-    folder = SharedPath(spark, inbox)
-    with folder.staging_folder() as staging:
-        parts = staging / "parts"
-        table.write.parquet(str(parts))
-        names = sorted(parts.names("part-*"), key=lambda name: int(name.split("-")[1]))
-        # Spark takes files by modification time, but tasks finish in any order.
-        first_arrival = int(time.time()) - len(names)
-        for position, name in enumerate(names):
-            (parts / name).set_modified(1000 * (first_arrival + position))
-            (parts / name).move_to(folder / name)
-    return stream_folder(spark, inbox, table.schema, math.ceil(len(names) / batches))
+    pending, inbox = SharedPath(spark, f"{folder}/pending"), SharedPath(spark, f"{folder}/inbox")
+    numbered = table.withColumn("batch", _batch_no(table, clock_seconds(F.col(time)), batches))
+    write_table(numbered, str(pending), ["batch"], regroup=False)
+
+    inbox.make_folder()
+    stream = stream_folder(spark, str(inbox), table.schema)
+    for number in sorted(int(name.removeprefix("batch=")) for name in pending.names("batch=*")):
+        (pending / f"batch={number}").move_to(inbox / str(number))
+        await_all(start(stream))
+
+
+def _batch_no(table: DataFrame, second: Column, batches: int) -> Column:
+    """How many of the cuts between equally large batches a row lies after. Rows without a time come first."""
+    fractions = [number / batches for number in range(1, batches + 1)]
+    (cuts,) = table.agg(F.percentile_approx(second, fractions, 20 * batches)).first()
+    return sum((F.when(second > cut, 1).otherwise(0) for cut in cuts or ()), F.lit(0))

@@ -37,20 +37,30 @@ def start_stream(
     checkpoint: str,
     options: StreamOptions,
     sink: Callable[[DataStreamWriter], DataStreamWriter],
+    waits_for_watermark: bool = False,
 ) -> StreamingQuery:
-    """Start a stream to the sink that ``sink`` sets up, resuming from the checkpoint if there is one."""
-    spark = stream.sparkSession
-    settings = dict(_STATE_ON_DISK) if options.large_state else {}
+    """Start a stream to the sink that ``sink`` sets up, resuming from the checkpoint if there is one.
+
+    Only a stream whose rows wait for the watermark can have output without input, and so only such a
+    stream runs a batch when nothing has arrived.
+    """
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": waits_for_watermark}
+    if options.large_state:
+        settings |= _STATE_ON_DISK
     if options.partitions:
         settings["spark.sql.shuffle.partitions"] = options.partitions
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    with session_settings(spark, settings):
+    with session_settings(stream.sparkSession, settings):
         return sink(stream.writeStream).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def append_to_files(stream: DataFrame, path: str, checkpoint: str, options: StreamOptions) -> StreamingQuery:
     """Append a stream to a Parquet folder, through Spark's own log of committed files."""
-    return start_stream(stream, checkpoint, options, lambda writer: writer.format("parquet").option("path", path))
+
+    def sink(writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.format("parquet").option("path", path)
+
+    return start_stream(stream, checkpoint, options, sink)
 
 
 def write_to_table(
@@ -72,14 +82,13 @@ def write_to_table(
             batch.write.format("noop").mode("append").save()
         else:
             write(batch, batch_id)
+            table.compact_if_due()
 
     def sink(writer: DataStreamWriter) -> DataStreamWriter:
         return writer.outputMode(output_mode).foreachBatch(write_once)
 
-    # Only in append mode can a batch without input have output. Otherwise it would just add an empty version.
-    idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": output_mode == "append"}
-    with session_settings(stream.sparkSession, idle_batches):
-        return start_stream(stream, f"{table.path}/_checkpoint", options, sink)
+    checkpoint = f"{table.path}/_checkpoint"
+    return start_stream(stream, checkpoint, options, sink, waits_for_watermark=output_mode == "append")
 
 
 def await_all(queries: list[StreamingQuery]) -> None:

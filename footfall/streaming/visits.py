@@ -15,8 +15,9 @@ from footfall.storage.versioned import VersionedTable
 from footfall.streaming.messages import timely_views
 from footfall.streaming.runner import StreamOptions, write_to_table
 
-_VISIT_SCHEMA = "user_id bigint, visit_start timestamp_ntz, visit_end timestamp_ntz, views bigint, pages bigint"
-_OPEN_SCHEMA = "user_id bigint, visit_start timestamp_ntz, web_pageid bigint, last_view timestamp_ntz, views bigint"
+_VISIT_KEYS = "user_id bigint, visit_start timestamp_ntz"
+_VISIT_SCHEMA = f"{_VISIT_KEYS}, visit_end timestamp_ntz, views bigint, pages bigint"
+_OPEN_SCHEMA = f"{_VISIT_KEYS}, web_pageid bigint, last_view timestamp_ntz, views bigint"
 
 
 class LiveVisits:
@@ -45,30 +46,41 @@ class LiveVisits:
         return self.finished.read(batch_id).unionByName(_summarize(self.open.read(batch_id)))
 
     def _advance(self, views: DataFrame, batch_id: int) -> None:
-        with cached(views):
-            (received,) = views.agg(F.max("received_at")).first()
+        with cached(self._condensed(views)) as arrivals:
+            (received,) = arrivals.agg(F.max("received_at")).first()
             if received is None:
                 return
-            with cached(self._merged_with_open(views, received - MAX_DELAY)) as pages:
+            unfused = self.open.read().unionByName(arrivals.drop("received_at"))
+            with cached(self._fused(unfused, received - MAX_DELAY)) as pages:
                 self.finished.upsert(_summarize(pages.where(~F.col("is_open"))), batch_id)
                 self.open.replace(pages.where("is_open").drop("is_open"), batch_id)
+        self.finished.compact_if_due()
 
-    def _merged_with_open(self, views: DataFrame, complete_until: dt.datetime) -> DataFrame:
-        """Take each new view as a visit of its own, fuse all visits that touch, and mark those still open."""
-        moment = F.col("event_date")
-        arrivals = views.select(
-            "user_id", moment.alias("visit_start"), "web_pageid", moment.alias("last_view"), F.lit(1).alias("views")
+    def _condensed(self, views: DataFrame) -> DataFrame:
+        """The views of each time slot as a visit of their own, so a robot brings one row per page."""
+        return (
+            views.groupBy("user_id", "web_pageid", time_slot(F.col("event_date"), self._gap).alias("slot"))
+            .agg(
+                F.min("event_date").alias("visit_start"),
+                F.max("event_date").alias("last_view"),
+                F.count("*").alias("views"),
+                F.max("received_at").alias("received_at"),
+            )
+            .drop("slot")
         )
-        pages = arrivals.unionByName(self.open.read()).withColumn("slot", time_slot(F.col("visit_start"), self._gap))
+
+    def _fused(self, pages: DataFrame, complete_until: dt.datetime) -> DataFrame:
+        """Fuse the visits that touch, and mark those that a timely view could still extend."""
+        pages = pages.withColumn("slot", time_slot(F.col("visit_start"), self._gap))
         spans = pages.groupBy("user_id", "slot").agg(
             F.min("visit_start").alias("first_view"), F.max("last_view").alias("last_view")
         )
         visit_end = F.max("last_view").over(Window.partitionBy("user_id", "visit_start"))
-        is_open = visit_end >= time_literal(complete_until - self._gap)
-        fused = with_visit_start(spans, self._gap).select("user_id", "slot", "visit_start", is_open.alias("is_open"))
+        is_open = (visit_end >= time_literal(complete_until - self._gap)).alias("is_open")
+        visits = with_visit_start(spans, self._gap).select("user_id", "slot", "visit_start", is_open)
         return (
             pages.drop("visit_start")
-            .join(fused, ["user_id", "slot"])
+            .join(visits, ["user_id", "slot"])
             .groupBy("user_id", "visit_start", "is_open", "web_pageid")
             .agg(F.max("last_view").alias("last_view"), F.sum("views").alias("views"))
         )
@@ -76,5 +88,7 @@ class LiveVisits:
 
 def _summarize(pages: DataFrame) -> DataFrame:
     return pages.groupBy("user_id", "visit_start").agg(
-        F.max("last_view").alias("visit_end"), F.sum("views").alias("views"), F.count("web_pageid").alias("pages")
+        F.max("last_view").alias("visit_end"),
+        F.sum("views").alias("views"),
+        F.count("web_pageid").alias("pages"),
     )

@@ -24,7 +24,8 @@ _ALL_SCHEMAS = {
 
 _USERS = [None, 0, -1, 2**63 - 1, -(2**63), *range(1, 40), *[7] * 20]
 _PAGES = [None, 0, -5, 2**40, *range(1, 26)]
-_TYPES = [*["news"] * 6, *["movies"] * 4, "sport", "News", " movies", "", " ", None, "théâtre", "a.b c", "𝒳", "ｚ"]
+_TYPES = [*["news"] * 6, *["movies"] * 4, "sport", "News", " movies", "", " ", None]
+_TYPES += ["théâtre", "a.b c", "𝒳", "ｚ"]
 _CLOCKS = ["00:00", "00:30", "01:00:00.000001", "01:29:59", "12:00", "23:30", "23:59:59.999999"]
 
 _DAMAGED_EVENT_LINES = [
@@ -143,10 +144,12 @@ def _event_line(user, moment, page):
 
 
 def _feed(rng):
-    days = [dt.date(2019, 9, 1) + dt.timedelta(days=offset) for offset in (0, 1, 6, 7, 8, 14, 21, 35, 36, 40, 41, 43)]
+    offsets = (0, 1, 6, 7, 8, 14, 21, 35, 36, 40, 41, 43)
+    days = [dt.date(2019, 9, 1) + dt.timedelta(days=offset) for offset in offsets]
     clocks = ["00:00", "00:30", "01:01", "01:31", "12:00", "23:30", "23:59"]
     delays = [0, 0, 1, 60, 3600, 86_399, 86_400, 86_400, 86_400.000001, -0.000001, 86_400 * 40]
-    unreadable = [None, "", "unknown", "2019-09-31 10:00", "2019-9-8 10:00", "2019-09-08T10:00", "2019-09-08 24:00"]
+    unreadable = [None, "", "unknown"]
+    unreadable += ["2019-09-31 10:00", "2019-9-8 10:00", "2019-09-08T10:00", "2019-09-08 24:00"]
     messages = []
     for number in range(900):
         moment = dt.datetime.fromisoformat(f"{rng.choice(days)} {rng.choice(clocks)}")

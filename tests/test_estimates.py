@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from footfall import typed_views
-from footfall.models import clusters, dropout, prediction
+from footfall.models import clusters, dropout, prediction, propagation
 from footfall.operators.enrich import identified
 from footfall.operators.sketches import frequent_users
 from footfall.queries import estimates
@@ -43,7 +43,8 @@ def test_audiences_are_within_five_percent(spark, data_dir):
     _, rows = run_sql(
         data_dir,
         f"""SELECT webpage_type, days, count(DISTINCT user_id)
-        FROM (SELECT *, unnest([30, 365, 730, 1460, 2920]) AS days FROM {counted_views("2019-10-12", ANY_TYPE)})
+        FROM (SELECT *, unnest([30, 365, 730, 1460, 2920]) AS days
+            FROM {counted_views("2019-10-12", ANY_TYPE)})
         WHERE age < days AND user_id IS NOT NULL GROUP BY ALL""",
     )
     estimated = {row[:2]: row[2] for row in estimates.approx_window_audience(spark, data_dir).collect()}
@@ -51,7 +52,8 @@ def test_audiences_are_within_five_percent(spark, data_dir):
 
 
 def test_cut_points_occur_and_are_within_half_a_percent_in_rank(spark, data_dir):
-    columns, rows = run_sql(data_dir, f"FROM {long_metrics(counted_views('2019-10-12'), 1460)} WHERE user_id NOTNULL")
+    exact = long_metrics(counted_views("2019-10-12"), 1460)
+    columns, rows = run_sql(data_dir, f"FROM {exact} WHERE user_id NOTNULL")
     metrics = pd.DataFrame(rows, columns=columns)
     cut_points = estimates.approx_rf_quantiles(spark, data_dir).collect()
     assert len({row[:3] for row in cut_points}) == 2 * 2 * 6
@@ -74,7 +76,8 @@ def test_frequent_users_of_a_log(spark, data_dir):
 
 
 def test_users_right_on_the_limits_are_told_apart_among_many_others(spark):
-    user = "CASE WHEN id % 500 = 0 THEN -1 WHEN id % 1002 = 1 THEN -2 WHEN id % 3 = 0 THEN -3 ELSE id END AS user_id"
+    user = """CASE WHEN id % 500 = 0 THEN -1 WHEN id % 1002 = 1 THEN -2 WHEN id % 3 = 0 THEN -3
+        ELSE id END AS user_id"""
     views = spark.range(600_000, numPartitions=20).selectExpr(user)
     found = dict(frequent_users(views, 0.002).collect())
     assert_finds_frequent_users(found, Counter(views.toArrow()["user_id"].to_pylist()))
@@ -87,7 +90,8 @@ def test_clusters_are_tight_settled_and_ordered(spark, data_dir):
     assert_matches_sql(result.drop("cluster_no"), data_dir, exact)
 
     users = result.toPandas()
-    points, labels = np.column_stack([np.log(users.dur), np.log1p(users.fre_1460)]), users.cluster_no.to_numpy()
+    points = np.column_stack([np.log(users.dur), np.log1p(users.fre_1460)])
+    labels = users.cluster_no.to_numpy()
     assert set(labels) == set(range(5))
     means = np.array([points[labels == label].mean(axis=0) for label in range(5)])
     assert list(means[:, 0]) == sorted(means[:, 0])
@@ -95,7 +99,8 @@ def test_clusters_are_tight_settled_and_ordered(spark, data_dir):
     assert ((points - means[labels]) ** 2).sum() <= ((points - points.mean(axis=0)) ** 2).sum() / 3
 
     rearranged = result.drop("cluster_no").repartition(3)
-    assert bag(clusters.assign_clusters(rearranged, 1460, clusters.fit_centres(rearranged, 1460, 5))) == bag(result)
+    centres = clusters.fit_centres(rearranged, 1460, 5)
+    assert bag(clusters.assign_clusters(rearranged, 1460, centres)) == bag(result)
 
 
 @pytest.mark.parametrize("distinct_points", [1, 5, 6])
@@ -107,6 +112,19 @@ def test_few_distinct_points_fill_as_many_clusters_as_they_can(spark, tmp_path,
     assert {row.cluster_no for row in assigned.collect()} == set(range(min(distinct_points, 5)))
 
 
+def test_points_too_close_for_the_grid_still_get_clusters_of_their_own(spark):
+    points = [(1, 10**6), *((dur, 0) for dur in range(9000, 9004))]
+    metrics = table_from_rows(spark, points, "dur bigint, fre_7 bigint")
+    assigned = clusters.assign_clusters(metrics, 7, clusters.fit_centres(metrics, 7, 5))
+    assert bag(assigned) == bag((*point, number) for number, point in enumerate(points))
+
+
+def test_types_propagate_alike_in_one_block_or_several(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(propagation, "_TYPES_PER_BLOCK", 2)
+    result = estimates.page_type_propagation(spark, awkward_dir)
+    assert_matches_sql(result, awkward_dir, estimates.PAGE_TYPE_PROPAGATION_SQL)
+
+
 def outcomes_sql(keys, columns):
     return f"""SELECT {keys}, {columns} FROM (
         SELECT {keys}, min(age - 181) FILTER (age > 181) AS dur, count(*) FILTER (age <= 181) AS actual_views,
@@ -130,8 +148,9 @@ def test_propensity_beats_recency_and_a_constant_on_the_next_half_year(spark, da
     users = result.toPandas()
     assert users.probability.between(0, 1, inclusive="neither").all()
     if data_dir == medium_dir:
-        assert area_under_curve(users.probability, users.returned) > area_under_curve(-users.dur, users.returned)
-        assert log_loss(users.probability, users.returned) < 0.8 * log_loss(users.returned.mean(), users.returned)
+        returned = users.returned
+        assert area_under_curve(users.probability, returned) > area_under_curve(-users.dur, returned)
+        assert log_loss(users.probability, returned) < 0.8 * log_loss(returned.mean(), returned)
 
 
 def test_the_forecast_beats_simple_rules_on_the_next_half_year(spark, data_dir, medium_dir):

@@ -6,15 +6,16 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from footfall import MetricRequest
+from footfall import MetricRequest, metrics_from_log
 from footfall.cli import main
-from footfall.jobs.ingest import quarantine_bad_lines
-from footfall.jobs.metrics_job import compare_partitionings
+from footfall.jobs.ingest import CheckedEvents
+from footfall.jobs.load_test import compare_layouts, compare_partitionings
+from footfall.jobs.metrics_job import read_result
 from footfall.jobs.request_batch import run_requests
 from footfall.operators.amplify import user_copier
 from footfall.queries.files import amplify_event_log
 from footfall.sinks import csv as sinks
-from footfall.sources.tables import read_table, table_from_rows
+from footfall.sources.tables import read_log, read_table
 from tests.support import TODAY, bag, days_ago, table
 
 HEADER = "USER_ID,pageview_a_dur,pageview_a_fre_7,pageview_b_dur,pageview_b_fre_7"
@@ -32,7 +33,8 @@ def files(tmp_path):
 def run(spark, files, tmp_path):
     def run_with(*extra):
         request = ["-p", "a, b,", "-m", "fre,dur", "-t", "7", "-d", "12/10/2019"]
-        main([*request, "--events", files[0], "--lookup", files[1], "-o", str(tmp_path / "out"), *extra], spark)
+        paths = ["--events", files[0], "--lookup", files[1], "-o", str(tmp_path / "out")]
+        main([*request, *paths, *extra], spark)
 
     return run_with
 
@@ -90,7 +92,8 @@ def test_parts_join_under_one_header(spark, tmp_path, monkeypatch, is_mounted, r
     target = tmp_path / "joined file.csv"
     target.write_text("an earlier export\n" * 2000)
 
-    metrics = spark.range(rows, numPartitions=7).select(F.col("id").alias("user_id"), F.lit(1).alias('é, "x"\ny'))
+    users = spark.range(rows, numPartitions=7).toDF("user_id")
+    metrics = users.withColumn('é, "x"\ny', F.lit(1))
     sinks.write_metrics_csv(metrics, str(tmp_path / "parts"))
     sinks.join_csv_parts(spark, str(tmp_path / "parts"), str(target))
 
@@ -108,12 +111,28 @@ def test_partitionings_are_timed_on_equal_results(spark, files, tmp_path):
     assert min(row.slowdown for row in rows) == 1
 
 
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_layouts_are_timed_on_equal_results(spark, request, tmp_path, tables):
+    log = read_log(spark, request.getfixturevalue(tables))
+    wanted = MetricRequest(["news", "movies"], ["dur", "fre"], [30], TODAY)
+    expected = bag(metrics_from_log(*log, wanted))
+    rows = compare_layouts(*log, wanted, str(tmp_path), runs=1).collect()
+    assert {row.layout for row in rows} == {"as_given", "parquet", "by_date", "rollup", "by_user"}
+    for row in rows:
+        assert (row.result_rows, row.build_seconds > 0) == (len(expected), row.layout != "as_given")
+        assert bag(read_result(spark, str(tmp_path / "results" / row.layout), wanted)) == expected
+
+
 def test_each_valid_request_gets_a_folder_and_the_others_a_report(spark, tmp_path):
-    requests = [(1, "tv.guide, théâtre", "dur", "", "12/10/2019", None, None), (2, "a", "dur", "", "", None, None)]
+    requests = [
+        (1, "tv.guide, théâtre", "dur", "", "12/10/2019", None, None),
+        (2, "a", "dur", "", "", None, None),
+    ]
     requests = table(spark, "metric_requests", requests)
     lookup = table(spark, "page_lookup", [(1, "théâtre")])
     for age in (3, 4):
-        totals = run_requests(requests, table(spark, "page_views", [(9, days_ago(age), 1)]), lookup, str(tmp_path))
+        views = table(spark, "page_views", [(9, days_ago(age), 1)])
+        totals = run_requests(requests, views, lookup, str(tmp_path))
 
     (part,) = (tmp_path / "results").glob("*/part-*")
     assert part.parent.name == "request_id=1"
@@ -127,9 +146,11 @@ def test_every_checked_line_is_accepted_or_quarantined(spark, tmp_path):
     # The damaged lines are made up.
     texts = ["header", '1,"02/01/2019 10:00",3', " ", '1,"02/01/2019 10:00",3,', "x,y,z", "1,y,z"]
     lines = table(spark, "fact_csv_lines", [("f", *line) for line in enumerate(texts, 1)])
-    quarantine_bad_lines(lines, str(tmp_path / "good"), str(tmp_path / "bad"))
-    assert bag(spark.read.parquet(str(tmp_path / "good"))) == bag([(1, dt.date(2019, 1, 2), 3)])
-    reasons = spark.read.parquet(str(tmp_path / "bad")).select("line_no", "reason")
+    checked = CheckedEvents(spark, str(tmp_path))
+    for _ in range(2):
+        checked.replace(lines)
+    assert bag(checked.events()) == bag([(1, dt.date(2019, 1, 2), 3)])
+    reasons = checked.quarantine().select("line_no", "reason")
     assert bag(reasons) == bag([(4, "field_count"), (5, "bad_user"), (6, "bad_date")])
 
 
@@ -141,7 +162,8 @@ def test_each_copy_of_the_log_has_users_of_its_own(spark, request, tables):
     assert bag((row.copy_no, row.source_user_id, row.views) for row in rows) == bag(
         (copy, *user) for copy in range(4) for user in source.items()
     )
-    assert all(row.user_id == row.source_user_id for row in rows if row.copy_no == 0 or row.source_user_id is None)
+    unchanged = [row for row in rows if row.copy_no == 0 or row.source_user_id is None]
+    assert all(row.user_id == row.source_user_id for row in unchanged)
     assert len({row.user_id for row in rows} - {None}) == 4 * len(source.keys() - {None})
     assert bag(amplify_event_log(spark, data_dir)) == bag(rows)
 
@@ -149,7 +171,8 @@ def test_each_copy_of_the_log_has_users_of_its_own(spark, request, tables):
 def test_a_hashed_id_that_is_taken_is_drawn_again(spark):
     def copied(users):
         views = table(spark, "page_views", [(user, None, None) for user in users])
-        return {(row.copy_no, row.source_user_id): row.user_id for row in user_copier(views, 2)(views).collect()}
+        rows = user_copier(views, 2)(views).collect()
+        return {(row.copy_no, row.source_user_id): row.user_id for row in rows}
 
     users = [-(2**63), 2**63 - 1, 5]
     taken = copied(users)[1, 5]

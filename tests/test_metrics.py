@@ -1,7 +1,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from footfall import MetricRequest, enrich_events, metrics_from_log, rf_metrics, typed_views, user_type_metrics
+from footfall import (
+    MetricRequest,
+    enrich_events,
+    metrics_from_log,
+    rf_metrics,
+    typed_views,
+    user_type_metrics,
+)
 from footfall.operators.history import daily_counts, metrics_at_dates
 from footfall.operators.metrics import sample_users, widen
 from footfall.queries.metrics import rf_metrics_user_sample
@@ -64,14 +71,16 @@ def test_all_routes_to_the_wide_form_agree(log):
 
 
 def test_a_request_of_hundreds_of_columns(log):
-    request = MetricRequest(["a", *(f"other {number}" for number in range(40))], ["fre", "dur"], [30, 6, 5], TODAY)
+    page_types = ["a", *(f"other {number}" for number in range(40))]
+    request = MetricRequest(page_types, ["fre", "dur"], [30, 6, 5], TODAY)
     rows = {row.user_id: row[1:] for row in metrics_from_log(*log, request).collect()}
     assert rows[7] == (5, 3, 3, 0, *(None, 0, 0, 0) * 40)
 
 
 def test_events_may_have_capital_names_short_ids_and_zoned_times(spark):
     events = table_from_rows(spark, [(1, "2019-10-10 23:30", "a")], ["USER_ID", "EVENT_DATE", "WEBPAGE_TYPE"])
-    events = events.withColumns({"USER_ID": F.col("USER_ID").cast("int"), "EVENT_DATE": F.to_timestamp("EVENT_DATE")})
+    typed = {"USER_ID": F.col("USER_ID").cast("int"), "EVENT_DATE": F.to_timestamp("EVENT_DATE")}
+    events = events.withColumns(typed)
     result = rf_metrics(events, MetricRequest(["a"], ["dur", "fre"], [2, 3], TODAY))
     assert result.dtypes[0][1] == "int"
     assert bag(result) == bag([(1, 2, 0, 1)])

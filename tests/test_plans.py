@@ -5,13 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from footfall import MetricRequest, metrics_from_log
+from footfall import MetricRequest, metrics_from_log, typed_views
+from footfall.jobs.user_store import UserStore
+from footfall.operators.history import metrics_from_rollup
+from footfall.operators.lookup_edits import typed_views_as_of
 from footfall.plans.partitioning import partition_balance, user_partitions
 from footfall.plans.settings import session_settings
 from footfall.plans.sizing import broadcast_if_small, estimated_bytes, task_count
 from footfall.queries.profiles import user_partition_balance
 from footfall.sources.csv import read_event_csv
 from footfall.sources.tables import read_log, read_table
+from footfall.storage.workspace import working_table_name
 from tests.support import TODAY, bag, physical_plan, table
 
 REQUEST = MetricRequest(["news", "movies"], ["dur", "fre"], [30, 365], TODAY)
@@ -35,6 +39,23 @@ def test_a_lookup_over_the_limit_is_joined_by_shuffle_with_the_same_result(spark
         assert "Broadcast" not in physical_plan(result)
 
 
+def test_the_as_of_join_does_not_shuffle_the_log(spark, small_dir):
+    edits = read_table(spark, small_dir, "lookup_edits")
+    plan = physical_plan(typed_views_as_of(*read_log(spark, small_dir), edits, REQUEST.page_types, TODAY))
+    assert re.findall(r"\w+Join", plan) == ["BroadcastHashJoin"] * 2
+
+
+def test_a_store_split_by_user_answers_without_a_shuffle(spark, small_dir, tmp_path):
+    log = read_log(spark, small_dir)
+    store = UserStore(spark, working_table_name("test"), str(tmp_path / "store"))
+    for buckets in (2, 3):
+        store.rebuild(typed_views(*log), buckets)
+    result = metrics_from_rollup(store.read(), REQUEST)
+    assert bag(result) == bag(metrics_from_log(*log, REQUEST))
+    assert "Exchange" not in physical_plan(result)
+    assert len(result.inputFiles()) == 3
+
+
 def test_only_data_of_known_size_is_marked_for_broadcast(spark):
     unsized = spark.sparkContext.parallelize([(1, "a")]).toDF("web_pageid bigint, webpage_type string")
     pages = unsized.select("web_pageid")
@@ -55,14 +76,16 @@ def test_partitions_grow_with_the_input(spark):
 def test_csv_times_are_parsed_once_per_line(spark, tmp_path):
     (tmp_path / "events.csv").write_text("header\n")
     lookup = table(spark, "page_lookup", [(1, "news")])
-    assert physical_plan(metrics_from_log(read_event_csv(spark, str(tmp_path)), lookup, REQUEST)).count("RLIKE") == 1
+    result = metrics_from_log(read_event_csv(spark, str(tmp_path)), lookup, REQUEST)
+    assert physical_plan(result).count("RLIKE") == 1
 
 
 @pytest.mark.parametrize("partitions", [3, 100])
 def test_the_balance_report_describes_a_real_split_by_user(spark, awkward_dir, partitions):
     views = read_table(spark, awkward_dir, "page_views")
     users_in = {number: [] for number in range(partitions)}
-    for number, user in views.repartition(partitions, "user_id").select(F.spark_partition_id(), "user_id").collect():
+    split = views.repartition(partitions, "user_id")
+    for number, user in split.select(F.spark_partition_id(), "user_id").collect():
         users_in[number].append(user)
     expected = [(number, len(set(users)), len(users)) for number, users in users_in.items()]
     assert bag(partition_balance(views, partitions)) == bag(expected)

@@ -1,21 +1,17 @@
 """Every query against its SQL statement, where it has one."""
 
-import importlib
-import pkgutil
+import inspect
 
 import pytest
 
-from footfall import queries
+from footfall.queries import ready_made_queries
 from tests.support import assert_matches_sql, physical_plan
 
 
 def _stated_queries():
-    for found in pkgutil.iter_modules(queries.__path__):
-        module = importlib.import_module(f"{queries.__name__}.{found.name}")
-        for name, sql in vars(module).items():
-            if name.endswith("_SQL"):
-                query = getattr(module, name.removesuffix("_SQL").lower())
-                yield pytest.param(query, sql, id=query.__name__)
+    for name, query in ready_made_queries().items():
+        if sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None):
+            yield pytest.param(query, sql, id=name)
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "small_dir", "empty_dir"])

@@ -70,7 +70,8 @@ def test_a_table_of_requests_is_validated_like_single_ones(spark):
         [None, "3", " 3", "0", ""],
         [None, "", "out"],
     )
-    requests = [(number, *options) for number, options in enumerate(random.Random(1).sample(list(choices), 4000))]
+    sample = random.Random(1).sample(list(choices), 4000)
+    requests = [(number, *options) for number, options in enumerate(sample)]
 
     def validate(number, *options):
         try:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.sources.tables import table_from_rows
+from footfall.storage import versioned
 from footfall.storage.versioned import VersionedTable
 from footfall.storage.workspace import working_folder
 from tests.support import Stopped, bag
@@ -64,6 +65,20 @@ def test_compaction_keeps_rows_and_progress(stored, rows):
     assert not [file for file in stored.read().inputFiles() for folder in superseded if f"{folder}/" in file]
 
 
+def test_compaction_waits_until_the_changes_outweigh_the_snapshot(spark, stored, rows, monkeypatch):
+    monkeypatch.setattr(versioned, "_CHANGES_PER_REVIEW", 2)
+    many = spark.range(5000, numPartitions=1).select("id", F.md5(F.hex("id")).alias("a.value"))
+    stored.compact_if_due()
+    stored.replace(many, 0)
+    superseded = []
+    for progress, change in enumerate([rows((1, "a")), rows((2, "b")), many, rows((3, "c"))], 1):
+        stored.upsert(change, progress)
+        stored.compact_if_due()
+        superseded.append(len(stored.superseded_folders()))
+    assert superseded == [0, 0, 0, 5]
+    assert bag(stored.read()) == bag(many.where("id <> 3")) + bag([(3, "c")])
+
+
 def session_on(master, settings):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)

@@ -75,7 +75,8 @@ def test_loads_survive_stops_repeats_and_regrouping(spark, feed, awkward_dir, tm
     for stored in (store.read(), spark.read.parquet(str(tmp_path / "events"))):
         assert_matches_sql(stored.select("message_id", "event_date"), awkward_dir, stored_once)
     unreadable = f"SELECT DISTINCT message_id FROM {DELIVERIES} WHERE event_date IS NULL"
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "quarantine")).select("message_id"), awkward_dir, unreadable)
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert_matches_sql(quarantine.select("message_id"), awkward_dir, unreadable)
 
 
 def test_merges_neither_lose_nor_double_counts(spark, log, feed, awkward_dir, tmp_path, stop_before_marker):
@@ -156,7 +157,9 @@ def test_late_views_correct_the_published_metrics_once(spark, log, feed, tmp_pat
     assert bag(published.read()) == fresh_long_form(everything, lookup)
 
 
-def test_lookup_edits_correct_the_published_metrics_once(spark, log, awkward_dir, tmp_path, stop_before_marker):
+def test_lookup_edits_correct_the_published_metrics_once(
+    spark, log, awkward_dir, tmp_path, stop_before_marker
+):
     views, lookup = log
     edits = read_table(spark, awkward_dir, "lookup_edits")
     published = LookupEditRestatement(spark, str(tmp_path), TYPES, TODAY, [365])

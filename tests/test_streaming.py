@@ -11,12 +11,13 @@ from footfall.queries import streams
 from footfall.queries.presets import LONG_WINDOWS, MAIN_TYPES, both_metrics
 from footfall.queries.sql_parts import TIMELY_MESSAGES
 from footfall.sources.csv import stream_event_csv
-from footfall.sources.tables import SCHEMAS, read_table
+from footfall.sources.tables import SCHEMAS, read_table, stream_folder
 from footfall.streaming.alerts import LapseAlerts
 from footfall.streaming.health import FeedHealth
 from footfall.streaming.ingest import CsvIntake
+from footfall.streaming.messages import thin_copies
 from footfall.streaming.metrics import LiveMetrics, LiveRollup, SlidingMetrics
-from footfall.streaming.replay import replay, stream_folder
+from footfall.streaming.replay import replay
 from footfall.streaming.runner import StreamOptions, await_all
 from footfall.streaming.visits import LiveVisits
 from tests.support import assert_matches_sql, at, bag, table
@@ -51,7 +52,12 @@ class Inbox:
 @pytest.mark.parametrize(
     ("make_job", "source", "needs_lookup", "sql"),
     [
-        (lambda *to: LiveMetrics(*to, both_metrics(LONG_WINDOWS)), "page_views", True, streams.STREAM_RF_METRICS_SQL),
+        (
+            lambda *to: LiveMetrics(*to, both_metrics(LONG_WINDOWS)),
+            "page_views",
+            True,
+            streams.STREAM_RF_METRICS_SQL,
+        ),
         (LiveRollup, "view_feed", True, streams.STREAM_DAILY_ROLLUP_SQL),
         (lambda *to: SlidingMetrics(*to, MAIN_TYPES, 7), "view_feed", True, streams.STREAM_SLIDING_RF_SQL),
         (FeedHealth, "view_feed", True, streams.STREAM_FEED_HEALTH_SQL),
@@ -93,15 +99,26 @@ def test_restarts_neither_lose_nor_double_anything(
 
 
 def test_the_rollup_sets_faulty_messages_aside_and_releases_closed_days(spark, awkward_dir, tmp_path):
-    feed = replay(read_table(spark, awkward_dir, "view_feed"), str(tmp_path / "inbox"), 4, "received_at")
-    job = LiveRollup(spark, str(tmp_path / "job"))
-    queries = job.start(feed, read_table(spark, awkward_dir, "page_lookup"), OPTIONS)
-    await_all(queries)
+    job, runs = LiveRollup(spark, str(tmp_path / "job")), []
+
+    def start(feed):
+        runs.append(job.start(feed, read_table(spark, awkward_dir, "page_lookup"), OPTIONS))
+        return runs[-1]
+
+    replay(read_table(spark, awkward_dir, "view_feed"), "received_at", str(tmp_path / "replay"), 4, start)
 
     faulty = f"SELECT message_id FROM view_feed EXCEPT SELECT message_id FROM {TIMELY_MESSAGES}"
     assert_matches_sql(job.read_set_aside().select("message_id"), awkward_dir, faulty)
-    assert len(queries[0].recentProgress) == 4
-    assert all(state.numRowsRemoved > 0 for state in queries[0].lastProgress.stateOperators)
+    batches = [progress for counts, _ in runs for progress in counts.recentProgress]
+    assert len(batches) == 4
+    assert all(state.numRowsRemoved > 0 for state in batches[-1].stateOperators)
+
+
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
+    deliveries = spark.range(90_000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) AS message_id")
+    copies = dict(thin_copies(deliveries).groupBy("message_id").count().collect())
+    assert 3 <= copies.pop(-1) <= 9
+    assert copies == {number: 1 for number in range(90_000) if number % 3}
 
 
 def test_a_delayed_view_joins_two_visits_and_a_finished_visit_leaves_the_state(spark, tmp_path):
