@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from footfall.cli import batch, stores, streams
 from footfall.cli.options import OPTIONS, UsageError, parse_request
 from footfall.request import InvalidRequest
+from footfall.sinks.folders import write_table
 
 COMMANDS = {**batch.COMMANDS, **stores.COMMANDS, **streams.COMMANDS}
 
@@ -38,6 +39,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         if "date_ref" in args:
             args.job = parse_request(args)
-        args.run(spark or SparkSession.builder.appName("footfall").getOrCreate(), args)
+        stored = args.run(spark or SparkSession.builder.appName("footfall").getOrCreate(), args)
+        if getattr(args, "export", None):
+            write_table(stored.read(), args.export)
     except (InvalidRequest, UsageError) as error:
         args.refuse(str(error))

@@ -5,11 +5,13 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from footfall.cli.options import EVENTS, LOOKUP, REQUEST, events, lookup
+from footfall.functions.parsing import parse_log_date
 from footfall.jobs.load_test import compare_layouts, compare_partitionings, write_amplified_log
 from footfall.jobs.metrics_job import deliver_metrics
 from footfall.jobs.request_batch import run_requests
 from footfall.queries import ready_made_queries
 from footfall.sinks.folders import write_table
+from footfall.sources.csv import read_event_fields
 from footfall.sources.tables import read_parquet
 
 
@@ -18,7 +20,11 @@ def metrics(spark: SparkSession, args: Namespace) -> None:
 
     The result is the folder OUTPUT and the single file OUTPUT.csv. A rerun replaces both.
     """
-    deliver_metrics(events(spark, args), lookup(spark, args), args.job, single_file=not args.folder_only)
+    if args.events_format == "csv":
+        views, parse_time = read_event_fields(spark, args.events), parse_log_date
+    else:
+        views, parse_time = events(spark, args), None
+    deliver_metrics(views, lookup(spark, args), args.job, not args.folder_only, parse_time)
 
 
 def requests(spark: SparkSession, args: Namespace) -> None:

@@ -17,7 +17,7 @@ from footfall.storage.paths import SharedPath
 REQUEST = ("page_type", "metric_type", "time_window", "date_ref")
 EVENTS = ("events", "events_format")
 LOOKUP = ("lookup", "lookup_format")
-STREAM = ("inbox", "store", "files_per_batch", "interval")
+STREAM = ("inbox", "store", "files_per_batch", "interval", "export")
 
 
 class UsageError(ValueError):
@@ -66,6 +66,7 @@ OPTIONS = {
     "output": _option("-o", "--output", default=DEFAULT_OUTPUT, help="result folder (%(default)s)"),
     "folder_only": _option("--folder-only", action="store_true", help="do not also write OUTPUT.csv"),
     "store": _option("--store", required=True, help="folder in which the job keeps its tables"),
+    "export": _option("--export", help="afterwards, copy the job's table to this folder as plain Parquet"),
     "through": _option("--through", type=_day, required=True, help="last complete day of deliveries"),
     "since": _option("--since", type=_day, required=True, help="earliest date, as day/month/year"),
     "copies": _option("--copies", type=_positive, required=True, help="number of copies, the original too"),

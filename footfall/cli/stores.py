@@ -1,4 +1,7 @@
-"""Commands that keep a stored table current. A scheduler can repeat any of them, also after a stop."""
+"""Commands that keep a stored table current. A scheduler can repeat any of them, also after a stop.
+
+Those that take ``--export`` return the job whose table is to be exported.
+"""
 
 import datetime as dt
 from argparse import Namespace
@@ -28,22 +31,25 @@ def store_events(spark: SparkSession, args: Namespace) -> None:
     write_date_store(events(spark, args), args.store)
 
 
-def load_feed(spark: SparkSession, args: Namespace) -> None:
+def load_feed(spark: SparkSession, args: Namespace) -> FeedStore:
     """Add the deliveries since the last run to a log stored by date, each message once."""
     feed_store = FeedStore(spark, store(spark, args, "feed"))
     feed_store.add_loads(read_parquet(spark, args.feed, "view_feed"), args.through)
+    return feed_store
 
 
-def build_rollup(spark: SparkSession, args: Namespace) -> None:
+def build_rollup(spark: SparkSession, args: Namespace) -> RollupStore:
     """Condense a log to counts per user, page type and day."""
     rollup = RollupStore(spark, store(spark, args, "rollup"))
     rollup.rebuild(typed_views(events(spark, args), lookup(spark, args)))
+    return rollup
 
 
-def merge_feed(spark: SparkSession, args: Namespace) -> None:
+def merge_feed(spark: SparkSession, args: Namespace) -> RollupStore:
     """Add the deliveries since the last run to a rollup, however late their views are."""
     rollup = RollupStore(spark, store(spark, args, "rollup"))
     rollup.merge_feed(read_parquet(spark, args.feed, "view_feed"), lookup(spark, args), args.through)
+    return rollup
 
 
 def ask_rollup(spark: SparkSession, args: Namespace) -> None:
@@ -55,7 +61,7 @@ def ask_rollup(spark: SparkSession, args: Namespace) -> None:
     write_metrics_csv(metrics_from_rollup(rollup.read(request.reference_date), request), args.output)
 
 
-def refresh(spark: SparkSession, args: Namespace) -> None:
+def refresh(spark: SparkSession, args: Namespace) -> DailyMetrics:
     """Move stored metrics on to the reference date. Only the first run reads the log's whole history."""
     request = args.job.request
     table = DailyMetrics(spark, store(spark, args, "daily-metrics", request.columns), request)
@@ -63,17 +69,19 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
         table.refresh(events(spark, args), lookup(spark, args), request.reference_date)
     else:
         table.initialize(events(spark, args), lookup(spark, args))
+    return table
 
 
-def backfill(spark: SparkSession, args: Namespace) -> None:
+def backfill(spark: SparkSession, args: Namespace) -> SnapshotHistory:
     """Compute the missing snapshots for the first day of each month up to the reference date."""
     request = args.job.request
     history = SnapshotHistory(spark, store(spark, args, "snapshots", request.columns), request)
     dates = month_starts(args.since, request.reference_date)
     history.backfill(events(spark, args), lookup(spark, args), dates)
+    return history
 
 
-def restate_late_views(spark: SparkSession, args: Namespace) -> None:
+def restate_late_views(spark: SparkSession, args: Namespace) -> LateViewRestatement:
     """Publish metrics on the first run; on later ones, correct them for the deliveries since."""
     settings = _long_form(args)
     metrics = LateViewRestatement(spark, store(spark, args, "late-views", *settings), *settings)
@@ -82,15 +90,17 @@ def restate_late_views(spark: SparkSession, args: Namespace) -> None:
         metrics.restate(feed, lookup(spark, args), args.through)
     else:
         metrics.publish(events(spark, args), feed, lookup(spark, args), args.through)
+    return metrics
 
 
-def restate_edits(spark: SparkSession, args: Namespace) -> None:
+def restate_edits(spark: SparkSession, args: Namespace) -> LookupEditRestatement:
     """Correct published metrics for edits to their lookup. The first run publishes them beforehand."""
     settings = _long_form(args)
     metrics = LookupEditRestatement(spark, store(spark, args, "lookup-edits", *settings), *settings)
     if not metrics.is_published():
         metrics.publish(events(spark, args), lookup(spark, args))
     metrics.restate(events(spark, args), read_parquet(spark, args.edits, "lookup_edits"))
+    return metrics
 
 
 def _long_form(args: Namespace) -> tuple[tuple[str, ...], dt.date, tuple[int, ...]]:
@@ -101,12 +111,12 @@ def _long_form(args: Namespace) -> tuple[tuple[str, ...], dt.date, tuple[int, ..
 COMMANDS = {
     check_lines: ("lines", "store"),
     store_events: (*EVENTS, "store"),
-    load_feed: ("feed", "through", "store"),
-    build_rollup: (*EVENTS, *LOOKUP, "store"),
-    merge_feed: ("feed", "through", *LOOKUP, "store"),
+    load_feed: ("feed", "through", "store", "export"),
+    build_rollup: (*EVENTS, *LOOKUP, "store", "export"),
+    merge_feed: ("feed", "through", *LOOKUP, "store", "export"),
     ask_rollup: (*REQUEST, "store", "output"),
-    refresh: (*REQUEST, *EVENTS, *LOOKUP, "store"),
-    backfill: (*REQUEST, "since", *EVENTS, *LOOKUP, "store"),
-    restate_late_views: (*REQUEST, *EVENTS, *LOOKUP, "feed", "through", "store"),
-    restate_edits: (*REQUEST, *EVENTS, *LOOKUP, "edits", "store"),
+    refresh: (*REQUEST, *EVENTS, *LOOKUP, "store", "export"),
+    backfill: (*REQUEST, "since", *EVENTS, *LOOKUP, "store", "export"),
+    restate_late_views: (*REQUEST, *EVENTS, *LOOKUP, "feed", "through", "store", "export"),
+    restate_edits: (*REQUEST, *EVENTS, *LOOKUP, "edits", "store", "export"),
 }

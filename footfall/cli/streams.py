@@ -16,51 +16,58 @@ from footfall.streaming.runner import StreamOptions, await_all
 from footfall.streaming.visits import LiveVisits
 
 
-def stream_csv(spark: SparkSession, args: Namespace) -> None:
+def stream_csv(spark: SparkSession, args: Namespace) -> CsvIntake:
     """Append each arriving event CSV file to a typed log, exactly once."""
     job = CsvIntake(spark, store(spark, args, "csv-intake"))
     events = stream_event_csv(spark, args.inbox, args.files_per_batch)
     await_all(job.start(events, StreamOptions(args.interval)))
+    return job
 
 
-def stream_metrics(spark: SparkSession, args: Namespace) -> None:
+def stream_metrics(spark: SparkSession, args: Namespace) -> LiveMetrics:
     """Keep a request's result current as Parquet files of views arrive, in any order."""
     request = args.job.request
     path = store(spark, args, "live-metrics", request.columns, request.reference_date)
     views = stream_folder(spark, args.inbox, SCHEMAS["page_views"], args.files_per_batch)
     job = LiveMetrics(spark, path, request)
     await_all(job.start(views, lookup(spark, args), StreamOptions(args.interval)))
+    return job
 
 
-def stream_rollup(spark: SparkSession, args: Namespace) -> None:
+def stream_rollup(spark: SparkSession, args: Namespace) -> LiveRollup:
     """Keep the counts per user, page type and day of the live feed."""
     job = LiveRollup(spark, store(spark, args, "live-rollup"))
     await_all(job.start(_feed(spark, args), lookup(spark, args), StreamOptions(args.interval)))
+    return job
 
 
-def stream_sliding(spark: SparkSession, args: Namespace) -> None:
+def stream_sliding(spark: SparkSession, args: Namespace) -> SlidingMetrics:
     """Keep the live feed's recency and frequency in one window, with every day as reference date."""
     settings = split_list(args.page_type), args.window
     job = SlidingMetrics(spark, store(spark, args, "sliding-metrics", *settings), *settings)
     await_all(job.start(_feed(spark, args), lookup(spark, args), StreamOptions(args.interval)))
+    return job
 
 
-def stream_visits(spark: SparkSession, args: Namespace) -> None:
+def stream_visits(spark: SparkSession, args: Namespace) -> LiveVisits:
     """Group the live feed into visits."""
     job = LiveVisits(spark, store(spark, args, "live-visits"))
     await_all(job.start(_feed(spark, args), StreamOptions(args.interval)))
+    return job
 
 
-def stream_alerts(spark: SparkSession, args: Namespace) -> None:
+def stream_alerts(spark: SparkSession, args: Namespace) -> LapseAlerts:
     """Record an alert whenever a user's frequency in the window falls to zero."""
     job = LapseAlerts(spark, store(spark, args, "lapse-alerts", args.window), args.window)
     await_all(job.start(_feed(spark, args), StreamOptions(args.interval)))
+    return job
 
 
-def stream_health(spark: SparkSession, args: Namespace) -> None:
+def stream_health(spark: SparkSession, args: Namespace) -> FeedHealth:
     """Count the live feed's repeated, unreadable, early and late messages per hour."""
     job = FeedHealth(spark, store(spark, args, "feed-health"))
     await_all(job.start(_feed(spark, args), lookup(spark, args), StreamOptions(args.interval)))
+    return job
 
 
 def _feed(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Parser = Callable[[Column], Column]
+
 # How event CSV files write the time of a view.
 LOG_TIME_FORMAT = "dd/MM/yyyy HH:mm"
 
@@ -38,7 +40,7 @@ def parse_feed_time(text: Column) -> Column:
     return F.when(matches(text, rf"{_YEAR}-\d\d-\d\d {_CLOCK}"), text.try_cast("timestamp_ntz"))
 
 
-def with_parsed(rows: DataFrame, name: str, parse: Callable[[Column], Column]) -> DataFrame:
+def with_parsed(rows: DataFrame, name: str, parse: Parser) -> DataFrame:
     """Replace a text column with its parsed value, which is worked out once per row.
 
     The optimizer copies a projected expression into every filter and join condition that uses it, and

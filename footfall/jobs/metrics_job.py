@@ -2,30 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.functions.parsing import Parser, parse_log_date
 from footfall.operators.metrics import metrics_from_log, metrics_schema
 from footfall.plans.partitioning import user_partitions
 from footfall.request import JobOptions, MetricRequest
 from footfall.sinks.csv import join_csv_parts, write_metrics_csv
-from footfall.sources.csv import read_event_csv, read_lookup_csv
+from footfall.sources.csv import read_event_fields, read_lookup_csv
 
 
 def run_job(
     spark: SparkSession, events_path: str, lookup_path: str, options: JobOptions, single_file: bool = True
 ) -> None:
     """Read event and lookup CSV files, and deliver the requested metrics."""
-    views, lookup = read_event_csv(spark, events_path), read_lookup_csv(spark, lookup_path)
-    deliver_metrics(views, lookup, options, single_file)
+    fields, lookup = read_event_fields(spark, events_path), read_lookup_csv(spark, lookup_path)
+    deliver_metrics(fields, lookup, options, single_file, parse_log_date)
 
 
 def deliver_metrics(
-    views: DataFrame, lookup: DataFrame, options: JobOptions, single_file: bool = True
+    views: DataFrame,
+    lookup: DataFrame,
+    options: JobOptions,
+    single_file: bool = True,
+    parse_time: Parser | None = None,
 ) -> None:
     """Write the requested metrics to the folder ``options.output`` and, if wanted, to ``<output>.csv``.
 
     A rerun replaces both.
     """
     with user_partitions(views, options.partitions):
-        write_metrics_csv(metrics_from_log(views, lookup, options.request), options.output)
+        write_metrics_csv(metrics_from_log(views, lookup, options.request, parse_time), options.output)
     if single_file:
         join_csv_parts(views.sparkSession, options.output, f"{options.output.rstrip('/')}.csv")
 

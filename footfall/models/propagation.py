@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.plans.lineage import materialize
-from footfall.plans.sizing import broadcast_if_small
+from footfall.plans.sizing import broadcast_if_small, gather_if_small
 
 # A row carries the scores of up to this many types, so links are not repeated for every single type.
 _TYPES_PER_BLOCK = 32
@@ -32,6 +32,7 @@ def propagate_types(views: DataFrame, lookup: DataFrame, iterations: int) -> Dat
     """
     if iterations < 1:
         raise ValueError("iterations must be positive")
+    lookup = gather_if_small(lookup)
     type_no = F.row_number().over(Window.orderBy("webpage_type")) - 1
     types = lookup.select("webpage_type").where(F.col("webpage_type") != "").distinct()
     types = broadcast_if_small(types.withColumn("type_no", type_no))

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import dated_before, event_day
-from footfall.plans.sizing import broadcast_if_small
+from footfall.functions.parsing import Parser, with_parsed
+from footfall.plans.sizing import broadcast_if_small, gather_if_small
 from footfall.request import MetricRequest
 
 
@@ -28,7 +29,7 @@ def page_listings(lookup: DataFrame) -> DataFrame:
 
     Joined to this, a page that is listed a thousand times weighs more but adds no rows.
     """
-    return lookup.groupBy("web_pageid", "webpage_type").agg(F.count("*").alias("listings"))
+    return gather_if_small(lookup).groupBy("web_pageid", "webpage_type").agg(F.count("*").alias("listings"))
 
 
 def typed_views(
@@ -37,15 +38,19 @@ def typed_views(
     page_types: Sequence[str] | None = None,
     before: dt.date | None = None,
     keep: Sequence[str] = (),
+    parse_time: Parser | None = None,
 ) -> DataFrame:
     """The views of the given types (by default all), if wanted only those dated before a day.
 
-    ``views`` may be a stream. ``keep`` names further columns of it to carry along.
+    ``views`` may be a stream. ``keep`` names further columns of it to carry along. If its times are still
+    text, ``parse_time`` reads them, and only for the views of a wanted page.
     """
+    typed = views.join(broadcast_if_small(page_listings(lookup.where(has_type(page_types)))), "web_pageid")
+    if parse_time is not None:
+        typed = with_parsed(typed, "event_date", parse_time)
     if before is not None:
-        views = views.where(dated_before(before))
-    pages = broadcast_if_small(page_listings(lookup.where(has_type(page_types))))
-    return views.join(pages, "web_pageid").select(
+        typed = typed.where(dated_before(before))
+    return typed.select(
         "user_id", event_day().alias("event_date"), "webpage_type", F.col("listings").alias("views"), *keep
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import dated_before, event_day
 from footfall.operators.enrich import has_type, page_listings
 from footfall.plans.lineage import materialize
-from footfall.plans.sizing import broadcast_if_small
+from footfall.plans.sizing import broadcast_if_small, gather_if_small
 
 
 def apply_edits(lookup: DataFrame, edits: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def typed_views_as_of(
     and filed by month, so a view is only compared with the periods of its own month, however often the
     page was edited. Views from before the first or after the last edit use the month of that edit.
     """
-    edit_month = _month_no("valid_from")
+    edits, edit_month = gather_if_small(edits), _month_no("valid_from")
     edited_months = edits.groupBy("web_pageid").agg(
         F.min(edit_month).alias("first_month"), F.max(edit_month).alias("last_month")
     )

@@ -9,6 +9,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from footfall.functions.dates import age_at
 from footfall.functions.measures import frequency, recency
+from footfall.functions.parsing import Parser
 from footfall.operators.enrich import typed_views
 from footfall.request import RECENCY, MetricRequest, measure_name
 
@@ -16,9 +17,15 @@ from footfall.request import RECENCY, MetricRequest, measure_name
 MAX_SINGLE_STAGE_COLUMNS = 40
 
 
-def metrics_from_log(views: DataFrame, lookup: DataFrame, request: MetricRequest) -> DataFrame:
-    """Answer a request from a log: one row per user who viewed a requested type before its date."""
-    return rf_metrics(typed_views(views, lookup, request.page_types, request.reference_date), request)
+def metrics_from_log(
+    views: DataFrame, lookup: DataFrame, request: MetricRequest, parse_time: Parser | None = None
+) -> DataFrame:
+    """Answer a request from a log: one row per user who viewed a requested type before its date.
+
+    If the log's times are text, ``parse_time`` reads them.
+    """
+    typed = typed_views(views, lookup, request.page_types, request.reference_date, parse_time=parse_time)
+    return rf_metrics(typed, request)
 
 
 def rf_metrics(events: DataFrame, request: MetricRequest) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import dated_before
 from footfall.functions.parsing import matches, parse_id, parse_log_date, with_parsed
 from footfall.operators.enrich import has_type, page_listings
-from footfall.plans.sizing import broadcast_if_small
+from footfall.plans.sizing import broadcast_if_small, gather_if_small
 from footfall.request import MetricRequest
 from footfall.sources.csv import DIALECT
 from footfall.sources.line_archive import data_lines
@@ -48,7 +48,8 @@ def _type_event(fields: Column) -> Column:
 
 def view_outcomes(views: DataFrame, lookup: DataFrame, request: MetricRequest) -> DataFrame:
     """Account for every view of the log: why a request drops it, or that it keeps or multiplies it."""
-    pages = lookup.groupBy("web_pageid").agg(F.count_if(has_type(request.page_types)).alias("matches"))
+    wanted_listings = F.count_if(has_type(request.page_types)).alias("matches")
+    pages = gather_if_small(lookup).groupBy("web_pageid").agg(wanted_listings)
     outcome = (
         F.when(F.isnull("event_date"), "null_date")
         .when(~dated_before(request.reference_date), "too_recent")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import age_at, clock_seconds, dated_before
 from footfall.functions.measures import recency
-from footfall.operators.enrich import has_type, identified
+from footfall.operators.enrich import has_type, identified, page_listings
 from footfall.plans.sizing import broadcast_if_small
 from footfall.request import RECENCY
 
@@ -51,21 +51,27 @@ def visit_metrics(
 
     Views of any page keep a visit going. It has the types of all its pages and the age of its first view.
     """
-    pages = lookup.where(has_type(page_types)).select("web_pageid", "webpage_type").distinct()
+    pages = page_listings(lookup.where(has_type(page_types)))
+    flags = {name: f"has_type_{position}" for position, name in enumerate(page_types)}
     spans = (
         identified(views)
         .where(dated_before(reference_date))
         .join(broadcast_if_small(pages), "web_pageid", "left")
-        .groupBy("user_id", "webpage_type", time_slot(F.col("event_date"), gap))
-        .agg(F.min("event_date").alias("first_view"), F.max("event_date").alias("last_view"))
+        .groupBy("user_id", time_slot(F.col("event_date"), gap))
+        .agg(
+            F.min("event_date").alias("first_view"),
+            F.max("event_date").alias("last_view"),
+            *(F.bool_or(F.col("webpage_type") == name).alias(flag) for name, flag in flags.items()),
+        )
     )
+    types_seen = F.array(*(F.when(F.bool_or(flag), name) for name, flag in flags.items()))
     age = age_at(reference_date)
     counts = (F.count_if(age < days).alias(f"visits_{days}") for days in windows)
     return (
         with_visit_start(spans, gap)
+        .groupBy("user_id", F.col("visit_start").alias("event_date"))
+        .agg(F.explode(types_seen).alias("webpage_type"))
         .where(F.isnotnull("webpage_type"))
-        .select("user_id", "webpage_type", F.col("visit_start").alias("event_date"))
-        .distinct()
         .groupBy("user_id", "webpage_type")
         .agg(recency(age).alias(RECENCY), *counts)
     )

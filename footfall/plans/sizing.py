@@ -15,16 +15,29 @@ def estimated_bytes(df: DataFrame) -> int | None:
     return size if size < 1 << 55 else None
 
 
-def broadcast_if_small(df: DataFrame, max_bytes: int | None = None) -> DataFrame:
-    """Mark a join side for broadcast if it is known to fit, by default in the session's own limit.
+def is_small(df: DataFrame) -> bool:
+    """Whether a DataFrame is known to fit in the session's limit for broadcasts."""
+    size = estimated_bytes(df)
+    return size is not None and size <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark a join side for broadcast if it is small.
 
     A larger side is left unmarked. Its join then shuffles, and adaptive execution splits the partitions
     of hot keys or, if the side turns out small after all, broadcasts it.
     """
-    if max_bytes is None:
-        max_bytes = df.sparkSession._jconf.autoBroadcastJoinThreshold()
-    size = estimated_bytes(df)
-    return F.broadcast(df) if size is not None and size <= max_bytes else df
+    return F.broadcast(df) if is_small(df) else df
+
+
+def gather_if_small(table: DataFrame) -> DataFrame:
+    """Read a small table as one partition, so that grouping it before a broadcast takes no shuffle."""
+    return table.coalesce(1) if is_small(table) else table
+
+
+def spread_if_small(df: DataFrame) -> DataFrame:
+    """Deal a small input out to all cores, before work that is far larger than it."""
+    return df.repartition(task_count(df)) if is_small(df) else df
 
 
 def task_count(df: DataFrame, fraction: float = 1.0) -> int:

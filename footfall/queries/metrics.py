@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import date_literal
+from footfall.functions.parsing import parse_feed_time
 from footfall.operators import enrich, metrics
 from footfall.operators.enrich import identified, typed_views
 from footfall.operators.history import daily_counts, point_in_time_metrics
@@ -24,7 +25,6 @@ from footfall.queries.presets import (
 )
 from footfall.queries.sql_parts import ANY_TYPE, DELIVERIES, MAIN_TYPE, counted_views, wide_metrics
 from footfall.request import FREQUENCY, RECENCY, MetricRequest
-from footfall.sources.feed import parse_times
 from footfall.sources.tables import read_log, read_table, table_from_rows
 
 
@@ -107,8 +107,8 @@ WITH aged AS (
 
 def rf_metrics_text_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics over every delivery of the feed, whose times come as text. Unreadable ones are ignored."""
-    views = parse_times(read_table(spark, data_dir, "view_feed"))
-    return metrics_from_log(views, read_table(spark, data_dir, "page_lookup"), both_metrics([7, 30, 365]))
+    feed, lookup = read_table(spark, data_dir, "view_feed"), read_table(spark, data_dir, "page_lookup")
+    return metrics_from_log(feed, lookup, both_metrics([7, 30, 365]), parse_feed_time)
 
 
 RF_METRICS_TEXT_TIMES_SQL = wide_metrics(counted_views("2019-10-12", views=DELIVERIES), [7, 30, 365])

@@ -26,7 +26,7 @@ def read_event_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_event_fields(spark: SparkSession, path: str, *folders: str) -> DataFrame:
-    """The views with their times still as text, for work that needs only the ids.
+    """The views with their times still as text, for work that needs few of the times or none.
 
     If the files lie in folders named ``column=value``, ``folders`` declares each such column.
     """

@@ -11,6 +11,7 @@ _VERBATIM = {
     "quote": "\ufffe",
     "escape": "\ufffe",
     "comment": "\ufdd0",
+    "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -28,5 +29,5 @@ def restore_csv(lines: DataFrame, path: str, header: str, by_file: bool = False)
     huge file is no one task's work. With ``by_file``, parts go to a folder ``file_name=<name>`` per file.
     """
     folders = ["file_name"] if by_file else []
-    rows = data_lines(lines).select(*folders, F.col("line_text").alias(header))
+    rows = lines.where(F.col("line_no") != 1).select(*folders, F.col("line_text").alias(header))
     replacing(rows, path).partitionBy(folders).options(header=True, lineSep="\r\n", **_VERBATIM).csv(path)

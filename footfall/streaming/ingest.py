@@ -21,6 +21,7 @@ class CsvIntake:
         return [append_to_files(events, f"{self._path}/events", f"{self._path}/checkpoint", options)]
 
     def read(self) -> DataFrame:
+        """The rows of all committed batches."""
         return self._spark.read.schema(_SCHEMA).parquet(f"{self._path}/events")
 
     def summary(self) -> DataFrame:

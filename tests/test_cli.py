@@ -5,23 +5,14 @@ import shutil
 import pytest
 
 from footfall.cli import COMMANDS, main
-from footfall.jobs.backfill import SnapshotHistory
-from footfall.jobs.event_store import FeedStore
 from footfall.jobs.ingest import CheckedEvents
 from footfall.jobs.metrics_job import read_result
-from footfall.jobs.refresh import DailyMetrics
 from footfall.jobs.restate import LateViewRestatement, LookupEditRestatement
-from footfall.jobs.rollup_store import RollupStore
 from footfall.queries import files, profiles, stores, streams
-from footfall.queries.presets import LONG_WINDOWS, MAIN_TYPES, SHORT_WINDOWS, both_metrics
+from footfall.queries.presets import MAIN_TYPES, SHORT_WINDOWS, both_metrics
 from footfall.queries.sql_parts import MESSAGES
 from footfall.sources.csv import read_event_csv
 from footfall.sources.tables import read_table
-from footfall.streaming.alerts import LapseAlerts
-from footfall.streaming.health import FeedHealth
-from footfall.streaming.ingest import CsvIntake
-from footfall.streaming.metrics import LiveMetrics, LiveRollup, SlidingMetrics
-from footfall.streaming.visits import LiveVisits
 from tests.support import TODAY, assert_matches_sql
 
 BOTH = "-p news,movies -m dur,fre"
@@ -44,6 +35,17 @@ def run(spark, awkward_dir, store):
     return lambda *parts: main(" ".join(parts).format(tables=awkward_dir, **options).split(), spark)
 
 
+@pytest.fixture
+def exported(spark, run, tmp_path):
+    """Run a command line, and return the table that it exports."""
+
+    def run_and_read(*parts):
+        run(*parts, f"--export {tmp_path}/export")
+        return spark.read.parquet(f"{tmp_path}/export")
+
+    return run_and_read
+
+
 @pytest.fixture
 def check(awkward_dir):
     return lambda df, sql: assert_matches_sql(df, awkward_dir, sql)
@@ -84,12 +86,11 @@ def test_stored_requests_get_control_totals(spark, run, check, store):
     check(spark.read.parquet(f"{store}/totals"), files.RF_REQUEST_BATCH_SQL)
 
 
-def test_an_amplified_log_can_be_taken_in_as_a_stream(spark, run, awkward_dir, tmp_path, store):
+def test_an_amplified_log_can_be_taken_in_as_a_stream(spark, run, exported, awkward_dir, tmp_path):
     run("amplify {events} --copies 3 -o", f"{tmp_path}/large")
     views = read_table(spark, awkward_dir, "page_views").count()
     assert read_event_csv(spark, f"{tmp_path}/large").count() == 3 * views
-    run("stream-csv {store} --inbox", f"{tmp_path}/large/copy_no=2")
-    assert CsvIntake(spark, store).read().count() == views
+    assert exported("stream-csv {store} --inbox", f"{tmp_path}/large/copy_no=2").count() == views
 
 
 def test_lines_are_checked(spark, run, check, store):
@@ -97,34 +98,33 @@ def test_lines_are_checked(spark, run, check, store):
     check(CheckedEvents(spark, store).quarantine(), files.EVENT_CSV_QUARANTINE_SQL)
 
 
-def test_the_feed_is_loaded(spark, run, check, store):
-    run("load-feed {feed} {store} --through 1/1/2020")
-    check(FeedStore(spark, store).read().select("message_id"), f"SELECT message_id FROM {MESSAGES}")
+def test_the_feed_is_loaded(exported, check):
+    messages = exported("load-feed {feed} {store} --through 1/1/2020")
+    check(messages.select("message_id"), f"SELECT message_id FROM {MESSAGES}")
 
 
-def test_a_rollup_is_built_asked_and_merged(spark, run, check, tmp_path, store):
-    run("build-rollup {events} {lookup} {store}")
+def test_a_rollup_is_built_asked_and_merged(spark, run, exported, check, tmp_path):
+    check(exported("build-rollup {events} {lookup} {store}"), stores.DAILY_ROLLUP_SQL)
     run("ask-rollup {store}", BOTH, f"-t 365,730 -d 12/10/2017 -o {tmp_path}/answer")
     answer = read_result(spark, f"{tmp_path}/answer", both_metrics(SHORT_WINDOWS))
     check(answer, stores.RF_METRICS_FROM_DATE_STORE_SQL)
-    run("merge-feed {feed} {lookup} {store} --through 1/1/2020")
-    check(RollupStore(spark, store).read(), stores.DAILY_ROLLUP_MERGE_SQL)
+    check(exported("merge-feed {feed} {lookup} {store} --through 1/1/2020"), stores.DAILY_ROLLUP_MERGE_SQL)
 
 
-def test_nightly_runs_read_a_date_store_and_keep_to_their_request(spark, run, check, tmp_path, store, capsys):
+def test_nightly_runs_read_a_date_store_and_keep_to_their_request(run, exported, check, tmp_path, capsys):
     run("store-events {events} --store", f"{tmp_path}/log")
     nightly = ("refresh {lookup} {store}", BOTH, f"--events {tmp_path}/log --events-format date-store")
-    for day in (11, 12, 12):
+    for day in (11, 12):
         run(*nightly, f"-t 365,730 -d {day}/10/2019")
     with pytest.raises(SystemExit):
         run(*nightly, "-t 365,731 -d 13/10/2019")
     assert "other settings" in capsys.readouterr().err
-    check(DailyMetrics(spark, store, both_metrics(SHORT_WINDOWS)).read(), stores.RF_DAILY_REFRESH_SQL)
+    check(exported(*nightly, "-t 365,730 -d 12/10/2019"), stores.RF_DAILY_REFRESH_SQL)
 
 
-def test_a_backfill_covers_the_months_between_two_dates(spark, run, check, store):
-    run("backfill {events} {lookup} {store}", BOTH, "-t 30,365 --since 2/10/2018 -d 1/10/2019")
-    check(SnapshotHistory(spark, store, both_metrics([30, 365])).read(), stores.RF_BACKFILL_MONTHLY_SQL)
+def test_a_backfill_covers_the_months_between_two_dates(exported, check):
+    request = f"{BOTH} -t 30,365 --since 2/10/2018 -d 1/10/2019"
+    check(exported("backfill {events} {lookup} {store}", request), stores.RF_BACKFILL_MONTHLY_SQL)
 
 
 def test_late_views_are_restated(spark, run, check, store):
@@ -143,31 +143,21 @@ def test_lookup_edits_are_restated(spark, run, check, store):
     check(published.corrections(), stores.RF_RESTATE_LOOKUP_EDITS_SQL)
 
 
-@pytest.mark.parametrize(
-    ("line", "job", "settings", "sql"),
-    [
-        (
-            f"stream-metrics {{lookup}} {BOTH} -t 365,730,1460,2920 -d 12/10/2019",
-            LiveMetrics,
-            [both_metrics(LONG_WINDOWS)],
-            streams.STREAM_RF_METRICS_SQL,
-        ),
-        ("stream-rollup {lookup}", LiveRollup, [], streams.STREAM_DAILY_ROLLUP_SQL),
-        (
-            "stream-sliding {lookup} -p news,movies",
-            SlidingMetrics,
-            [MAIN_TYPES, 7],
-            streams.STREAM_SLIDING_RF_SQL,
-        ),
-        ("stream-visits", LiveVisits, [], streams.STREAM_VISITS_SQL),
-        ("stream-alerts", LapseAlerts, [7], streams.STREAM_LAPSE_ALERTS_SQL),
-        ("stream-health {lookup}", FeedHealth, [], streams.STREAM_FEED_HEALTH_SQL),
-    ],
-    ids=["metrics", "rollup", "sliding", "visits", "alerts", "health"],
-)
-def test_a_stream_works_off_its_inbox(spark, run, check, awkward_dir, tmp_path, line, job, settings, sql):
+STREAMS = {
+    f"stream-metrics {{lookup}} {BOTH} -t 365,730,1460,2920 -d 12/10/2019": streams.STREAM_RF_METRICS_SQL,
+    "stream-rollup {lookup}": streams.STREAM_DAILY_ROLLUP_SQL,
+    "stream-sliding {lookup} -p news,movies": streams.STREAM_SLIDING_RF_SQL,
+    "stream-visits": streams.STREAM_VISITS_SQL,
+    "stream-alerts": streams.STREAM_LAPSE_ALERTS_SQL,
+    "stream-health {lookup}": streams.STREAM_FEED_HEALTH_SQL,
+}
+
+
+@pytest.mark.parametrize("line", STREAMS, ids=lambda line: line.split()[0])
+def test_a_stream_works_off_its_inbox(exported, check, awkward_dir, tmp_path, line):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    shutil.copy(f"{awkward_dir}/{'page_views' if job is LiveMetrics else 'view_feed'}.parquet", inbox)
-    run(line, "{store} --inbox", str(inbox))
-    check(job(spark, str(tmp_path / "store"), *settings).read(), sql)
+    assert exported(line, "{store} --inbox", str(inbox)).isEmpty()
+    source = "page_views" if line.startswith("stream-metrics") else "view_feed"
+    shutil.copy(f"{awkward_dir}/{source}.parquet", inbox)
+    check(exported(line, "{store} --inbox", str(inbox)), STREAMS[line])

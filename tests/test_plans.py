@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from footfall import MetricRequest, metrics_from_log, typed_views
@@ -12,6 +13,7 @@ from footfall.operators.lookup_edits import typed_views_as_of
 from footfall.plans.partitioning import partition_balance, user_partitions
 from footfall.plans.settings import session_settings
 from footfall.plans.sizing import broadcast_if_small, estimated_bytes, task_count
+from footfall.queries import ready_made_queries
 from footfall.queries.profiles import user_partition_balance
 from footfall.sources.csv import read_event_csv
 from footfall.sources.tables import read_log, read_table
@@ -19,6 +21,7 @@ from footfall.storage.workspace import working_table_name
 from tests.support import TODAY, bag, physical_plan, table
 
 REQUEST = MetricRequest(["news", "movies"], ["dur", "fre"], [30, 365], TODAY)
+REPORT_MODULES = (".metrics", ".profiles", ".audience")
 
 
 def test_the_log_is_filtered_in_the_scan_and_shuffled_once_as_partial_sums(spark, small_dir):
@@ -30,6 +33,37 @@ def test_the_log_is_filtered_in_the_scan_and_shuffled_once_as_partial_sums(spark
     assert "LessThan(event_date,2019-10-12T00:00)" in log_side
 
 
+def paths_to_the_log(step, above=()):
+    """For each scan of the page views in a physical plan, the names of the steps after it."""
+    if "page_views" in step.simpleString(100):
+        yield above
+    children = step.children()
+    for position in range(children.size()):
+        yield from paths_to_the_log(children.apply(position), (step.nodeName(), *above))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [query for query in ready_made_queries().values() if query.__module__.endswith(REPORT_MODULES)],
+    ids=lambda query: query.__name__,
+)
+def test_views_are_summed_up_before_they_are_moved(spark, medium_dir, monkeypatch, query):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        plans.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    # The limit lets the lookup and its edits be broadcast, but not the log.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": 200_000, "spark.sql.maxMetadataStringLength": 1000}
+    with session_settings(spark, settings | {"spark.sql.adaptive.enabled": False}):
+        plans.append(query(spark, medium_dir))
+        for df in plans:
+            for steps in paths_to_the_log(df._jdf.queryExecution().executedPlan()):
+                assert re.findall("Aggregate|Exchange", " ".join(steps))[:1] != ["Exchange"]
+
+
 def test_a_lookup_over_the_limit_is_joined_by_shuffle_with_the_same_result(spark, small_dir):
     log = read_log(spark, small_dir)
     expected = bag(metrics_from_log(*log, REQUEST))
