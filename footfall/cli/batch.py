@@ -6,9 +6,9 @@ from pyspark.sql import SparkSession
 
 from footfall.cli.options import EVENTS, LOOKUP, REQUEST, events, lookup
 from footfall.functions.parsing import parse_log_date
-from footfall.jobs.load_test import compare_layouts, compare_partitionings, write_amplified_log
 from footfall.jobs.metrics_job import deliver_metrics
 from footfall.jobs.request_batch import run_requests
+from footfall.jobs.tuning import compare_layouts, compare_partitionings, write_amplified_log
 from footfall.queries import ready_made_queries
 from footfall.sinks.folders import write_table
 from footfall.sources.csv import read_event_fields

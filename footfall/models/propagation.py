@@ -1,5 +1,7 @@
 """Suggested types for pages that the lookup lacks or disputes, spread from known pages by shared readers."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,9 +40,10 @@ def propagate_types(views: DataFrame, lookup: DataFrame, iterations: int) -> Dat
     types = broadcast_if_small(types.withColumn("type_no", type_no))
     known = materialize(known_types(lookup).join(types, "webpage_type").drop("webpage_type"), "known-pages")
 
-    width = min(max(types.count(), 1), _TYPES_PER_BLOCK)
+    type_count = max(types.count(), 1)
+    width = min(type_count, _TYPES_PER_BLOCK)
     return (
-        _iterate(_flows(views, known), width, iterations)
+        _iterate(_flows(views, known), math.ceil(type_count / width), width, iterations)
         .select("web_pageid", "block", F.posexplode("scores").alias("place", "score"))
         .where(F.col("score") > 0)
         .join(types, F.col("type_no") == F.col("block") * width + F.col("place"))
@@ -48,23 +51,34 @@ def propagate_types(views: DataFrame, lookup: DataFrame, iterations: int) -> Dat
     )
 
 
-def _iterate(flows: DataFrame, width: int, iterations: int) -> DataFrame:
+def _iterate(flows: DataFrame, blocks: int, width: int, iterations: int) -> DataFrame:
     """The ``scores`` of each open page, as an array for each ``block`` of ``width`` types."""
 
-    def weighted_sums(weight: str) -> Column:
-        sums = ", ".join(f"sum(scores[{place}] * {weight})" for place in range(width))
-        return F.expr(f"array({sums}) AS scores")
+    def for_each_type(aggregate: str) -> Column:
+        values = ", ".join(aggregate.format(score=f"scores[{place}]") for place in range(width))
+        return F.expr(f"array({values}) AS scores")
+
+    mean_over_pages = for_each_type("sum({score} * weight)")
+    mean_over_users = for_each_type("sum({score}) / sum(users)")
 
     type_no = F.col("type_no")
     in_place = F.array_insert(F.array_repeat(F.lit(0.0), width - 1), type_no % width + 1, F.col("weight"))
-    from_known = flows.where(F.isnotnull("type_no")).select(
-        "web_pageid", "page_degree", F.floor(type_no / width).alias("block"), in_place.alias("scores")
+    shares = flows.where(type_no.isNotNull()).select(
+        "web_pageid", F.floor(type_no / width).alias("block"), in_place.alias("scores")
+    )
+    from_known = materialize(
+        flows.groupBy("web_pageid")
+        .agg(F.sum("users").alias("users"))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .unionByName(shares, allowMissingColumns=True)
+        .groupBy("web_pageid", "block")
+        .agg(for_each_type("sum({score})"), F.sum("users").alias("users")),
+        "known-shares",
     )
     # Readers of a single open page only hand its scores back to it, and stand together as one reader.
-    edges = flows.where(F.isnull("type_no")).withColumns(
+    edges = flows.where(type_no.isNull()).withColumns(
         {"is_pooled": F.isnull("user_id"), "reader": F.coalesce("user_id", "web_pageid")}
     )
-    mean_over_pages, mean_over_users = weighted_sums("weight"), weighted_sums("(1 / page_degree)")
 
     scores = from_known.groupBy("web_pageid", "block").agg(mean_over_users)
     for _ in range(1, iterations):
@@ -73,8 +87,8 @@ def _iterate(flows: DataFrame, width: int, iterations: int) -> DataFrame:
             .groupBy("is_pooled", "reader", "block")
             .agg(mean_over_pages)
             .join(edges, ["is_pooled", "reader"])
-            .select(*from_known.columns)
-            .union(from_known)
+            .select("web_pageid", "block", "scores")
+            .unionByName(from_known, allowMissingColumns=True)
             .groupBy("web_pageid", "block")
             .agg(mean_over_users)
         )
@@ -82,7 +96,7 @@ def _iterate(flows: DataFrame, width: int, iterations: int) -> DataFrame:
 
 
 def _flows(views: DataFrame, known: DataFrame) -> DataFrame:
-    """What each open page is linked to, with its number of users as ``page_degree``.
+    """What each open page is linked to. The ``users`` of its rows add up to its number of users.
 
     A row with a type holds, summed over the page's users, the share of their pages known as that type.
     A row without is an edge, weighted by one over the user's number of pages. It has no ``user_id`` if it
@@ -102,7 +116,7 @@ def _flows(views: DataFrame, known: DataFrame) -> DataFrame:
         .where("matters")
     )
     bridging_user = F.when(is_open & (F.col("pages") > 1), F.col("user_id"))
-    flows = materialize(
+    return materialize(
         links.where(is_open)
         .drop("type_no")
         .join(tastes, "user_id")
@@ -113,5 +127,3 @@ def _flows(views: DataFrame, known: DataFrame) -> DataFrame:
         ),
         "page-flows",
     )
-    degrees = flows.groupBy("web_pageid").agg(F.sum("users").alias("page_degree"))
-    return materialize(flows.drop("users").join(degrees, "web_pageid"), "page-flows")

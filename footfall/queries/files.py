@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs.ingest import CheckedEvents
-from footfall.jobs.load_test import compare_layouts, compare_partitionings, write_amplified_log
 from footfall.jobs.metrics_job import read_result, run_job
 from footfall.jobs.request_batch import run_requests
+from footfall.jobs.tuning import compare_layouts, compare_partitionings, write_amplified_log
 from footfall.operators.metrics import metrics_from_log
 from footfall.operators.requests import validate_requests
 from footfall.queries.inputs import event_files, lookup_file

@@ -7,6 +7,9 @@ from footfall.storage.paths import SharedPath
 from tests.awkward_tables import write_tables
 from tests.support import Stopped
 
+# The plans of the tests run too briefly to repay the JVM's optimizing compiler.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,6 +17,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Santiago")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

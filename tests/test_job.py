@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from footfall import MetricRequest, metrics_from_log
 from footfall.cli import main
 from footfall.jobs.ingest import CheckedEvents
-from footfall.jobs.load_test import compare_layouts, compare_partitionings
 from footfall.jobs.metrics_job import read_result
 from footfall.jobs.request_batch import run_requests
+from footfall.jobs.tuning import compare_layouts, compare_partitionings
 from footfall.operators.amplify import user_copier
 from footfall.queries.files import amplify_event_log
 from footfall.sinks import csv as sinks
