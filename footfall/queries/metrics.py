@@ -201,7 +201,7 @@ WITH paced AS (
     FROM page_views WHERE user_id IS NOT NULL AND event_date < DATE '2019-10-12'
 ), numbered AS (
     SELECT *,
-        count(*) FILTER (pause > INTERVAL 30 MINUTE) OVER (PARTITION BY user_id ORDER BY event_date) AS visit
+        sum(if(pause > INTERVAL 30 MINUTE, 1, 0)) OVER (PARTITION BY user_id ORDER BY event_date) AS visit
     FROM paced
 ), aged AS (
     SELECT *, DATE '2019-10-12' - min(event_date::DATE) OVER (PARTITION BY user_id, visit) AS age

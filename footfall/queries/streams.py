@@ -105,7 +105,7 @@ WITH paced AS (
     FROM {TIMELY_MESSAGES} WHERE user_id IS NOT NULL
 ), numbered AS (
     SELECT *,
-        count(*) FILTER (pause > INTERVAL 30 MINUTE) OVER (PARTITION BY user_id ORDER BY event_date) AS visit
+        sum(if(pause > INTERVAL 30 MINUTE, 1, 0)) OVER (PARTITION BY user_id ORDER BY event_date) AS visit
     FROM paced
 )
 SELECT user_id, min(event_date) AS visit_start, max(event_date) AS visit_end, count(*) AS views,

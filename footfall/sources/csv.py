@@ -1,7 +1,8 @@
 """Event and lookup CSV files.
 
-Files have a header, and fields bind by position whatever it says. Blank lines are skipped and nothing is
-trimmed. A missing or unreadable field becomes null while the others survive; extra fields are ignored.
+Files have a header, and fields bind by position whatever it says. Lines of nothing but spaces and control
+characters are skipped, but no field is trimmed. A missing or unreadable field becomes null while the
+others survive; extra fields are ignored.
 """
 
 from pyspark.sql import DataFrame, SparkSession

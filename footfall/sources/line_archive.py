@@ -1,8 +1,9 @@
 """CSV files archived as tables with one row per line: ``line_no``, ``line_text`` and maybe ``file_name``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.parsing import matches
 from footfall.sinks.folders import replacing
 
 # Every special character is one that Unicode never assigns, so the writer leaves each line as it is.
@@ -29,5 +30,11 @@ def restore_csv(lines: DataFrame, path: str, header: str, by_file: bool = False)
     huge file is no one task's work. With ``by_file``, parts go to a folder ``file_name=<name>`` per file.
     """
     folders = ["file_name"] if by_file else []
-    rows = lines.where(F.col("line_no") != 1).select(*folders, F.col("line_text").alias(header))
+    rows = lines.where(F.col("line_no") != 1).select(*folders, _visible(F.col("line_text")).alias(header))
     replacing(rows, path).partitionBy(folders).options(header=True, lineSep="\r\n", **_VERBATIM).csv(path)
+
+
+def _visible(line: Column) -> Column:
+    """Spark would skip a line of tabs or control characters as blank. An empty last field keeps it a row."""
+    is_invisible = (line < "!") & matches(line, r" *[\x00-\x1f][\x00-\x20]*")
+    return F.when(is_invisible, F.concat(line, F.lit(","))).otherwise(line)
