@@ -39,7 +39,7 @@ def window_audiences(sketches: DataFrame, reference_date: dt.date, windows: Sequ
 
 
 def metric_quantiles(
-    metrics: DataFrame, names: Sequence[str], percents: Sequence[int], accuracy: int = 10_000
+    metrics: DataFrame, names: Sequence[str], percents: Sequence[int], accuracy: int = 1000
 ) -> DataFrame:
     """Per type, cut points of the named long-form metrics. Their ranks are off by at most 1/accuracy."""
     fractions = [percent / 100 for percent in percents]

@@ -17,7 +17,7 @@ from footfall.queries.sql_parts import (
     wide_metrics,
 )
 from footfall.sources.csv import stream_event_csv
-from footfall.sources.tables import read_log, read_table
+from footfall.sources.tables import read_log, read_table, stream_folder, table_path
 from footfall.storage.workspace import working_folder
 from footfall.streaming.alerts import LapseAlerts
 from footfall.streaming.health import FeedHealth
@@ -32,7 +32,12 @@ def stream_rf_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics job as a stream over the log. Its table ends up equal to the batch result."""
     views, lookup = read_log(spark, data_dir)
     job = LiveMetrics(spark, working_folder(spark, "live-metrics"), both_metrics(LONG_WINDOWS))
-    _catch_up(job.start, views, "event_date", lookup)
+    if files_per_batch := len(views.inputFiles()) // batch_count(views):
+        # Order does not matter to this job, so a log of many files need not be cut up first.
+        stream = stream_folder(spark, table_path(data_dir, "page_views"), views.schema, files_per_batch)
+        await_all(job.start(stream, lookup, _options_for(views)))
+    else:
+        _catch_up(job.start, views, "event_date", lookup)
     return job.read()
 
 
@@ -159,8 +164,12 @@ GROUP BY hour_start
 def _catch_up(
     start: Callable[..., list[StreamingQuery]], table: DataFrame, time: str, *static_inputs: DataFrame
 ) -> None:
-    """Replay a table to a job in order of a time column, with the job's state suited to the table's size."""
-    batches = batch_count(table)
-    options = StreamOptions(partitions=task_count(table, 1 / batches), large_state=not fits_on_heap(table))
-    folder = working_folder(table.sparkSession, "replay")
-    replay(table, time, folder, batches, lambda stream: start(stream, *static_inputs, options))
+    """Replay a table to a job in order of a time column."""
+    folder, options = working_folder(table.sparkSession, "replay"), _options_for(table)
+    replay(table, time, folder, batch_count(table), lambda stream: start(stream, *static_inputs, options))
+
+
+def _options_for(table: DataFrame) -> StreamOptions:
+    """Options that suit a job's state to the size of the table that it takes in."""
+    partitions = task_count(table, 1 / batch_count(table))
+    return StreamOptions(partitions=partitions, large_state=not fits_on_heap(table))

@@ -53,7 +53,7 @@ class MetricRequest:
     """The page types, metrics and look-back windows (in days) wanted as of a reference date.
 
     The metrics are ``dur`` (recency) and ``fre`` (frequency); other names are ignored. Windows only
-    matter to frequency.
+    matter to frequency. The date may also be given as ISO text.
     """
 
     page_types: Sequence[str]
@@ -67,6 +67,8 @@ class MetricRequest:
             if isinstance(values, str):
                 raise TypeError(f"{field} must be a list; JobOptions.parse reads comma-separated text")
             object.__setattr__(self, field, tuple(values))
+        if isinstance(self.reference_date, str):
+            object.__setattr__(self, "reference_date", dt.date.fromisoformat(self.reference_date))
 
         # Spark resolves column names without regard to case.
         names = Counter(column.name.lower() for column in self.columns)

@@ -32,9 +32,14 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a folder of tables keeps the one of this name, as a file or as a folder of parts."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``."""
-    return read_parquet(spark, f"{data_dir}/{name}.parquet", name)
+    """One table of a folder of tables."""
+    return read_parquet(spark, table_path(data_dir, name), name)
 
 
 def read_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

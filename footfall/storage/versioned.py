@@ -50,6 +50,7 @@ class VersionedTable:
         self._keys = list(keys)
         self._folders = list(folders)
         self._markers = SharedPath(spark, f"{path}/_commits")
+        self._seen: tuple[_Commit, ...] = ()
 
     def progress(self) -> int | None:
         """How far the last write got, or ``None`` before the first."""
@@ -120,8 +121,13 @@ class VersionedTable:
         (self._markers / f"{version:08d}.{'snapshot' if is_snapshot else 'change'}.{progress}").touch()
 
     def _commits(self) -> list[_Commit]:
-        markers = (name.split(".") for name in self._markers.names("[0-9]*"))
-        return sorted(_Commit(int(version), kind == "snapshot", int(done)) for version, kind, done in markers)
+        """All commits. They never change, so a stream that has run for weeks only fetches the new ones."""
+        commits = list(self._seen)
+        while found := self._markers.names(f"{commits[-1].version + 1:08d}.*" if commits else "[0-9]*"):
+            for version, kind, progress in (name.split(".") for name in found):
+                commits.append(_Commit(int(version), kind == "snapshot", int(progress)))
+        self._seen = tuple(commits)
+        return commits
 
     def _live_commits(self, as_of: int | None = None) -> list[_Commit]:
         """The last snapshot, if there is one, and the changes after it."""

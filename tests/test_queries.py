@@ -14,6 +14,12 @@ def _stated_queries():
             yield pytest.param(query, sql, id=name)
 
 
+def test_every_statement_belongs_to_a_query():
+    queries = ready_made_queries()
+    names = {name for query in queries.values() for name in vars(inspect.getmodule(query))}
+    assert {name.removesuffix("_SQL").lower() for name in names if name.endswith("_SQL")} <= set(queries)
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "small_dir", "empty_dir"])
 @pytest.mark.parametrize(("query", "sql"), list(_stated_queries()))
 def test_query_matches_its_sql(spark, request, tables, query, sql):

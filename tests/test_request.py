@@ -30,6 +30,10 @@ def test_windows_do_not_matter_without_frequency():
     assert len(MetricRequest(["a"], ["dur"], [7, 7], TODAY).columns) == 1
 
 
+def test_the_date_may_be_iso_text():
+    assert MetricRequest(["a"], ["dur"], [], "2019-10-12").reference_date == dt.date(2019, 10, 12)
+
+
 def test_a_string_is_not_taken_for_a_list():
     with pytest.raises(TypeError):
         MetricRequest("news", ["dur"], [], TODAY)

@@ -37,6 +37,15 @@ def test_changes_insert_update_and_delete_by_key(stored, rows):
     assert bag(stored.changes_since(1)) == bag([(3, None), (4, "gone")])
 
 
+def test_a_reader_sees_what_another_handle_has_written_since(spark, stored, rows):
+    reader = VersionedTable(spark, stored.path, SCHEMA, ["id"])
+    stored.upsert(rows((1, "a")), 1)
+    assert reader.progress() == 1
+    stored.upsert(rows((1, "b")), 2)
+    stored.upsert(rows((2, "c")), 3)
+    assert bag(reader.read()) == bag([(1, "b"), (2, "c")])
+
+
 def test_a_change_is_applied_once(stored, rows):
     stored.upsert(rows((1, "first")), 7)
     stored.upsert(rows((1, "again")), 7)

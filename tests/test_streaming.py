@@ -11,7 +11,8 @@ from footfall.queries import streams
 from footfall.queries.presets import LONG_WINDOWS, MAIN_TYPES, both_metrics
 from footfall.queries.sql_parts import TIMELY_MESSAGES
 from footfall.sources.csv import stream_event_csv
-from footfall.sources.tables import SCHEMAS, read_table, stream_folder
+from footfall.sources.tables import SCHEMAS, read_log, read_table, stream_folder
+from footfall.storage import versioned
 from footfall.streaming.alerts import LapseAlerts
 from footfall.streaming.health import FeedHealth
 from footfall.streaming.ingest import CsvIntake
@@ -114,6 +115,24 @@ def test_the_rollup_sets_faulty_messages_aside_and_releases_closed_days(spark, a
     assert all(state.numRowsRemoved > 0 for state in batches[-1].stateOperators)
 
 
+def test_a_stream_compacts_its_table_as_it_goes(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "_CHANGES_PER_REVIEW", 2)
+    views, lookup = read_log(spark, awkward_dir)
+    job = LiveMetrics(spark, str(tmp_path / "job"), both_metrics(LONG_WINDOWS))
+    replay(views, "event_date", str(tmp_path / "replay"), 4, lambda log: job.start(log, lookup, OPTIONS))
+    assert len(job.table.superseded_folders()) == 3
+    assert_matches_sql(job.read(), awkward_dir, streams.STREAM_RF_METRICS_SQL)
+
+
+def test_a_log_of_many_files_is_streamed_from_where_it_lies(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.delattr(streams, "replay")
+    views, lookup = read_log(spark, awkward_dir)
+    views.repartition(7).write.parquet(f"{tmp_path}/page_views.parquet")
+    lookup.write.parquet(f"{tmp_path}/page_lookup.parquet")
+    result = streams.stream_rf_metrics(spark, str(tmp_path))
+    assert_matches_sql(result, awkward_dir, streams.STREAM_RF_METRICS_SQL)
+
+
 def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
     deliveries = spark.range(90_000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) AS message_id")
     copies = dict(thin_copies(deliveries).groupBy("message_id").count().collect())
