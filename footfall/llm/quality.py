@@ -5,6 +5,7 @@ over the whole corpus, without labels, and the votes are then weighed into a pro
 therefore does not cost a good document its place, as it would if all rules had to pass.
 """
 
+import math
 import string
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -69,9 +70,9 @@ RULES = (
     Rule("too_short", "n_words < 50"),
 )
 
-# Before the data speak, each rule is taken to have been right in 8 of 10 votes.
-_ASSUMED_VOTES, _ASSUMED_ACCURACY = 10, 0.8
-_ACCURACY_RANGE = (0.5, 0.99)
+# Before the data speak, each rule is taken to have voted like this on two bad and on two good documents:
+# against, not at all, and in favour.
+_ASSUMED_VOTES = np.array([[[0.8, 1.0, 0.2]], [[0.2, 1.0, 0.8]]])
 _MAX_STEPS = 100_000
 
 _MARK = byte_class(string.punctuation.encode())
@@ -85,16 +86,27 @@ _SENTENCE_END = "[.!?…。！？][\"'”’»)]?$"
 
 
 class LabelModel(NamedTuple):
-    """The share of good documents, and for each rule the chance that a vote of it is right."""
+    """The share of good documents, and how each rule votes on bad and on good ones (Dawid and Skene, 1979).
+
+    ``rates[is_good, rule, vote + 1]`` is the chance of a vote. A rule has an accuracy for each class, since
+    most see one kind of junk and are blind to the others.
+    """
 
     rules: Sequence[Rule]
     good_share: float
-    accuracies: Sequence[float]
+    rates: np.ndarray
+
+    @property
+    def accuracies(self) -> list[float]:
+        """For each rule, the chance that a vote of it is right."""
+        on_bad, on_good = self.rates[0] * (1 - self.good_share), self.rates[1] * self.good_share
+        return ((on_bad[:, 0] + on_good[:, 2]) / (1 - on_bad[:, 1] - on_good[:, 1])).tolist()
 
     def probability(self) -> Column:
         """The posterior probability that a row with the ``SIGNALS`` is good."""
-        evidence = (rule.vote() * float(_logit(right)) for rule, right in zip(self.rules, self.accuracies))
-        return 1 / (1 + F.exp(-sum(evidence, F.lit(float(_logit(self.good_share))))))
+        weights = np.log(self.rates[1] / self.rates[0]).tolist()
+        evidence = (F.lit(by_vote)[rule.vote() + 1] for rule, by_vote in zip(self.rules, weights))
+        return 1 / (1 + F.exp(-sum(evidence, F.lit(math.log(self.good_share / (1 - self.good_share))))))
 
 
 def score_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5) -> DataFrame:
@@ -125,16 +137,18 @@ def fit_label_model(signals: DataFrame, rules: Sequence[Rule] = RULES) -> LabelM
     patterns.sort()
     votes = np.array([votes for votes, _ in patterns]).reshape(-1, len(rules))
     counts = np.array([count for _, count in patterns], np.float64)
+    outcomes = (votes[:, :, None] == [-1, 0, 1]).astype(np.float64)
 
-    share, accuracies = 0.5, np.full(len(rules), _ASSUMED_ACCURACY)
+    # The search starts from a soft majority vote, which also settles which class is the good one.
+    good = 1 / (1 + 4.0 ** -votes.sum(axis=1))
     for _ in range(_MAX_STEPS):
-        good = counts / (1 + np.exp(-_logit(share) - votes @ _logit(accuracies)))
-        right = good @ (votes > 0) + (counts - good) @ (votes < 0) + _ASSUMED_VOTES * _ASSUMED_ACCURACY
-        before = np.append(accuracies, share)
-        accuracies = np.clip(right / (counts @ (votes != 0) + _ASSUMED_VOTES), *_ACCURACY_RANGE)
-        share = (good.sum() + 1) / (counts.sum() + 2)
-        if np.allclose(before, np.append(accuracies, share), rtol=0, atol=1e-9):
-            return LabelModel(rules, float(share), accuracies.tolist())
+        tallies = np.tensordot(counts * np.stack([1 - good, good]), outcomes, 1) + _ASSUMED_VOTES
+        rates = tallies / tallies.sum(axis=2, keepdims=True)
+        share = (counts @ good + 1) / (counts.sum() + 2)
+        odds_against = (1 - share) / share * np.exp(np.tensordot(outcomes, np.log(rates[0] / rates[1])))
+        before, good = good, 1 / (1 + odds_against)
+        if np.allclose(before, good, rtol=0, atol=1e-7):
+            return LabelModel(rules, float(share), rates)
     raise ArithmeticError(f"the rules' accuracies did not settle in {_MAX_STEPS} steps")
 
 
@@ -145,10 +159,6 @@ def text_signals(texts: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays([signals[name] for name in SIGNALS], list(SIGNALS))
 
 
-def _logit(probability: float | np.ndarray) -> np.ndarray:
-    return np.log(probability / (1 - probability))
-
-
 def _with_signals(docs: DataFrame, *carried: str | Column) -> DataFrame:
     measure = text_function(text_signals, ", ".join(f"{name} bigint" for name in SIGNALS))
     return docs.select(*carried, F.inline(F.array(measure("text"))))
