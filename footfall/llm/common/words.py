@@ -47,6 +47,10 @@ class Words(NamedTuple):
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    def text_of(self, words: np.ndarray) -> np.ndarray:
+        """The text that each of some words belongs to."""
+        return np.searchsorted(self.bounds, words, side="right") - 1
+
     def hashes(self) -> np.ndarray:
         return xxh64(self.data, self.starts, self.ends)
 

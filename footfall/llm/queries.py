@@ -128,7 +128,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def doubling_substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 20-word windows that the corpus holds earlier."""
     cut = remove_repeated_substrings(read_table(spark, data_dir, "documents").select("doc_id", "text"), REPEAT_WORDS)
-    kept = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return cut.select("doc_id", "n_words", "n_removed", _sha256(kept).alias("kept_sha256"), "longest_repeat")
 
 

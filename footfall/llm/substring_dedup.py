@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.common.arrays import bounds_of, from_binary, merge_intervals, owners, ranges, run_bounds, to_binary
+from footfall.llm.common.arrays import bounds_of, from_binary, owners, ranges, run_bounds, to_binary
 from footfall.llm.common.hashing import chain, hash_longs, window_hashes
 from footfall.llm.common.parcels import unwrap, wrap
 from footfall.llm.common.tables import KEY, keyed, settle, unkeyed
@@ -161,9 +161,9 @@ class _Level:
         shifts = words.bounds[:-1] - starts
         first = windows.start + shifts[_passage_of(windows, ids, copies, starts)]
 
-        low, high = self._covered(first)
-        row = np.searchsorted(words.bounds, low, side="right") - 1
-        later_low, later_high = self._covered(first[windows.state == _LATER])
+        low, high = self._covered(first, words)
+        row = words.text_of(low)
+        later_low, later_high = self._covered(first[windows.state == _LATER], words)
         span_bounds = np.append(np.searchsorted(later_low, low), len(later_low))
         span_shifts = shifts[row][owners(span_bounds)]
         spans = pa.StructArray.from_arrays([later_low - span_shifts, later_high - span_shifts], ["start", "end"])
@@ -177,9 +177,12 @@ class _Level:
             }
         )
 
-    def _covered(self, first_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        first_words = np.sort(first_words)
-        return merge_intervals(first_words, first_words + self.length)
+    def _covered(self, first_words: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The spans of words that windows cover. Windows that touch are joined, but only within one text."""
+        starts = np.sort(first_words)
+        gaps = np.cumsum(np.diff(starts, prepend=0) > self.length)
+        bounds = run_bounds(gaps, words.text_of(starts))
+        return starts[bounds[:-1]], starts[bounds[1:] - 1] + self.length
 
 
 def _passage_of(windows: _Windows, ids: np.ndarray, copies: np.ndarray, starts: np.ndarray) -> np.ndarray:
