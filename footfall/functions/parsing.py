@@ -1,6 +1,8 @@
 """Strict parsers for the text fields of the logs. Whatever is not exactly in form becomes null."""
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,9 @@ Parser = Callable[[Column], Column]
 # How event CSV files write the time of a view.
 LOG_TIME_FORMAT = "dd/MM/yyyy HH:mm"
 
+# A field that opens with a quote may hold commas up to the closing quote or the end of the line.
+CSV_FIELD = r'(?:"[^"]*+"?+)*+[^,]*+'
+
 _YEAR = r"(?!0000)\d\d\d\d"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
 
@@ -19,6 +24,28 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
 
 
+def csv_fields(line: Column) -> Column:
+    """All fields of a CSV line, still in their quotes."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({CSV_FIELD})"))
+
+
+def with_leading_fields(lines: DataFrame, count: int) -> DataFrame:
+    """Add ``fields``, whose first ``count`` elements are the ``csv_fields`` of ``line_text``.
+
+    Splitting at commas is several times faster than the pattern, and right unless it cuts a quoted field.
+    """
+    pieces = [F.get("fields", number) for number in range(count)]
+    is_cut = reduce(or_, (piece.startswith('"') & ((piece == '"') | ~piece.endswith('"')) for piece in pieces))
+    split = lines.withColumn("fields", F.split("line_text", ",", count + 1))
+    return split.withColumn("fields", F.when(is_cut, csv_fields(F.col("line_text"))).otherwise(F.col("fields")))
+
+
+def unquote(field: Column) -> Column:
+    """The value of a CSV field that holds no quotes of its own."""
+    inside = F.substring_index(F.substring_index(field, '"', 2), '"', -1)
+    return F.when(field.startswith('"'), inside).otherwise(field)
+
+
 def parse_id(text: Column) -> Column:
     """ASCII digits with an optional sign, as a 64-bit integer."""
     # The cast would trim blanks. A look at both ends rules them out for half the cost of a pattern.

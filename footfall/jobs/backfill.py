@@ -10,11 +10,14 @@ from pyspark.sql.types import DateType, StructField, StructType
 from footfall.operators.enrich import typed_views
 from footfall.operators.history import daily_counts, metrics_at_dates
 from footfall.operators.metrics import metrics_from_log, metrics_schema
+from footfall.plans.lineage import materialize
 from footfall.request import MetricRequest
 from footfall.sinks.folders import write_folders, write_table
 from footfall.sources.tables import read_folders
 from footfall.storage.paths import SharedPath
 
+_SNAPSHOTS_AT_ONCE = 4
+
 
 def month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
     """The first days of months from one date to another, both included."""
@@ -36,12 +39,19 @@ class SnapshotHistory:
         return [dt.date.fromisoformat(name.partition("=")[2]) for name in names]
 
     def backfill(self, views: DataFrame, lookup: DataFrame, dates: Sequence[dt.date]) -> list[dt.date]:
-        """Compute the snapshots that are missing or incomplete, in one pass over the log, and name them."""
+        """Compute the snapshots that are missing or incomplete, and name them.
+
+        The log is read once. Snapshots are completed a few at a time, so a stop loses only the last few.
+        """
         missing = sorted(set(dates) - set(self.complete_dates()))
-        if missing:
-            rollup = daily_counts(typed_views(views, lookup, self._request.page_types, missing[-1]))
-            write_folders(metrics_at_dates(rollup, self._request, missing), self._path, ["reference_date"])
-            for day in missing:
+        if not missing:
+            return []
+        typed = typed_views(views, lookup, self._request.page_types, missing[-1])
+        rollup = materialize(daily_counts(typed), "backfill-rollup")
+        for start in range(0, len(missing), _SNAPSHOTS_AT_ONCE):
+            days = missing[start : start + _SNAPSHOTS_AT_ONCE]
+            write_folders(metrics_at_dates(rollup, self._request, days), self._path, ["reference_date"])
+            for day in days:
                 SharedPath(self._spark, f"{self._path}/{_folder(day)}/_SUCCESS").touch()
         return missing
 

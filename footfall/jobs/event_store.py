@@ -2,18 +2,20 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import date_literal, event_day
+from footfall.functions.dates import event_day
 from footfall.functions.parsing import parse_feed_time
-from footfall.sinks.folders import spread_by, write_folders, write_table
+from footfall.plans.sizing import task_count
+from footfall.sinks.folders import write_table
 from footfall.sources.feed import readable_messages, received_on
 from footfall.sources.tables import read_folders
+from footfall.storage.partitioned import PartitionedTable
 from footfall.storage.paths import SharedPath
 
 _EVENT_SCHEMA = "user_id bigint, web_pageid bigint, event_date date"
-_MESSAGE_SCHEMA = f"message_id bigint, received_at timestamp_ntz, {_EVENT_SCHEMA}, run date"
+_MESSAGE_SCHEMA = f"message_id bigint, received_at timestamp_ntz, {_EVENT_SCHEMA}"
 
 
 def write_date_store(views: DataFrame, path: str) -> None:
@@ -22,6 +24,16 @@ def write_date_store(views: DataFrame, path: str) -> None:
     write_table(views.select(*ids, event_day().alias("event_date")), path, ["event_date"])
 
 
+def log_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """A log by date whose days can be rewritten or dropped. It takes rows from ``as_log_rows``."""
+    return PartitionedTable(spark, path, f"event_time timestamp_ntz, {_EVENT_SCHEMA}", "event_date")
+
+
+def as_log_rows(views: DataFrame) -> DataFrame:
+    """Views with their calendar day as ``event_date``, and their full time as ``event_time``."""
+    return views.withColumns({"event_time": F.col("event_date").cast("timestamp_ntz"), "event_date": event_day()})
+
+
 def read_date_store(spark: SparkSession, path: str, before: dt.date | None = None) -> DataFrame:
     """The stored log. Given ``before``, the folders of that day and later ones are not even listed."""
     store = SharedPath(spark, path)
@@ -36,47 +48,72 @@ def read_date_store(spark: SparkSession, path: str, before: dt.date | None = Non
 class FeedStore:
     """A store by event date that grows by *loads*: all deliveries of the feed on one calendar day.
 
-    A run adds the loads up to some day, and writes them to ``event_date=<date>/run=<that day>``. Late
-    views thus join their date's folder without touching its earlier rows. A run is announced before it
-    writes and confirmed after. One that was cut short is repeated with the same loads, which replaces
-    whatever it left behind.
+    A run adds the loads up to some day, all at once or not at all. Late views join their date's folder as
+    new files, without touching its earlier rows; ``compact`` merges the small files that this leaves.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._events_path = f"{path}/events"
+        self.table = PartitionedTable(spark, f"{path}/events", _MESSAGE_SCHEMA, "event_date")
         self._quarantine_path = f"{path}/quarantine"
         self._announced = SharedPath(spark, f"{path}/runs/announced")
-        self._confirmed = SharedPath(spark, f"{path}/runs/confirmed")
 
     def loaded_through(self) -> dt.date | None:
         """The day of the last finished load."""
-        return _last_run(self._confirmed)
+        progress = self.table.progress()
+        return dt.date.fromordinal(progress) if progress else None
+
+    def add_loads(self, feed: DataFrame, through: dt.date, files_per_load: bool = False) -> None:
+        """Add the loads that the store lacks, up to and including a day whose deliveries are complete.
 
-    def add_loads(self, feed: DataFrame, through: dt.date) -> None:
-        """Add the loads that the store lacks, up to and including a day whose deliveries are complete."""
-        for run in (_last_run(self._announced), through):
+        A run that was cut short is first repeated with the same loads, which replaces its quarantine. With
+        ``files_per_load``, a run of several loads keeps them in separate files, as daily runs would.
+        """
+        announced = max(map(dt.date.fromisoformat, self._announced.names("[0-9]*")), default=None)
+        for run in (announced, through):
             loaded = self.loaded_through()
             if run is not None and (loaded is None or loaded < run):
-                self._add(received_on(feed, loaded, run), run)
+                self._add(received_on(feed, loaded, run), run, files_per_load)
 
     def read(self) -> DataFrame:
         """Each message of the finished loads, once."""
-        loaded = self.loaded_through()
-        names = SharedPath(self._spark, self._events_path).names("event_date=*")
-        stored = read_folders(self._spark, self._events_path, _MESSAGE_SCHEMA, names)
-        return stored.where(F.col("run") <= date_literal(loaded) if loaded else F.lit(False)).drop("run")
-
-    def _add(self, deliveries: DataFrame, run: dt.date) -> None:
+        return self.table.read()
+
+    def compact(self, rows_per_file: int) -> list[str]:
+        """Give each date the fewest files of at most so many rows, and name the dates that had to change.
+
+        Earlier files stay on disk for running readers, until ``table.purge`` finds them old enough.
+        """
+        if rows_per_file < 1:
+            raise ValueError("rows_per_file must be positive")
+        files = self.read().groupBy("event_date", F.input_file_name()).count()
+        is_due = (F.count("*") > F.ceil(F.sum("count") / rows_per_file)) | (F.max("count") > rows_per_file)
+        due = self.table.partitions_of(files.groupBy("event_date").agg(is_due.alias("due")).where("due"))
+        if due:
+            rows = _in_full_files(self.table.read(due), rows_per_file)
+            self.table.replace(due, rows, self.table.progress(), rows_per_file)
+        return due
+
+    def _add(self, deliveries: DataFrame, run: dt.date, files_per_load: bool) -> None:
         (self._announced / run.isoformat()).touch()
-        messages = readable_messages(deliveries).withColumn("event_date", event_day())
-        with spread_by(messages, ["event_date"]) as by_date:
-            of_run = by_date.withColumn("run", date_literal(run))
-            write_folders(of_run, self._events_path, ["event_date", "run"])
         unreadable = deliveries.where(parse_feed_time(F.col("event_date")).isNull()).distinct()
         write_table(unreadable, f"{self._quarantine_path}/run={run.isoformat()}")
-        (self._confirmed / run.isoformat()).touch()
+        messages = readable_messages(deliveries).withColumn("event_date", event_day())
+        load = F.col("received_at").cast("date") if files_per_load else None
+        self.table.append(messages, run.toordinal(), apart_by=load)
 
 
-def _last_run(markers: SharedPath) -> dt.date | None:
-    return max(map(dt.date.fromisoformat, markers.names("[0-9]*")), default=None)
+def _in_full_files(messages: DataFrame, rows_per_file: int) -> DataFrame:
+    """Deal each date's rows to tasks in lots of exactly one file, but for its last.
+
+    Rows are numbered within slices of a date, so a date that holds much of the log is no one task's work.
+    """
+    sliced = messages.withColumn("slice", F.pmod(F.xxhash64("message_id"), F.lit(task_count(messages))))
+    before = F.sum("count").over(Window.partitionBy("event_date").orderBy("slice")) - F.col("count")
+    offsets = sliced.groupBy("event_date", "slice").count().withColumn("before", before)
+    in_slice = F.row_number().over(Window.partitionBy("event_date", "slice").orderBy("message_id")) - 1
+    return (
+        sliced.join(offsets, ["event_date", "slice"])
+        .withColumn("file_no", F.floor((F.col("before") + in_slice) / rows_per_file))
+        .repartition(task_count(messages), "event_date", "file_no")
+        .select(*messages.columns)
+    )

@@ -67,7 +67,7 @@ class DailyMetrics:
         uncounted_from = self._counts.covered_through() + _ONE_DAY
         uncounted = views.where(~dated_before(uncounted_from))
         arrivals = typed_views(uncounted, lookup, self._request.page_types, new_date)
-        self._counts.add(arrivals, _days(uncounted_from, new_date), new_date - _ONE_DAY)
+        self._counts.add(arrivals, new_date - _ONE_DAY)
 
         entering = _days(old_date, new_date)
         windows = self._request.frequency_windows

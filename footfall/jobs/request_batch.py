@@ -14,6 +14,7 @@ from footfall.request import MetricRequest
 from footfall.sinks.csv import write_metrics_csv
 from footfall.sinks.folders import write_table
 from footfall.sources.tables import table_from_rows
+from footfall.storage.paths import SharedPath
 
 log = logging.getLogger(__name__)
 
@@ -25,8 +26,9 @@ def run_requests(
 ) -> DataFrame:
     """Write each valid request's result to ``<output>/results/request_id=<id>``, replacing an earlier one.
 
-    ``<output>/requests`` reports every request with its status, and so why any was skipped. The log is
-    condensed once into the daily rollup that all requests need, and they run on that side by side.
+    ``<output>/requests`` reports every request with its status, and so why any was skipped. The earlier
+    result of a skipped request is replaced with one without rows. The log is condensed once into the daily
+    rollup that all requests need, and they run on that side by side.
 
     Returns control totals read back from the written files: per request and metric column, the number
     of rows and the column's sum.
@@ -39,11 +41,13 @@ def run_requests(
     # Each result has columns of its own, so each request needs its own write.
     valid = {}
     for row in parsed.toLocalIterator():
+        folder = f"{output}/results/request_id={row.request_id}"
         if row.status == "ok":
-            folder = f"{output}/results/request_id={row.request_id}"
             valid[folder] = MetricRequest(row.page_types, row.metrics, row.windows, row.reference_date)
         else:
             log.info("Skipping request %s: %s", row.request_id, row.status)
+            if SharedPath(spark, folder).exists():
+                write_metrics_csv(table_from_rows(spark, [], "user_id bigint"), folder)
     if not valid:
         return table_from_rows(spark, [], _TOTALS_SCHEMA)
     _write_results(valid, views, lookup, concurrency)

@@ -2,30 +2,37 @@
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import date_literal, dated_before, event_day
+from footfall.functions.dates import dated_before
 from footfall.operators.enrich import typed_views
-from footfall.operators.history import ROLLUP_KEYS, daily_counts
-from footfall.plans.joins import join_null_safe
-from footfall.sources.feed import parse_times, readable_messages, received_on
-from footfall.storage.versioned import VersionedTable
+from footfall.operators.history import daily_counts
+from footfall.plans.lineage import materialize
+from footfall.sources.feed import readable_messages, received_on
+from footfall.storage.partitioned import PartitionedTable
 
-_SCHEMA = "user_id bigint, webpage_type string, event_date date, views bigint, event_month date"
+_SCHEMA = "user_id bigint, webpage_type string, event_date date, views bigint"
+_PERIOD_STARTS = {"day": "event_date", "month": "trunc(event_date, 'month')"}
 _NOTHING_MERGED = 0
 
 
 class RollupStore:
-    """Views per user, page type and day, in a folder per month. Any request can be answered from it."""
+    """Views per user, page type and day. Any request can be answered from it.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path, _SCHEMA, [*ROLLUP_KEYS, "event_month"], ["event_month"])
+    It has a folder per ``period``, and a merge reads and rewrites only the folders that its views fall in.
+    Late views are scattered over the years, so take ``"month"`` only for a rollup that is rarely merged into.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, period: str = "day") -> None:
+        self._period = period
+        self._period_start = F.expr(_PERIOD_STARTS[period])
+        self.table = PartitionedTable(spark, f"{path}/by_{period}", f"{_SCHEMA}, {period} date", period)
 
     def rebuild(self, typed: DataFrame, through: dt.date | None = None) -> None:
         """Replace the rollup with that of these views. ``through`` is the last day of receipt they cover."""
         progress = through.toordinal() if through else _NOTHING_MERGED
-        self.table.replace(_with_month(daily_counts(typed)), progress)
+        self.table.replace(self.table.partitions(), self._counts(typed), progress)
 
     def covered_through(self) -> dt.date | None:
         """The last day whose deliveries are in the rollup."""
@@ -34,44 +41,38 @@ class RollupStore:
 
     def read(self, before: dt.date | None = None) -> DataFrame:
         """The rollup, or its part before a day."""
-        rows = self.table.read()
-        if before is not None:
-            rows = rows.where((F.col("event_month") < date_literal(before)) & dated_before(before))
-        return rows.drop("event_month")
+        if before is None:
+            return self.table.read().drop(self._period)
+        periods = [start for start in self.table.partitions() if start < before.isoformat()]
+        return self.table.read(periods).where(dated_before(before)).drop(self._period)
 
     def read_days(self, days: set[dt.date]) -> DataFrame:
-        """The rollup of the given days, read from the folders of their months only."""
-        months = {day.replace(day=1) for day in days}
-        wanted = _is_among("event_month", months) & _is_among("event_date", days)
-        return self.table.read().where(wanted).drop("event_month")
-
-    def add(self, typed: DataFrame, days: set[dt.date], through: dt.date) -> None:
-        """Add views that fall on ``days`` and came in up to ``through``, unless that day is covered."""
-        earlier = self.read_days(days).withColumnRenamed("views", "earlier_views")
-        totals = join_null_safe(daily_counts(typed), earlier, ROLLUP_KEYS, "left").select(
-            *ROLLUP_KEYS, (F.col("views") + F.zeroifnull("earlier_views")).alias("views")
-        )
-        self.table.upsert(_with_month(totals), through.toordinal())
-        self.table.compact_if_due()
+        """The rollup of the given days, read from the folders of their periods only."""
+        if self._period == "day":
+            return self.table.read([day.isoformat() for day in days]).drop("day")
+        months = self.table.read([day.replace(day=1).isoformat() for day in days]).drop("month")
+        return months.where(F.col("event_date").cast("string").isin(*(day.isoformat() for day in days)))
 
-    def merge_feed(self, feed: DataFrame, lookup: DataFrame, through: dt.date) -> None:
-        """Add the messages received since the last merge, up to a day whose deliveries are complete.
+    def add(self, typed: DataFrame, through: dt.date) -> None:
+        """Add views that came in up to a day, unless that day is covered.
 
-        However late they are, they count under the date of their view. The counts and the day reached
-        are committed together, so neither a stop nor a repeated merge can lose or double anything.
+        The counts and the day reached are committed together, so neither a stop nor a repeat can lose or
+        double anything.
         """
-        if self.table.has_reached(through.toordinal()):
+        if (self.table.progress() or _NOTHING_MERGED) >= through.toordinal():
             return
-        deliveries = received_on(feed, self.covered_through(), through)
-        # The calendar bounds these, and they let the merge skip all other days of the rollup.
-        days = {day for (day,) in parse_times(deliveries).select(event_day()).dropna().distinct().collect()}
-        self.add(typed_views(readable_messages(deliveries), lookup), days, through)
-
+        arrivals = materialize(self._counts(typed), "rollup-arrivals")
+        touched = self.table.partitions_of(arrivals)
+        totals = self._counts(self.table.read(touched).unionByName(arrivals))
+        self.table.replace(touched, totals, through.toordinal())
 
-def _with_month(rollup: DataFrame) -> DataFrame:
-    return rollup.withColumn("event_month", F.trunc("event_date", "month"))
+    def merge_feed(self, feed: DataFrame, lookup: DataFrame, through: dt.date) -> None:
+        """Add the messages received since the last merge, up to a day whose deliveries are complete.
 
+        However late they are, they count under the date of their view.
+        """
+        deliveries = received_on(feed, self.covered_through(), through)
+        self.add(typed_views(readable_messages(deliveries), lookup), through)
 
-def _is_among(name: str, days: set[dt.date]) -> Column:
-    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
-    return F.expr(f"{name} IN ({literals})") if days else F.lit(False)
+    def _counts(self, typed: DataFrame) -> DataFrame:
+        return daily_counts(typed).withColumn(self._period, self._period_start)

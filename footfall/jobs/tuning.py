@@ -15,7 +15,6 @@ from footfall.operators.amplify import user_copier
 from footfall.operators.enrich import typed_views
 from footfall.operators.history import metrics_from_rollup
 from footfall.operators.metrics import metrics_from_log
-from footfall.plans.sizing import spread_if_small
 from footfall.request import JobOptions, MetricRequest
 from footfall.sinks.csv import write_event_csv, write_metrics_csv
 from footfall.sinks.folders import write_table
@@ -30,7 +29,7 @@ def write_amplified_log(views: DataFrame, path: str, copies: int) -> DataFrame:
     Returns every source user's id in each copy, with the number of lines found for it in the files.
     """
     copy_users = user_copier(views, copies)
-    write_event_csv(copy_users(spread_if_small(views)), path, folders=["copy_no"])
+    write_event_csv(copy_users(views), path, folders=["copy_no"])
 
     lines = read_event_fields(views.sparkSession, path, "copy_no int").withColumn("is_line", F.lit(True))
     return (
@@ -75,7 +74,7 @@ def compare_layouts(
     spark = views.sparkSession
     typed = typed_views(views, lookup)
     flat, by_date = f"{output}/parquet", f"{output}/by_date"
-    rollup = RollupStore(spark, f"{output}/rollup")
+    rollup = RollupStore(spark, f"{output}/rollup", period="month")
     by_user = UserStore(spark, working_table_name("by_user"), f"{output}/by_user")
     builds = {
         "parquet": lambda: write_table(views, flat),

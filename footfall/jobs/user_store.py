@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.history import daily_counts
-from footfall.plans.partitioning import MAX_INPUT_PER_PARTITION
+from footfall.plans.partitioning import ADVISED_INPUT_PER_PARTITION
 from footfall.plans.sizing import estimated_bytes
 from footfall.sinks.folders import replacing
 
@@ -15,7 +15,7 @@ _MAX_BUCKETS = 100_000
 
 def bucket_count(views: DataFrame) -> int:
     """A number of buckets that suits a log: one per core, and at least one per gibibyte."""
-    needed = math.ceil((estimated_bytes(views) or 0) / MAX_INPUT_PER_PARTITION)
+    needed = math.ceil((estimated_bytes(views) or 0) / ADVISED_INPUT_PER_PARTITION)
     return min(max(views.sparkSession.sparkContext.defaultParallelism, needed), _MAX_BUCKETS)
 
 

@@ -5,7 +5,6 @@ dimensions a grid of fixed size describes the users so well that all this search
 passes over the users themselves then only have to settle the best result, which takes two or three.
 """
 
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -97,15 +96,16 @@ def _fit_grid(cells: np.ndarray, users: np.ndarray, clusters: int, seed: int) ->
 def _settle(points: DataFrame, centres: list[Centre], clusters: int) -> list[Centre]:
     """Lloyd's algorithm over the exact points. A missing cluster is started on the worst served point."""
     earlier = []
-    for iteration in count(1):
+    for _ in range(clusters + _MAX_ITERATIONS):
         found = _clusters(points, centres, earlier)
         if len(found) < clusters and (outlier := _farthest(points, centres)):
             earlier, centres = [], [*(cluster.centre for cluster in found), outlier]
             continue
         moved = sum(cluster.newcomers for cluster in found) / sum(cluster.users for cluster in found)
-        if earlier and (moved <= _SETTLED_SHARE or iteration >= _MAX_ITERATIONS):
+        if earlier and moved <= _SETTLED_SHARE:
             return earlier
         earlier, centres = [cluster.centre for cluster in found], [cluster.mean for cluster in found]
+    raise ArithmeticError(f"the clusters did not settle in {_MAX_ITERATIONS} steps")
 
 
 def _clusters(points: DataFrame, centres: list[Centre], earlier: list[Centre]) -> list[_Cluster]:

@@ -147,7 +147,7 @@ def _maximize(
         # Taking curvatures by their size points the step uphill even where the surface is not concave.
         step = axes @ (axes.T @ slope / np.maximum(np.abs(curvatures), 1e-9))
         if slope @ step < tolerance or reach < tolerance:
-            break
+            return point
         length = min(np.abs(step).max(), reach)
         trial = point * np.exp(step * length / np.abs(step).max())
         expansion = objective(trial)
@@ -155,4 +155,4 @@ def _maximize(
             point, (value, gradient, hessian), reach = trial, expansion, min(2 * reach, 2.0)
         else:
             reach = length / 4
-    return point
+    raise ArithmeticError(f"the fit did not settle in {max_steps} steps")

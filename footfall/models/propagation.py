@@ -5,8 +5,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.plans.lineage import materialize
-from footfall.plans.sizing import broadcast_if_small, gather_if_small
+from footfall.plans.lineage import cached, materialize
+from footfall.plans.sizing import broadcast_if_small
 
 # A row carries the scores of up to this many types, so links are not repeated for every single type.
 _TYPES_PER_BLOCK = 32
@@ -34,7 +34,6 @@ def propagate_types(views: DataFrame, lookup: DataFrame, iterations: int) -> Dat
     """
     if iterations < 1:
         raise ValueError("iterations must be positive")
-    lookup = gather_if_small(lookup)
     type_no = F.row_number().over(Window.orderBy("webpage_type")) - 1
     types = lookup.select("webpage_type").where(F.col("webpage_type") != "").distinct()
     types = broadcast_if_small(types.withColumn("type_no", type_no))
@@ -58,7 +57,7 @@ def _iterate(flows: DataFrame, blocks: int, width: int, iterations: int) -> Data
         values = ", ".join(aggregate.format(score=f"scores[{place}]") for place in range(width))
         return F.expr(f"array({values}) AS scores")
 
-    mean_over_pages = for_each_type("sum({score} * weight)")
+    mean_over_pages = for_each_type("sum({score} * weight) OVER (PARTITION BY is_pooled, reader, block)")
     mean_over_users = for_each_type("sum({score}) / sum(users)")
 
     type_no = F.col("type_no")
@@ -75,24 +74,26 @@ def _iterate(flows: DataFrame, blocks: int, width: int, iterations: int) -> Data
         .agg(for_each_type("sum({score})"), F.sum("users").alias("users")),
         "known-shares",
     )
-    # Readers of a single open page only hand its scores back to it, and stand together as one reader.
-    edges = flows.where(type_no.isNull()).withColumns(
-        {"is_pooled": F.isnull("user_id"), "reader": F.coalesce("user_id", "web_pageid")}
-    )
-
     scores = from_known.groupBy("web_pageid", "block").agg(mean_over_users)
-    for _ in range(1, iterations):
-        scores = (
-            edges.join(broadcast_if_small(materialize(scores, "page-scores")), "web_pageid")
-            .groupBy("is_pooled", "reader", "block")
-            .agg(mean_over_pages)
-            .join(edges, ["is_pooled", "reader"])
-            .select("web_pageid", "block", "scores")
-            .unionByName(from_known, allowMissingColumns=True)
-            .groupBy("web_pageid", "block")
-            .agg(mean_over_users)
-        )
-    return scores
+    with cached(_edges_by_reader(flows)) as edges:
+        for _ in range(1, iterations):
+            scores = (
+                edges.join(broadcast_if_small(materialize(scores, "page-scores")), "web_pageid")
+                .select("web_pageid", "block", mean_over_pages)
+                .unionByName(from_known, allowMissingColumns=True)
+                .groupBy("web_pageid", "block")
+                .agg(mean_over_users)
+            )
+        return materialize(scores, "page-scores")
+
+
+def _edges_by_reader(flows: DataFrame) -> DataFrame:
+    """The edges, split by reader once for all iterations. A reader has at most one for each open page."""
+    partitions = int(flows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Readers of a single open page only hand its scores back to it, and stand together as one reader.
+    reader = {"is_pooled": F.isnull("user_id"), "reader": F.coalesce("user_id", "web_pageid")}
+    edges = flows.where(F.isnull("type_no")).withColumns(reader).select(*reader, "web_pageid", "weight")
+    return edges.repartition(partitions, *reader)
 
 
 def _flows(views: DataFrame, known: DataFrame) -> DataFrame:

@@ -82,8 +82,9 @@ def heaviest_users(views: DataFrame, top: int) -> DataFrame:
     Counting distinct days and pages is the costly part, so a second pass does it for these users alone.
     """
     order = (F.desc("views"), "user_id")
-    counts = identified(views).groupBy("user_id").agg(F.count("*").alias("views"))
-    leaders = counts.orderBy(*order).limit(top).select("user_id")
+    # The leaders and the total share this aggregation. Views without a user come last and join nothing.
+    counts = views.groupBy("user_id").agg(F.count("*").alias("views"))
+    leaders = counts.orderBy(F.isnull("user_id"), *order).limit(top).select("user_id")
     return (
         views.join(broadcast_if_small(leaders), "user_id", "left_semi")
         .groupBy("user_id")
@@ -96,7 +97,7 @@ def heaviest_users(views: DataFrame, top: int) -> DataFrame:
             "user_id",
             F.row_number().over(Window.orderBy(*order)).alias("user_rank"),
             "views",
-            (F.col("views") / views.agg(F.count("*")).scalar()).alias("view_share"),
+            (F.col("views") / counts.agg(F.sum("views")).scalar()).alias("view_share"),
             "active_days",
             "pages",
         )

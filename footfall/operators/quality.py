@@ -7,49 +7,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import dated_before
-from footfall.functions.parsing import matches, parse_id, parse_log_date, with_parsed
+from footfall.functions.parsing import CSV_FIELD, matches
 from footfall.operators.enrich import has_type, page_listings
-from footfall.plans.sizing import broadcast_if_small, gather_if_small
+from footfall.plans.sizing import broadcast_if_small
 from footfall.request import MetricRequest
-from footfall.sources.csv import DIALECT
+from footfall.sources.csv import parse_event_lines
 from footfall.sources.line_archive import data_lines
 
-# A field that opens with a quote may hold commas up to the closing quote or the end of the line.
-_CSV_FIELD = r'(?:"[^"]*+"?+)?+[^,]*+'
-
 
 def check_event_lines(lines: DataFrame) -> DataFrame:
     """Each archived event line with its typed fields and the first ``reason`` to reject it, if any."""
-    events = data_lines(lines).withColumn("fields", F.col("line_text"))
-    events = with_parsed(with_parsed(events, "fields", _split_event), "fields", _type_event)
     reason = (
-        F.when(F.isnull("fields"), "field_count")
-        .when(F.isnull("fields.user_id"), "bad_user")
-        .when(F.isnull("fields.event_date"), "bad_date")
-        .when(F.isnull("fields.web_pageid"), "bad_page")
-    )
-    return events.select(*lines.columns, "fields.*", reason.alias("reason"))
-
-
-def _split_event(line: Column) -> Column:
-    """The text of the fields, or null unless there are exactly three."""
-    has_three_fields = matches(line, ",".join([_CSV_FIELD] * 3))
-    return F.when(has_three_fields, F.from_csv(line, "user string, time string, page string", DIALECT))
-
-
-def _type_event(fields: Column) -> Column:
-    typed = F.struct(
-        parse_id(fields["user"]).alias("user_id"),
-        parse_log_date(fields["time"]).alias("event_date"),
-        parse_id(fields["page"]).alias("web_pageid"),
+        F.when(~matches(F.col("line_text"), ",".join([CSV_FIELD] * 3)), "field_count")
+        .when(F.isnull("user_id"), "bad_user")
+        .when(F.isnull("event_date"), "bad_date")
+        .when(F.isnull("web_pageid"), "bad_page")
     )
-    return F.when(fields.isNotNull(), typed)
+    return parse_event_lines(data_lines(lines), *lines.columns).withColumn("reason", reason)
 
 
 def view_outcomes(views: DataFrame, lookup: DataFrame, request: MetricRequest) -> DataFrame:
     """Account for every view of the log: why a request drops it, or that it keeps or multiplies it."""
     wanted_listings = F.count_if(has_type(request.page_types)).alias("matches")
-    pages = gather_if_small(lookup).groupBy("web_pageid").agg(wanted_listings)
+    pages = lookup.groupBy("web_pageid").agg(wanted_listings)
     outcome = (
         F.when(F.isnull("event_date"), "null_date")
         .when(~dated_before(request.reference_date), "too_recent")

@@ -4,6 +4,7 @@ One robot can hold a third of the log, so raw views are never moved by user. The
 they are read, and only the sums are shuffled.
 """
 
+import logging
 import math
 from contextlib import AbstractContextManager, nullcontext
 
@@ -13,25 +14,24 @@ from pyspark.sql import functions as F
 from footfall.plans.settings import session_settings
 from footfall.plans.sizing import MEBIBYTE, estimated_bytes
 
-MAX_INPUT_PER_PARTITION = 1024 * MEBIBYTE
+log = logging.getLogger(__name__)
+
+ADVISED_INPUT_PER_PARTITION = 1024 * MEBIBYTE
 
 
 def user_partitions(views: DataFrame, partitions: int | None) -> AbstractContextManager[None]:
     """Within the block, aggregations by user end in this many partitions, with no extra shuffle.
 
-    The number is raised if a partition would stand for over a gibibyte of ``views``, so that a setting
-    made for a laptop cannot stall a cluster. ``None`` leaves the choice to adaptive execution.
+    The number is used as given, with a warning if a partition would stand for over a gibibyte of ``views``.
+    ``None`` leaves the choice to adaptive execution.
     """
     if partitions is None:
         return nullcontext()
-    needed = math.ceil((estimated_bytes(views) or 0) / MAX_INPUT_PER_PARTITION)
-    return session_settings(
-        views.sparkSession,
-        {
-            "spark.sql.shuffle.partitions": max(partitions, needed),
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-        },
-    )
+    advised = math.ceil((estimated_bytes(views) or 0) / ADVISED_INPUT_PER_PARTITION)
+    if partitions < advised:
+        log.warning("%d partitions are few for this log; consider %d, or --adaptive", partitions, advised)
+    settings = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    return session_settings(views.sparkSession, settings)
 
 
 def partition_balance(views: DataFrame, partitions: int) -> DataFrame:

@@ -30,16 +30,6 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if is_small(df) else df
 
 
-def gather_if_small(table: DataFrame) -> DataFrame:
-    """Read a small table as one partition, so that grouping it before a broadcast takes no shuffle."""
-    return table.coalesce(1) if is_small(table) else table
-
-
-def spread_if_small(df: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores, before work that is far larger than it."""
-    return df.repartition(task_count(df)) if is_small(df) else df
-
-
 def task_count(df: DataFrame, fraction: float = 1.0) -> int:
     """How many tasks suit a fraction of the data: one per core, but each with 0.2 to 64 MiB of input."""
     cores = df.sparkSession.sparkContext.defaultParallelism
@@ -48,9 +38,3 @@ def task_count(df: DataFrame, fraction: float = 1.0) -> int:
         return cores
     mebibytes = size * fraction / MEBIBYTE
     return math.ceil(max(1, min(cores, mebibytes / 0.2), mebibytes / 64))
-
-
-def fits_on_heap(df: DataFrame) -> bool:
-    """Whether the cluster could hold a few objects for each row: true up to 8 MiB of input per core."""
-    size = estimated_bytes(df)
-    return size is not None and size <= 8 * MEBIBYTE * df.sparkSession.sparkContext.defaultParallelism

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.plans.sizing import fits_on_heap, task_count
+from footfall.plans.sizing import task_count
 from footfall.queries.inputs import event_files
 from footfall.queries.presets import LONG_WINDOWS, MAIN_TYPES, both_metrics
 from footfall.queries.sql_parts import (
@@ -17,13 +17,13 @@ from footfall.queries.sql_parts import (
     wide_metrics,
 )
 from footfall.sources.csv import stream_event_csv
-from footfall.sources.tables import read_log, read_table, stream_folder, table_path
+from footfall.sources.tables import read_log, read_table
 from footfall.storage.workspace import working_folder
 from footfall.streaming.alerts import LapseAlerts
 from footfall.streaming.health import FeedHealth
 from footfall.streaming.ingest import CsvIntake
 from footfall.streaming.metrics import LiveMetrics, LiveRollup, SlidingMetrics
-from footfall.streaming.replay import batch_count, replay
+from footfall.streaming.replay import batch_count, replay, unordered_stream
 from footfall.streaming.runner import StreamOptions, await_all
 from footfall.streaming.visits import LiveVisits
 
@@ -32,12 +32,8 @@ def stream_rf_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics job as a stream over the log. Its table ends up equal to the batch result."""
     views, lookup = read_log(spark, data_dir)
     job = LiveMetrics(spark, working_folder(spark, "live-metrics"), both_metrics(LONG_WINDOWS))
-    if files_per_batch := len(views.inputFiles()) // batch_count(views):
-        # Order does not matter to this job, so a log of many files need not be cut up first.
-        stream = stream_folder(spark, table_path(data_dir, "page_views"), views.schema, files_per_batch)
-        await_all(job.start(stream, lookup, _options_for(views)))
-    else:
-        _catch_up(job.start, views, "event_date", lookup)
+    stream = unordered_stream(views, working_folder(spark, "replay"), batch_count(views))
+    await_all(job.start(stream, lookup, _options_for(views)))
     return job.read()
 
 
@@ -66,7 +62,7 @@ def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily rollup of the live feed, waiting one day for late views."""
     feed = read_table(spark, data_dir, "view_feed")
     job = LiveRollup(spark, working_folder(spark, "live-rollup"))
-    _catch_up(job.start, feed, "received_at", read_table(spark, data_dir, "page_lookup"))
+    _catch_up(job.start, feed, read_table(spark, data_dir, "page_lookup"))
     return job.read()
 
 
@@ -81,7 +77,7 @@ def stream_sliding_rf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-day recency and frequency from the live feed, with the reference date moving on every day."""
     feed = read_table(spark, data_dir, "view_feed")
     job = SlidingMetrics(spark, working_folder(spark, "sliding-metrics"), MAIN_TYPES, window=7)
-    _catch_up(job.start, feed, "received_at", read_table(spark, data_dir, "page_lookup"))
+    _catch_up(job.start, feed, read_table(spark, data_dir, "page_lookup"))
     return job.read()
 
 
@@ -100,7 +96,7 @@ def stream_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed grouped into visits, those still open at its end included."""
     feed = read_table(spark, data_dir, "view_feed")
     job = LiveVisits(spark, working_folder(spark, "live-visits"))
-    _catch_up(job.start, feed, "received_at")
+    _catch_up(job.start, feed)
     return job.read()
 
 
@@ -124,7 +120,7 @@ def stream_lapse_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each time that a user's seven-day frequency fell to zero."""
     feed = read_table(spark, data_dir, "view_feed")
     job = LapseAlerts(spark, working_folder(spark, "lapse-alerts"), window=7)
-    _catch_up(job.start, feed, "received_at")
+    _catch_up(job.start, feed)
     return job.read()
 
 
@@ -144,7 +140,7 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour of the live feed: redelivered, unreadable, early and late messages, and unknown pages."""
     feed = read_table(spark, data_dir, "view_feed")
     job = FeedHealth(spark, working_folder(spark, "feed-health"))
-    _catch_up(job.start, feed, "received_at", read_table(spark, data_dir, "page_lookup"))
+    _catch_up(job.start, feed, read_table(spark, data_dir, "page_lookup"))
     return job.read()
 
 
@@ -161,15 +157,12 @@ GROUP BY hour_start
 """
 
 
-def _catch_up(
-    start: Callable[..., list[StreamingQuery]], table: DataFrame, time: str, *static_inputs: DataFrame
-) -> None:
-    """Replay a table to a job in order of a time column."""
-    folder, options = working_folder(table.sparkSession, "replay"), _options_for(table)
-    replay(table, time, folder, batch_count(table), lambda stream: start(stream, *static_inputs, options))
+def _catch_up(start: Callable[..., list[StreamingQuery]], feed: DataFrame, *static_inputs: DataFrame) -> None:
+    """Replay the feed to a job in order of receipt."""
+    folder, options = working_folder(feed.sparkSession, "replay"), _options_for(feed)
+    replay(feed, "received_at", folder, batch_count(feed), lambda inbox: start(inbox, *static_inputs, options))
 
 
 def _options_for(table: DataFrame) -> StreamOptions:
-    """Options that suit a job's state to the size of the table that it takes in."""
-    partitions = task_count(table, 1 / batch_count(table))
-    return StreamOptions(partitions=partitions, large_state=not fits_on_heap(table))
+    """As many partitions of state as suit one batch of the table that a job takes in."""
+    return StreamOptions(partitions=task_count(table, 1 / batch_count(table)))

@@ -1,9 +1,7 @@
 """CSV deliveries: a folder of parts, a single file, and event files."""
 
-import os
-import shutil
+import re
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +15,7 @@ from footfall.storage.paths import SharedPath
 EVENT_HEADER = "USER_ID,EVENT_DATE,WEB_PAGEID"
 LOOKUP_HEADER = "WEB_PAGEID,WEBPAGE_TYPE"
 
-_COPY_BYTES_PER_TASK = 128 << 20
+_FIRST_RECORD = re.compile(rb'(?:[^"\n]++|"[^"]*+")*+\n')
 
 
 def write_metrics_csv(metrics: DataFrame, path: str) -> None:
@@ -35,52 +33,25 @@ def write_event_csv(views: DataFrame, path: str, folders: Sequence[str] = ()) ->
 def join_csv_parts(spark: SparkSession, folder: str, path: str) -> None:
     """Make one file with one header out of a folder of CSV parts.
 
-    The file is built under another name and then renamed, so readers see the earlier file or the new
-    one. On a mounted file system the executors fill it side by side. HDFS and object stores allow a file
-    only one writer; there, one task streams the rows, and large results are better left as a folder.
+    A file has one writer, so nothing is parsed or computed here: the finished parts are streamed into it as
+    bytes, the same way on every file system. That still takes time in proportion to the result, and large
+    ones are better left as a folder. The file is built under another name and then renamed, so readers see
+    the earlier file or the new one.
     """
     source, target = SharedPath(spark, folder), SharedPath(spark, path)
-    with target.parent.staging_folder() as staging:
-        build = _copy_side_by_side if source.mounted_path and target.mounted_path else _copy_in_one_task
-        build(spark, source, staging).move_to(target)
-
-
-def _copy_side_by_side(spark: SparkSession, source: SharedPath, staging: SharedPath) -> SharedPath:
-    """The sizes of the parts tell where each belongs. A repeated task writes the same bytes again."""
-    joined = staging / "joined.csv"
-    joined_path, source_path = joined.mounted_path, source.mounted_path
-    parts = [os.path.join(source_path, name) for name in source.names("part-*")]
+    parts = [source / name for name in source.names("part-*")]
     header = _read_header(parts[0])
-    offsets = list(accumulate((os.path.getsize(part) - len(header) for part in parts), initial=len(header)))
-    with open(joined_path, "xb") as file:
-        file.write(header)
-
-    def copy_rows(placement: tuple[str, int]) -> None:
-        part, offset = placement
-        with open(part, "rb") as rows, open(joined_path, "r+b") as file:
-            rows.seek(len(header))
-            file.seek(offset)
-            shutil.copyfileobj(rows, file)
-
-    tasks = min(len(parts), offsets[-1] // _COPY_BYTES_PER_TASK + 1)
-    spark.sparkContext.parallelize(list(zip(parts, offsets)), tasks).foreach(copy_rows)
-    return joined
-
-
-def _copy_in_one_task(spark: SparkSession, source: SharedPath, staging: SharedPath) -> SharedPath:
-    joined = staging / "joined"
-    rows = spark.read.csv(str(source), header=True, escape='"', multiLine=True)
-    rows.coalesce(1).write.option("maxRecordsPerFile", 0).csv(str(joined), header=True, escape='"')
-    (name,) = joined.names("part-*")
-    return joined / name
+    with target.parent.staging_folder() as staging:
+        joined = staging / "joined.csv"
+        joined.write_bytes(header, followed_by=parts, skip=len(header))
+        joined.move_to(target)
 
 
-def _read_header(part: str) -> bytes:
+def _read_header(part: SharedPath) -> bytes:
     """The first record of a file, which goes on past a line break inside quotes."""
-    header = b""
-    with open(part, "rb") as file:
-        for line in file:
-            header += line
-            if header.count(b'"') % 2 == 0:
-                break
-    return header
+    size = 1 << 12
+    while not (record := _FIRST_RECORD.match(start := part.read_bytes(size))):
+        if len(start) < size:
+            raise ValueError(f"{part} has no header line")
+        size *= 4
+    return record[0]

@@ -1,29 +1,26 @@
 """Event and lookup CSV files.
 
-Files have a header, and fields bind by position whatever it says. Lines of nothing but spaces and control
-characters are skipped, but no field is trimmed. A missing or unreadable field becomes null while the
-others survive; extra fields are ignored.
-"""
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+Line 1 of each file is its header, whatever it holds, and fields bind by position. Lines of nothing but
+spaces are skipped, but no field is trimmed. A missing or unreadable field becomes null while the others
+survive; any number of extra fields is ignored.
 
-from footfall.functions.parsing import parse_id, parse_log_date, with_parsed
+Spark's CSV reader would take the first line that is not blank for the header, pass over lines of tabs and
+fail on very many fields. So files are read as text, and lines are split with built-in functions.
+"""
 
-# Times are read as text and typed afterwards, because Spark's date patterns accept more than the format.
-EVENT_FIELDS = "user_id bigint, event_date string, web_pageid bigint"
-LOOKUP_FIELDS = "web_pageid string, webpage_type string"
+import copy
 
-# Backslashes are ordinary text. Lines run together by a broken export can hold very many fields.
-DIALECT = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": "100000"}
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# Sound event fields are ASCII. Read as Latin-1, the digits of other scripts cannot pass for an id.
-_EVENT_FILES = {"header": True, "encoding": "ISO-8859-1", **DIALECT}
+from footfall.functions.parsing import csv_fields, parse_id, parse_log_date, unquote, with_leading_fields, with_parsed
+from footfall.plans.sizing import estimated_bytes
+from footfall.sources.tables import inbox_reader
 
 
 def read_event_csv(spark: SparkSession, path: str) -> DataFrame:
     """One view per line of ``user id,"dd/MM/yyyy HH:mm",page id``. The time of day is dropped."""
-    return with_parsed(read_event_fields(spark, path), "event_date", parse_log_date)
+    return parse_event_lines(body_lines(_read_text(spark, path)))
 
 
 def read_event_fields(spark: SparkSession, path: str, *folders: str) -> DataFrame:
@@ -31,39 +28,97 @@ def read_event_fields(spark: SparkSession, path: str, *folders: str) -> DataFram
 
     If the files lie in folders named ``column=value``, ``folders`` declares each such column.
     """
-    return spark.read.options(**_EVENT_FILES).csv(path, ", ".join([EVENT_FIELDS, *folders]))
+    lines = body_lines(_read_text(spark, path, *folders))
+    return _event_fields(lines, *lines.drop("line_text").columns)
 
 
 def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
-    """One lookup row per line of ``page id,type``. An empty type is null."""
-    fields = spark.read.options(header=True, **DIALECT).csv(path, LOOKUP_FIELDS)
-    # Of a line cut off right after an opening quote, the parser keeps the quote.
-    page_type = F.nullif(fields.webpage_type, F.lit('"'))
-    return fields.select(parse_id(fields.web_pageid).alias("web_pageid"), page_type.alias("webpage_type"))
+    """One lookup row per line of ``page id,type``. An empty type is null, and in quotes ``""`` is a quote."""
+    fields = csv_fields(F.col("line_text"))
+    page, written = F.get(fields, 0), F.get(fields, 1)
+    in_quotes = F.replace(F.regexp_extract(written, '"((?:[^"]++|"")*+)', 1), F.lit('""'), F.lit('"'))
+    page_type = F.nullif(F.when(written.startswith('"'), in_quotes).otherwise(written), F.lit(""))
+    lines = body_lines(_read_text(spark, path))
+    return lines.select(_once(web_pageid=parse_id(unquote(page)), webpage_type=page_type))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The raw lines of files, as ``line_text``, with ``is_first`` marking each header."""
+    return _read_text(spark, path).select("line_text", _is_first().alias("is_first"))
 
 
 def stream_event_csv(
     spark: SparkSession, path: str, files_per_batch: int | None = None, in_parts: bool = False
 ) -> DataFrame:
-    """The views in the event files that arrive in a folder, each with its ``file_name``.
-
-    With ``in_parts``, each file comes as a folder ``file_name=<name>`` of parts with a header each.
+    """The lines of the files that arrive in a folder, with their ``file_name``, for ``body_lines`` to take
+    batch by batch. With ``in_parts``, a file comes as a folder ``file_name=<name>`` of parts with a header each.
     """
-    reader = spark.readStream.options(**_EVENT_FILES)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = inbox_reader(_one_split_per_task(spark, spark._jconf.filesMaxPartitionBytes()), files_per_batch)
     if in_parts:
-        fields = reader.csv(path, f"{EVENT_FIELDS}, file_name string")
-    else:
-        # Spark reports the name as in a URI, where a plus sign stands for itself.
-        file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-        fields = reader.csv(path, EVENT_FIELDS).withColumn("file_name", file_name)
-    return with_parsed(fields, "event_date", parse_log_date)
+        return _as_lines(spark, reader.schema("value string, file_name string").text(path))
+    # Spark reports the name as in a URI, where a plus sign stands for itself.
+    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return _as_lines(spark, reader.text(path).withColumn("file_name", file_name))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The raw lines of a single file, as ``line_text``, with ``is_first`` marking its header."""
-    # The lower 33 bits of this id count the rows of a partition, and no partition holds two first blocks.
-    opens_partition = F.monotonically_increasing_id() % (1 << 33) == 0
-    is_first = opens_partition & (F.col("_metadata.file_block_start") == 0)
-    return spark.read.text(path).select(F.col("value").alias("line_text"), is_first.alias("is_first"))
+def body_lines(lines: DataFrame) -> DataFrame:
+    """Of lines exactly as this module reads them, those that are neither a header nor blank."""
+    marked = lines.withColumn("is_first", _is_first())
+    return marked.where(~F.col("is_first") & (F.ltrim("line_text") != "")).drop("is_first", "in_first_split")
+
+
+def parse_event_lines(lines: DataFrame, *carried: str) -> DataFrame:
+    """Some columns of each line, followed by the typed view that its ``line_text`` holds."""
+    return with_parsed(_event_fields(lines, *carried), "event_date", parse_log_date)
+
+
+def _event_fields(lines: DataFrame, *carried: str) -> DataFrame:
+    user, time, page = (unquote(F.get("fields", number)) for number in range(3))
+    fields = _once(user_id=parse_id(user), event_date=time, web_pageid=parse_id(page))
+    return with_leading_fields(lines, 3).select(*carried, fields)
+
+
+def _once(**columns: Column) -> Column:
+    """Columns that come out of a generator, so that later filters and joins cannot repeat their work."""
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+
+
+def _read_text(spark: SparkSession, path: str, *folders: str) -> DataFrame:
+    session = _one_split_per_task(spark, spark._jconf.filesMaxPartitionBytes())
+    files = session.read.schema(", ".join(["value string", *folders])).text(path)
+    # As Spark would by itself, use smaller splits where that is needed to give every core some.
+    per_core = estimated_bytes(files) // spark.sparkContext.defaultParallelism + 1
+    least, most = spark._jconf.filesOpenCostInBytes(), spark._jconf.filesMaxPartitionBytes()
+    _set_split_bytes(session, min(most, max(least, per_core)))
+    return _as_lines(spark, files)
+
+
+def _one_split_per_task(spark: SparkSession, split_bytes: int) -> SparkSession:
+    """A copy of the session whose scans never put two splits in one task, whichever session runs them.
+
+    A header is then the first row of its task, which takes neither a shuffle nor a second pass to tell.
+    """
+    session = copy.copy(spark)
+    session._jsparkSession = spark._jsparkSession.cloneSession()
+    _set_split_bytes(session, split_bytes)
+    return session
+
+
+def _set_split_bytes(session: SparkSession, split_bytes: int) -> None:
+    settings = session._jsparkSession.conf()
+    settings.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    settings.set("spark.sql.files.openCostInBytes", str(split_bytes))
+    settings.unset("spark.sql.files.maxPartitionNum")
+
+
+def _as_lines(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """Text rows as a DataFrame of the caller's session again, marked if their split opens a file."""
+    marked = files.withColumn("in_first_split", F.col("_metadata.file_block_start") == 0)
+    plan = marked.withColumnRenamed("value", "line_text")._jdf.logicalPlan()
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, plan), spark)
+
+
+def _is_first() -> Column:
+    # The lower 33 bits of this id count the rows of a task.
+    return (F.monotonically_increasing_id() % (1 << 33) == 0) & F.col("in_first_split")

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from footfall.plans.settings import session_settings
@@ -19,6 +20,7 @@ SCHEMAS = {
     ),
     "fact_csv_lines": "file_name string, line_no bigint, line_text string",
     "lookup_csv_lines": "line_no bigint, line_text string",
+    "erasure_requests": "erasure_id bigint, user_id bigint, requested_at timestamp_ntz",
     "metric_requests": (
         "request_id bigint, page_type string, metric_type string, time_window string, date_ref string, "
         "n_partitions string, output_path string"
@@ -47,14 +49,25 @@ def read_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "page_views"), read_table(spark, data_dir, "page_lookup")
 
 
+def inbox_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of the files that arrive in a folder, oldest first, however old they are."""
+    # By default, Spark silently skips a file that was last modified a week before the newest one.
+    reader = spark.readStream.option("maxFileAge", "1000000d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_folder(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    files_per_batch: int | None = None,
+    folders: str = "event_date",
 ) -> DataFrame:
-    """The rows of the Parquet files that arrive in a folder or below it, oldest file first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    """The rows of the Parquet files that arrive in a folder, or in folders ``<folders>=<value>`` below it."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    # Spark moves a column to the end once it finds folders named for it, which may be after the start.
+    stable = StructType(sorted(schema, key=lambda field: field.name == folders))
+    return inbox_reader(spark, files_per_batch).schema(stable).parquet(path).select(*schema.names)
 
 
 def table_from_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str | Sequence[str]) -> DataFrame:

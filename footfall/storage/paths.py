@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
 
 class SharedPath:
-    """A ``pathlib``-like handle on Hadoop's file system API. It touches metadata, never contents."""
+    """A ``pathlib``-like handle on Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
@@ -27,12 +28,6 @@ class SharedPath:
     def parent(self) -> SharedPath:
         return SharedPath(self._spark, self._fs.makeQualified(self._path).getParent().toString())
 
-    @property
-    def mounted_path(self) -> str | None:
-        """The operating system's name for this path, if it lies on a mounted file system."""
-        uri = self._fs.makeQualified(self._path).toUri()
-        return uri.getPath() if uri.getScheme() == "file" else None
-
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -46,6 +41,29 @@ class SharedPath:
         matching = getattr(self._spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path, matching))
 
+    def find(self, pattern: str) -> list[str]:
+        """The sorted paths below this folder that match a glob pattern such as ``*/part-*``, relative to it."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self))
+        hadoop = getattr(self._spark._jvm, "org.apache.spark.deploy.SparkHadoopUtil").get()
+        # One call to the JVM fetches all names.
+        listing = hadoop.globPath(self._fs, SharedPath(self._spark, f"{literal}/{pattern}")._path).mkString("\n")
+        return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in listing.splitlines())
+
+    def read_bytes(self, at_most: int = (1 << 31) - 1) -> bytes:
+        """A small file, or the beginning of a large one."""
+        with closing(self._fs.open(self._path)) as source:
+            return bytes(source.readNBytes(at_most))
+
+    def write_bytes(self, content: bytes, followed_by: Iterable[SharedPath] = (), skip: int = 0) -> None:
+        """Write a file. Others may follow, less their first bytes; they stream through a fixed buffer."""
+        copy = getattr(self._spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+        with closing(self._fs.create(self._path)) as target:
+            target.write(content)
+            for file in followed_by:
+                with closing(file._fs.open(file._path)) as source:
+                    source.readNBytes(skip)
+                    copy(source, target, 1 << 20)
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -68,6 +86,10 @@ class SharedPath:
         context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
         context.rename(self._path, target._path, options)
 
+    def remove(self, with_contents: bool) -> None:
+        """Delete a folder. Callers do so only with one that they made themselves in this run."""
+        self._fs.delete(self._path, with_contents)
+
     @contextmanager
     def staging_folder(self) -> Iterator[SharedPath]:
         """A new hidden folder inside this one, removed again when the block ends."""
@@ -76,4 +98,4 @@ class SharedPath:
         try:
             yield staging
         finally:
-            self._fs.delete(staging._path, True)
+            staging.remove(with_contents=True)

@@ -6,12 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.dates import event_day
 from footfall.operators.enrich import identified
-from footfall.plans.lineage import cached
 from footfall.storage.versioned import VersionedTable
 from footfall.streaming.messages import timely_views
 from footfall.streaming.runner import StreamOptions, write_to_table
 
-_SCHEMA = "user_id bigint, last_date date, alert_date date, views_so_far bigint"
+_SCHEMA = "user_id bigint, last_date date, alert_date date, views bigint"
 
 
 class LapseAlerts:
@@ -20,6 +19,9 @@ class LapseAlerts:
     A user's active days form a session that ends when a whole window passes without a view. The watermark
     closes it, so the alert comes even if the user never sends anything again: as soon as the feed has a
     view dated after the alert date, when no delayed view can undo it any more.
+
+    An alert is stored with the views of its own session, and the running total is taken on reading. A batch
+    thus never looks at earlier alerts, and no state is kept for users who have lapsed.
     """
 
     def __init__(self, spark: SparkSession, path: str, window: int) -> None:
@@ -31,30 +33,15 @@ class LapseAlerts:
     def start(self, feed: DataFrame, options: StreamOptions) -> list[StreamingQuery]:
         # The clock only shows midnights, so any gap just short of the window joins the right days.
         gap = f"{24 * self._window - 12} hours"
-        spells = (
+        alerts = (
             timely_views(identified(feed), event_day())
             .groupBy("user_id", F.session_window("clock", gap))
             .agg(F.max(event_day()).alias("last_date"), F.count("*").alias("views"))
-            .drop("session_window")
+            .select("user_id", "last_date", F.date_add("last_date", self._window).alias("alert_date"), "views")
         )
-        return [write_to_table(spells, self.table, "append", options, self._append_alerts)]
+        return [write_to_table(alerts, self.table, "append", options)]
 
     def read(self) -> DataFrame:
-        return self.table.read()
-
-    def _append_alerts(self, spells: DataFrame, batch_id: int) -> None:
-        # Spells only end when the feed's date moves on, so most batches need not read the table.
-        with cached(spells):
-            if spells.count():
-                self.table.upsert(self._as_alerts(spells), batch_id)
-
-    def _as_alerts(self, spells: DataFrame) -> DataFrame:
-        """A user's total goes on from their last alert, so the stream keeps no state for lapsed users."""
-        earlier = self.table.read().groupBy("user_id").agg(F.max("views_so_far").alias("earlier_views"))
-        in_batch = F.sum("views").over(Window.partitionBy("user_id").orderBy("last_date"))
-        return earlier.join(spells, "user_id", "right").select(
-            "user_id",
-            "last_date",
-            F.date_add("last_date", self._window).alias("alert_date"),
-            (F.zeroifnull("earlier_views") + in_batch).alias("views_so_far"),
-        )
+        """The alerts. A user has at most one per window, and a filter on users reaches the stored files."""
+        so_far = F.sum("views").over(Window.partitionBy("user_id").orderBy("last_date"))
+        return self.table.read().withColumn("views_so_far", so_far).drop("views")

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.streaming.runner import StreamOptions, append_to_files
+from footfall.sources.csv import body_lines, parse_event_lines
+from footfall.storage.versioned import VersionedTable
+from footfall.streaming.runner import StreamOptions, write_to_table
 
 _SCHEMA = "file_name string, user_id bigint, event_date date, web_pageid bigint"
 
@@ -13,16 +15,19 @@ class CsvIntake:
     """A typed log to which each arriving file is appended exactly once, across restarts too."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._path = path
+        self.table = VersionedTable(spark, path, _SCHEMA)
 
-    def start(self, events: DataFrame, options: StreamOptions) -> list[StreamingQuery]:
-        """Append a stream from ``stream_event_csv``."""
-        return [append_to_files(events, f"{self._path}/events", f"{self._path}/checkpoint", options)]
+    def start(self, lines: DataFrame, options: StreamOptions) -> list[StreamingQuery]:
+        """Append the views in a stream from ``stream_event_csv``."""
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            self.table.upsert(parse_event_lines(body_lines(batch), "file_name"), batch_id)
+
+        return [write_to_table(lines, self.table, "append", options, append)]
 
     def read(self) -> DataFrame:
         """The rows of all committed batches."""
-        return self._spark.read.schema(_SCHEMA).parquet(f"{self._path}/events")
+        return self.table.read()
 
     def summary(self) -> DataFrame:
         """What each file brought, per year of its views: how many, how many complete, and their dates."""

@@ -38,12 +38,24 @@ def replay(
     write_table(numbered, str(pending), ["batch"], regroup=False)
 
     inbox.make_folder()
-    stream = stream_folder(spark, str(inbox), table.schema)
-    for number in sorted(int(name.removeprefix("batch=")) for name in pending.names("batch=*")):
-        (pending / f"batch={number}").move_to(inbox / str(number))
+    stream = stream_folder(spark, str(inbox), numbered.schema, folders="batch").drop("batch")
+    for name in sorted(pending.names("batch=*"), key=lambda name: int(name.removeprefix("batch="))):
+        (pending / name).move_to(inbox / name)
         await_all(start(stream))
 
 
+def unordered_stream(table: DataFrame, folder: str, batches: int) -> DataFrame:
+    """A table as a stream of about so many batches, for a job that can take its rows in any order.
+
+    The rows are dealt by hash to files in a new ``folder``, without a shuffle.
+    """
+    dealt = table.withColumn("batch", F.pmod(F.hash(*table.columns), F.lit(batches)))
+    write_table(dealt, folder, ["batch"], regroup=False)
+    files = len(SharedPath(table.sparkSession, folder).find("batch=*/part-*"))
+    files_per_batch = math.ceil(files / batches)
+    return stream_folder(table.sparkSession, folder, dealt.schema, files_per_batch, "batch").drop("batch")
+
+
 def _batch_no(table: DataFrame, second: Column, batches: int) -> Column:
     """How many of the cuts between equally large batches a row lies after. Rows without a time come first."""
     fractions = [number / batches for number in range(1, batches + 1)]

@@ -9,11 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from footfall.plans.settings import session_settings
 from footfall.storage.versioned import VersionedTable
 
-_STATE_ON_DISK = {
+# State is kept in RocksDB, so the heap does not limit it. Sessions are merged before they are shuffled, so
+# a robot's views do not all meet in one task.
+_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True,
 }
 
 
@@ -23,13 +26,11 @@ class StreamOptions:
 
     With an ``interval`` such as ``"1 minute"`` it runs until stopped; without, it works off what has
     arrived and ends. Its state has ``partitions`` partitions, by default as many as the session's
-    shuffles. With ``large_state`` it is kept in RocksDB, which is slower than the session's default store
-    but not limited by the heap. Spark fixes both at the first start.
+    shuffles; Spark fixes the number at the first start.
     """
 
     interval: str | None = None
     partitions: int | None = None
-    large_state: bool = True
 
 
 def start_stream(
@@ -44,9 +45,7 @@ def start_stream(
     Only a stream whose rows wait for the watermark can have output without input, and so only such a
     stream runs a batch when nothing has arrived.
     """
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": waits_for_watermark}
-    if options.large_state:
-        settings |= _STATE_ON_DISK
+    settings = _STATE_SETTINGS | {"spark.sql.streaming.noDataMicroBatches.enabled": waits_for_watermark}
     if options.partitions:
         settings["spark.sql.shuffle.partitions"] = options.partitions
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
@@ -87,8 +86,12 @@ def write_to_table(
     def sink(writer: DataStreamWriter) -> DataStreamWriter:
         return writer.outputMode(output_mode).foreachBatch(write_once)
 
-    checkpoint = f"{table.path}/_checkpoint"
-    return start_stream(stream, checkpoint, options, sink, waits_for_watermark=output_mode == "append")
+    return start_stream(stream, checkpoint_of(table), options, sink, waits_for_watermark=output_mode == "append")
+
+
+def checkpoint_of(table: VersionedTable) -> str:
+    """Where ``write_to_table`` keeps the offsets and the state of the stream that fills a table."""
+    return f"{table.path}/_checkpoint"
 
 
 def await_all(queries: list[StreamingQuery]) -> None:

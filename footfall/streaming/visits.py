@@ -2,93 +2,78 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.dates import time_literal
 from footfall.operators.enrich import identified
-from footfall.operators.visits import VISIT_GAP, time_slot, with_visit_start
-from footfall.plans.lineage import cached
-from footfall.sources.feed import MAX_DELAY
+from footfall.operators.visits import VISIT_GAP, time_slot
+from footfall.storage.paths import SharedPath
 from footfall.storage.versioned import VersionedTable
-from footfall.streaming.messages import timely_views
-from footfall.streaming.runner import StreamOptions, write_to_table
+from footfall.streaming.messages import timely_views, with_fault
+from footfall.streaming.runner import StreamOptions, checkpoint_of, write_to_table
 
-_VISIT_KEYS = "user_id bigint, visit_start timestamp_ntz"
-_VISIT_SCHEMA = f"{_VISIT_KEYS}, visit_end timestamp_ntz, views bigint, pages bigint"
-_OPEN_SCHEMA = f"{_VISIT_KEYS}, web_pageid bigint, last_view timestamp_ntz, views bigint"
+_MEASURES = "visit_start timestamp_ntz, visit_end timestamp_ntz, views bigint"
 
 
 class LiveVisits:
     """The visits of identified users, with their numbers of views and of distinct pages.
 
-    A session window could only count distinct pages by collecting them in a single value, and the visit
-    of a crawler never ends. Open visits are therefore kept in a table with a row per visit and page.
-    Each batch is merged into it. Visits that no timely view can extend any more leave it, and are
-    appended to the finished ones.
+    Spark's session state holds the bounds and the views of open visits, and a batch touches only those of
+    its own users. A visit that no timely view can extend any more leaves the state for ``finished``.
+
+    The visit of a crawler never ends, so its pages are not collected in the state. A second stream appends
+    which pages a user saw in which time slot to ``seen``, and they are counted on reading.
     """
 
     def __init__(self, spark: SparkSession, path: str, gap: dt.timedelta = VISIT_GAP) -> None:
+        self._spark = spark
         self._gap = gap
-        self.finished = VersionedTable(spark, f"{path}/finished", _VISIT_SCHEMA)
-        self.open = VersionedTable(spark, f"{path}/open", _OPEN_SCHEMA)
+        self.finished = VersionedTable(spark, path, f"user_id bigint, {_MEASURES}")
+        self.seen = VersionedTable(spark, f"{path}/seen", "user_id bigint, slot bigint, web_pageid bigint")
 
     def start(self, feed: DataFrame, options: StreamOptions) -> list[StreamingQuery]:
-        return [write_to_table(timely_views(identified(feed)), self.open, "update", options, self._advance)]
-
-    def read(self) -> DataFrame:
-        """All visits so far, finished or still open."""
-        # Of the two tables, the open one is written last.
-        batch_id = self.open.progress()
-        if batch_id is None:
-            return self.finished.read().limit(0)
-        return self.finished.read(batch_id).unionByName(_summarize(self.open.read(batch_id)))
-
-    def _advance(self, views: DataFrame, batch_id: int) -> None:
-        with cached(self._condensed(views)) as arrivals:
-            (received,) = arrivals.agg(F.max("received_at")).first()
-            if received is None:
-                return
-            unfused = self.open.read().unionByName(arrivals.drop("received_at"))
-            with cached(self._fused(unfused, received - MAX_DELAY)) as pages:
-                self.finished.upsert(_summarize(pages.where(~F.col("is_open"))), batch_id)
-                self.open.replace(pages.where("is_open").drop("is_open"), batch_id)
-        self.finished.compact_if_due()
-
-    def _condensed(self, views: DataFrame) -> DataFrame:
-        """The views of each time slot as a visit of their own, so a robot brings one row per page."""
-        return (
-            views.groupBy("user_id", "web_pageid", time_slot(F.col("event_date"), self._gap).alias("slot"))
+        visits = (
+            timely_views(identified(feed))
+            .groupBy("user_id", F.session_window("clock", f"{int(self._gap.total_seconds())} seconds"))
             .agg(
                 F.min("event_date").alias("visit_start"),
-                F.max("event_date").alias("last_view"),
+                F.max("event_date").alias("visit_end"),
                 F.count("*").alias("views"),
-                F.max("received_at").alias("received_at"),
             )
-            .drop("slot")
+            .drop("session_window")
         )
+        timely = with_fault(identified(feed)).where(F.isnull("fault"))
+        pages = timely.select("user_id", time_slot(F.col("event_date"), self._gap).alias("slot"), "web_pageid")
+        return [
+            write_to_table(visits, self.finished, "append", options),
+            write_to_table(pages, self.seen, "append", options, self._append_pages),
+        ]
 
-    def _fused(self, pages: DataFrame, complete_until: dt.datetime) -> DataFrame:
-        """Fuse the visits that touch, and mark those that a timely view could still extend."""
-        pages = pages.withColumn("slot", time_slot(F.col("visit_start"), self._gap))
-        spans = pages.groupBy("user_id", "slot").agg(
-            F.min("visit_start").alias("first_view"), F.max("last_view").alias("last_view")
-        )
-        visit_end = F.max("last_view").over(Window.partitionBy("user_id", "visit_start"))
-        is_open = (visit_end >= time_literal(complete_until - self._gap)).alias("is_open")
-        visits = with_visit_start(spans, self._gap).select("user_id", "slot", "visit_start", is_open)
+    def read(self) -> DataFrame:
+        """All visits so far, finished or open. While the streams run, ``pages`` may lag by a batch."""
+        batch_id = self._last_batch()
+        visits = self.finished.read(as_of=batch_id).unionByName(self.open_visits(batch_id))
+        # All views of a user in one slot belong to one visit.
+        slots = F.sequence(*(time_slot(F.col(bound), self._gap) for bound in ("visit_start", "visit_end")))
         return (
-            pages.drop("visit_start")
-            .join(visits, ["user_id", "slot"])
-            .groupBy("user_id", "visit_start", "is_open", "web_pageid")
-            .agg(F.max("last_view").alias("last_view"), F.sum("views").alias("views"))
+            visits.withColumn("slot", F.explode(slots))
+            .join(self.seen.read(), ["user_id", "slot"], "left")
+            .groupBy(*visits.columns)
+            .agg(F.count_distinct("web_pageid").alias("pages"))
         )
 
+    def open_visits(self, batch_id: int | None = None) -> DataFrame:
+        """The bounds and views of the visits in the state after a batch, by default the last."""
+        batch_id = self._last_batch() if batch_id is None else batch_id
+        if batch_id < 0:
+            return self.finished.read().limit(0)
+        state = self._spark.read.format("statestore").load(checkpoint_of(self.finished), batchId=batch_id)
+        return state.select("value.*").drop("session_window").toDF(*self.finished.schema.names)
+
+    def _append_pages(self, pages: DataFrame, batch_id: int) -> None:
+        self.seen.upsert(pages.dropna().distinct(), batch_id)
 
-def _summarize(pages: DataFrame) -> DataFrame:
-    return pages.groupBy("user_id", "visit_start").agg(
-        F.max("last_view").alias("visit_end"),
-        F.sum("views").alias("views"),
-        F.count("web_pageid").alias("pages"),
-    )
+    def _last_batch(self) -> int:
+        commits = SharedPath(self._spark, f"{checkpoint_of(self.finished)}/commits")
+        return max((int(name) for name in commits.names() if name.isdigit()), default=-1)

@@ -124,6 +124,10 @@ def _tables(rng):
         "orders": [(number, pick(_USERS), pick([None, *orders])) for number in range(100)],
         "lineitem": [(rng.randrange(110), pick([None, *range(7)])) for _ in range(400)],
         "part": list(enumerate(["ECONOMY", "PROMO", "promo", "SMALL", None, "PROMO"])),
+        "erasure_requests": [
+            (number, user, dt.datetime(2019, 9, 9 - number))
+            for number, user in enumerate([None, 404, *_USERS[1:4], _USERS[1]])
+        ],
     }
 
 

@@ -7,8 +7,10 @@ from itertools import product
 import pytest
 
 from footfall.operators.quality import check_event_lines
-from footfall.sources.csv import read_event_csv, read_lookup_csv
-from footfall.sources.line_archive import restore_csv
+from footfall.plans.settings import session_settings
+from footfall.sources.csv import read_event_csv, read_lookup_csv, stream_event_csv
+from footfall.streaming.ingest import CsvIntake
+from footfall.streaming.runner import StreamOptions, await_all
 from tests.support import bag, table
 
 TIME = "29/02/2016 23:59"
@@ -37,6 +39,10 @@ def as_event(line):
     return as_id(user), dt.date(2016, 2, 29) if time == TIME else None, as_id(page)
 
 
+def write_file(path, *lines):
+    path.write_bytes("".join(f"{line}\r\n" for line in lines).encode())
+
+
 def archive(spark, lines):
     return table(spark, "lookup_csv_lines", list(enumerate(["header", *lines], 1)))
 
@@ -47,7 +53,7 @@ def event_lines():
 
 
 def test_event_files(spark, tmp_path, event_lines):
-    restore_csv(archive(spark, event_lines), str(tmp_path), "header")
+    write_file(tmp_path / "events.csv", "header", *event_lines)
     expected = [as_event(line) for line in event_lines if line.strip(" ")]
     assert bag(read_event_csv(spark, str(tmp_path))) == bag(expected)
 
@@ -65,7 +71,27 @@ def test_checked_event_lines(spark, event_lines):
 
 def test_lookup_files(spark, tmp_path):
     lines = damaged_lines(IDS, TYPES)
-    restore_csv(archive(spark, lines), str(tmp_path), "header")
+    write_file(tmp_path / "lookup.csv", "header", *lines)
     rows = ([*fields_of(line), ""] for line in lines if line.strip(" "))
     expected = [(as_id(page), page_type or None) for page, page_type, *_ in rows]
     assert bag(read_lookup_csv(spark, str(tmp_path))) == bag(expected)
+
+
+def test_line_1_is_dropped_by_position_and_no_other_line_is_lost(spark, tmp_path):
+    inbox, day = tmp_path / "inbox", dt.date(2016, 2, 29)
+    inbox.mkdir()
+    for number, header in enumerate(["", "  ", "\t", f"3,{TIME},3", "a,b,c"]):
+        write_file(inbox / f"{number}.csv", header, f"{number},{TIME},{number}")
+    write_file(inbox / "odd.csv", "header", "\t", "", " ", f'8,"{TIME}",8' + "," * 200_000, '9,"a,b",9' + ",x" * 200_000)
+    write_file(inbox / "empty.csv")
+    events = [(number, day, number) for number in (0, 1, 2, 3, 4, 8)] + [(None, None, None), (9, None, 9)]
+    listings = [(number, TIME) for number in (0, 1, 2, 3, 4, 8)] + [(None, None), (9, "a,b")]
+
+    # These settings ask Spark to read all files in one task.
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": 0, "spark.sql.files.maxPartitionNum": 1}):
+        assert bag(read_event_csv(spark, str(inbox))) == bag(events)
+        assert bag(read_event_csv(spark, str(inbox)).coalesce(1).where("user_id = 3")) == bag([(3, day, 3)])
+        assert bag(read_lookup_csv(spark, str(inbox))) == bag(listings)
+        intake = CsvIntake(spark, str(tmp_path / "log"))
+        await_all(intake.start(stream_event_csv(spark, str(inbox)), StreamOptions()))
+    assert bag(intake.read().drop("file_name")) == bag(events)

@@ -261,3 +261,12 @@ def test_the_dropout_fit_copes_with_extreme_histories(spark, histories):
     assert all(0 < value < math.inf for value in model)
     assert_most_likely(bag(histories), model)
     assert all(0 <= p_alive <= 1 for (p_alive,) in rows.select(model.p_alive()).collect())
+
+
+def test_a_fit_that_does_not_settle_is_an_error(spark, awkward_dir, monkeypatch):
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        dropout._maximize(lambda point: (point[0], np.ones(1), np.zeros((1, 1))), np.ones(1), max_steps=3)
+    monkeypatch.setattr(clusters, "_MAX_ITERATIONS", 1)
+    monkeypatch.setattr(clusters, "_SETTLED_SHARE", -1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        estimates.rf_user_clusters(spark, awkward_dir)

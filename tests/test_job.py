@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from footfall import MetricRequest, metrics_from_log
 from footfall.cli import main
+from footfall.jobs import metrics_job
 from footfall.jobs.ingest import CheckedEvents
 from footfall.jobs.metrics_job import read_result
 from footfall.jobs.request_batch import run_requests
 from footfall.jobs.tuning import compare_layouts, compare_partitionings
 from footfall.operators.amplify import user_copier
-from footfall.queries.files import amplify_event_log
+from footfall.queries.files import amplify_event_log, layout_comparison, partitioning_comparison
 from footfall.sinks import csv as sinks
 from footfall.sources.tables import read_log, read_table
 from tests.support import TODAY, bag, days_ago, table
@@ -83,12 +84,8 @@ def test_the_job_replaces_nothing_but_its_own_output(run, tmp_path, target):
     assert (tmp_path / "events.csv").is_file()
 
 
-@pytest.mark.parametrize("is_mounted", [True, False])
 @pytest.mark.parametrize("rows", [0, 1000])
-def test_parts_join_under_one_header(spark, tmp_path, monkeypatch, is_mounted, rows):
-    monkeypatch.setattr(sinks, "_COPY_BYTES_PER_TASK", 100)
-    if not is_mounted:
-        monkeypatch.setattr(sinks.SharedPath, "mounted_path", None)
+def test_parts_join_under_one_header(spark, tmp_path, rows):
     target = tmp_path / "joined file.csv"
     target.write_text("an earlier export\n" * 2000)
 
@@ -111,6 +108,34 @@ def test_partitionings_are_timed_on_equal_results(spark, files, tmp_path):
     assert min(row.slowdown for row in rows) == 1
 
 
+def test_the_partitioning_comparison_runs_each_setting_that_it_reports(spark, awkward_dir, monkeypatch):
+    used = Counter()
+
+    def write_and_count(metrics, path):
+        used[spark.conf.get("spark.sql.shuffle.partitions"), path.rpartition("/")[2]] += 1
+        sinks.write_metrics_csv(metrics, path)
+
+    monkeypatch.setattr(metrics_job, "write_metrics_csv", write_and_count)
+    rows = partitioning_comparison(spark, awkward_dir).collect()
+    assert {(row.n_partitions, row.runs) for row in rows} == {(count, 5) for count in (None, 8, 16, 32, 64)}
+    assert len({row.result_rows for row in rows}) == 1
+    assert used == {("8", "adaptive"): 5} | {(count, count): 5 for count in ("8", "16", "32", "64")}
+
+
+def test_the_layout_comparison_answers_alike_from_every_layout(spark, awkward_dir):
+    rows = layout_comparison(spark, awkward_dir).collect()
+    assert [row.runs for row in rows] == [3] * 5
+    assert len({row.result_rows for row in rows} - {0}) == 1
+
+
+def test_a_request_that_turns_invalid_leaves_no_stale_rows(spark, tmp_path):
+    log = table(spark, "page_views", [(1, days_ago(1), 1)]), table(spark, "page_lookup", [(1, "a")])
+    for date, expected in (("12/10/2019", 1), ("32/10/2019", 0)):
+        requests = table(spark, "metric_requests", [(7, "a", "dur", "1", date, None, None)])
+        run_requests(requests, *log, str(tmp_path))
+        assert spark.read.csv(f"{tmp_path}/results", header=True).count() == expected
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 def test_layouts_are_timed_on_equal_results(spark, request, tmp_path, tables):
     log = read_log(spark, request.getfixturevalue(tables))

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from footfall import MetricRequest, metrics_from_log, typed_views
 from footfall.jobs.user_store import UserStore
+from footfall.models import propagation
 from footfall.operators.history import metrics_from_rollup
 from footfall.operators.lookup_edits import typed_views_as_of
+from footfall.plans.lineage import materialize
 from footfall.plans.partitioning import partition_balance, user_partitions
 from footfall.plans.settings import session_settings
 from footfall.plans.sizing import broadcast_if_small, estimated_bytes, task_count
 from footfall.queries import ready_made_queries
-from footfall.queries.profiles import user_partition_balance
+from footfall.queries.profiles import heavy_users, user_partition_balance
 from footfall.sources.csv import read_event_csv
 from footfall.sources.tables import read_log, read_table
 from footfall.storage.workspace import working_table_name
@@ -103,8 +105,50 @@ def test_partitions_grow_with_the_input(spark):
     eight_tebibytes = spark.range(2**40)
     assert task_count(spark.range(10)) == 1
     assert task_count(eight_tebibytes) == 2**17
-    with user_partitions(eight_tebibytes, 16):
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "8192"
+
+
+@pytest.mark.parametrize("partitions", [8, 64])
+def test_the_requested_partitions_are_used_whatever_the_size_of_the_log(spark, awkward_dir, caplog, partitions):
+    with user_partitions(spark.range(2**40), partitions):
+        assert metrics_from_log(*read_log(spark, awkward_dir), REQUEST).rdd.getNumPartitions() == partitions
+    assert "consider 8192" in caplog.text
+
+
+def final_steps(step):
+    """The steps that an adaptive plan really ran, those of its subqueries too, but not those it reused."""
+    name = step.getClass().getSimpleName()
+    yield step.simpleString(100)
+    if name == "AdaptiveSparkPlanExec":
+        yield from final_steps(step.executedPlan())
+    elif name.endswith("QueryStageExec"):
+        yield from final_steps(step.plan())
+    for below in (step.children(), step.subqueries()):
+        for position in range(below.size()):
+            yield from final_steps(below.apply(position))
+
+
+def steps_run(df):
+    df.collect()
+    return list(final_steps(df._jdf.queryExecution().executedPlan()))
+
+
+def test_heavy_users_reads_the_log_twice(spark, small_dir):
+    steps = steps_run(heavy_users(spark, small_dir))
+    assert sum(step.startswith("FileScan") for step in steps) == 2
+
+
+def test_a_step_of_type_propagation_reads_the_edges_once_and_moves_only_page_sums(spark, small_dir, monkeypatch):
+    last_steps = []
+
+    def watch(df, purpose):
+        last_steps[:] = steps_run(df) if purpose == "page-scores" else []
+        return materialize(df, purpose)
+
+    monkeypatch.setattr(propagation, "materialize", watch)
+    propagation.propagate_types(*read_log(spark, small_dir), iterations=3)
+    assert sum(step.startswith("InMemoryTableScan") for step in last_steps) == 1
+    (exchange,) = (step for step in last_steps if step.startswith("Exchange"))
+    assert "hashpartitioning(web_pageid" in exchange
 
 
 def test_csv_times_are_parsed_once_per_line(spark, tmp_path):

@@ -12,6 +12,7 @@ from footfall.jobs.refresh import DailyMetrics
 from footfall.jobs.restate import LateViewRestatement, LookupEditRestatement
 from footfall.jobs.rollup_store import RollupStore
 from footfall.operators.lookup_edits import apply_edits
+from footfall.plans.settings import session_settings
 from footfall.queries import stores
 from footfall.queries.sql_parts import DELIVERIES, MESSAGES
 from footfall.sources.feed import readable_messages
@@ -63,7 +64,7 @@ def test_loads_survive_stops_repeats_and_regrouping(spark, feed, awkward_dir, tm
     store.add_loads(feed, day(-35))
     first_run = bag(store.read())
 
-    stop_before_marker("confirmed")
+    stop_before_marker("_commits")
     with pytest.raises(Stopped):
         store.add_loads(feed, day(0))
     assert store.loaded_through() == day(-35)
@@ -71,6 +72,7 @@ def test_loads_survive_stops_repeats_and_regrouping(spark, feed, awkward_dir, tm
 
     for through in (day(-20), FEED_END, FEED_END, day(-35)):
         store.add_loads(feed, through)
+    assert store.table.purge() == []
     stored_once = f"SELECT message_id, event_date::DATE AS event_date FROM {MESSAGES}"
     for stored in (store.read(), spark.read.parquet(str(tmp_path / "events"))):
         assert_matches_sql(stored.select("message_id", "event_date"), awkward_dir, stored_once)
@@ -90,12 +92,28 @@ def test_merges_neither_lose_nor_double_counts(spark, log, feed, awkward_dir, tm
     for through in (day(-30), day(-30), day(1), FEED_END, day(1)):
         store.merge_feed(feed, log[1], through)
     assert_matches_sql(store.read(), awkward_dir, stores.DAILY_ROLLUP_MERGE_SQL)
-    store.table.compact()
+    assert store.table.purge() == []
     assert_matches_sql(store.read(), awkward_dir, stores.DAILY_ROLLUP_MERGE_SQL)
 
     store.rebuild(typed_views(*log))
     assert_matches_sql(store.read(), awkward_dir, stores.DAILY_ROLLUP_SQL)
-    assert "PartitionFilters: [isnotnull(event_month" in physical_plan(store.read(before=TODAY))
+    assert all(file.split("day=")[1] < str(TODAY) for file in store.read(before=TODAY).inputFiles())
+
+
+def test_a_merge_reads_and_writes_only_its_own_days_and_leaves_a_plain_scan(spark, tmp_path):
+    lookup, store = table(spark, "page_lookup", [(1, "news")]), RollupStore(spark, str(tmp_path))
+    store.rebuild(typed_views(table(spark, "page_views", [(1, days_ago(age), 1) for age in (1, 2)]), lookup))
+    (untouched,) = tmp_path.glob(f"*/day={day(-1)}/*/part-*")
+    content = untouched.read_bytes()
+
+    # A deliberately corrupted file, which would fail the merge if it were opened.
+    untouched.write_bytes(b"?" * len(content))
+    store.merge_feed(table(spark, "view_feed", [(1, days_ago(0), 1, f"{day(-2)} 10:00", 1)]), lookup, TODAY)
+    untouched.write_bytes(content)
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert "Exchange" not in physical_plan(store.read())
+    assert bag(store.read()) == bag([(1, "news", day(-1), 1), (1, "news", day(-2), 2)])
 
 
 @pytest.mark.parametrize("metrics", [["dur", "fre"], ["dur"], ["fre"]])

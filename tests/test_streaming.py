@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -85,10 +86,10 @@ def test_restarts_neither_lose_nor_double_anything(
     run()
 
     # Spark forgets that it finished its last batch, as if stopped right after the table took it.
-    (commits,) = tmp_path.glob("job/**/_checkpoint/commits")
-    last_batch = max(commits.glob("[0-9]*"))
-    last_batch.unlink()
-    (commits / f".{last_batch.name}.crc").unlink(missing_ok=True)
+    for commits in sorted(tmp_path.glob("job/**/_checkpoint/commits"), reverse=True):
+        last_batch = max(commits.glob("[0-9]*"))
+        last_batch.unlink()
+        (commits / f".{last_batch.name}.crc").unlink(missing_ok=True)
 
     inbox.deliver(rows[400:777])
     stop_before_marker(f"{commits.parent.parent}/_commits")
@@ -124,15 +125,33 @@ def test_a_stream_compacts_its_table_as_it_goes(spark, awkward_dir, tmp_path, mo
     assert_matches_sql(job.read(), awkward_dir, streams.STREAM_RF_METRICS_SQL)
 
 
-def test_a_log_of_many_files_is_streamed_from_where_it_lies(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.delattr(streams, "replay")
+@pytest.mark.parametrize("folders", [[], ["event_date"]], ids=["many files", "date folders"])
+def test_the_metrics_stream_equals_the_batch_job_in_any_layout(spark, awkward_dir, tmp_path, folders):
     views, lookup = read_log(spark, awkward_dir)
-    views.repartition(7).write.parquet(f"{tmp_path}/page_views.parquet")
+    views = views.withColumns({name: views[name].cast("date") for name in folders}).repartition(7, *folders)
+    views.write.partitionBy(folders).parquet(f"{tmp_path}/page_views.parquet")
     lookup.write.parquet(f"{tmp_path}/page_lookup.parquet")
     result = streams.stream_rf_metrics(spark, str(tmp_path))
     assert_matches_sql(result, awkward_dir, streams.STREAM_RF_METRICS_SQL)
 
 
+def make_a_month_old(path):
+    os.utime(path, (path.stat().st_mtime - 30 * 86_400,) * 2)
+
+
+def test_date_folders_and_old_files_may_arrive_after_the_start(spark, tmp_path):
+    inbox, lookup = Inbox(spark, tmp_path, "page_views"), table(spark, "page_lookup", [(1, "news")])
+    job = LiveMetrics(spark, str(tmp_path / "job"), both_metrics([30], page_types=["news"]))
+    for user, day in enumerate(["2019-10-11", "2019-10-02"]):
+        path = inbox.folder / f"event_date={day}" / "views.parquet"
+        path.parent.mkdir()
+        pq.write_table(pa.table({"user_id": [user], "web_pageid": [1]}), path)
+        if user:
+            make_a_month_old(path)
+        await_all(job.start(inbox.stream, lookup, OPTIONS))
+    assert bag(job.read()) == bag([(0, 1, 1), (1, 10, 1)])
+
+
 def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
     deliveries = spark.range(90_000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) AS message_id")
     copies = dict(thin_copies(deliveries).groupBy("message_id").count().collect())
@@ -147,8 +166,31 @@ def test_a_delayed_view_joins_two_visits_and_a_finished_visit_leaves_the_state(s
     job = LiveVisits(spark, str(tmp_path / "job"))
     await_all(job.start(inbox.stream, OPTIONS))
 
-    assert bag(job.finished.read()) == bag([(1, at("2019-09-01 10:00"), at("2019-09-01 11:00"), 3, 2)])
-    assert bag(job.open.read().select("user_id")) == bag([(2,), (2,)])
+    assert bag(job.finished.read()) == bag([(1, at("2019-09-01 10:00"), at("2019-09-01 11:00"), 3)])
+    assert bag(job.open_visits().select("user_id")) == bag([(2,), (2,)])
+    assert bag(job.read().select("user_id", "views", "pages")) == bag([(1, 3, 2), (2, 1, 1), (2, 1, 0)])
+
+
+def test_one_view_after_a_large_batch_touches_one_visit(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path), LiveVisits(spark, str(tmp_path / "job"))
+    inbox.deliver_views(*((user, "2019-09-01 10:00", 5) for user in range(99)))
+    inbox.deliver_views((1, "2019-09-01 10:10", 6))
+    visits, pages = job.start(inbox.stream, OPTIONS)
+    await_all([visits, pages])
+
+    sessions = visits.recentProgress[1].stateOperators[0]
+    assert (sessions.numRowsTotal, sessions.numRowsUpdated) == (99, 1)
+    assert job.seen.changes_since(0).count() == 1
+
+
+def test_closing_a_spell_does_not_read_earlier_alerts(spark, tmp_path, monkeypatch):
+    inbox, job = Inbox(spark, tmp_path), LapseAlerts(spark, str(tmp_path / "job"), 7)
+    for day in ("01", "11", "21"):
+        inbox.deliver_views((1, f"2019-09-{day} 10:00", 1), (1, f"2019-09-{day} 11:00", 1))
+    with monkeypatch.context() as patch:
+        patch.setattr(job.table, "read", None)
+        await_all(job.start(inbox.stream, OPTIONS))
+    assert bag(job.read().selectExpr("day(alert_date)", "views_so_far")) == bag([(8, 2), (18, 4)])
 
 
 def test_an_alert_waits_until_no_delayed_view_can_undo_it(spark, tmp_path):
@@ -176,11 +218,13 @@ def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
         query.stop()
 
 
-def test_each_arriving_file_is_taken_in_once(spark, tmp_path):
+def test_each_arriving_file_is_taken_in_once_however_old_it_is(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     job = CsvIntake(spark, str(tmp_path / "job"))
     for name in ("first.csv", "a b+c.csv"):
         (inbox / name).write_text('header\n1,"02/01/2019 10:00",3\n')
+        if name != "first.csv":
+            make_a_month_old(inbox / name)
         await_all(job.start(stream_event_csv(spark, str(inbox)), OPTIONS))
     assert bag(job.read()) == bag((name, 1, dt.date(2019, 1, 2), 3) for name in ("first.csv", "a b+c.csv"))
