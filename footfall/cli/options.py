@@ -61,6 +61,10 @@ OPTIONS = {
     "edits": _option("--edits", required=True, help="Parquet table of all lookup edits so far"),
     "lines": _option("--lines", required=True, help="Parquet archive of event lines"),
     "requests": _option("--requests", required=True, help="Parquet table of stored requests"),
+    "erasures": _option("--erasures", required=True, help="Parquet table of all erasure requests so far"),
+    "today": _option("--today", type=_day, required=True, help="date of the run, as day/month/year"),
+    "keep_days": _option("--keep-days", type=_positive, required=True, help="age in days at which views expire"),
+    "rows_per_file": _option("--rows-per-file", type=_positive, default=1_000_000, help="at most (%(default)s)"),
     "tables": _option("--tables", required=True, help="folder that holds the tables as NAME.parquet"),
     "query": _option("query", choices=list(ready_made_queries()), metavar="QUERY", help="%(choices)s"),
     "output": _option("-o", "--output", default=DEFAULT_OUTPUT, help="result folder (%(default)s)"),
@@ -70,7 +74,7 @@ OPTIONS = {
     "through": _option("--through", type=_day, required=True, help="last complete day of deliveries"),
     "since": _option("--since", type=_day, required=True, help="earliest date, as day/month/year"),
     "copies": _option("--copies", type=_positive, required=True, help="number of copies, the original too"),
-    "n_partitions": _option("-np", "--n-partitions", help=f"least user partitions ({DEFAULT_PARTITIONS})"),
+    "n_partitions": _option("-np", "--n-partitions", help=f"user partitions ({DEFAULT_PARTITIONS})"),
     "adaptive": _option("--adaptive", action="store_true", help="let Spark choose the number of partitions"),
     "inbox": _option("--inbox", required=True, help="folder in which files arrive"),
     "files_per_batch": _option("--files-per-batch", type=_positive, help="most files to take in at once"),

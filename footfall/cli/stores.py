@@ -10,10 +10,12 @@ from pyspark.sql import SparkSession
 
 from footfall.cli.options import EVENTS, LOOKUP, REQUEST, UsageError, events, lookup, store
 from footfall.jobs.backfill import SnapshotHistory, month_starts
+from footfall.jobs.erasure import UserData
 from footfall.jobs.event_store import FeedStore, write_date_store
 from footfall.jobs.ingest import CheckedEvents
 from footfall.jobs.refresh import DailyMetrics
 from footfall.jobs.restate import LateViewRestatement, LookupEditRestatement
+from footfall.jobs.retention import RetainedLog
 from footfall.jobs.rollup_store import RollupStore
 from footfall.operators.enrich import typed_views
 from footfall.operators.history import metrics_from_rollup
@@ -103,6 +105,41 @@ def restate_edits(spark: SparkSession, args: Namespace) -> LookupEditRestatement
     return metrics
 
 
+def compact_feed(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that load-feed leaves, and list the folders that can then be deleted."""
+    feed_store = FeedStore(spark, store(spark, args, "feed"))
+    feed_store.compact(args.rows_per_file)
+    _print_lines(feed_store.table.superseded_folders())
+
+
+def expire_views(spark: SparkSession, args: Namespace) -> None:
+    """Replace old raw views with a summary, and list the folders that can then be deleted.
+
+    The first run stores the log beforehand.
+    """
+    log = RetainedLog(spark, store(spark, args, "retained-log"))
+    if not log.is_built():
+        log.build(events(spark, args))
+    _print_lines(log.expire(args.today, args.keep_days))
+
+
+def erase_users(spark: SparkSession, args: Namespace) -> None:
+    """Erase users from a stored log, rollup and metrics, and list the folders that must still be deleted.
+
+    The first run builds the three stores beforehand.
+    """
+    request = args.job.request
+    data = UserData(spark, store(spark, args, "user-data", request.columns, request.reference_date), request)
+    if not data.is_built():
+        data.build(events(spark, args), lookup(spark, args))
+    _print_lines(data.erase(read_parquet(spark, args.erasures, "erasure_requests"), args.through))
+
+
+def _print_lines(lines: list[str]) -> None:
+    for line in lines:
+        print(line)
+
+
 def _long_form(args: Namespace) -> tuple[tuple[str, ...], dt.date, tuple[int, ...]]:
     request = args.job.request
     return request.page_types, request.reference_date, request.frequency_windows
@@ -119,4 +156,7 @@ COMMANDS = {
     backfill: (*REQUEST, "since", *EVENTS, *LOOKUP, "store", "export"),
     restate_late_views: (*REQUEST, *EVENTS, *LOOKUP, "feed", "through", "store", "export"),
     restate_edits: (*REQUEST, *EVENTS, *LOOKUP, "edits", "store", "export"),
+    compact_feed: ("store", "rows_per_file"),
+    expire_views: (*EVENTS, "today", "keep_days", "store"),
+    erase_users: (*REQUEST, *EVENTS, *LOOKUP, "erasures", "through", "store"),
 }

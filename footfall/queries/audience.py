@@ -4,11 +4,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators import audience, segments
+from footfall.operators import audience, navigation, segments, similarity
+from footfall.operators.drift import metric_drift
 from footfall.operators.enrich import identified, typed_views
 from footfall.queries.inputs import four_year_metrics
-from footfall.queries.presets import HALF_YEAR_DAYS, MAIN_TYPES, NEW_YEAR, REPORT_DATE
-from footfall.queries.sql_parts import ANY_TYPE, counted_views, long_metrics
+from footfall.queries.presets import HALF_YEAR_DAYS, LONG_WINDOWS, MAIN_TYPES, NEW_YEAR, REPORT_DATE, both_metrics
+from footfall.queries.sql_parts import ANY_TYPE, counted_views, long_metrics, snapshots
 from footfall.sources.tables import read_log, read_table
 
 
@@ -182,3 +183,77 @@ SELECT webpage_type, gaps, mean_days, days[(gaps * 50 + 99) // 100] AS p50_days,
     days[gaps] AS max_days
 FROM gathered
 """
+
+
+def rf_metric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each metric's distribution over users has moved since the start of the year."""
+    return metric_drift(*read_log(spark, data_dir), both_metrics(LONG_WINDOWS), since=NEW_YEAR)
+
+
+RF_METRIC_DRIFT_SQL = f"""
+WITH cells AS (
+    SELECT *, reference_date = DATE '2019-01-01' AS is_old
+    FROM ({snapshots(["2019-01-01", "2019-10-12"], [365, 730, 1460, 2920])})
+    UNPIVOT (value FOR column_name IN (COLUMNS('pageview_')))
+), shares AS (
+    SELECT *, sum(is_old::INTEGER) OVER up_to / nullif(sum(is_old::INTEGER) OVER whole, 0)
+        - sum(1 - is_old::INTEGER) OVER up_to / nullif(sum(1 - is_old::INTEGER) OVER whole, 0) AS gap
+    FROM cells
+    WINDOW whole AS (PARTITION BY column_name), up_to AS (PARTITION BY column_name ORDER BY value)
+), names AS (
+    SELECT 'pageview_' || kind || '_' || measure AS column_name
+    FROM unnest(['news', 'movies']) t(kind), unnest(['dur', 'fre_365', 'fre_730', 'fre_1460', 'fre_2920']) m(measure)
+)
+SELECT column_name, count(*) FILTER (is_old) AS old_users, count(*) FILTER (NOT is_old) AS new_users,
+    avg(value) FILTER (is_old) AS old_mean, avg(value) FILTER (NOT is_old) AS new_mean, max(abs(gap)) AS distance
+FROM names LEFT JOIN shares USING (column_name)
+GROUP BY column_name
+"""
+
+
+def page_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often visits move from each page to each other, and where they enter and leave the site."""
+    return navigation.page_flows(read_table(spark, data_dir, "page_views"))
+
+
+PAGE_FLOWS_SQL = """
+WITH steps AS (
+    SELECT user_id, web_pageid,
+        if(event_date - lag(event_date) OVER path <= INTERVAL 30 MINUTE, lag(web_pageid) OVER path, NULL) AS origin,
+        coalesce(lead(event_date) OVER path - event_date > INTERVAL 30 MINUTE, true) AS leaves
+    FROM (SELECT DISTINCT * FROM page_views WHERE COLUMNS(*) IS NOT NULL)
+    WINDOW path AS (PARTITION BY user_id ORDER BY event_date, web_pageid)
+), all_moves AS (
+    SELECT user_id, origin AS from_pageid, web_pageid AS to_pageid FROM steps
+    UNION ALL
+    SELECT user_id, web_pageid, NULL FROM steps WHERE leaves
+)
+SELECT from_pageid, to_pageid, count(*) AS moves, count(DISTINCT user_id) AS users,
+    moves / sum(moves) OVER (PARTITION BY from_pageid) AS move_share
+FROM all_moves
+GROUP BY from_pageid, to_pageid
+"""
+
+
+def related_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every page, the ten pages whose readers are most like its own."""
+    return similarity.related_pages(read_table(spark, data_dir, "page_views"), top=10)
+
+
+RELATED_PAGES_SQL = """
+WITH readers AS (
+    SELECT *, count(*) OVER (PARTITION BY web_pageid) AS audience
+    FROM (SELECT DISTINCT user_id, web_pageid FROM page_views)
+    WHERE user_id IS NOT NULL AND web_pageid IS NOT NULL
+), pairs AS (
+    SELECT a.web_pageid, b.web_pageid AS related_pageid, count(*) AS shared_users,
+        count(*) / (min(a.audience) + min(b.audience) - count(*)) AS similarity
+    FROM readers a JOIN readers b ON a.user_id = b.user_id AND a.web_pageid <> b.web_pageid
+    GROUP BY 1, 2
+)
+SELECT web_pageid,
+    row_number() OVER (PARTITION BY web_pageid ORDER BY similarity DESC, related_pageid)::INTEGER AS related_rank,
+    related_pageid, shared_users, similarity
+FROM pairs
+QUALIFY related_rank <= 10
+"""

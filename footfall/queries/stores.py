@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.jobs.backfill import SnapshotHistory, month_starts
+from footfall.jobs.erasure import UserData
 from footfall.jobs.event_store import FeedStore, read_date_store, write_date_store
 from footfall.jobs.refresh import DailyMetrics
 from footfall.jobs.restate import LateViewRestatement, LookupEditRestatement
+from footfall.jobs.retention import RetainedLog
 from footfall.jobs.rollup_store import RollupStore
 from footfall.jobs.user_store import UserStore, bucket_count
 from footfall.operators.enrich import typed_views
@@ -35,7 +37,7 @@ from footfall.queries.sql_parts import (
 )
 from footfall.sources.csv import read_event_csv
 from footfall.sources.feed import receipt_days
-from footfall.sources.tables import read_log, read_table
+from footfall.sources.tables import read_log, read_table, table_from_rows
 from footfall.storage.workspace import working_folder, working_table_name
 
 _EVE_OF_REPORT = REPORT_DATE - dt.timedelta(days=1)
@@ -140,7 +142,7 @@ RF_METRICS_FROM_USER_BUCKETS_SQL = wide_metrics(counted_views("2019-10-12"), [36
 
 def daily_rollup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the stored rollup of the log, and return the table."""
-    store = _stored_rollup(spark, data_dir)
+    store = _stored_rollup(spark, data_dir, period="day")
     feed, lookup = read_table(spark, data_dir, "view_feed"), read_table(spark, data_dir, "page_lookup")
     for through in _catch_up_runs(feed):
         store.merge_feed(feed, lookup, through)
@@ -246,8 +248,83 @@ RF_RESTATE_LOOKUP_EDITS_SQL = _differences(
 )
 
 
-def _stored_rollup(spark: SparkSession, data_dir: str) -> RollupStore:
-    store = RollupStore(spark, working_folder(spark, "rollup"))
+def rf_erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the log, the rollup and the metrics, erase the users who asked for it, and report who is left."""
+    stores = UserData(spark, working_folder(spark, "user-data"), both_metrics([365]))
+    stores.build(*read_log(spark, data_dir))
+    requests = read_table(spark, data_dir, "erasure_requests")
+    for through in _catch_up_runs(requests.select(F.col("requested_at").alias("received_at"))):
+        stores.erase(requests, through)
+    return stores.holdings()
+
+
+RF_ERASE_USERS_SQL = f"""
+WITH log AS (
+    SELECT user_id, count(*) AS log_views FROM page_views ANTI JOIN erasure_requests USING (user_id) GROUP BY 1
+), rollup AS (
+    SELECT user_id, count(*) AS days, sum(views)::BIGINT AS views FROM ({DAILY_ROLLUP_SQL}) GROUP BY 1
+), metrics AS ({wide_metrics(counted_views("2019-10-12"), [365])})
+SELECT log.*, coalesce(days, 0) AS rollup_rows, coalesce(views, 0) AS rollup_views, metrics.* EXCLUDE (user_id)
+FROM log LEFT JOIN rollup ON log.user_id IS NOT DISTINCT FROM rollup.user_id
+    LEFT JOIN metrics ON log.user_id IS NOT DISTINCT FROM metrics.user_id
+"""
+
+
+def event_store_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expire raw views after two years, in two runs, and compute the metrics from what is kept."""
+    views, lookup = read_log(spark, data_dir)
+    store = RetainedLog(spark, working_folder(spark, "retained-log"))
+    store.build(views)
+    for today in (NEW_YEAR, REPORT_DATE):
+        store.expire(today, keep_days=max(SHORT_WINDOWS))
+    return store.metrics(lookup, REPORT_DATE, SHORT_WINDOWS)
+
+
+EVENT_STORE_RETENTION_SQL = f"""
+SELECT user_id, webpage_type, min(age) AS dur, count(*) FILTER (age < 365) AS fre_365,
+    count(*) FILTER (age < 730) AS fre_730, count(*) FILTER (age >= 730) AS expired_views
+FROM {counted_views("2019-10-12", ANY_TYPE)}
+GROUP BY ALL
+"""
+
+
+def event_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the feed load by load, merge each date's small files, and report the rows and files of each."""
+    feed = read_table(spark, data_dir, "view_feed")
+    store = FeedStore(spark, working_folder(spark, "feed-store"))
+    for through in receipt_days(feed)[-1:]:
+        store.add_loads(feed, through, files_per_load=True)
+    before = store.table.files_on_disk()
+    store.compact(rows_per_file=1_000_000)
+    store.table.purge(retention=dt.timedelta())
+    after = store.table.files_on_disk()
+
+    counts = [(dt.date.fromisoformat(day), before[day], after[day]) for day in after]
+    files = table_from_rows(spark, counts, "event_date date, files_before bigint, files_after bigint")
+    return (
+        store.read()
+        .groupBy("event_date")
+        .agg(
+            F.count("*").alias("views"),
+            F.count_distinct("user_id").alias("users"),
+            F.count_distinct("web_pageid").alias("pages"),
+            F.count_distinct(F.col("received_at").cast("date")).alias("loads"),
+        )
+        .join(files, "event_date")
+    )
+
+
+EVENT_STORE_COMPACTION_SQL = f"""
+SELECT event_date::DATE AS event_date, count(*) AS views, count(DISTINCT user_id) AS users,
+    count(DISTINCT web_pageid) AS pages, count(DISTINCT received_at::DATE) AS loads,
+    loads AS files_before, ceil(views / 1e6)::BIGINT AS files_after
+FROM {MESSAGES}
+GROUP BY 1
+"""
+
+
+def _stored_rollup(spark: SparkSession, data_dir: str, period: str = "month") -> RollupStore:
+    store = RollupStore(spark, working_folder(spark, "rollup"), period)
     store.rebuild(typed_views(*read_log(spark, data_dir)))
     return store
 
