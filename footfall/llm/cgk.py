@@ -17,7 +17,7 @@ from footfall.llm.common.hashing import chain, window_hashes
 _KEYS_PER_WALK, _STEPS_PER_KEY = 4, 3
 _WALK_COUNTS = (4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256, 384, 512)
 _PROBES = 500
-_CELLS_AT_ONCE = 1 << 21
+_CELLS_AT_ONCE = 1 << 19
 _PAIR_TABLE_BITS = 20
 
 
@@ -37,7 +37,7 @@ class Walks:
         coins = chain(np.arange(steps, dtype=np.uint64)[:, None], self._coins) | 1
         written = np.empty((steps, *places.shape), np.uint64)
         for step in range(steps):
-            closed.take(places, out=written[step])
+            closed.take(places, out=written[step], mode="clip")
             # The top bit of the product is the toss. For the closing 0 it never says to move on.
             places += (written[step] * coins[step] >> 63).view(np.int64)
         return written

@@ -1,6 +1,7 @@
 """Ragged data as flat NumPy arrays. ``bounds`` holds the start of each run, and the end of the last."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 
@@ -40,7 +41,9 @@ def merge_intervals(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, n
 
 def dense_codes(values: np.ndarray | pa.Array) -> np.ndarray:
     """Number the distinct values from 0, in order of first appearance."""
-    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+    if isinstance(values, np.ndarray):
+        return pd.factorize(values)[0]
+    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
 def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:

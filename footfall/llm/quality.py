@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.measures import column_named
 from footfall.llm.common.arrays import dense_codes, owners, to_binary
+from footfall.llm.common.hashing import mix
 from footfall.llm.common.tables import settle, unkeyed
 from footfall.llm.common.tasks import text_function
 from footfall.llm.common.words import Words, byte_class, is_in, split_words
@@ -173,6 +174,11 @@ def _count_within(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.searchsorted(np.flatnonzero(flags), bounds))
 
 
+def _paired(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Number the distinct pairs of two codes. Scrambling them first keeps the hash table fast."""
+    return dense_codes(mix((left << 32 | right).view(np.uint64)))
+
+
 def _character_signals(words: Words) -> dict[str, np.ndarray]:
     data, bounds = words.data, words.byte_bounds
     continuation_bytes = _count_within(data & 0xC0 == 0x80, bounds)
@@ -181,17 +187,19 @@ def _character_signals(words: Words) -> dict[str, np.ndarray]:
 
 
 def _word_signals(words: Words) -> dict[str, np.ndarray]:
-    total, text = len(words.starts), owners(words.bounds)
+    text = owners(words.bounds)
     spellings = dense_codes(to_binary(words.data, np.append(words.starts, len(words.data))))
-    # Codes are never shared between texts, so a window that straddles two is never found twice.
-    word = dense_codes(text * total + spellings)
-    pair = dense_codes(word[:-1] * total + word[1:])
-    triple = dense_codes(pair[:-1] * total + word[2:])
-    repeated = np.zeros(total, bool)
-    repeated[np.flatnonzero(np.bincount(triple)[triple] > 1)[:, None] + np.arange(3)] = True
+    word = _paired(text, spellings)
+    uses = np.bincount(word)[word]
+    # Only a window of repeated words can be repeated. Codes are not shared between texts, so a window that
+    # straddles two is never found twice.
+    first = np.flatnonzero((uses[:-2] > 1) & (uses[1:-1] > 1) & (uses[2:] > 1))
+    triple = _paired(_paired(word[first], word[first + 1]), word[first + 2])
+    repeated = np.zeros(len(word), bool)
+    repeated[first[np.bincount(triple)[triple] > 1, None] + np.arange(3)] = True
 
     top = np.zeros(len(words.counts), np.int64)
-    np.maximum.at(top, text, np.bincount(word)[word])
+    np.maximum.at(top, text, uses)
     is_new = np.diff(np.maximum.accumulate(word), prepend=-1) > 0
     last, last_but_one = words.data[words.ends - 1], words.data[np.maximum(words.ends - 2, words.starts)]
     return {

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from footfall.llm import rans
 from footfall.llm.common.arrays import bounds_of, from_binary, to_binary
 from footfall.llm.common.tables import KEY, frugal_writes, keyed_texts, settle, with_totals_before
-from footfall.llm.common.tasks import expose_package, map_texts, slices
+from footfall.llm.common.tasks import map_texts, slices
 from footfall.llm.common.tokens import load_encoder
 from footfall.plans.sizing import MEBIBYTE, broadcast_if_small
+from footfall.plans.workers import expose_package
 
 _FREQUENCIES = "token bigint, frequency bigint"
 _FRAMES = "n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, blocks array<binary>"
