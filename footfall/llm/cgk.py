@@ -8,6 +8,7 @@ locality-sensitive hash. Words are 64-bit hashes here.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 
@@ -16,6 +17,7 @@ from footfall.llm.common.hashing import chain, window_hashes
 
 _KEYS_PER_WALK, _STEPS_PER_KEY = 4, 3
 _WALK_COUNTS = (4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256, 384, 512)
+_PART_WORDS = 64
 _PROBES = 500
 _CELLS_AT_ONCE = 1 << 19
 _PAIR_TABLE_BITS = 20
@@ -64,74 +66,87 @@ class Walks:
 class EditIndex:
     """Items, given as runs of word hashes, each to be found within ``max_edit_share`` of its length.
 
-    Walks are added until the keys find ``target_recall`` of probes, which are items with all the edits that
+    Walks over long sequences rarely meet again, so an item of over 64 words is indexed as several parts.
+    If the item matches within its share of edits, then so does one of them; the whole item is verified.
+
+    Walks are added until the keys find ``target_recall`` of probes, which are parts with all the edits that
     they are allowed. Unchanged items are always found.
     """
 
     def __init__(
         self, words: np.ndarray, bounds: np.ndarray, max_edit_share: float, target_recall: float, seed: int = 0
     ) -> None:
-        self._words, self._bounds, self._sizes = words, bounds, np.diff(bounds)
-        self._max_edit_share = max_edit_share
-        self._items = np.flatnonzero(self._sizes)
+        self._words, self._bounds, self._max_edit_share = words, bounds, max_edit_share
+        counts = -(-np.diff(bounds) // _PART_WORDS)
+        self._item_of_part = item = owners(bounds_of(counts))
+        starts = bounds[item] + np.diff(bounds)[item] * ranges(np.zeros_like(counts), counts) // counts[item]
+        self._part_bounds = np.append(starts, len(words))
+        self._sizes = np.diff(self._part_bounds)
         self.walks = self._enough_walks(target_recall, np.random.default_rng(seed))
 
-        keys = self._item_keys(self.walks, self._items)
+        keys = self._part_keys(self.walks, np.arange(len(self._sizes)))
         order = np.argsort(keys, axis=None)
-        self._keys, self._key_items = keys.ravel()[order], self._items[order // keys.shape[1]].astype(np.int32)
+        self._keys, self._key_parts = keys.ravel()[order], (order // keys.shape[1]).astype(np.int32)
 
-        # For a hashed pair of adjacent words, a bit for each size, modulo 64, of the items that hold it.
+        # For a hashed pair of adjacent words, a bit for each size of the parts that hold it.
         self._pair_sizes = np.zeros(1 << _PAIR_TABLE_BITS, np.uint64)
-        size_bits = np.uint64(1) << (self._sizes % 64).astype(np.uint64)
-        np.bitwise_or.at(self._pair_sizes, _pair_slots(words), size_bits[owners(bounds)[:-1]])
+        size_bits = np.uint64(1) << (self._sizes - 1).astype(np.uint64)
+        np.bitwise_or.at(self._pair_sizes, _pair_slots(words), size_bits[owners(self._part_bounds)[:-1]])
 
     def search(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """``(text, item, least edit distance)`` for the items found in texts, given as runs of word hashes."""
-        starts, sizes = self._possible_windows(words)
-        texts = np.searchsorted(bounds, starts, side="right") - 1
-        ends = np.minimum(starts + sizes, bounds[texts + 1])
-        candidates = [np.empty(0, np.int64)]
-        for part in self.walks.portions(sizes):
-            keys = self.walks.keys(words, starts[part], ends[part], sizes[part])
-            first, last = (np.searchsorted(self._keys, keys.ravel(), side) for side in ("left", "right"))
-            items = self._key_items[ranges(first, last - first)].astype(np.int64)
-            windows = owners(bounds_of(last - first)) // keys.shape[1]
-            candidates.append(np.unique(items * len(words) + starts[part][windows]))
-
-        items, starts = np.divmod(np.unique(np.concatenate(candidates)), max(len(words), 1))
+        items, starts = self._candidates(words, bounds)
         texts = np.searchsorted(bounds, starts, side="right") - 1
-        runs = run_bounds(items, texts)
-        for first, last in zip(runs[:-1], runs[1:]):
+        for first, last in pairwise(run_bounds(items, texts)):
             text, item = texts[first], items[first]
-            distance = self._verify(item, words[bounds[text] : bounds[text + 1]], starts[first:last] - bounds[text])
-            if distance <= self._edits(self._sizes[item]):
-                yield text, item, distance
+            wanted = self._words[self._bounds[item] : self._bounds[item + 1]]
+            edits = self._edits(len(wanted))
+            around = merge_intervals(starts[first:last] - len(wanted) - edits, starts[first:last] + 2 * len(wanted))
+            passages = (words[low:high] for low, high in np.clip(around, bounds[text], bounds[text + 1]).T)
+            distances = [passage_distance(wanted, one) for one in passages if len(one) >= len(wanted) - edits]
+            if distances and min(distances) <= edits:
+                yield text, item, min(distances)
+
+    def _candidates(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The items, in order, and the starts of the windows that share a key with them."""
+        starts, sizes = self._possible_windows(words)
+        ends = np.minimum(starts + sizes, bounds[np.searchsorted(bounds, starts, side="right")])
+        pairs = [np.empty(0, np.int64)]
+        for portion in self.walks.portions(sizes):
+            keys = self.walks.keys(words, starts[portion], ends[portion], sizes[portion])
+            first = np.searchsorted(self._keys, keys.ravel())
+            hits = np.flatnonzero(self._keys.take(first, mode="clip") == keys.ravel())
+            counts = np.searchsorted(self._keys, keys.ravel()[hits], side="right") - first[hits]
+            items = self._item_of_part[self._key_parts[ranges(first[hits], counts)]]
+            pairs.append(np.unique(items * len(words) + np.repeat(starts[portion][hits // keys.shape[1]], counts)))
+        return np.divmod(np.unique(np.concatenate(pairs)), max(len(words), 1))
 
     def _edits(self, size: int) -> int:
         return int(size * self._max_edit_share + 1e-9)
 
-    def _item(self, item: int) -> np.ndarray:
-        return self._words[self._bounds[item] : self._bounds[item + 1]]
-
-    def _item_keys(self, walks: Walks, items: np.ndarray) -> np.ndarray:
-        return walks.keys(self._words, self._bounds[items], self._bounds[items + 1], self._sizes[items])
+    def _part_keys(self, walks: Walks, parts: np.ndarray) -> np.ndarray:
+        return walks.keys(self._words, self._part_bounds[parts], self._part_bounds[parts + 1], self._sizes[parts])
 
     def _enough_walks(self, target_recall: float, random: np.random.Generator) -> Walks:
-        if not len(self._items):
+        if not len(self._sizes):
             return Walks(1, random)
-        items = random.choice(self._items, _PROBES)
-        probes = [random_edits(self._item(item), self._edits(self._sizes[item]), random) for item in items]
-        bounds, sizes = bounds_of([len(probe) for probe in probes]), self._sizes[items]
+        parts = random.integers(len(self._sizes), size=_PROBES)
+        sizes = self._sizes[parts]
+        probes = [
+            random_edits(self._words[start : start + size], self._edits(size), random)
+            for start, size in zip(self._part_bounds[parts], sizes)
+        ]
+        bounds = bounds_of([len(probe) for probe in probes])
         ends = np.minimum(bounds[:-1] + sizes, bounds[1:])
         for count in _WALK_COUNTS:
             walks = Walks(count, random)
-            same = walks.keys(np.concatenate(probes), bounds[:-1], ends, sizes) == self._item_keys(walks, items)
+            same = walks.keys(np.concatenate(probes), bounds[:-1], ends, sizes) == self._part_keys(walks, parts)
             if same.any(axis=1).mean() >= target_recall:
                 return walks
         raise ValueError(f"{count} walks do not reach a recall of {target_recall}; allow fewer edits")
 
     def _possible_windows(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The starts and sizes of all item-sized windows, but for those that provably match no item.
+        """The starts and sizes of all item-sized windows, but for those that provably match nothing.
 
         An edit spoils at most two of an item's word pairs. A stretch with too few pairs from any items of
         a size need not be embedded at that size, which spares nearly all of a clean text.
@@ -139,10 +154,10 @@ class EditIndex:
         known = self._pair_sizes[_pair_slots(words)]
         hits = np.flatnonzero(known != 0)
         known, starts, sizes = known[hits], [np.empty(0, np.int64)], [0]
-        for size in np.unique(self._sizes[self._items]).tolist():
+        for size in np.flatnonzero(np.bincount(self._sizes)).tolist():
             needed, reach = size - 1 - 2 * self._edits(size), size + self._edits(size) - 2
             if needed > 0:
-                pairs = hits[known & 1 << size % 64 != 0]
+                pairs = hits[known & 1 << size - 1 != 0]
                 opening, closing = pairs[: max(len(pairs) - needed + 1, 0)], pairs[needed - 1 :]
                 dense = closing - opening <= reach
                 low, high = merge_intervals(np.maximum(closing[dense] - reach, 0), opening[dense] + 1)
@@ -152,12 +167,6 @@ class EditIndex:
             sizes.append(size)
         return np.concatenate(starts), np.repeat(sizes, list(map(len, starts)))
 
-    def _verify(self, item: int, text: np.ndarray, starts: np.ndarray) -> int:
-        """The least distance of an item from any passage around the candidate windows."""
-        size, edits = self._sizes[item], self._edits(self._sizes[item])
-        low, high = merge_intervals(np.maximum(starts - size, 0), starts + 2 * size + edits)
-        return min(passage_distance(self._item(item), text[start:end]) for start, end in zip(low, high))
-
 
 def passage_distance(item: np.ndarray, text: np.ndarray) -> int:
     """The least edit distance between a sequence and any run of consecutive elements of another."""

@@ -101,3 +101,10 @@ def test_either_table_may_be_empty(planted, no_docs):
     docs, benchmark, cases = planted
     assert find_contamination(no_docs, benchmark).collect() == []
     assert [row.contaminated for row in find_contamination(docs, benchmark.limit(0)).collect()] == [False] * len(cases)
+
+
+def test_a_very_long_item_is_found_however_its_edits_lie_but_not_by_a_part_alone():
+    item, noise = np.random.default_rng(0).integers(1, 2**63, (2, 2000)).astype(np.uint64)
+    texts = [np.concatenate([noise[:400], item[400:]]), np.concatenate([noise, item[:1500]])]
+    index = EditIndex(item, np.array([0, 2000]), max_edit_share=0.2, target_recall=0.99)
+    assert list(index.search(np.concatenate(texts), np.array([0, 2000, 5500]))) == [(0, 0, 400)]
