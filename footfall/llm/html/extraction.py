@@ -55,9 +55,11 @@ def train_labeller(pages: DataFrame, sample_pages: int = 300, sample_page_bytes:
     At most ``sample_pages`` pages of at most ``sample_page_bytes`` each are collected for this. They are
     chosen by hash, so the same table gives the same labeller.
     """
-    eligible = pages.select("page_id", "html").where(F.octet_length("html") <= sample_page_bytes)
-    ranked = eligible.select(F.xxhash64("page_id", "html").alias("rank"), "html")
-    return fit_labeller([row.html for row in ranked.orderBy("rank").limit(sample_pages).collect()])
+    lots = max(pages.count(), 1)
+    # Drawing lots first keeps each task from sending a full sample of its own.
+    drawn = pages.where(F.pmod(F.xxhash64("page_id", "url"), F.lit(lots)) < 2 * sample_pages)
+    eligible = drawn.select("html").where(F.octet_length("html") <= sample_page_bytes).distinct()
+    return fit_labeller([row.html for row in eligible.orderBy(F.xxhash64("html")).limit(sample_pages).collect()])
 
 
 def fit_labeller(

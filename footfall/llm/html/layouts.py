@@ -11,7 +11,7 @@ from random import Random
 from footfall.llm.html.blocks import CUES, Block, parse_blocks
 
 # Opens each block of the article while a page is composed. It is a character for private use.
-_MARK = ""
+_MARK = "\ue000"
 
 _LANDMARKS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "content": "article"}
 
@@ -28,7 +28,7 @@ class _Layout:
         self.prose, self.random = prose, random
         self.landmark_rate = random.choice([0, 0, 0.7, 1])
         self.cue_rate = random.choice([0, 0.5, 0.9, 1])
-        self.paragraph_tag = random.choice(["p"] * 6 + ["div", "br"])
+        self.paragraph_form = random.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>", "<div><p>{}</p></div>", "{}<br>"])
 
     def page(self) -> str:
         article, comments = self.article(), self.some(0.4, self.comments)
@@ -48,7 +48,15 @@ class _Layout:
             middle = self.maybe_box("".join(map(self.maybe_box, columns)))
         top = self.some(0.2, self.notice) + self.some(0.7, self.header, self.menu) + self.some(0.3, self.advert)
         bottom = self.some(0.15, self.advert, self.form) + self.some(0.85, self.footer) + self.some(0.2, self.notice)
-        return self.maybe_box(top + middle + bottom)
+        return self.wrapper(top + middle + bottom)
+
+    def wrapper(self, inside: str) -> str:
+        """Whole pages come in forms, or in elements that are named after one of their parts."""
+        if self.chance(0.04):
+            return f"<form>{inside}</form>"
+        if self.chance(0.15 * self.cue_rate):
+            return f'<div class="has-{self.cue(self.random.choice(list(CUES)))}">{inside}</div>'
+        return self.maybe_box(inside)
 
     def article(self) -> str:
         title = self.some(0.85, lambda: f"<h1>{_MARK}{self.words(1, 12)}</h1>")
@@ -65,8 +73,7 @@ class _Layout:
         text = self.words(1, 4) if self.chance(0.15) else self.sentences(5, 90)
         if self.chance(0.2):
             text = f"{self.sentences(2, 30)} {self.link(1, 4)} {text}"
-        tag = self.paragraph_tag
-        return f"{_MARK}{text}<br>" if tag == "br" else f"<{tag}>{_MARK}{text}</{tag}>"
+        return self.paragraph_form.format(_MARK + text)
 
     def inset(self) -> str:
         """A part of the article other than a paragraph."""
