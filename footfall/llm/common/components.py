@@ -23,7 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     are. A hub's neighbours are reduced where they are read, and adaptive execution splits its joins.
     """
     expose_package(links.sparkSession)
-    renamings = []
+    # Which links a task picks may depend on the order of its rows, so they are fixed before they are dealt out.
+    links, renamings = settle(links, "links"), []
     while True:
         links = settle(links.hint("rebalance").mapInArrow(_thin_batches, LINKS), "links")
         if links.isEmpty():

@@ -14,7 +14,6 @@ from footfall.functions.measures import column_named
 from footfall.llm.common.tables import KEY, keyed, settle, unkeyed, with_totals_before
 from footfall.plans.joins import join_null_safe
 from footfall.plans.sizing import broadcast_if_small
-from footfall.sinks.folders import replacing
 
 _MAX_BITS = 10
 
@@ -36,12 +35,12 @@ def assign_shards(docs: DataFrame, dimensions: Sequence[str], shards: int, bits:
 
 
 def write_shards(docs: DataFrame, path: str, dimensions: Sequence[str], shards: int, bits: int = 8) -> None:
-    """Write the documents with their ``slot`` into folders ``shard=<n>``, each file a run of the curve."""
+    """Write the documents with their ``slot`` to new folders ``shard=<n>``, each file a run of the curve."""
     rows = keyed(docs)
     plan = _plan(rows, dimensions, shards, bits).select(*KEY, "shard", "slot")
     placed = unkeyed(rows.join(plan, KEY), {"shard": F.col("shard"), "slot": F.col("slot")})
     runs = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    replacing(runs, path).partitionBy("shard").parquet(path)
+    runs.write.partitionBy("shard").parquet(path)
 
 
 def with_curve_index(cells: DataFrame, axes: Sequence[str], bits: int) -> DataFrame:

@@ -128,7 +128,9 @@ class _Level:
     name_type: str
 
     def run(self, passages: DataFrame, task_bytes: int) -> DataFrame:
-        windows = map_texts(passages, self._windows, f"{_PLACES}, name binary", task_bytes)
+        # A task that is repeated after a loss must form the same batches, or it would route windows elsewhere.
+        in_order = passages.sortWithinPartitions(*KEY, "start")
+        windows = map_texts(in_order, self._windows, f"{_PLACES}, name binary", task_bytes)
         repeats = windows.groupBy("address").applyInArrow(lambda bucket: self._repeats(bucket), _PLACES)
         homes = passages.withColumn("home", F.pmod(F.expr("xxhash64(id ^ copy)"), F.lit(self.buckets)))
         together = homes.groupBy("home").cogroup(repeats.groupBy("address"))
