@@ -20,7 +20,6 @@ from footfall.llm.line_dedup import remove_repeated_lines
 from footfall.llm.quality import drop_low_quality
 from footfall.llm.queries import MAX_BIT_DISTANCE, SHINGLE_WORDS, packing_plan
 from footfall.llm.simhash import drop_near_duplicates
-from footfall.sinks.folders import write_table
 from footfall.sources.tables import read_table
 
 
@@ -78,9 +77,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="Parquet folder for the placed pieces")
+    parser.add_argument("output", help="new Parquet folder for the placed pieces")
     args = parser.parse_args()
-    write_table(run(SparkSession.builder.appName("corpus-pipeline").getOrCreate(), args.tables), args.output)
+    run(SparkSession.builder.appName("corpus-pipeline").getOrCreate(), args.tables).write.parquet(args.output)
 
 
 if __name__ == "__main__":
