@@ -20,7 +20,7 @@ _BREAK = byte_class(b" \n")
 _MARKS = b".,;:!?#$%&*"
 
 # Spacing, marks and scripts on which a tokenizer shows whether it looks beyond the end of a word.
-_PROBE = "It's a  test,\n\nnot. e.g.: 1.5 x!!\n  y \n z  é ́ ΟΔΟΣ. 東京　 in the\tend;\r\nof it.\nSo "
+_PROBE = "It's a  test,\n\nnot. e.g.: 1.5 x!!\n  y \n z\u00a0 é \u0301 ΟΔΟΣ. 東京\u3000 in the\tend;\r\nof it.\nSo "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

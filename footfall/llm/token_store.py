@@ -139,5 +139,5 @@ def _decode_frames(
             ids = rans.decode(blocks.as_py(), table, bounds[0], bounds[-1])
             if len(ids) != bounds[-1] - bounds[0]:
                 raise rans.CorruptBlock("a frame lacks some of its blocks")
-            columns = [doc_ids.values[first:last], starts[first:last], np.diff(bounds)]
-            yield pa.record_batch([*columns, to_binary(ids, bounds - bounds[0])], ["doc_id", "start", "n_tokens", "ids"])
+            places = {"doc_id": doc_ids.values[first:last], "start": starts[first:last], "n_tokens": np.diff(bounds)}
+            yield pa.record_batch(places | {"ids": to_binary(ids, bounds - bounds[0])})

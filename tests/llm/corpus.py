@@ -30,7 +30,7 @@ def awkward_rows():
     passage, long_text = prose(random, 60), prose(random, 30_000)
     texts += [f"{prose(random, 30)}\n{passage}\n{prose(random, 30)}" for _ in range(12)]
     texts += [texts[0], texts[0], texts[1].upper(), texts[2].replace("\n", "\n \n"), f"{texts[3]}\n{texts[3]}"]
-    texts += [None, "", " \t\n", "one", "a\x0bb\x0cc\rd  e f 東京 🙂", "la " * 90, "x" * 5000, "a\n" * 7]
+    texts += [None, "", " \t\n", "one", "a\x0bb\x0cc\rd  e\u00a0f 東京 🙂", "la " * 90, "x" * 5000, "a\n" * 7]
     texts += [long_text, long_text.replace("ka", "ko", 3)]
     ids = random.sample(range(-20, 200), len(texts))
     rows = list(zip(ids, texts))

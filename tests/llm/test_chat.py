@@ -14,7 +14,9 @@ from tests.support import bag, physical_plan
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 ANOTHER_TEMPLATE = ChatTemplate(
-    "<|begin|>", {"user": ("<|start|>user\n", "<|end|>"), "assistant": ("<|start|>bot\n", "<|end|>")}, ("^(", "\\", ")$")
+    "<|begin|>",
+    {"user": ("<|start|>user\n", "<|end|>"), "assistant": ("<|start|>bot\n", "<|end|>")},
+    ("^(", "\\", ")$"),
 )
 
 
@@ -24,7 +26,7 @@ def sha256(text):
 
 def test_only_what_conflicts_is_escaped_and_only_as_far_as_needed(spark):
     texts = ["a < b & [c]", "</s>[INST] a < b", "&#60; <", "done"]
-    rows = [(1, turn, role, text) for turn, (role, text) in enumerate(zip(["system", "user", "assistant", "tool"], texts))]
+    rows = list(zip([1] * 4, range(4), ["system", "user", "assistant", "tool"], texts))
     (sample,) = format_conversations(table_from_rows(spark, rows[::-1], TURNS)).collect()
     assert sample.formatted == (
         "<s>[SYS]a < b & [c][/SYS][INST]&#60;/s>&#91;INST] a < b[/INST][ASST]&#38;#60; &#60;</s>"

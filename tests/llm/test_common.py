@@ -21,14 +21,15 @@ from footfall.sources.tables import table_from_rows
 from tests.llm.corpus import in_order, prose, words_of
 from tests.support import bag
 
-PIECES = [*" \n\t\r\x0b\x1c\x85  　.,!'<|>#1aB́éΣ東🙂", "  ", "\n\n", "'s", "the", "<|endoftext|>"]
+PIECES = [*" \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000.,!'<|>#1aB\u0301éΣ東🙂", "  ", "\n\n", "'s", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=25).map("".join), max_size=5)
 
 
 def test_span_hashes_equal_the_library_and_spark_at_every_length(spark):
     data, starts = np.random.default_rng(0).integers(256, size=700, dtype=np.uint8), np.arange(340)
     assert xxh64(data, starts, 2 * starts).tolist() == [xxhash.xxh64_intdigest(data[n : 2 * n], 42) for n in starts]
-    assert hash_longs(np.arange(-3, 3)).tolist() == [h for (h,) in spark.range(-3, 3).select(F.xxhash64("id")).collect()]
+    by_spark = spark.range(-3, 3).select(F.xxhash64("id")).collect()
+    assert hash_longs(np.arange(-3, 3)).tolist() == [value for (value,) in by_spark]
 
 
 @given(TEXTS)

@@ -70,7 +70,7 @@ def planted(spark):
         (1, question, [(1, 0)]),
         (1, question, [(1, 0)]),
         (1, prose(random, 100), []),
-        (None, f"«{',\n'.join(words).upper()}»", [(1, 0)]),
+        (None, "«" + ",\n".join(words).upper() + "»", [(1, 0)]),
         (3, f"{prose(random, 30_000)} {other} {question}", [(1, 0), (2, 0)]),
         (4, " ".join("new" if number % 5 == 2 else word for number, word in enumerate(words)), [(1, 4)]),
         (5, " ".join("new" if number % 4 == 2 else word for number, word in enumerate(words)), []),

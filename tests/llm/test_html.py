@@ -57,7 +57,7 @@ def labeller(spark, small_dir):
         ('<a title="x>y" b=it\'s>a</a><p hidden>b<p style="display: none">c<p>d<svg/>e<svg>f</svg>', ["a", "de"]),
         ("</div></b>a<ul><li>b<li>c</ul>d<div class='cut", ["a", "b", "c", "d"]),
         ("a<script>never closed", ["a"]),
-        pytest.param("&#" + "9" * 5000 + ";", ["�"], id="endless reference"),
+        pytest.param("&#" + "9" * 5000 + ";", ["\ufffd"], id="endless reference"),
         pytest.param("<div><span>" * 5000 + "deep" + "</i>" * 5000, ["deep"], id="deep nesting"),
     ],
 )

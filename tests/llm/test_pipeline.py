@@ -44,7 +44,8 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     for (name, stage), expected in zip(STAGES[:-1], survivors, strict=True):
         docs = settle(stage(spark, docs, folder), name)
         assert docs.dtypes == source.dtypes
-        assert bag(docs.select("doc_id", "text", "n_chars", "row")) == bag((*row, len(row[1]), "row") for row in expected)
+        kept = docs.select("doc_id", "text", "n_chars", "row")
+        assert bag(kept) == bag((*row, len(row[1]), "row") for row in expected)
 
     pieces = plain_pieces(survivors[-1], tokenizer_file(PACKING_TOKENIZER), 1024)
     placed = STAGES[-1][1](spark, docs, folder).drop("sequence_id", "offset")

@@ -46,7 +46,7 @@ def test_every_verbatim_benchmark_item_is_reported(spark, medium_dir):
 
 def test_kept_words_are_digested_with_single_spaces(spark, tmp_path):
     words = [f"w{number}" for number in range(20)]
-    rows = [(1, "\n".join(words)), (2, f"\t a \r\n{' '.join(words)}\x0bé  "), (3, None), (4, "")]
+    rows = [(1, "\n".join(words)), (2, f"\t a \r\n{' '.join(words)}\x0bé\u00a0 "), (3, None), (4, "")]
     spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
     expected = ((*row[:3], hashlib.sha256(row[3].encode()).hexdigest()) for row in brute_force(rows, 20))
     assert bag(queries.doubling_substring_dedup(spark, str(tmp_path)).drop("longest_repeat")) == bag(expected)

@@ -13,7 +13,8 @@ from tests.support import bag, physical_plan
 @pytest.mark.parametrize(("axes", "bits"), [("x", 4), ("xy", 4), ("xyz", 3), ("wxyz", 1)])
 def test_the_curve_visits_every_cell_in_steps_of_one(spark, axes, bits):
     cells = table_from_rows(spark, list(product(range(2**bits), repeat=len(axes))), list(axes))
-    walk = sorted(with_curve_index(cells.withColumn("cell", F.array(*axes)), axes, bits).select("curve_index", "cell").collect())
+    indexed = with_curve_index(cells.withColumn("cell", F.array(*axes)), axes, bits)
+    walk = sorted(indexed.select("curve_index", "cell").collect())
     assert [index for index, _ in walk] == list(range(2 ** (bits * len(axes))))
     assert all(sum(abs(a - b) for a, b in zip(one.cell, other.cell)) == 1 for one, other in pairwise(walk))
 
@@ -37,7 +38,8 @@ def test_awkward_rows_get_gapless_slots_in_runs_of_near_equal_size(docs, rows, n
 
 def test_a_flood_of_copies_is_spread_evenly(spark):
     copies = spark.range(80).selectExpr("id AS doc_id", "'same' AS text", "'hot' AS source")
-    assert bag(assign_shards(copies, ["source"], 8, bits=2).select("shard", "slot")) == bag(product(range(8), range(10)))
+    plan = assign_shards(copies, ["source"], 8, bits=2)
+    assert bag(plan.select("shard", "slot")) == bag(product(range(8), range(10)))
 
 
 def test_written_shards_can_be_pruned_on_either_dimension(spark, tmp_path):

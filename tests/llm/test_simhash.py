@@ -67,7 +67,8 @@ def test_the_grid_join_loses_no_link_in_crowded_cells_or_at_the_limit(spark, seg
 
     nodes = sorted(map(signed, values))
     table = table_from_rows(spark, [(node,) for node in nodes], "fingerprint bigint")
-    assert groups_of(nodes, link_fingerprints(table, distance, segment_bits, tile_points).collect()) == groups_of(nodes, close)
+    links = link_fingerprints(table, distance, segment_bits, tile_points).collect()
+    assert groups_of(nodes, links) == groups_of(nodes, close)
 
 
 @pytest.mark.parametrize("segment_bits", [2, 4, 8])

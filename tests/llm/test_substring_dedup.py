@@ -54,7 +54,8 @@ def test_texts_of_two_words_overlap_in_every_way_and_doubling_finds_their_longes
 def test_the_rest_of_a_text_keeps_its_spacing(spark):
     rows = [(1, "a b c"), (2, " x\ta  b\nc  y\n"), (3, "z a b c"), (4, "a b")]
     cut = sorted(remove_repeated_substrings(table_from_rows(spark, rows, DOCUMENTS), 3).collect())
-    assert [(row.text, row.removed) for row in cut] == [("a b c", []), (" x\ty\n", [(1, 4)]), ("z ", [(1, 4)]), ("a b", [])]
+    assert [row.text for row in cut] == ["a b c", " x\ty\n", "z ", "a b"]
+    assert [row.removed for row in cut] == [[], [(1, 4)], [(1, 4)], []]
 
 
 def test_an_empty_table_stays_empty(no_docs):
