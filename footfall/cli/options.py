@@ -64,6 +64,7 @@ OPTIONS = {
     "erasures": _option("--erasures", required=True, help="Parquet table of all erasure requests so far"),
     "today": _option("--today", type=_day, required=True, help="date of the run, as day/month/year"),
     "keep_days": _option("--keep-days", type=_positive, required=True, help="age in days at which views expire"),
+    "keep_hours": _option("--keep-hours", type=float, default=24, help="time left to readers (%(default)s)"),
     "rows_per_file": _option("--rows-per-file", type=_positive, default=1_000_000, help="at most (%(default)s)"),
     "tables": _option("--tables", required=True, help="folder that holds the tables as NAME.parquet"),
     "query": _option("query", choices=list(ready_made_queries()), metavar="QUERY", help="%(choices)s"),

@@ -21,6 +21,7 @@ from footfall.operators.enrich import typed_views
 from footfall.operators.history import metrics_from_rollup
 from footfall.sinks.csv import write_metrics_csv
 from footfall.sources.tables import read_parquet
+from footfall.storage.housekeeping import superseded_folders
 
 
 def check_lines(spark: SparkSession, args: Namespace) -> None:
@@ -135,6 +136,11 @@ def erase_users(spark: SparkSession, args: Namespace) -> None:
     _print_lines(data.erase(read_parquet(spark, args.erasures, "erasure_requests"), args.through))
 
 
+def list_superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of any job's store that can be deleted. Run it regularly beside a stream."""
+    _print_lines(superseded_folders(spark, args.store, dt.timedelta(hours=args.keep_hours)))
+
+
 def _print_lines(lines: list[str]) -> None:
     for line in lines:
         print(line)
@@ -159,4 +165,5 @@ COMMANDS = {
     compact_feed: ("store", "rows_per_file"),
     expire_views: (*EVENTS, "today", "keep_days", "store"),
     erase_users: (*REQUEST, *EVENTS, *LOOKUP, "erasures", "through", "store"),
+    list_superseded: ("store", "keep_hours"),
 }

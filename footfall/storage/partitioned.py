@@ -122,7 +122,9 @@ class PartitionedTable:
             needed.update(manifest["folders"])
             if not retention or manifest["time"] <= since:
                 break
-        return [folder for folder in self._root.find(f"{self._column}=*/write=*") if folder not in needed]
+        unneeded = (folder for folder in self._root.find(f"{self._column}=*/write=*") if folder not in needed)
+        # A young folder may belong to a write that is about to be committed.
+        return [folder for folder in unneeded if not retention or (self._root / folder).modified() <= since]
 
     def _discard(self, folders: list[str]) -> None:
         for folder in folders:

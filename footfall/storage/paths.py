@@ -34,6 +34,10 @@ class SharedPath:
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 
+    def modified(self) -> float:
+        """When the file was last written, in seconds since 1970."""
+        return self._fs.getFileStatus(self._path).getModificationTime() / 1000
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names in this folder that match a glob pattern; none if it does not exist."""
         if not self.exists():

@@ -1,5 +1,7 @@
 """Parquet tables that change all at once or not at all."""
 
+import datetime as dt
+import time
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -35,20 +37,12 @@ class VersionedTable:
     readers need no lock. There must be only one writer at a time.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        keys: Sequence[str] = (),
-        folders: Sequence[str] = (),
-    ) -> None:
-        """``keys`` identify a row, and may be null. Snapshots are laid out by the ``folders`` columns."""
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str] = ()) -> None:
+        """``keys`` identify a row, and may be null."""
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._keys = list(keys)
-        self._folders = list(folders)
         self._markers = SharedPath(spark, f"{path}/_commits")
         self._seen: tuple[_Commit, ...] = ()
 
@@ -110,14 +104,17 @@ class VersionedTable:
             if estimated_bytes(self._read_changes(changes)) >= settled:
                 self.compact()
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that only earlier states need, for housekeeping to remove when it sees fit."""
-        live = set(self._live_commits())
-        return [self._folder(commit.version) for commit in self._commits() if commit not in live]
+    def superseded_folders(self, retention: dt.timedelta = dt.timedelta()) -> list[str]:
+        """The folders on disk that no state within the retention period needs, for housekeeping to remove."""
+        since = time.time() - retention.total_seconds()
+        old = (name for name in self._markers.names("*.snapshot.*") if (self._markers / name).modified() <= since)
+        oldest_needed = max((int(name.partition(".")[0]) for name in old), default=0)
+        on_disk = (int(name.partition("=")[2]) for name in SharedPath(self.spark, self.path).find("version=*"))
+        return [self._folder(version) for version in sorted(on_disk) if version < oldest_needed]
 
     def _write(self, rows: DataFrame, progress: int, is_snapshot: bool) -> None:
         version = max((commit.version for commit in self._commits()), default=0) + 1
-        write_table(rows, self._folder(version), self._folders if is_snapshot else ())
+        write_table(rows, self._folder(version))
         (self._markers / f"{version:08d}.{'snapshot' if is_snapshot else 'change'}.{progress}").touch()
 
     def _commits(self) -> list[_Commit]:

@@ -10,6 +10,8 @@ from footfall.cli import main
 from footfall.jobs.erasure import UserData
 from footfall.jobs.event_store import FeedStore
 from footfall.jobs.retention import RetainedLog
+from footfall.storage.partitioned import PartitionedTable
+from footfall.storage.versioned import VersionedTable
 from tests.support import TODAY, Stopped, bag, days_ago, table
 
 
@@ -81,8 +83,9 @@ def test_compaction_leaves_the_fewest_files_and_waits_out_the_retention(spark, t
     assert bag(store.read()) == rows
     assert store.compact(rows_per_file=3) == ["2019-10-03", "2019-10-04"]
 
+    # The files of the loads, of the stopped run and of the finished one are all still young.
     store.table.purge(dt.timedelta(days=1))
-    assert list(store.table.files_on_disk().values()) == [6 + 3, 1 + 2, 2]
+    assert list(store.table.files_on_disk().values()) == [6 + 3 + 3, 1 + 2 + 2, 2]
     store.table.purge()
     assert sorted(pq.read_metadata(file).num_rows for file in data_files(tmp_path, age=9)) == [1, 3, 3]
     assert data_files(tmp_path, age=7) == on_target
@@ -110,3 +113,18 @@ def test_the_erasure_and_compaction_commands_run(spark, awkward_dir, tmp_path, c
     assert capsys.readouterr().out == ""
     asked = spark.read.parquet(f"{awkward_dir}/erasure_requests.parquet")
     assert spark.read.parquet(f"{tmp_path}/a/log").join(asked, "user_id").isEmpty()
+
+
+def test_superseded_folders_of_both_kinds_of_table_are_listed_after_the_retention(spark, tmp_path, capsys):
+    rows = spark.range(2).selectExpr("id", "7L AS bucket")
+    versioned = VersionedTable(spark, str(tmp_path), rows.schema)
+    partitioned = PartitionedTable(spark, f"{tmp_path}/a/b", rows.schema, "bucket")
+    for progress in (1, 2):
+        versioned.replace(rows, progress)
+        partitioned.replace(["7"], rows, progress)
+
+    main(f"list-superseded --store {tmp_path}".split(), spark)
+    assert capsys.readouterr().out == ""
+    main(f"list-superseded --store {tmp_path} --keep-hours 0".split(), spark)
+    (replaced,) = partitioned.superseded_folders()
+    assert capsys.readouterr().out.splitlines() == [f"{tmp_path}/version=1", replaced]
