@@ -28,8 +28,12 @@ def read_event_fields(spark: SparkSession, path: str, *folders: str) -> DataFram
 
     If the files lie in folders named ``column=value``, ``folders`` declares each such column.
     """
-    lines = body_lines(_read_text(spark, path, *folders))
-    return _event_fields(lines, *lines.drop("line_text").columns)
+    lines = body_lines(_read_text(spark, path))
+    declared = {
+        name: (F.col(name) if name in lines.columns else F.lit(None)).cast(kind)
+        for name, kind in map(str.split, folders)
+    }
+    return _event_fields(lines.withColumns(declared), *declared)
 
 
 def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -73,9 +77,9 @@ def parse_event_lines(lines: DataFrame, *carried: str) -> DataFrame:
 
 
 def _event_fields(lines: DataFrame, *carried: str) -> DataFrame:
-    user, time, page = (unquote(F.get("fields", number)) for number in range(3))
-    fields = _once(user_id=parse_id(user), event_date=time, web_pageid=parse_id(page))
-    return with_leading_fields(lines, 3).select(*carried, fields)
+    values = {name: unquote(F.get("fields", number)) for number, name in enumerate(["user", "time", "page"])}
+    typed = _once(user_id=parse_id(F.col("user")), event_date=F.col("time"), web_pageid=parse_id(F.col("page")))
+    return with_leading_fields(lines, 3).withColumns(values).select(*carried, typed)
 
 
 def _once(**columns: Column) -> Column:
@@ -83,9 +87,9 @@ def _once(**columns: Column) -> Column:
     return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
 
 
-def _read_text(spark: SparkSession, path: str, *folders: str) -> DataFrame:
+def _read_text(spark: SparkSession, path: str) -> DataFrame:
     session = _one_split_per_task(spark, spark._jconf.filesMaxPartitionBytes())
-    files = session.read.schema(", ".join(["value string", *folders])).text(path)
+    files = session.read.text(path)
     # As Spark would by itself, use smaller splits where that is needed to give every core some.
     per_core = estimated_bytes(files) // spark.sparkContext.defaultParallelism + 1
     least, most = spark._jconf.filesOpenCostInBytes(), spark._jconf.filesMaxPartitionBytes()

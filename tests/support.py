@@ -57,7 +57,7 @@ def assert_matches_sql(df, data_dir, sql):
             (*(value for value, is_float in zip(row, inexact) if not is_float), position): row[position]
             for row in rows
             for position, is_float in enumerate(inexact)
-            if is_float
+            if is_float and row[position] is not None
         }
 
     actual = df.collect()

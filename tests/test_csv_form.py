@@ -82,7 +82,8 @@ def test_line_1_is_dropped_by_position_and_no_other_line_is_lost(spark, tmp_path
     inbox.mkdir()
     for number, header in enumerate(["", "  ", "\t", f"3,{TIME},3", "a,b,c"]):
         write_file(inbox / f"{number}.csv", header, f"{number},{TIME},{number}")
-    write_file(inbox / "odd.csv", "header", "\t", "", " ", f'8,"{TIME}",8' + "," * 200_000, '9,"a,b",9' + ",x" * 200_000)
+    wide = [f'8,"{TIME}",8' + "," * 200_000, '9,"a,b",9' + ",x" * 200_000]
+    write_file(inbox / "odd.csv", "header", "\t", "", " ", *wide)
     write_file(inbox / "empty.csv")
     events = [(number, day, number) for number in (0, 1, 2, 3, 4, 8)] + [(None, None, None), (9, None, 9)]
     listings = [(number, TIME) for number in (0, 1, 2, 3, 4, 8)] + [(None, None), (9, "a,b")]

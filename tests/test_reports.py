@@ -89,7 +89,9 @@ def test_a_user_is_active_from_the_next_day_until_the_window_is_full(run):
 def test_cohorts_go_by_calendar_month(run):
     views = dated(1, "2018-12-31 23:59", "2019-01-01", "2019-01-31") + dated(2, "2018-12-01", "2019-10-12")
     december = dt.date(2018, 12, 1)
-    assert run(audience.cohort_retention, views + aged(None, 1)) == bag([(december, 0, 2, 2, 1.0), (december, 1, 1, 2, 0.5)])
+    assert run(audience.cohort_retention, views + aged(None, 1)) == bag(
+        [(december, 0, 2, 2, 1.0), (december, 1, 1, 2, 0.5)]
+    )
 
 
 def test_a_percentile_is_the_least_gap_that_reaches_its_share(run):
@@ -116,9 +118,9 @@ def test_a_flow_goes_on_for_exactly_thirty_minutes(run):
 
 def test_equally_related_pages_are_ranked_by_id(run):
     views = [(user, None, page) for user, page in [*product([1, None], [1, 2, 3]), (2, 3), (2, 3), (3, 4)]]
-    assert run(audience.related_pages, views) == bag(
-        [(1, 1, 2, 1, 1.0), (1, 2, 3, 1, 0.5), (2, 1, 1, 1, 1.0), (2, 2, 3, 1, 0.5), (3, 1, 1, 1, 0.5), (3, 2, 2, 1, 0.5)]
-    )
+    first = [(1, 1, 2, 1, 1.0), (2, 1, 1, 1, 1.0), (3, 1, 1, 1, 0.5)]
+    second = [(1, 2, 3, 1, 0.5), (2, 2, 3, 1, 0.5), (3, 2, 2, 1, 0.5)]
+    assert run(audience.related_pages, views) == bag(first + second)
 
 
 def test_related_pages_do_not_depend_on_the_size_of_the_blocks(spark, awkward_dir):
@@ -147,7 +149,9 @@ def test_null_and_empty_types_have_shares_of_their_own(run):
 
 def test_the_type_mix_counts_each_type_of_a_user_once(run):
     views = aged(1, 1, 2) + aged(2, 1) + [(2, None, SPORT), (None, None, MOVIES)]
-    assert run(profiles.profile_type_mix, views) == bag([("news", 1, 1, 0.5), ("news", 2, 1, 0.5), ("sport", 2, 1, 1.0)])
+    assert run(profiles.profile_type_mix, views) == bag(
+        [("news", 1, 1, 0.5), ("news", 2, 1, 0.5), ("sport", 2, 1, 1.0)]
+    )
 
 
 def test_rows_are_repeats_only_at_the_same_minute(run):
@@ -172,9 +176,8 @@ def test_a_view_gets_the_first_reason_that_applies(run):
 def test_a_page_gets_the_first_problem_that_applies(run):
     lookup = [(1, "news"), (2, "a"), (2, None), (3, " "), (3, " "), (4, " "), (5, " News"), (6, "Sport")]
     views = [(1, None, 9), (1, None, 9), (None, None, 2), (1, None, 1)]
-    assert run(profiles.lookup_audit, views, lookup) == bag(
-        [(9, "unknown", 2, 1), (2, "conflicting", 1, 0), (3, "repeated", 0, 0), (4, "untyped", 0, 0), (5, "variant", 0, 0)]
-    )
+    unread = [(3, "repeated", 0, 0), (4, "untyped", 0, 0), (5, "variant", 0, 0)]
+    assert run(profiles.lookup_audit, views, lookup) == bag([(9, "unknown", 2, 1), (2, "conflicting", 1, 0), *unread])
 
 
 def test_of_tied_edits_the_later_entry_holds_from_its_very_minute(run):
