@@ -79,6 +79,7 @@ def path_of(tags: str = "", cues: str = "") -> int:
 
 
 _CONTAINER = path_of("article main", "content")
+BOILERPLATE = path_of("nav header footer aside form label dialog", " ".join(CUES.keys() - {"content"}))
 
 
 @dataclass(slots=True, eq=False)

@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.common.tasks import map_texts
-from footfall.llm.html.blocks import CUES, Block, parse_blocks, path_of
+from footfall.llm.html.blocks import BOILERPLATE, Block, parse_blocks, path_of
 from footfall.llm.html.features import block_vectors
 from footfall.llm.html.layouts import compose_page
 from footfall.llm.html.lstm import BiLSTM
 
-_ARTICLE = path_of("article")
-_BOILERPLATE = path_of("nav header footer aside form label dialog", " ".join(CUES.keys() - {"content"}))
+_ARTICLE, _RUNNING_TEXT = path_of("article"), path_of("p h1 h2")
 _NEVER_MAIN = path_of("nav footer aside dialog", "comments")
 _TITLE, _HEADER = path_of("h1"), path_of("header", "header")
 
@@ -63,7 +62,7 @@ def train_labeller(pages: DataFrame, sample_pages: int = 300, sample_page_bytes:
 
 
 def fit_labeller(
-    htmls: Sequence[str], composed_pages: int = 1200, updates: int = 300, width: int = 24, seed: int = 0
+    htmls: Sequence[str], composed_pages: int = 1600, updates: int = 400, width: int = 24, seed: int = 0
 ) -> BiLSTM:
     """Learn from those pages that mark their article, and from pages composed out of the articles' words."""
     parsed = [(blocks, [_is_declared_main(block) for block in blocks]) for blocks in map(parse_blocks, htmls)]
@@ -84,7 +83,6 @@ def fit_labeller(
 
 def _is_declared_main(block: Block) -> bool:
     """Whether the markup puts a block in an article, and in nothing that it marks as something else."""
-    excluded = _BOILERPLATE & ~_HEADER if block.path & _TITLE else _BOILERPLATE
-    return bool(block.path & _ARTICLE) and not (
-        block.inner_path & excluded or block.path & _NEVER_MAIN or block.link_share > 0.9
-    )
+    excluded = BOILERPLATE & ~_HEADER if block.path & _TITLE else BOILERPLATE
+    is_bare_link = block.link_share > 0.9 and not block.path & _RUNNING_TEXT
+    return bool(block.path & _ARTICLE) and not (block.inner_path & excluded or block.path & _NEVER_MAIN or is_bare_link)

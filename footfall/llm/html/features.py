@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from footfall.llm.common.arrays import bounds_of, owners
 from footfall.llm.common.words import Words, byte_class, is_in, split_words
-from footfall.llm.html.blocks import PATH_BITS, Block
+from footfall.llm.html.blocks import BOILERPLATE, PATH_BITS, Block
 
 _WORD_BUCKETS = 64
 _SENTENCE_END = byte_class(b'.!?"')
@@ -20,15 +20,15 @@ def block_vectors(pages: Sequence[Sequence[Block]]) -> tuple[np.ndarray, np.ndar
     words = split_words(pa.array([block.text for block in blocks], pa.string()))
     paths = np.array([(block.path, block.inner_path) for block in blocks], np.int64).reshape(-1, 2, 1)
     path_vectors = (paths >> np.arange(PATH_BITS) & 1).reshape(-1, 2 * PATH_BITS)
-    columns = [path_vectors, _word_vectors(words), *_measures(blocks, words, bounds)]
+    columns = [path_vectors, paths[:, :, 0] & BOILERPLATE != 0, _word_vectors(words), *_measures(blocks, words, bounds)]
     return np.column_stack(columns).astype(np.float32), bounds
 
 
 def _word_vectors(words: Words) -> np.ndarray:
-    """The share of a block's words that falls in each bucket."""
+    """The share of a block's words that falls in each bucket, damped where there are too few to tell."""
     cells = owners(words.bounds) * _WORD_BUCKETS + (words.hashes() & _WORD_BUCKETS - 1).view(np.int64)
     counts = np.bincount(cells, minlength=len(words.counts) * _WORD_BUCKETS).reshape(-1, _WORD_BUCKETS)
-    return counts / words.counts[:, None]
+    return counts / (words.counts[:, None] + 8)
 
 
 def _measures(blocks: Sequence[Block], words: Words, bounds: np.ndarray) -> list[np.ndarray]:

@@ -59,7 +59,7 @@ class _Layout:
         return self.maybe_box(inside)
 
     def article(self) -> str:
-        title = self.some(0.85, lambda: f"<h1>{_MARK}{self.words(1, 12)}</h1>")
+        title = self.some(0.85, lambda: f"<h1>{'<a>' * self.chance(0.1)}{_MARK}{self.words(1, 12)}</h1>")
         byline = self.some(0.3 * self.cue_rate, lambda: f'<div class="byline">{self.words(2, 6)}</div>')
         opening = f"<header>{title}{byline}</header>" if self.chance(0.2 * self.landmark_rate) else title + byline
         body = [self.paragraph()]
@@ -73,6 +73,8 @@ class _Layout:
         text = self.words(1, 4) if self.chance(0.15) else self.sentences(5, 90)
         if self.chance(0.2):
             text = f"{self.sentences(2, 30)} {self.link(1, 4)} {text}"
+        elif self.chance(0.02):
+            return f"<p><a>{_MARK}{text}</a></p>"
         return self.paragraph_form.format(_MARK + text)
 
     def inset(self) -> str:
