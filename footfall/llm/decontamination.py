@@ -55,8 +55,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
     The benchmark has an integer ``item_id`` and a ``text``. Null and empty texts match nothing, on either
     side. Matches are ordered by item, and an id that is listed twice is reported once, with the least
-    distance. Each row of ``docs`` gets a row, also if it is repeated or has no id; other columns are
-    ignored. With an empty benchmark all are clean.
+    distance. Each row of ``docs`` is searched whole, however long, and gets a row, also if it is repeated or
+    has no id; other columns are ignored. With an empty benchmark all are clean, and no documents give no rows.
     """
     texts = keyed_texts(docs)
     least = _matches(texts, benchmark, matching).groupBy(*KEY, "item_id").agg(F.min("distance").alias("distance"))

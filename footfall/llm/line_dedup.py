@@ -15,9 +15,11 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     document, or further up in the same one. Windows are judged on the input, and the positions that they
     cover are merged, so a repeated run of any length goes as a whole.
 
-    Returns every row with its columns, plus ``n_lines`` and ``n_removed_lines``. A null text stays null and
-    has no lines; a text with too few lines is unchanged; a later copy of a longer one, which a repeated row
-    is too, is left without words. Rows without an id come last. An empty table gives no rows.
+    Returns every row with its columns, plus ``n_lines`` and ``n_removed_lines``, which replace any of these
+    names. A null text stays null and has no lines; an empty text, or one with too few lines, is unchanged;
+    a later copy of a longer one, which a repeated row is too, is left without words. Texts of any length
+    are read whole. Rows without an id come last, and those that share one are ordered by text. An empty
+    table gives no rows.
 
     Windows travel as 128-bit hashes and are reduced to their first place in the task that reads them, so a
     window that a third of the corpus shares costs one row per task.

@@ -115,7 +115,8 @@ def score_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: flo
 
     A text fails the base check if it has under 50 words, as null and empty texts do, or if over half of its
     words are repeats. The others are kept if their quality reaches the threshold. Rows are judged by their
-    text alone, so ids may be null or repeated and other columns are ignored. An empty table gives no rows.
+    whole text alone, however long, so ids may be null, repeated rows get equal verdicts, and other columns
+    are ignored. An empty table gives no rows.
     """
     signals = settle(_with_signals(docs, "doc_id"), "quality-signals")
     return _judged(signals, fit_label_model(signals, rules), threshold)

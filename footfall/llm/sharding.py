@@ -28,7 +28,8 @@ def assign_shards(docs: DataFrame, dimensions: Sequence[str], shards: int, bits:
 
     Documents in one cell are ordered by checksum, which puts equal texts side by side, and then in document
     order. A cut may fall anywhere, so a hot source or a flood of copies spreads over several shards.
-    Every row gets a slot, also if it is repeated or has no id. An empty table gives no rows.
+    Every row gets a slot, also if it is repeated or has no id, and a long text is never split. Other columns
+    are ignored, whatever their names. An empty table gives no rows.
     """
     needed = dict.fromkeys(["doc_id", "text", *dimensions])
     return _plan(keyed(docs.select(*map(column_named, needed))), dimensions, shards, bits).drop(*KEY)

@@ -34,8 +34,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and a component is
     named by the least ``doc_id`` that links lead to; that is null only if none of its rows has an id. Null
-    and empty texts have the fingerprint zero and are linked like any other. Repeated rows each get a row,
-    other columns are ignored, and an empty table gives no rows.
+    and empty texts have the fingerprint zero and are linked like any other, and every shingle of a long
+    text counts. Repeated rows each get a row, other columns are ignored, and an empty table gives no rows.
     """
     members = _members(keyed_texts(docs), shingle_words, max_distance)
     return members.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))

@@ -41,8 +41,9 @@ def remove_repeated_substrings(docs: DataFrame, min_words: int = 20, task_bytes:
 
     Returns every row with its columns, plus ``n_words``, ``n_removed``, the ``removed`` spans ``(start, end)``
     in words, and ``longest_repeat``: the greatest of ``min_words``, twice that and so on, for which the
-    document has a window that occurs twice in the corpus, or else 0. A null text stays null, a shorter text
-    than a window is unchanged, a repeated row is a later copy, and rows without an id come last. An empty
+    document has a window that occurs twice in the corpus, or else 0. These replace any columns of the same
+    names. A null text stays null, an empty one or one shorter than a window is unchanged, and a repeated row
+    is a later copy. Rows without an id come last, and those that share one are ordered by text. An empty
     table gives no rows. Tasks work on about ``task_bytes`` of text at a time, or on one longer document.
     """
     if min_words < 1 or task_bytes < 1:

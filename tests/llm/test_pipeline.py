@@ -9,7 +9,7 @@ from footfall.llm.common.tables import settle
 from footfall.llm.common.tokens import tokenizer_file
 from footfall.llm.queries import PACKING_TOKENIZER
 from footfall.sources.tables import read_table, table_from_rows
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, in_order, prose, words_of
 from tests.llm.test_packing import plain_pieces
 from tests.support import bag
 
@@ -60,3 +60,16 @@ def test_line_dedup_passes_texts_that_never_had_words(spark, text):
 
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     assert run(spark, write_tables(spark, tmp_path, [])).collect() == []
+
+
+@pytest.mark.parametrize(("stage", "null_texts_left"), list(zip(dict(STAGES[:-1]), [0, 2, None, 2])))
+def test_each_filter_takes_awkward_rows_on_its_own(spark, docs, rows, tmp_path, stage, null_texts_left):
+    given = docs.withColumn("n_chars", F.lit(None).cast("bigint"))
+    result = dict(STAGES)[stage](spark, given, write_tables(spark, tmp_path, []))
+    assert result.dtypes == given.dtypes
+    texts = [row.text for row in result.collect()]
+    assert next(text for _, text in in_order(rows) if len(text or "") > 100_000) in texts
+    if null_texts_left is None:
+        assert sum(not words_of(text) for text in texts) == 1
+    else:
+        assert texts.count(None) == null_texts_left
