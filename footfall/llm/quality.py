@@ -48,10 +48,10 @@ class Rule(NamedTuple):
 
     name: str
     bad: str
-    good: str = "false"
+    good: str | None = None
 
     def vote(self) -> Column:
-        return F.expr(f"CASE WHEN {self.bad} THEN -1 WHEN {self.good} THEN 1 ELSE 0 END")
+        return F.expr(f"CASE WHEN {self.bad} THEN -1 WHEN {self.good or 'false'} THEN 1 ELSE 0 END")
 
 
 # The lack of one defect says little, so only rules that can see signs of prose ever vote for a text.
@@ -71,9 +71,10 @@ RULES = (
     Rule("too_short", "n_words < 50"),
 )
 
-# Before the data speak, each rule is taken to have voted like this on two bad and on two good documents:
-# against, not at all, and in favour.
-_ASSUMED_VOTES = np.array([[[0.8, 1.0, 0.2]], [[0.2, 1.0, 0.8]]])
+# Before the data speak, a rule is taken to have voted against, not at all, and in favour about so often on
+# thirty bad and on thirty good documents. This steadies the fit on a corpus that is small or all good.
+_ASSUMED_VOTES = [[12, 12, 6], [1, 10, 19]]
+_ASSUMED_VOTES_OF_ONE_SIDED_RULE = [[7, 23, 0.01], [0.2, 29.8, 0.01]]
 _MAX_STEPS = 100_000
 
 _MARK = byte_class(string.punctuation.encode())
@@ -140,11 +141,12 @@ def fit_label_model(signals: DataFrame, rules: Sequence[Rule] = RULES) -> LabelM
     votes = np.array([votes for votes, _ in patterns]).reshape(-1, len(rules))
     counts = np.array([count for _, count in patterns], np.float64)
     outcomes = (votes[:, :, None] == [-1, 0, 1]).astype(np.float64)
+    assumed = np.stack([_ASSUMED_VOTES if rule.good else _ASSUMED_VOTES_OF_ONE_SIDED_RULE for rule in rules], axis=1)
 
     # The search starts from a soft majority vote, which also settles which class is the good one.
     good = 1 / (1 + 4.0 ** -votes.sum(axis=1))
     for _ in range(_MAX_STEPS):
-        tallies = np.tensordot(counts * np.stack([1 - good, good]), outcomes, 1) + _ASSUMED_VOTES
+        tallies = np.tensordot(counts * np.stack([1 - good, good]), outcomes, 1) + assumed
         rates = tallies / tallies.sum(axis=2, keepdims=True)
         share = (counts @ good + 1) / (counts.sum() + 2)
         odds_against = (1 - share) / share * np.exp(np.tensordot(outcomes, np.log(rates[0] / rates[1])))
