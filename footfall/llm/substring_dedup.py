@@ -8,6 +8,7 @@ sends a few words on to the next level, whose hashes have 64 bits on top of thos
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -27,7 +28,11 @@ from footfall.llm.common.words import Words, split_words
 from footfall.plans.sizing import MEBIBYTE
 
 _PLACES = "address bigint, id binary, copy binary, start binary, state binary"
-_PASSAGES = "id bigint, copy bigint, start bigint, text string, later array<struct<start: bigint, end: bigint>>"
+_SPANS = "array<struct<start: bigint, end: bigint>>"
+_PASSAGES = f"id bigint, copy bigint, start bigint, n_words bigint, text string, later {_SPANS}"
+
+# The level whose windows are as long as the shortest repeat to remove.
+_DECIDING_LEVEL = 1
 
 # What is known of a window: nothing, that it has a twin, or that it has an earlier one.
 _UNKNOWN, _REPEATED, _LATER = range(3)
@@ -50,12 +55,8 @@ def remove_repeated_substrings(docs: DataFrame, min_words: int = 20, task_bytes:
         raise ValueError("min_words and task_bytes must be positive")
     rows = keyed(docs)
     corpus = rows.select(*KEY, F.lit(0).cast("bigint").alias("start"), F.col("row.text").alias("text"))
-    findings = (
-        passages.select(*KEY, F.lit(length).alias("length"), F.when(F.lit(length == min_words), passages.later))
-        for length, passages in repeated_passages(corpus, min_words, task_bytes)
-    )
     found = (
-        reduce(DataFrame.union, findings)
+        reduce(DataFrame.union, _findings(corpus, min_words, task_bytes))
         .toDF(*KEY, "length", "later")
         .groupBy(*KEY)
         .agg(F.max("length").alias("length"), F.sort_array(F.flatten(F.collect_list("later"))).alias("later"))
@@ -67,24 +68,41 @@ def remove_repeated_substrings(docs: DataFrame, min_words: int = 20, task_bytes:
     return unkeyed(marked.withColumn("cut", cut("row.text", "later")), results)
 
 
-def repeated_passages(passages: DataFrame, min_words: int, task_bytes: int) -> Iterator[tuple[int, DataFrame]]:
-    """For windows of ``min_words``, twice that and so on, the passages that the repeated ones cover.
+def _findings(passages: DataFrame, min_words: int, task_bytes: int) -> Iterator[DataFrame]:
+    """Level by level: document keys, a length at which they hold a repeat, and the spans to remove, if any.
 
     A passage has its document's key, the word at which it starts there, its ``text`` (null if too short for
     the next level) and, as ``later``, the spans that windows with an earlier twin cover.
     """
-    length, is_first_level = (min_words + 1) // 2, True
-    while True:
+    lengths = itertools.chain([(min_words + 1) // 2], (min_words << doublings for doublings in itertools.count()))
+    for number, (length, next_length) in enumerate(itertools.pairwise(lengths)):
         size = passages.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        if not size and length > min_words:
+        if not size and number > _DECIDING_LEVEL:
             return
-        next_length = min_words if is_first_level else 2 * length
-        level = _Level(length, next_length, size // task_bytes + 1, "<u4" if is_first_level else "<u8")
-        passages = settle(level.run(passages, task_bytes), f"repeats-of-{length}")
-        if not is_first_level:
-            yield length, passages
-        passages = passages.where(F.isnotnull("text")).drop("later")
-        length, is_first_level = next_length, False
+        level = _Level(length, next_length, size // task_bytes + 1, "<u4" if number < _DECIDING_LEVEL else "<u8")
+        repeats = settle(level.run(passages.select(*KEY, "start", "text"), task_bytes), f"repeats-of-{length}")
+        passages = repeats.where(F.isnotnull("text"))
+        if number == _DECIDING_LEVEL:
+            yield repeats.select(*KEY, F.lit(length), "later")
+            passages, twins = _distinct_passages(passages)
+            longest = F.expr(f"shiftleft({min_words}L, length(bin(n_words div {min_words})) - 1)")
+            yield twins.select(*KEY, longest, F.lit(None))
+        elif number > _DECIDING_LEVEL:
+            yield repeats.select(*KEY, F.lit(length), F.lit(None))
+
+
+def _distinct_passages(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One passage for each text, and the keys and sizes of those that have an identical twin.
+
+    Twins are known to repeat at every length that fits in them. So later levels need only one of them, for
+    the sake of other passages that overlap it.
+    """
+    first = F.min(F.struct(*KEY, "start")).alias("first")
+    distinct = settle(passages.groupBy("text").agg(first, F.count("*").alias("copies")), "distinct-passages")
+    digest = F.unhex(F.md5("text")).alias("digest")
+    copied = distinct.where("copies > 1").select(digest)
+    twins = passages.select(*KEY, "n_words", digest).join(copied, "digest", "left_semi")
+    return distinct.select("first.*", "text"), twins
 
 
 class _Windows(NamedTuple):
@@ -175,6 +193,7 @@ class _Level:
                 "id": ids[row],
                 "copy": copies[row],
                 "start": low - shifts[row],
+                "n_words": high - low,
                 "text": _excerpts(words, low, high, high - low >= self.next_length),
                 "later": pa.ListArray.from_arrays(span_bounds.astype(np.int32), spans),
             }

@@ -41,6 +41,7 @@ def test_awkward_rows_match_brute_force_over_many_buckets(spark, rows):
 def test_texts_of_two_words_overlap_in_every_way_and_doubling_finds_their_longest_repeats(spark, length):
     random = Random(length)
     texts = [random.choices("ab", k=random.randrange(14 if length == 1 else 40)) for _ in range(30)]
+    texts += texts[:5]
     rows = [(number, " ".join(words)) for number, words in enumerate(texts)]
     cut = remove_repeated_substrings(table_from_rows(spark, rows, DOCUMENTS), length, task_bytes=300).collect()
     assert summary(cut) == bag(brute_force(rows, length))
