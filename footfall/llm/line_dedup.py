@@ -40,7 +40,10 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
         "n_lines": F.size(lines).cast("bigint"),
         "n_removed_lines": (F.size(lines) - F.size("kept")).cast("bigint"),
     }
-    return unkeyed(marked, results)
+    # The optimizer would copy these expressions into a later filter, and there split the text anew for every
+    # line. It leaves the output of a generator alone.
+    once = F.inline(F.array(F.struct(*(value.alias(name) for name, value in results.items()))))
+    return unkeyed(marked.select("row", once), {name: F.col(name) for name in results})
 
 
 def _first_occurrences(rows: DataFrame, window: int) -> DataFrame:
