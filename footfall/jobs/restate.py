@@ -13,6 +13,7 @@ from footfall.operators.enrich import has_type, typed_views
 from footfall.operators.lookup_edits import apply_edits, listing_changes
 from footfall.operators.metrics import rf_aggregates, user_type_metrics
 from footfall.plans.joins import join_null_safe
+from footfall.plans.lineage import materialize
 from footfall.plans.sizing import broadcast_if_small
 from footfall.request import RECENCY, measure_name
 from footfall.sources.feed import readable_messages, received_on
@@ -109,8 +110,8 @@ class LookupEditRestatement(_PublishedMetrics):
     def restate(self, views: DataFrame, edits: DataFrame) -> None:
         """Bring the lookup, and then the metrics, up to date with the whole history of edits.
 
-        A recency cannot be undone when a page leaves its type, so the log is read once more. Only the
-        rows of users who viewed a changed page are compared and written.
+        A recency cannot be undone when a page leaves its type, so the log is read again: once to find who
+        viewed a changed page, and once to work out their rows. Only these are compared and written.
         """
         applied = self._progress()
         (latest,) = edits.agg(F.max("edit_id")).first()
@@ -120,15 +121,18 @@ class LookupEditRestatement(_PublishedMetrics):
             self.lookup.replace(apply_edits(self.lookup.read(), edits), latest)
 
         pages = listing_changes(self.lookup.read(as_of=applied), self.lookup.read(as_of=latest))
-        measures = rf_aggregates(self._reference_date, self._windows)
-        affected = (
-            views.where(dated_before(self._reference_date))
-            .join(broadcast_if_small(pages.where(has_type(self._page_types))), "web_pageid")
-            .withColumnRenamed("listings", "views")
+        self._correct(self._with_old_values(self.affected_metrics(views, pages)), latest)
+
+    def affected_metrics(self, views: DataFrame, pages: DataFrame) -> DataFrame:
+        """The new metrics of each user and type with a view of a page that ``listing_changes`` marks."""
+        wanted = broadcast_if_small(pages.where(has_type(self._page_types)))
+        typed = views.where(dated_before(self._reference_date)).join(wanted, "web_pageid")
+        affected = materialize(typed.where("is_changed").select(*_KEYS).distinct(), "affected-users")
+        metrics = (
+            typed.withColumnRenamed("listings", "views")
             .withColumn("event_date", F.when(F.col("views") > 0, F.col("event_date")))
             .groupBy(*_KEYS)
-            .agg(*measures, F.bool_or("is_changed").alias("is_changed"))
-            .where("is_changed")
-            .drop("is_changed")
+            .agg(*rf_aggregates(self._reference_date, self._windows))
         )
-        self._correct(self._with_old_values(affected), latest)
+        # The optimizer moves this join ahead of the sums only if it is a broadcast, so raw views never move.
+        return join_null_safe(metrics, broadcast_if_small(affected), _KEYS, "left_semi")

@@ -2,6 +2,7 @@
 
 import dataclasses
 import datetime as dt
+import re
 
 import pytest
 
@@ -11,7 +12,7 @@ from footfall.jobs.event_store import FeedStore, read_date_store, write_date_sto
 from footfall.jobs.refresh import DailyMetrics
 from footfall.jobs.restate import LateViewRestatement, LookupEditRestatement
 from footfall.jobs.rollup_store import RollupStore
-from footfall.operators.lookup_edits import apply_edits
+from footfall.operators.lookup_edits import apply_edits, listing_changes
 from footfall.plans.settings import session_settings
 from footfall.queries import stores
 from footfall.queries.sql_parts import DELIVERIES, MESSAGES
@@ -194,3 +195,22 @@ def test_lookup_edits_correct_the_published_metrics_once(
     assert published.corrections().where("new_dur IS NULL").count() > 0
     assert bag(published.lookup.read()) == bag(apply_edits(lookup, edits))
     assert bag(published.read()) == fresh_long_form(views, apply_edits(lookup, edits))
+
+
+def test_only_the_viewers_of_an_edited_page_are_summed_up_again(spark, tmp_path):
+    rows = [(1, days_ago(1), 1), (1, days_ago(9), 2), (2, days_ago(3), 2), (None, days_ago(4), 1)]
+    views = table(spark, "page_views", rows)
+    old, new = (table(spark, "page_lookup", [(1, first), (2, "news")]) for first in ("news", "sport"))
+    published = LookupEditRestatement(spark, str(tmp_path), TYPES, TODAY, [365])
+    expected = bag([(1, "news", 9, 1), (None, "news", None, 0)])
+
+    def last_steps(metrics):
+        return re.findall("LeftSemi|HashAggregate", physical_plan(metrics))[:3]
+
+    few = published.affected_metrics(views, listing_changes(old, new))
+    assert last_steps(few) == ["HashAggregate", "HashAggregate", "LeftSemi"]
+    assert bag(few) == expected
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        many = published.affected_metrics(views, listing_changes(old, new))
+        assert last_steps(many) == ["LeftSemi", "HashAggregate", "HashAggregate"]
+        assert bag(many) == expected
