@@ -1,6 +1,11 @@
 """Many small records in one row, so that a shuffle moves a few bytes for each instead of a row for each."""
 
+from __future__ import annotations
+
+import itertools
+import math
 from collections.abc import Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +13,35 @@ import pyarrow as pa
 from footfall.llm.common.arrays import bounds_of, from_binary, run_bounds, to_binary
 
 
+class Routes(NamedTuple):
+    """How records reach one of ``base ** hops`` addresses: each shuffle puts one more digit of it in place.
+
+    A sender makes at most ``base`` parcels, so these stay full however many addresses there are.
+    """
+
+    base: int
+    hops: int
+
+    @classmethod
+    def covering(cls, addresses: int, fan_out: int) -> Routes:
+        """The fewest hops that reach at least so many addresses with ``fan_out`` parcels from each sender."""
+        hops = next(hops for hops in itertools.count(1) if fan_out**hops >= addresses)
+        return cls(min(fan_out, math.ceil(addresses ** (1 / hops))), hops)
+
+    @property
+    def addresses(self) -> int:
+        return self.base**self.hops
+
+    @property
+    def onward_type(self) -> np.dtype:
+        return np.min_scalar_type(self.addresses // self.base - 1)
+
+    def step(self, here: int, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The next address of each record, and the digits that are its target from there on."""
+        onward, digit = np.divmod(targets, self.base)
+        return here // self.base + digit * (self.addresses // self.base), onward.astype(self.onward_type)
+
+
 def wrap(addresses: np.ndarray, integers: Mapping[str, np.ndarray], **raw: np.ndarray) -> dict:
     """The columns of one row per ``address``, which holds that address's records in their given order.
 

@@ -9,25 +9,25 @@ sends a few words on to the next level, whose hashes have 64 bits on top of thos
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from footfall.llm.common.arrays import bounds_of, from_binary, owners, ranges, run_bounds, to_binary
 from footfall.llm.common.hashing import chain, hash_longs, window_hashes
-from footfall.llm.common.parcels import unwrap, wrap
+from footfall.llm.common.parcels import Routes, unwrap, wrap
 from footfall.llm.common.tables import KEY, keyed, settle, unkeyed
 from footfall.llm.common.tasks import map_texts, text_function
 from footfall.llm.common.words import Words, split_words
 from footfall.plans.sizing import MEBIBYTE
 
-_PLACES = "address bigint, id binary, copy binary, start binary, state binary"
+_PLACES = "address bigint, id binary, copy binary, start binary, state binary, onward binary"
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _PASSAGES = f"id bigint, copy bigint, start bigint, n_words bigint, text string, later {_SPANS}"
 
@@ -38,7 +38,9 @@ _DECIDING_LEVEL = 1
 _UNKNOWN, _REPEATED, _LATER = range(3)
 
 
-def remove_repeated_substrings(docs: DataFrame, min_words: int = 20, task_bytes: int = 3 * MEBIBYTE) -> DataFrame:
+def remove_repeated_substrings(
+    docs: DataFrame, min_words: int = 20, task_bytes: int = 3 * MEBIBYTE, fan_out: int = 1 << 15
+) -> DataFrame:
     """Cut from each ``text`` the words of every window of ``min_words`` whose words also start earlier.
 
     Earlier means in an earlier document, or further left in the same one; windows are judged on the input.
@@ -49,14 +51,18 @@ def remove_repeated_substrings(docs: DataFrame, min_words: int = 20, task_bytes:
     document has a window that occurs twice in the corpus, or else 0. These replace any columns of the same
     names. A null text stays null, an empty one or one shorter than a window is unchanged, and a repeated row
     is a later copy. Rows without an id come last, and those that share one are ordered by text. An empty
-    table gives no rows. Tasks work on about ``task_bytes`` of text at a time, or on one longer document.
+    table gives no rows.
+
+    Tasks work on about ``task_bytes`` of text at a time, or on one longer document, and send its windows on
+    in at most ``fan_out`` rows. So windows take one shuffle to meet in up to 96 GiB of text by default, and
+    two in up to 3 PiB. Neither setting changes the result.
     """
-    if min_words < 1 or task_bytes < 1:
-        raise ValueError("min_words and task_bytes must be positive")
+    if min_words < 1 or task_bytes < 1 or fan_out < 2:
+        raise ValueError("min_words and task_bytes must be positive, and fan_out at least 2")
     rows = keyed(docs)
     corpus = rows.select(*KEY, F.lit(0).cast("bigint").alias("start"), F.col("row.text").alias("text"))
     found = (
-        reduce(DataFrame.union, _findings(corpus, min_words, task_bytes))
+        reduce(DataFrame.union, _findings(corpus, min_words, task_bytes, fan_out))
         .toDF(*KEY, "length", "later")
         .groupBy(*KEY)
         .agg(F.max("length").alias("length"), F.sort_array(F.flatten(F.collect_list("later"))).alias("later"))
@@ -68,7 +74,7 @@ def remove_repeated_substrings(docs: DataFrame, min_words: int = 20, task_bytes:
     return unkeyed(marked.withColumn("cut", cut("row.text", "later")), results)
 
 
-def _findings(passages: DataFrame, min_words: int, task_bytes: int) -> Iterator[DataFrame]:
+def _findings(passages: DataFrame, min_words: int, task_bytes: int, fan_out: int) -> Iterator[DataFrame]:
     """Level by level: document keys, a length at which they hold a repeat, and the spans to remove, if any.
 
     A passage has its document's key, the word at which it starts there, its ``text`` (null if too short for
@@ -79,7 +85,8 @@ def _findings(passages: DataFrame, min_words: int, task_bytes: int) -> Iterator[
         size = passages.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         if not size and number > _DECIDING_LEVEL:
             return
-        level = _Level(length, next_length, size // task_bytes + 1, "<u4" if number < _DECIDING_LEVEL else "<u8")
+        routes = Routes.covering(size // task_bytes + 1, fan_out)
+        level = _Level(length, next_length, routes, "<u4" if number < _DECIDING_LEVEL else "<u8")
         repeats = settle(level.run(passages.select(*KEY, "start", "text"), task_bytes), f"repeats-of-{length}")
         passages = repeats.where(F.isnotnull("text"))
         if number == _DECIDING_LEVEL:
@@ -118,12 +125,18 @@ class _Windows(NamedTuple):
         state = from_binary(parcels["state"], np.uint8)[0].copy()
         return cls(unwrap(parcels["id"]), unwrap(parcels["copy"]), unwrap(parcels["start"]), state)
 
-    def sent_to(self, addresses: np.ndarray, **more: np.ndarray) -> dict:
-        return wrap(addresses, {"id": self.id, "copy": self.copy, "start": self.start}, state=self.state, **more)
+    def sent_to(self, addresses: np.ndarray, onward: np.ndarray, **more: np.ndarray) -> dict:
+        places = {"id": self.id, "copy": self.copy, "start": self.start}
+        return wrap(addresses, places, state=self.state, onward=onward, **more)
 
-    def take(self, rows: np.ndarray) -> _Windows:
+    def take(self, rows: np.ndarray | slice) -> _Windows:
         return _Windows(*(column[rows] for column in self))
 
+    def lots(self, salt: int) -> np.ndarray:
+        """A hash of each window's place, which scatters windows whatever their words."""
+        places = (column.view(np.uint64) for column in (self.id, self.copy, self.start))
+        return reduce(chain, places, np.full(len(self.id), salt, np.uint64))
+
     def mark_twins(self, names: np.ndarray) -> None:
         """Of the windows that share a name, mark the first as repeated and the others as later."""
         rows = np.flatnonzero(self.state != _LATER)
@@ -143,36 +156,67 @@ class _Level:
 
     length: int
     next_length: int
-    buckets: int
+    routes: Routes
     name_type: str
 
     def run(self, passages: DataFrame, task_bytes: int) -> DataFrame:
         # A task that is repeated after a loss must form the same batches, or it would route windows elsewhere.
         in_order = passages.sortWithinPartitions(*KEY, "start")
         windows = map_texts(in_order, self._windows, f"{_PLACES}, name binary", task_bytes)
-        repeats = windows.groupBy("address").applyInArrow(lambda bucket: self._repeats(bucket), _PLACES)
-        homes = passages.withColumn("home", F.pmod(F.expr("xxhash64(id ^ copy)"), F.lit(self.buckets)))
-        together = homes.groupBy("home").cogroup(repeats.groupBy("address"))
+        buckets = self._delivered(windows, self._relay_windows)
+        repeats = buckets.applyInArrow(lambda bucket: self._repeats(bucket), _PLACES)
+        homes = passages.withColumn("home", F.pmod(F.expr("xxhash64(id ^ copy)"), F.lit(self.routes.addresses)))
+        together = homes.groupBy("home").cogroup(self._delivered(repeats, self._relay_repeats))
         return together.applyInArrow(lambda home, parcels: self._survivors(home, parcels), _PASSAGES)
 
+    def _delivered(self, parcels: DataFrame, relay: Callable[[pa.Table], dict]) -> GroupedData:
+        """Parcels grouped by their final address."""
+        for _ in range(self.routes.hops - 1):
+            parcels = parcels.groupBy("address").applyInArrow(lambda held: pa.table(relay(held)), parcels.schema)
+        return parcels.groupBy("address")
+
     def _windows(self, passages: pa.RecordBatch) -> dict:
-        """Twins within a batch are settled at once. Only the first of them goes to the bucket of its hash,
-        and the others to any, so a passage that a third of the corpus shares cannot flood a bucket.
-        """
         words = split_words(passages["text"])
         hashes, (row, first) = words.hashes(), words.windows(self.length)
         ids, copies, starts = (passages[name].to_numpy()[row] for name in (*KEY, "start"))
         windows = _Windows(ids, copies, starts + first - words.bounds[row], np.zeros(len(row), np.uint8))
         names = window_hashes(hashes, self.length)[first]
         windows.mark_twins(names)
-        route = chain(names, np.where(windows.state == _LATER, first.view(np.uint64), hashes[first]))
-        return windows.sent_to((route >> 32) * self.buckets >> 32, name=names.astype(self.name_type))
+        here = self._scaled(windows.take(slice(1)).lots(0)).sum()
+        return self._towards_buckets(windows, names, here, self._scaled(chain(names, hashes[first])))
+
+    def _relay_windows(self, parcels: pa.Table) -> dict:
+        windows, (here, onward) = _Windows.received(parcels), self._whereabouts(parcels)
+        names = from_binary(parcels["name"], self.name_type)[0]
+        windows.mark_twins(chain(names.astype(np.uint64), onward.view(np.uint64)))
+        return self._towards_buckets(windows, names, here, onward)
+
+    def _towards_buckets(self, windows: _Windows, names: np.ndarray, here: int, targets: np.ndarray) -> dict:
+        """Twins are settled wherever they meet. Only the first of them goes on to the bucket of its hash,
+        and the others to any, so a passage that a third of the corpus shares cannot flood a bucket.
+        """
+        later = np.flatnonzero(windows.state == _LATER)
+        targets[later] = self._scaled(windows.take(later).lots(here + 1))
+        return windows.sent_to(*self.routes.step(here, targets), name=names.astype(self.name_type))
 
     def _repeats(self, bucket: pa.Table) -> pa.Table:
         windows = _Windows.received(bucket)
         windows.mark_twins(from_binary(bucket["name"], self.name_type)[0])
         windows = windows.take(np.flatnonzero(windows.state != _UNKNOWN))
-        return pa.table(windows.sent_to(hash_longs(windows.id ^ windows.copy) % self.buckets))
+        homes = hash_longs(windows.id ^ windows.copy) % self.routes.addresses
+        return pa.table(windows.sent_to(*self.routes.step(bucket["address"][0].as_py(), homes)))
+
+    def _relay_repeats(self, parcels: pa.Table) -> dict:
+        return _Windows.received(parcels).sent_to(*self.routes.step(*self._whereabouts(parcels)))
+
+    def _whereabouts(self, parcels: pa.Table) -> tuple[int, np.ndarray]:
+        """The address that some parcels have reached, and what is left of the target of each window."""
+        onward = from_binary(parcels["onward"], self.routes.onward_type)[0]
+        return parcels["address"][0].as_py(), onward.astype(np.int64)
+
+    def _scaled(self, hashes: np.ndarray) -> np.ndarray:
+        """An address for each hash."""
+        return ((hashes >> 32) * self.routes.addresses >> 32).view(np.int64)
 
     def _survivors(self, passages: pa.Table, parcels: pa.Table) -> pa.Table:
         passages = passages.sort_by([(name, "ascending") for name in (*KEY, "start")])

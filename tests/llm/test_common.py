@@ -14,7 +14,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from footfall.llm.common import components, tokens
 from footfall.llm.common.hashing import hash_longs, xxh64
-from footfall.llm.common.parcels import unwrap, wrap
+from footfall.llm.common.parcels import Routes, unwrap, wrap
 from footfall.llm.common.tables import keyed, unkeyed, with_totals_before
 from footfall.llm.common.words import split_words
 from footfall.sources.tables import table_from_rows
@@ -100,3 +100,15 @@ def test_thinned_links_connect_the_same_nodes_when_memory_runs_short(monkeypatch
     assert len(batches) > 1
     (stars,) = components.spanning_links([np.hstack([np.stack(batch.columns) for batch in batches])])
     assert stars.to_pydict() == {"a": list(range(1, 42)), "b": [0] * 41}
+
+
+@given(st.integers(1, 2**26), st.integers(2, 2**15))
+@settings(deadline=None)
+def test_routes_lead_from_anywhere_to_the_target_within_the_fan_out(addresses, fan_out):
+    routes, random = Routes.covering(addresses, fan_out), np.random.default_rng(0)
+    assert routes.addresses >= addresses and routes.base <= fan_out
+    for here, target in random.integers(routes.addresses, size=(5, 2)):
+        onward = np.array([target])
+        for _ in range(routes.hops):
+            (here,), onward = routes.step(here, onward.astype(np.int64))
+        assert here == target

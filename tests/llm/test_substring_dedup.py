@@ -1,9 +1,12 @@
 from collections import Counter
 from random import Random
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
-from footfall.llm.substring_dedup import remove_repeated_substrings
+from footfall.llm.common.parcels import Routes
+from footfall.llm.substring_dedup import _Level, remove_repeated_substrings
 from footfall.sources.tables import table_from_rows
 from tests.llm.corpus import DOCUMENTS, documents, in_order, prose, words_of
 from tests.support import bag
@@ -52,6 +55,31 @@ def test_texts_of_two_words_overlap_in_every_way_and_doubling_finds_their_longes
     assert [row.longest_repeat for row in sorted(cut)] == longest
 
 
+def test_windows_that_take_several_hops_match_brute_force(spark, rows):
+    rows = [row for row in rows if len(row[1] or "") < 10_000]
+    assert Routes.covering(sum(len(text or "") for _, text in rows) // 2000, 4).hops == 3
+    cut = remove_repeated_substrings(documents(spark, rows), 50, task_bytes=2000, fan_out=4).collect()
+    assert summary(cut) == bag(brute_force(rows, 50))
+
+
+def test_a_window_in_every_batch_floods_no_address_on_its_way():
+    random, level = Random(0), _Level(20, 40, Routes(base=8, hops=3), "<u8")
+    shared = prose(random, 20)
+
+    def send(number):
+        texts = {"id": [2 * number, 2 * number + 1], "text": [shared, prose(random, 21)]}
+        return level._windows(pa.record_batch({**texts, "copy": [0, 0], "start": [0, 0]}))
+
+    sent = map(send, range(512))
+    for _ in range(3):
+        parcels = pa.concat_tables(map(pa.table, sent))
+        groups = [parcels.filter(pc.field("address") == address) for address in pc.unique(parcels["address"])]
+        loads = [pc.sum(pc.binary_length(group["state"])).as_py() for group in groups]
+        assert sum(loads) == 3 * 512
+        assert max(loads) < 32
+        sent = map(level._relay_windows, groups)
+
+
 def test_the_rest_of_a_text_keeps_its_spacing(spark):
     rows = [(1, "a b c"), (2, " x\ta  b\nc  y\n"), (3, "z a b c"), (4, "a b")]
     cut = sorted(remove_repeated_substrings(table_from_rows(spark, rows, DOCUMENTS), 3).collect())
