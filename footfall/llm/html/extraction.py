@@ -1,7 +1,8 @@
 """Training the block labeller, and running it over a crawl."""
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import chain, islice
 from random import Random
 
 import numpy as np
@@ -10,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.llm.common.arrays import bounds_of
 from footfall.llm.common.tasks import map_texts
 from footfall.llm.html.blocks import BOILERPLATE, Block, parse_blocks, path_of
 from footfall.llm.html.features import block_vectors
@@ -21,6 +23,7 @@ _NEVER_MAIN = path_of("nav footer aside dialog", "comments")
 _TITLE, _HEADER = path_of("h1"), path_of("header", "header")
 
 _LEAST_PROSE = 2000
+_PAGES_AT_ONCE = 200
 
 
 def extract_main_text(pages: DataFrame, labeller: BiLSTM) -> DataFrame:
@@ -62,7 +65,7 @@ def train_labeller(pages: DataFrame, sample_pages: int = 300, sample_page_bytes:
 
 
 def fit_labeller(
-    htmls: Sequence[str], composed_pages: int = 1600, updates: int = 400, width: int = 24, seed: int = 0
+    htmls: Sequence[str], composed_pages: int = 6000, updates: int = 1500, width: int = 24, seed: int = 0
 ) -> BiLSTM:
     """Learn from those pages that mark their article, and from pages composed out of the articles' words."""
     parsed = [(blocks, [_is_declared_main(block) for block in blocks]) for blocks in map(parse_blocks, htmls)]
@@ -72,15 +75,24 @@ def fit_labeller(
     random = Random(seed)
     while len(prose) < _LEAST_PROSE:
         prose.append("".join(random.choices(string.ascii_lowercase, k=random.randint(2, 9))))
-    examples += [compose_page(prose, random) for _ in range(composed_pages)]
+    composed = (compose_page(prose, random) for _ in range(composed_pages))
 
-    vectors, bounds = block_vectors([blocks for blocks, _ in examples])
+    vectors, bounds, labels = _training_set(chain(examples, composed))
     generator = np.random.default_rng(seed)
     labeller = BiLSTM(vectors.shape[1], width, generator)
-    labeller.fit(vectors, bounds, np.concatenate([labels for _, labels in examples]), updates, generator)
+    labeller.fit(vectors, bounds, labels, updates, generator)
     return labeller
 
 
+def _training_set(examples: Iterable[tuple[list[Block], list[bool]]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The vectors, page bounds and labels of all blocks, made from a few pages at a time."""
+    examples, vectors, labels = iter(examples), [], []
+    while portion := list(islice(examples, _PAGES_AT_ONCE)):
+        vectors.append(block_vectors([blocks for blocks, _ in portion])[0])
+        labels += [page_labels for _, page_labels in portion]
+    return np.concatenate(vectors), bounds_of(list(map(len, labels))), np.concatenate(labels)
+
+
 def _is_declared_main(block: Block) -> bool:
     """Whether the markup puts a block in an article, and in nothing that it marks as something else."""
     excluded = BOILERPLATE & ~_HEADER if block.path & _TITLE else BOILERPLATE

@@ -103,6 +103,15 @@ def test_held_out_layouts_in_another_language_are_labelled_well(labeller):
     assert ((labeller.predict(*block_vectors(pages)) >= 0.5) == np.concatenate(labels)).mean() > 0.98
 
 
+def test_nearly_all_held_out_layouts_are_right_in_every_block(labeller):
+    random = Random(7)
+    words = prose(random, 3000).split()
+    pages, labels = zip(*(compose_page(words, random) for _ in range(1000)))
+    vectors, bounds = block_vectors(pages)
+    is_right = (labeller.predict(vectors, bounds) >= 0.5) == np.concatenate(labels)
+    assert np.logical_and.reduceat(is_right, bounds[:-1]).mean() > 0.96
+
+
 def test_held_out_pages_of_the_crawl_give_exactly_their_articles(spark, medium_dir, labeller):
     def article(page):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
