@@ -7,7 +7,7 @@ becomes a small Hamming distance. Sampling a few steps of each of many walks giv
 locality-sensitive hash. Words are 64-bit hashes here.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -93,12 +93,19 @@ class EditIndex:
         size_bits = np.uint64(1) << (self._sizes - 1).astype(np.uint64)
         np.bitwise_or.at(self._pair_sizes, _pair_slots(words), size_bits[owners(self._part_bounds)[:-1]])
 
-    def search(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """``(text, item, least edit distance)`` for the items found in texts, given as runs of word hashes."""
+    def search(
+        self, words: np.ndarray, bounds: np.ndarray, is_known: Callable[[int, int], bool] | None = None
+    ) -> Iterator[tuple[int, int, int]]:
+        """``(text, item, least edit distance)`` for the items found in texts, given as runs of word hashes.
+
+        A proposed ``(text, item)`` that ``is_known`` by the time its turn comes is passed over.
+        """
         items, starts = self._candidates(words, bounds)
         texts = np.searchsorted(bounds, starts, side="right") - 1
         for first, last in pairwise(run_bounds(items, texts)):
             text, item = texts[first], items[first]
+            if is_known and is_known(text, item):
+                continue
             wanted = self._words[self._bounds[item] : self._bounds[item + 1]]
             edits = self._edits(len(wanted))
             around = merge_intervals(starts[first:last] - len(wanted) - edits, starts[first:last] + 2 * len(wanted))
@@ -128,7 +135,7 @@ class EditIndex:
         return walks.keys(self._words, self._part_bounds[parts], self._part_bounds[parts + 1], self._sizes[parts])
 
     def _enough_walks(self, target_recall: float, random: np.random.Generator) -> Walks:
-        if not len(self._sizes):
+        if not len(self._sizes) or not self._max_edit_share:
             return Walks(1, random)
         parts = random.integers(len(self._sizes), size=_PROBES)
         sizes = self._sizes[parts]

@@ -2,6 +2,9 @@
 
 Every item-sized window of every text is a possible match. ``cgk.EditIndex`` proposes items for windows by
 locality-sensitive hashing of their CGK embeddings, and confirms each by its exact edit distance.
+
+Deduplication can cut the middle out of an item that several documents quote, and leave its beginning or its
+end. So excerpts of the items are searched for too, in the same way.
 """
 
 import string
@@ -16,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.cgk import EditIndex
+from footfall.llm.common.arrays import bounds_of, owners, ranges
 from footfall.llm.common.tables import KEY, keyed, keyed_texts, settle, texts_of, with_totals_before, without
 from footfall.llm.common.tasks import map_texts
 from footfall.llm.common.words import WHITE_SPACE, byte_class, split_words
@@ -27,6 +31,7 @@ _MATCHES = "id bigint, copy bigint, item_id bigint, distance bigint"
 
 # An item's keys weigh the same however short it is.
 _BYTES_PER_ITEM = 200
+_EXCERPT_STEP = 4
 
 
 @dataclass(frozen=True)
@@ -37,6 +42,9 @@ class Matching:
     ``max_edit_share`` of the item's number of words. Case and punctuation are ignored. Exact copies are
     always found, and those with the most edits with a chance of about ``target_recall`` or better.
 
+    An unchanged excerpt of ``excerpt_words`` words counts too, unless that is ``None``. Excerpts are taken at
+    both ends of an item and at every fourth word, so a quotation that is three words longer always holds one.
+
     Only ``block_bytes`` of the benchmark, plus at most one item, are indexed and broadcast at once. A larger
     benchmark takes one pass over the corpus per block.
     """
@@ -44,10 +52,41 @@ class Matching:
     max_edit_share: float = 0.2
     target_recall: float = 0.99
     block_bytes: int = 16 * MEBIBYTE
+    excerpt_words: int | None = 13
 
     def __post_init__(self) -> None:
         if not (0 <= self.max_edit_share < 0.5 and 0 < self.target_recall <= 1 and self.block_bytes > 0):
             raise ValueError("max_edit_share is below 0.5, target_recall at most 1 and block_bytes positive")
+        if self.excerpt_words is not None and self.excerpt_words < 1:
+            raise ValueError("excerpt_words must be positive")
+
+
+class BenchmarkIndex:
+    """Some benchmark items and their excerpts, ready to be searched for."""
+
+    def __init__(self, items: pa.Array | pa.ChunkedArray, matching: Matching) -> None:
+        words, bounds = plain_words(items)
+        self._items = EditIndex(words, bounds, matching.max_edit_share, matching.target_recall)
+
+        length = matching.excerpt_words or len(words)
+        spare = np.diff(bounds) - length
+        counts = np.where(spare > 0, -(-spare // _EXCERPT_STEP) + 1, 0)
+        self._item_of_excerpt = item = owners(bounds_of(counts))
+        starts = bounds[item] + np.minimum(ranges(np.zeros_like(counts), counts) * _EXCERPT_STEP, spare[item])
+        lengths = np.full(len(starts), length)
+        self._excerpts = EditIndex(words[ranges(starts, lengths)], bounds_of(lengths), 0, matching.target_recall)
+
+    def search(self, texts: pa.Array) -> dict[tuple[int, int], int | None]:
+        """The least edit distance of each ``(text, item)`` found, or ``None`` if only an excerpt was."""
+        words, bounds = plain_words(texts)
+        found = {(text, item): distance for text, item, distance in self._items.search(words, bounds)}
+
+        def is_known(text: int, excerpt: int) -> bool:
+            return (text, self._item_of_excerpt[excerpt]) in found
+
+        for text, excerpt, _ in self._excerpts.search(words, bounds, is_known):
+            found[text, self._item_of_excerpt[excerpt]] = None
+        return found
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -55,8 +94,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
     The benchmark has an integer ``item_id`` and a ``text``. Null and empty texts match nothing, on either
     side. Matches are ordered by item, and an id that is listed twice is reported once, with the least
-    distance. Each row of ``docs`` is searched whole, however long, and gets a row, also if it is repeated or
-    has no id; other columns are ignored. With an empty benchmark all are clean, and no documents give no rows.
+    distance. The distance is null where a document holds no more than an excerpt of the item.
+
+    Each row of ``docs`` is searched whole, however long, and gets a row, also if it is repeated or has no id;
+    other columns are ignored. With an empty benchmark all are clean, and no documents give no rows.
     """
     texts = keyed_texts(docs)
     least = _matches(texts, benchmark, matching).groupBy(*KEY, "item_id").agg(F.min("distance").alias("distance"))
@@ -92,14 +133,15 @@ def _blocks(benchmark: DataFrame, matching: Matching) -> Iterator[pa.Table]:
 
 
 def _search(texts: DataFrame, items: pa.Table, matching: Matching) -> DataFrame:
-    index = EditIndex(*plain_words(items["text"]), matching.max_edit_share, matching.target_recall)
+    index = BenchmarkIndex(items["text"], matching)
     shared = texts.sparkSession.sparkContext.broadcast((index, items["item_id"].combine_chunks()))
 
     def search(batch: pa.RecordBatch) -> dict:
         index, item_ids = shared.value
-        found = np.array(list(index.search(*plain_words(batch["text"]))), np.int64).reshape(-1, 3)
-        rows, item, distance = found.T.copy()
-        return {name: batch[name].take(rows) for name in KEY} | {"item_id": item_ids.take(item), "distance": distance}
+        found = index.search(batch["text"])
+        rows, item = np.array(list(found), np.int64).reshape(-1, 2).T.copy()
+        matches = {"item_id": item_ids.take(item), "distance": pa.array(list(found.values()), pa.int64())}
+        return {name: batch[name].take(rows) for name in KEY} | matches
 
     try:
         return settle(map_texts(texts, search, _MATCHES), "benchmark-matches")

@@ -119,7 +119,10 @@ def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items, how many, and how few word edits the closest needs."""
+    """Whether each document holds benchmark items, how many, and how few word edits the closest needs.
+
+    ``least_edits`` is null for a document that holds no item, or only excerpts.
+    """
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     n_items = F.size("matches").cast("bigint").alias("n_items")
     return found.select("doc_id", "contaminated", n_items, F.array_min("matches.distance").alias("least_edits"))

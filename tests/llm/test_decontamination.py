@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from footfall.llm.cgk import EditIndex, Walks, passage_distance, random_edits
-from footfall.llm.decontamination import Matching, drop_contaminated, find_contamination, plain_words
+from footfall.llm.decontamination import BenchmarkIndex, Matching, drop_contaminated, find_contamination, plain_words
 from footfall.sources.tables import table_from_rows
 from tests.llm.corpus import CLASHING, documents, prose
 from tests.support import bag
@@ -79,6 +79,7 @@ def planted(spark):
         (8, "pi", [(None, 0)]),
         (9, None, []),
         (10, "", []),
+        (11, " ".join(words[-13:]), [(1, None)]),
     ]
     return documents(spark, [case[:2] for case in cases]), table_from_rows(spark, items, ITEMS), cases
 
@@ -97,6 +98,20 @@ def test_only_contaminated_rows_are_dropped(planted):
     assert bag(drop_contaminated(docs, benchmark)) == bag(clean)
 
 
+def test_a_quotation_is_found_from_sixteen_words_on_or_from_thirteen_at_an_end():
+    random, words = Random(0), [f"w{number}" for number in range(43)]
+    spans = [(start, start + length) for length in (12, 13, 16) for start in range(len(words) - length + 1)]
+    texts = pa.array([f"{prose(random, 9)} {' '.join(words[start:end])} {prose(random, 9)}" for start, end in spans])
+    items = pa.array([prose(random, 5), None, " ".join(words)])
+
+    found = BenchmarkIndex(items, Matching()).search(texts)
+    assert {(item, distance) for (_, item), distance in found.items()} == {(2, None)}
+    quoted = {spans[text] for text, _ in found}
+    assert quoted >= {(0, 13), (30, 43), *((start, end) for start, end in spans if end - start == 16)}
+    assert min(end - start for start, end in quoted) == 13
+    assert BenchmarkIndex(items, Matching(excerpt_words=None)).search(texts) == {}
+
+
 def test_either_table_may_be_empty(planted, no_docs):
     docs, benchmark, cases = planted
     assert find_contamination(no_docs, benchmark).collect() == []

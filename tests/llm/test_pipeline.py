@@ -16,10 +16,10 @@ from tests.support import bag
 ITEM = prose(Random(7), 30)
 
 
-def write_tables(spark, folder, rows):
+def write_tables(spark, folder, rows, item=ITEM):
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("bigint"))
     docs.write.parquet(f"{folder}/documents.parquet")
-    table_from_rows(spark, [(1, ITEM)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    table_from_rows(spark, [(1, item)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
@@ -52,6 +52,17 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert bag(placed) == bag((*piece[:-1], zlib.crc32(piece[-1])) for piece in pieces)
 
 
+def test_what_line_dedup_leaves_of_a_benchmark_item_does_not_get_through(spark, tmp_path):
+    random, stages = Random(0), dict(STAGES)
+    item = prose(random, 70, per_line=14)
+    leaks = [(number, f"{prose(random, 60)} {item} {prose(random, 60)}") for number in (1, 2)]
+    folder = write_tables(spark, tmp_path, [*leaks, (3, prose(random, 200))], item)
+
+    cut = settle(stages["line_dedup"](spark, read_table(spark, folder, "documents"), folder), "cut")
+    assert [row.doc_id for row in cut.collect() if item in row.text] == [1]
+    assert [row.doc_id for row in stages["benchmark_decontamination"](spark, cut, folder).collect()] == [3]
+
+
 @pytest.mark.parametrize("text", [None, "", "\n \n"])
 def test_line_dedup_passes_texts_that_never_had_words(spark, text):
     docs = table_from_rows(spark, [(1, text, None)], "doc_id bigint, text string, n_chars bigint")
