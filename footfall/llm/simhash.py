@@ -73,8 +73,8 @@ def link_fingerprints(
     Wider segments give fewer dimensions but say less: all counts together tell fingerprints apart as well
     as 45 bits would for segments of 2 bits, 30 for 4 and 19 for 8.
 
-    A cell of over ``tile_points`` points, as a flood of near copies makes, is dealt into slices, and each
-    pair of slices is searched on its own. Tasks emit spanning links only, never all pairs.
+    A cell of over ``tile_points`` points, as a flood of near copies makes, is dealt into slices of about that
+    size, and no task searches more than two at a time. Tasks emit spanning links only, never all pairs.
     """
     if segment_bits not in (2, 4, 8) or not 0 <= max_distance < 64 // segment_bits:
         raise ValueError("segments have 2, 4 or 8 bits, and there must be more of them than max_distance")
@@ -88,27 +88,15 @@ def link_fingerprints(
     sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_points).alias("slices"))
     crowded = settle(sizes.where("slices > 1"), "crowded-cells")
 
-    slices = F.coalesce("slices", F.lit(1))
-    sliced = placed.join(broadcast_if_small(crowded), "cell", "left").select(
-        "fingerprint",
-        "cell",
-        F.pmod(F.xxhash64("fingerprint"), slices).alias("own"),
-        F.explode(F.sequence(F.lit(0), slices - 1)).alias("other"),
-    )
-    tile = F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other"))
-    tiles = (
-        sliced.select(tile.alias("tile"), "fingerprint")
-        .repartition("tile")
-        .groupBy("tile")
-        .agg(F.collect_list("fingerprint").alias("members"))
-        .where(F.size("members") > 1)
-    )
+    search = partial(_search_tiles, max_distance=max_distance, segment_bits=segment_bits)
+    roomy = placed.join(broadcast_if_small(crowded), "cell", "left_anti")
+    links = search(roomy.withColumnRenamed("cell", "tile"))
+    if crowded.isEmpty():
+        return links
 
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sweep = partial(_close_pairs, max_distance=max_distance, segment_bits=segment_bits)
-        return spanning_links(pairs for batch in batches for pairs in sweep(batch["members"]))
-
-    return tiles.select("members").mapInArrow(search, LINKS)
+    crowds = settle(placed.join(broadcast_if_small(crowded), "cell"), "crowds")
+    in_slices = settle(search(crowds.withColumn("tile", F.xxhash64("cell", _slice_among("slices")))), "slice-links")
+    return links.union(in_slices).union(search(_undecided_tiles(_with_components(crowds, in_slices), tile_points)))
 
 
 def embed(values: np.ndarray, segment_bits: int) -> np.ndarray:
@@ -153,6 +141,46 @@ def _grids(points: int, max_distance: int, segment_bits: int) -> list[int]:
     return np.array([sum(chosen) for chosen in combinations(groups, spare)], np.uint64).view(np.int64).tolist()
 
 
+def _slice_among(slices: str) -> Column:
+    return F.pmod(F.xxhash64("cell", "fingerprint"), F.col(slices))
+
+
+def _undecided_tiles(crowds: DataFrame, tile_points: int) -> DataFrame:
+    """Points of crowded cells in tiles, so that any two whose link could still join components share one.
+
+    Links within slices already connect nearly all of a flood. A cell's largest component, its core, gains
+    nothing from further links among its own points, so only the strays are paired with every slice.
+    """
+    components = crowds.groupBy("cell", "component").count()
+    cells = components.groupBy("cell").agg(
+        F.max(F.struct("count", "component"))["component"].alias("core"),
+        F.ceil(F.max("count") / tile_points).alias("core_slices"),
+        F.ceil((F.sum("count") - F.max("count")) / tile_points).alias("stray_slices"),
+    )
+    undecided = broadcast_if_small(settle(cells.where("stray_slices > 0"), "undecided-cells"))
+
+    # The slices of the strays are numbered first.
+    in_core, strays = F.col("component") == F.col("core"), F.col("stray_slices")
+    own = F.when(in_core, strays + _slice_among("core_slices")).otherwise(_slice_among("stray_slices"))
+    partners = F.when(in_core, strays).otherwise(strays + F.col("core_slices"))
+    paired = crowds.join(undecided, "cell").select(
+        "cell", "fingerprint", own.alias("own"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("other")
+    )
+    return paired.withColumn("tile", F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other")))
+
+
+def _search_tiles(points: DataFrame, max_distance: int, segment_bits: int) -> DataFrame:
+    """Spanning links between the close fingerprints of each ``tile``."""
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sweep = partial(_close_pairs, max_distance=max_distance, segment_bits=segment_bits)
+        return spanning_links(pairs for batch in batches for pairs in sweep(batch["members"]))
+
+    tiles = points.select("tile", "fingerprint").repartition("tile").groupBy("tile")
+    members = tiles.agg(F.collect_list("fingerprint").alias("members")).select("members")
+    return members.where(F.size("members") > 1).mapInArrow(search, LINKS)
+
+
 def _close_pairs(tiles: pa.ListArray, max_distance: int, segment_bits: int) -> Iterator[np.ndarray]:
     """Sweep each tile in order of the sum of coordinates, which differs by no more than the points do."""
     values = tiles.flatten().to_numpy().view(np.uint64)
@@ -171,6 +199,14 @@ def _close_pairs(tiles: pa.ListArray, max_distance: int, segment_bits: int) -> I
             yield np.stack([values[linked], values[linked + ahead]]).view(np.int64)
 
 
+def _with_components(points: DataFrame, links: DataFrame) -> DataFrame:
+    """Add a ``component``, which two fingerprints share if and only if the links connect them."""
+    # On a single bigint this hash is one-to-one. It scatters the names, which keeps the passes few.
+    components = connected_components(links.select(*(F.xxhash64(end).alias(end) for end in links.columns)))
+    labelled = points.withColumn("node", F.xxhash64("fingerprint")).join(components, "node", "left")
+    return settle(labelled.withColumn("component", F.coalesce("component", "node")).drop("node"), "labelled")
+
+
 def _members(texts: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each document's key, id and fingerprint, with the key and id of the ``first`` of its component."""
     if shingle_words < 1:
@@ -186,10 +222,7 @@ def _members(texts: DataFrame, shingle_words: int, max_distance: int) -> DataFra
     firsts = signed.groupBy("fingerprint").agg(F.min(F.struct(*KEY, "doc_id")).alias("first"))
     distinct = settle(firsts, "distinct-fingerprints")
 
-    links = link_fingerprints(distinct, max_distance)
-    components = connected_components(links.select(*(F.xxhash64(end).alias(end) for end in links.columns)))
-    labelled = distinct.withColumn("node", F.xxhash64("fingerprint")).join(components, "node", "left")
-    labelled = settle(labelled.withColumn("component", F.coalesce("component", "node")), "labelled")
+    labelled = _with_components(distinct, link_fingerprints(distinct, max_distance))
     leaders = settle(labelled.groupBy("component").agg(F.min("first").alias("first")), "leaders")
     led = labelled.select("fingerprint", "component").join(leaders, "component").drop("component")
     return signed.join(led, "fingerprint")

@@ -5,8 +5,9 @@ from random import Random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from footfall.llm.simhash import drop_near_duplicates, embed, link_fingerprints, near_duplicate_groups
+from footfall.llm.simhash import _undecided_tiles, drop_near_duplicates, embed, link_fingerprints, near_duplicate_groups
 from footfall.sources.tables import table_from_rows
 from tests.llm.corpus import CLASHING, in_order, words_of
 from tests.support import bag
@@ -71,6 +72,18 @@ def test_the_grid_join_loses_no_link_in_crowded_cells_or_at_the_limit(spark, seg
     assert groups_of(nodes, links) == groups_of(nodes, close)
 
 
+def test_a_flood_is_not_compared_with_itself_again_but_each_stray_meets_all_of_its_cell(spark):
+    core, strays = range(200), range(200, 230)
+    crowds = [(1, point, 0) for point in core] + [(1, point, point // 2) for point in strays]
+    crowds += [(2, point, 0) for point in range(300, 400)]
+    table = table_from_rows(spark, crowds, "cell bigint, fingerprint bigint, component bigint")
+    tiles = _undecided_tiles(table, tile_points=20).groupBy("tile").agg(F.collect_list("fingerprint")).collect()
+
+    met = {pair for _, members in tiles for pair in combinations(sorted(members), 2)}
+    assert met >= {(point, stray) for stray in strays for point in range(stray)}
+    assert sum(len(members) for _, members in tiles) == 2 * len(core) + 12 * len(strays)
+
+
 @pytest.mark.parametrize("segment_bits", [2, 4, 8])
 def test_points_differ_by_the_manhattan_distance_which_is_a_lower_bound(segment_bits):
     pairs = np.random.default_rng(0).integers(2**64, size=(2, 200), dtype=np.uint64)
