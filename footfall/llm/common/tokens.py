@@ -6,6 +6,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from footfall.llm.common.arrays import bounds_of, from_binary, ranges, to_binary
@@ -19,6 +20,11 @@ _LETTER = byte_class(bytes(range(65, 91)) + bytes(range(97, 123)))
 _BREAK = byte_class(b" \n")
 _MARKS = b".,;:!?#$%&*"
 
+# What stands between words that are tokenised in one text, and the chunks that may be cut from it on both sides.
+_DIVIDER = b" 0"
+_WHOLE_WORD = r"^[ \n][^0]*[\pL\pP]$"
+_WORDS_PER_TEXT = 256
+
 # Spacing, marks and scripts on which a tokenizer shows whether it looks beyond the end of a word.
 _PROBE = "It's a  test,\n\nnot. e.g.: 1.5 x!!\n  y \n z\u00a0 é \u0301 ΟΔΟΣ. 東京\u3000 in the\tend;\r\nof it.\nSo "
 
@@ -57,6 +63,7 @@ class Encoder:
         data, bounds = from_binary(probe, np.uint8)
         chunks = to_binary(data, self._cuts(data, bounds))
         self._may_cut = np.array_equal(self._tokenize(chunks)[0], self._tokenize(probe)[0])
+        self._divider_ids = self._tokenize(pa.array([_DIVIDER]))[0]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by ``end_id``, and their bounds. A null text is empty."""
@@ -90,7 +97,11 @@ class Encoder:
 
         counts = entries["count"].astype(np.int64)
         cached = self._pool[ranges(entries["start"][hits], counts[hits])]
-        fresh, counts[misses] = self._tokenize(chunks.take(misses))
+        is_word = np.asarray(pc.match_substring_regex(chunks.take(misses).cast(pa.string()), _WHOLE_WORD))
+        words, others = misses[is_word], misses[~is_word]
+        misses = np.concatenate([words, others])
+        tokenized = self._tokenize_words(chunks.take(words)), self._tokenize(chunks.take(others))
+        fresh, counts[misses] = map(np.concatenate, zip(*tokenized))
         self._remember(slots[misses], names[misses], fresh, counts[misses])
 
         order = np.concatenate([hits, misses])
@@ -108,6 +119,17 @@ class Encoder:
         self._pool[self._used : self._used + len(ids)] = ids
         self._used += len(ids)
 
+    def _tokenize_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``_tokenize`` with many words to a text, since a text costs the tokenizer about as much as a word."""
+        if self._may_cut and len(self._divider_ids) == 1:
+            data, bounds = from_binary(pc.binary_join_element_wise(words, b"", _DIVIDER), np.uint8)
+            ids, _ = self._tokenize(to_binary(data, np.append(bounds[:-1:_WORDS_PER_TEXT], len(data))))
+            ends = np.flatnonzero(ids == self._divider_ids[0])
+            # There are more if a word of its own comes out as the divider.
+            if len(ends) == len(words):
+                return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        return self._tokenize(words)
+
     def _tokenize(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = chunks.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

@@ -10,7 +10,7 @@ import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from footfall.llm.common import components, tokens
 from footfall.llm.common.hashing import hash_longs, xxh64
@@ -66,6 +66,13 @@ def test_the_encoder_equals_the_tokenizer_even_when_its_cache_overflows(name, mo
         assert_encodes_like(encoder, tokenizer, [*odd, None, prose(random, random.choice([0, 3, 3, 150]))])
 
 
+@pytest.mark.parametrize("odd_word", ["0", "1.0,", "zero"])
+def test_words_that_come_out_as_the_divider_keep_their_ids(odd_word):
+    tokenizer, random = Tokenizer.from_file(tokens.tokenizer_file("byte_bpe_50k.json")), Random(0)
+    tokenizer.normalizer = normalizers.Replace("zero", "0")
+    assert_encodes_like(tokens.Encoder(tokenizer), tokenizer, [f"{prose(random, 900)} {odd_word} {prose(random, 9)}"])
+
+
 def test_a_tokenizer_that_looks_across_words_is_given_whole_texts():
     tokenizer = Tokenizer.from_file(tokens.tokenizer_file("byte_bpe_50k.json"))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
