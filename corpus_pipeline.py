@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.measures import column_named
 from footfall.llm.common.tables import settle, unkeyed
+from footfall.llm.common.tasks import use_small_batches
 from footfall.llm.common.words import WORD_CHARACTER
 from footfall.llm.decontamination import drop_contaminated
 from footfall.llm.line_dedup import remove_repeated_lines
@@ -25,6 +26,7 @@ from footfall.sources.tables import read_table
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, null and empty texts among them."""
+    use_small_batches(spark)
     return drop_low_quality(docs)
 
 
@@ -44,16 +46,19 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies. Texts without words form one group."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item or an excerpt of one. Null and empty texts hold none."""
+    use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every row in a training sequence. A null or empty text is one token."""
+    use_small_batches(spark)
     return packing_plan(docs)
 
 

@@ -13,6 +13,17 @@ from footfall.llm.common.arrays import bounds_of, run_bounds
 from footfall.plans.sizing import MEBIBYTE
 from footfall.plans.workers import expose_package
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python 4 MiB at a time instead of 64, unless the session sets a size of its own.
+
+    Each task holds several copies of its batch outside the heap. Results are lazy, so the setting stays on.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * MEBIBYTE)
+
 
 def slices(values: pa.Array, size: int) -> Iterator[slice]:
     """Cut a column of strings or binaries into runs of about ``size`` bytes. No value is split."""

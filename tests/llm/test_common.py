@@ -16,6 +16,7 @@ from footfall.llm.common import components, tokens
 from footfall.llm.common.hashing import hash_longs, xxh64
 from footfall.llm.common.parcels import Routes, unwrap, wrap
 from footfall.llm.common.tables import keyed, unkeyed, with_totals_before
+from footfall.llm.common.tasks import map_texts, use_small_batches
 from footfall.llm.common.words import split_words
 from footfall.sources.tables import table_from_rows
 from tests.llm.corpus import in_order, prose, words_of
@@ -79,6 +80,17 @@ def test_a_tokenizer_that_looks_across_words_is_given_whole_texts():
     assert_encodes_like(tokens.Encoder(tokenizer), tokenizer, ["one, two.\nthree", "", None])
 
 
+@pytest.mark.parametrize(("own_size", "mebibytes"), [(None, 4), ("8m", 8)])
+def test_batches_are_small_unless_the_session_has_a_size_of_its_own(spark, own_size, mebibytes):
+    session = spark.newSession()
+    if own_size:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", own_size)
+    use_small_batches(session)
+    texts = session.range(20, numPartitions=1).select(F.rpad(F.col("id").cast("string"), 1 << 20, "x").alias("text"))
+    batches = map_texts(texts, lambda batch: {"rows": [len(batch)]}, "rows bigint", size=1 << 30)
+    assert max(row.rows for row in batches.collect()) == mebibytes
+
+
 def test_totals_run_on_across_partitions(spark, no_coalescing):
     totals = with_totals_before(spark.range(200).repartition(4), ["id"], before=F.col("id"), rank=F.lit(1))
     assert bag(totals) == bag(zip(range(200), accumulate(range(200), initial=0), range(200)))
