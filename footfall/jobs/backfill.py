@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from footfall.operators.enrich import typed_views
 from footfall.operators.history import daily_counts, metrics_at_dates
 from footfall.operators.metrics import metrics_from_log, metrics_schema
-from footfall.plans.lineage import materialize
+from footfall.plans.partitioning import materialize_in_small_tasks
 from footfall.request import MetricRequest
 from footfall.sinks.folders import write_folders, write_table
 from footfall.sources.tables import read_folders
@@ -47,7 +47,7 @@ class SnapshotHistory:
         if not missing:
             return []
         typed = typed_views(views, lookup, self._request.page_types, missing[-1])
-        rollup = materialize(daily_counts(typed), "backfill-rollup")
+        rollup = materialize_in_small_tasks(daily_counts(typed), "backfill-rollup")
         for start in range(0, len(missing), _SNAPSHOTS_AT_ONCE):
             days = missing[start : start + _SNAPSHOTS_AT_ONCE]
             write_folders(metrics_at_dates(rollup, self._request, days), self._path, ["reference_date"])

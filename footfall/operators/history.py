@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import date_literal, dated_before
 from footfall.operators.enrich import has_type
-from footfall.operators.metrics import aggregate_request, rf_metrics
+from footfall.operators.metrics import aggregate_request, result_width, rf_metrics
+from footfall.plans.partitioning import split_by
 from footfall.request import RECENCY, MetricRequest, measure_name
 
 ROLLUP_KEYS = ("user_id", "webpage_type", "event_date")
@@ -32,12 +33,13 @@ def metrics_from_rollup(rollup: DataFrame, request: MetricRequest) -> DataFrame:
 def metrics_at_dates(rollup: DataFrame, request: MetricRequest, dates: Sequence[dt.date]) -> DataFrame:
     """The request's result for each of several reference dates, which take the place of its own.
 
-    The rollup is shuffled once, before its rows are repeated for the dates that they precede.
+    The rollup is shuffled once, before its rows are repeated for the dates that they precede. A task
+    holds a row for each of its users and each date, so the more dates there are, the fewer users it gets.
     """
     all_dates = F.array(*map(date_literal, sorted(set(dates))))
+    counted = rollup.where(has_type(request.page_types) & dated_before(max(dates)))
     dated = (
-        rollup.where(has_type(request.page_types) & dated_before(max(dates)))
-        .repartition("user_id")
+        split_by(counted, "user_id", fan_out=len(set(dates)) * result_width(request))
         .withColumn("reference_date", F.explode(all_dates))
         .where(F.col("event_date") < F.col("reference_date"))
     )

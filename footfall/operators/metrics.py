@@ -80,6 +80,11 @@ def widen(long_form: DataFrame, request: MetricRequest) -> DataFrame:
     return long_form.groupBy("user_id").agg(*aggregates)
 
 
+def result_width(request: MetricRequest) -> float:
+    """How many narrow rows take as much of a hash table as one row of a request's result."""
+    return max(1, len(request.columns) / 10)
+
+
 def metrics_schema(request: MetricRequest) -> StructType:
     """The schema of a request's result."""
     names = ["user_id", *(column.name for column in request.columns)]

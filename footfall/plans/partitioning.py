@@ -1,4 +1,4 @@
-"""Partitioning by user.
+"""Partitioning by user, and into tasks of a fixed size.
 
 One robot can hold a third of the log, so raw views are never moved by user. They are summed up where
 they are read, and only the sums are shuffled.
@@ -11,13 +11,21 @@ from contextlib import AbstractContextManager, nullcontext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.plans.settings import session_settings
-from footfall.plans.sizing import MEBIBYTE, estimated_bytes
+from footfall.plans.lineage import materialize
+from footfall.plans.settings import byte_setting, session_settings
+from footfall.plans.sizing import MEBIBYTE, estimated_bytes, input_bytes
 
 log = logging.getLogger(__name__)
 
 ADVISED_INPUT_PER_PARTITION = 1024 * MEBIBYTE
 
+# Compressed rows take 15 to 30 times their size once they are keys of a hash table.
+TASK_BYTES = 8 * MEBIBYTE
+# How much larger rows are in a shuffle than in Parquet.
+_SHUFFLE_GROWTH = 3
+# Beyond this many tasks in a stage, keeping track of shuffle blocks costs more than spilling does.
+_MOST_TASKS = 1 << 15
+
 
 def user_partitions(views: DataFrame, partitions: int | None) -> AbstractContextManager[None]:
     """Within the block, aggregations by user end in this many partitions, with no extra shuffle.
@@ -34,6 +42,49 @@ def user_partitions(views: DataFrame, partitions: int | None) -> AbstractContext
     return session_settings(views.sparkSession, settings)
 
 
+def small_tasks(df: DataFrame) -> AbstractContextManager[None]:
+    """Within the block, a task of a job over ``df`` takes about ``TASK_BYTES`` of a file or of a shuffle.
+
+    This is for aggregations with nearly as many groups as rows. Spark sizes tasks by compressed bytes, and
+    its usual ones would each build a hash table of gigabytes. Settings that are already finer are kept.
+    """
+    conf, size = df.sparkSession._jconf, input_bytes(df) or 0
+    task_bytes = max(TASK_BYTES, size // _MOST_TASKS)
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    settings = {
+        "spark.sql.files.maxPartitionBytes": min(conf.filesMaxPartitionBytes(), task_bytes),
+        "spark.sql.files.openCostInBytes": min(conf.filesOpenCostInBytes(), task_bytes // 32),
+        advisory: min(byte_setting(df.sparkSession, advisory), task_bytes),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": max(
+            conf.numShufflePartitions(), _shuffle_partitions(size)
+        ),
+    }
+    return session_settings(df.sparkSession, settings)
+
+
+def materialize_in_small_tasks(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute the rows now, since a lazy result would run under the settings of whoever reads it."""
+    with small_tasks(df):
+        return materialize(df, purpose)
+
+
+def split_by(sums: DataFrame, *keys: str, fan_out: float = 1) -> DataFrame:
+    """Partition summed-up views by keys, for a step that makes them ``fan_out`` times as large in memory.
+
+    The partitions grow in number with the input, not in size. Adaptive execution cannot choose them, as it
+    sees only the bytes before the step. A number that ``user_partitions`` has fixed is kept.
+    """
+    spark, size = sums.sparkSession, input_bytes(sums)
+    if size is None or not spark._jconf.coalesceShufflePartitionsEnabled():
+        return sums.repartition(*keys)
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size * fan_out / (0.2 * MEBIBYTE)))
+    return sums.repartition(max(busy_cores, _shuffle_partitions(size * fan_out)), *keys)
+
+
+def _shuffle_partitions(size: float) -> int:
+    return min(max(1, math.ceil(size * _SHUFFLE_GROWTH / TASK_BYTES)), _MOST_TASKS)
+
+
 def partition_balance(views: DataFrame, partitions: int) -> DataFrame:
     """Users and views in each partition of a split by user, empty partitions included.
 
