@@ -15,6 +15,9 @@ from footfall.storage.paths import SharedPath
 EVENT_HEADER = "USER_ID,EVENT_DATE,WEB_PAGEID"
 LOOKUP_HEADER = "WEB_PAGEID,WEBPAGE_TYPE"
 
+# A gzip file is read whole by one task, so its length is limited.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 1_500_000}
+
 _FIRST_RECORD = re.compile(rb'(?:[^"\n]++|"[^"]*+")*+\n')
 
 
@@ -23,11 +26,11 @@ def write_metrics_csv(metrics: DataFrame, path: str) -> None:
     replacing(metrics.withColumnRenamed("user_id", USER_HEADER), path).csv(path, header=True, escape='"')
 
 
-def write_event_csv(views: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
-    """Replace a folder with the views as event files, in the form that ``read_event_csv`` takes."""
+def write_event_csv(views: DataFrame, path: str, folders: Sequence[str] = (), gzip: bool = False) -> None:
+    """Replace a folder with the views as event files, plain or gzipped, as ``read_event_csv`` takes them."""
     fields = views.select("user_id", F.col("event_date").cast("timestamp_ntz"), "web_pageid", *folders)
     writer = replacing(fields.toDF(*EVENT_HEADER.split(","), *folders), path).partitionBy(list(folders))
-    writer.options(header=True, lineSep="\r\n", timestampNTZFormat=LOG_TIME_FORMAT).csv(path)
+    writer.options(header=True, lineSep="\r\n", timestampNTZFormat=LOG_TIME_FORMAT, **(_GZIP if gzip else {})).csv(path)
 
 
 def join_csv_parts(spark: SparkSession, folder: str, path: str) -> None:

@@ -1,6 +1,7 @@
 """A larger log must make more tasks, not larger ones. Tasks are scaled down here to suit a small log."""
 
 import datetime as dt
+import gzip
 import random
 import uuid
 from contextlib import contextmanager
@@ -11,8 +12,9 @@ import pytest
 
 from footfall.plans import partitioning
 from footfall.plans.settings import session_settings
-from footfall.queries import stores
-from tests.support import assert_matches_sql, at
+from footfall.queries import files, stores
+from footfall.sources.csv import read_event_csv
+from tests.support import assert_matches_sql, at, bag, run_sql
 
 VIEWS = 12_000
 
@@ -60,3 +62,13 @@ def test_a_backfill_splits_its_rollup_and_its_snapshots_by_size(spark, log_dir,
     with split_stages(8):
         result = stores.rf_backfill_monthly(spark, log_dir)
     assert_matches_sql(result, log_dir, stores.RF_BACKFILL_MONTHLY_SQL)
+
+
+def test_an_enlarged_log_is_compact_and_the_job_can_read_it(spark, log_dir, split_stages, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "working_folder", lambda *_: str(tmp_path))
+    with split_stages(3):
+        files.amplify_event_log(spark, log_dir)
+    parts = [path.read_bytes() for path in tmp_path.glob("copy_no=*/part-*")]
+    assert sum(map(len, parts)) < 0.5 * sum(len(gzip.decompress(part)) for part in parts)
+    _, views = run_sql(log_dir, "SELECT event_date::DATE, web_pageid FROM page_views")
+    assert bag(read_event_csv(spark, str(tmp_path)).drop("user_id")) == bag(4 * views)
