@@ -9,7 +9,7 @@ from footfall.operators.enrich import typed_views
 from footfall.operators.history import daily_counts, metrics_from_rollup
 from footfall.operators.requests import parse_requests
 from footfall.plans.concurrency import map_concurrently
-from footfall.plans.lineage import materialize
+from footfall.plans.partitioning import materialize_in_small_tasks, small_tasks
 from footfall.request import MetricRequest
 from footfall.sinks.csv import write_metrics_csv
 from footfall.sinks.folders import write_table
@@ -66,12 +66,14 @@ def _write_results(
 ) -> None:
     page_types = sorted({name for request in requests.values() for name in request.page_types})
     latest = max(request.reference_date for request in requests.values())
-    rollup = materialize(daily_counts(typed_views(views, lookup, page_types, latest)), "request-rollup")
+    rollup = materialize_in_small_tasks(daily_counts(typed_views(views, lookup, page_types, latest)), "request-rollup")
 
     def write(folder: str) -> None:
         write_metrics_csv(metrics_from_rollup(rollup, requests[folder]), folder)
 
-    map_concurrently(views.sparkSession, write, requests, concurrency)
+    # The threads share the session's settings, so those that wide requests need are set once for all.
+    with small_tasks(rollup):
+        map_concurrently(views.sparkSession, write, requests, concurrency)
 
 
 def _column_totals(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:

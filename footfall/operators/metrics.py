@@ -11,6 +11,7 @@ from footfall.functions.dates import age_at
 from footfall.functions.measures import frequency, recency
 from footfall.functions.parsing import Parser
 from footfall.operators.enrich import typed_views
+from footfall.plans.partitioning import materialize_in_small_tasks, split_by
 from footfall.request import RECENCY, MetricRequest, measure_name
 
 # With more columns than this, updating all of them for every view costs more than a second shuffle.
@@ -37,10 +38,13 @@ def rf_metrics(events: DataFrame, request: MetricRequest) -> DataFrame:
 
     Nothing is filtered here. Views on or after the reference date count in every window, and a recency
     of exactly zero is reported as null.
+
+    A very wide request is pivoted from the long form, which is computed at once into a working folder.
     """
     is_wide = len(request.page_types) > 1 and len(request.columns) > MAX_SINGLE_STAGE_COLUMNS
     if is_wide and not events.isStreaming:
-        return widen(user_type_metrics(events, request.reference_date, request.frequency_windows), request)
+        long_form = user_type_metrics(events, request.reference_date, request.frequency_windows)
+        return widen(materialize_in_small_tasks(long_form, "long-metrics"), request)
     return aggregate_request(_weighted(events), ["user_id"], request, age_at(request.reference_date))
 
 
@@ -72,12 +76,15 @@ def rf_aggregates(reference_date: dt.date, windows: Sequence[int]) -> list[Colum
 
 
 def widen(long_form: DataFrame, request: MetricRequest) -> DataFrame:
-    """Pivot the long form to one row per user. A type without a row has no recency and frequency 0."""
+    """Pivot the long form to one row per user. A type without a row has no recency and frequency 0.
+
+    The rows are shuffled while they are still narrow, and a user's wide row is built only once.
+    """
     aggregates = []
     for column in request.columns:
         value = F.max(F.when(F.col("webpage_type") == column.page_type, F.col(measure_name(column.window))))
         aggregates.append((F.nullifzero if column.is_recency else F.zeroifnull)(value).alias(column.name))
-    return long_form.groupBy("user_id").agg(*aggregates)
+    return split_by(long_form, "user_id", fan_out=result_width(request)).groupBy("user_id").agg(*aggregates)
 
 
 def result_width(request: MetricRequest) -> float:

@@ -12,7 +12,7 @@ import pytest
 
 from footfall.plans import partitioning
 from footfall.plans.settings import session_settings
-from footfall.queries import files, stores
+from footfall.queries import files, metrics, stores
 from footfall.sources.csv import read_event_csv
 from tests.support import assert_matches_sql, at, bag, run_sql
 
@@ -72,3 +72,8 @@ def test_an_enlarged_log_is_compact_and_the_job_can_read_it(spark, log_dir, spli
     assert sum(map(len, parts)) < 0.5 * sum(len(gzip.decompress(part)) for part in parts)
     _, views = run_sql(log_dir, "SELECT event_date::DATE, web_pageid FROM page_views")
     assert bag(read_event_csv(spark, str(tmp_path)).drop("user_id")) == bag(4 * views)
+
+
+def test_a_wide_request_is_summed_up_and_pivoted_in_small_tasks(spark, log_dir, split_stages):
+    with split_stages(3):
+        assert_matches_sql(metrics.rf_metrics_many_types(spark, log_dir), log_dir, metrics.RF_METRICS_MANY_TYPES_SQL)
