@@ -9,6 +9,7 @@ from footfall.functions.dates import dated_before
 from footfall.operators.enrich import typed_views
 from footfall.operators.history import daily_counts
 from footfall.plans.lineage import materialize
+from footfall.plans.partitioning import small_tasks
 from footfall.sources.feed import readable_messages, received_on
 from footfall.storage.partitioned import PartitionedTable
 
@@ -32,7 +33,8 @@ class RollupStore:
     def rebuild(self, typed: DataFrame, through: dt.date | None = None) -> None:
         """Replace the rollup with that of these views. ``through`` is the last day of receipt they cover."""
         progress = through.toordinal() if through else _NOTHING_MERGED
-        self.table.replace(self.table.partitions(), self._counts(typed), progress)
+        with small_tasks(typed):
+            self.table.replace(self.table.partitions(), self._counts(typed), progress)
 
     def covered_through(self) -> dt.date | None:
         """The last day whose deliveries are in the rollup."""

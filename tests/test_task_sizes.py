@@ -77,3 +77,8 @@ def test_an_enlarged_log_is_compact_and_the_job_can_read_it(spark, log_dir, spli
 def test_a_wide_request_is_summed_up_and_pivoted_in_small_tasks(spark, log_dir, split_stages):
     with split_stages(3):
         assert_matches_sql(metrics.rf_metrics_many_types(spark, log_dir), log_dir, metrics.RF_METRICS_MANY_TYPES_SQL)
+
+
+def test_a_rollup_is_stored_and_answered_from_in_small_tasks(spark, log_dir, split_stages):
+    with split_stages(5):
+        assert_matches_sql(stores.rf_metrics_from_rollup(spark, log_dir), log_dir, stores.RF_METRICS_FROM_ROLLUP_SQL)
