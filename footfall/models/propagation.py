@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.plans.lineage import cached, materialize
+from footfall.plans.partitioning import small_tasks, split_by
 from footfall.plans.sizing import broadcast_if_small
 
 # A row carries the scores of up to this many types, so links are not repeated for every single type.
@@ -41,9 +42,10 @@ def propagate_types(views: DataFrame, lookup: DataFrame, iterations: int) -> Dat
 
     type_count = max(types.count(), 1)
     width = min(type_count, _TYPES_PER_BLOCK)
+    with small_tasks(views):
+        scores = _iterate(_flows(views, known), math.ceil(type_count / width), width, iterations)
     return (
-        _iterate(_flows(views, known), math.ceil(type_count / width), width, iterations)
-        .select("web_pageid", "block", F.posexplode("scores").alias("place", "score"))
+        scores.select("web_pageid", "block", F.posexplode("scores").alias("place", "score"))
         .where(F.col("score") > 0)
         .join(types, F.col("type_no") == F.col("block") * width + F.col("place"))
         .select("web_pageid", "webpage_type", "score")
@@ -75,7 +77,8 @@ def _iterate(flows: DataFrame, blocks: int, width: int, iterations: int) -> Data
         "known-shares",
     )
     scores = from_known.groupBy("web_pageid", "block").agg(mean_over_users)
-    with cached(_edges_by_reader(flows)) as edges:
+    # An edge has four values of its own, and is sorted with a score for every type.
+    with cached(_edges_by_reader(flows, fan_out=1 + blocks * width / 4)) as edges:
         for _ in range(1, iterations):
             scores = (
                 edges.join(broadcast_if_small(materialize(scores, "page-scores")), "web_pageid")
@@ -87,13 +90,12 @@ def _iterate(flows: DataFrame, blocks: int, width: int, iterations: int) -> Data
         return materialize(scores, "page-scores")
 
 
-def _edges_by_reader(flows: DataFrame) -> DataFrame:
+def _edges_by_reader(flows: DataFrame, fan_out: float) -> DataFrame:
     """The edges, split by reader once for all iterations. A reader has at most one for each open page."""
-    partitions = int(flows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Readers of a single open page only hand its scores back to it, and stand together as one reader.
     reader = {"is_pooled": F.isnull("user_id"), "reader": F.coalesce("user_id", "web_pageid")}
     edges = flows.where(F.isnull("type_no")).withColumns(reader).select(*reader, "web_pageid", "weight")
-    return edges.repartition(partitions, *reader)
+    return split_by(edges, *reader, fan_out=fan_out)
 
 
 def _flows(views: DataFrame, known: DataFrame) -> DataFrame:

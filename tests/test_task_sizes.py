@@ -10,10 +10,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from footfall.models.propagation import propagate_types
 from footfall.plans import partitioning
 from footfall.plans.settings import session_settings
 from footfall.queries import files, metrics, stores
 from footfall.sources.csv import read_event_csv
+from footfall.sources.tables import read_log
 from tests.support import assert_matches_sql, at, bag, run_sql
 
 VIEWS = 12_000
@@ -82,3 +84,8 @@ def test_a_wide_request_is_summed_up_and_pivoted_in_small_tasks(spark, log_dir,
 def test_a_rollup_is_stored_and_answered_from_in_small_tasks(spark, log_dir, split_stages):
     with split_stages(5):
         assert_matches_sql(stores.rf_metrics_from_rollup(spark, log_dir), log_dir, stores.RF_METRICS_FROM_ROLLUP_SQL)
+
+
+def test_links_for_type_propagation_are_gathered_in_small_tasks(spark, log_dir, split_stages):
+    with split_stages(4):
+        propagate_types(*read_log(spark, log_dir), iterations=1)
