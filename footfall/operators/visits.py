@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import age_at, clock_seconds, dated_before
 from footfall.functions.measures import recency
 from footfall.operators.enrich import has_type, identified, page_listings
+from footfall.plans.partitioning import materialize_in_small_tasks
 from footfall.plans.sizing import broadcast_if_small
 from footfall.request import RECENCY
 
@@ -67,7 +68,7 @@ def visit_metrics(
     types_seen = F.array(*(F.when(F.bool_or(flag), name) for name, flag in flags.items()))
     age = age_at(reference_date)
     counts = (F.count_if(age < days).alias(f"visits_{days}") for days in windows)
-    return (
+    metrics = (
         with_visit_start(spans, gap)
         .groupBy("user_id", F.col("visit_start").alias("event_date"))
         .agg(F.explode(types_seen).alias("webpage_type"))
@@ -75,3 +76,4 @@ def visit_metrics(
         .groupBy("user_id", "webpage_type")
         .agg(recency(age).alias(RECENCY), *counts)
     )
+    return materialize_in_small_tasks(metrics, "visit-metrics")

@@ -89,3 +89,8 @@ def test_a_rollup_is_stored_and_answered_from_in_small_tasks(spark, log_dir, spl
 def test_links_for_type_propagation_are_gathered_in_small_tasks(spark, log_dir, split_stages):
     with split_stages(4):
         propagate_types(*read_log(spark, log_dir), iterations=1)
+
+
+def test_visits_are_found_in_small_tasks(spark, log_dir, split_stages):
+    with split_stages(3):
+        assert_matches_sql(metrics.rf_metrics_by_visit(spark, log_dir), log_dir, metrics.RF_METRICS_BY_VISIT_SQL)
