@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.measures import share_of_total
 from footfall.operators.visits import VISIT_GAP, time_slot
-from footfall.plans.lineage import materialize
+from footfall.plans.partitioning import materialize_in_small_tasks
 
 
 def page_flows(views: DataFrame, gap: dt.timedelta = VISIT_GAP) -> DataFrame:
@@ -23,7 +23,7 @@ def page_flows(views: DataFrame, gap: dt.timedelta = VISIT_GAP) -> DataFrame:
     in_slot = Window.partitionBy("user_id", time_slot(time, gap)).orderBy(time, page)
     neighbours = {"before": F.lag(page).over(in_slot), "after": F.lead(page).over(in_slot)}
     distinct = views.select("user_id", time.cast("timestamp_ntz"), page).dropna().distinct()
-    steps = materialize(distinct.withColumns(neighbours), "page-steps")
+    steps = materialize_in_small_tasks(distinct.withColumns(neighbours), "page-steps")
 
     timeline = Window.partitionBy("user_id").orderBy(time, page)
     edges = steps.where("before IS NULL OR after IS NULL").withColumns(
@@ -34,7 +34,7 @@ def page_flows(views: DataFrame, gap: dt.timedelta = VISIT_GAP) -> DataFrame:
     )
     entering = F.when(F.isnull("before"), F.struct(F.col("origin").alias("source"), page.alias("target")))
     leaving = F.when(F.col("leaves"), F.struct(page.alias("source"), F.lit(None).alias("target")))
-    return (
+    flows = (
         steps.where(F.isnotnull("before"))
         .select("user_id", F.col("before").alias("from_pageid"), page.alias("to_pageid"))
         .union(edges.select("user_id", F.inline(F.array_compact(F.array(entering, leaving)))))
@@ -42,3 +42,4 @@ def page_flows(views: DataFrame, gap: dt.timedelta = VISIT_GAP) -> DataFrame:
         .agg(F.count("*").alias("moves"), F.count_distinct("user_id").alias("users"))
         .withColumn("move_share", share_of_total("moves", "from_pageid"))
     )
+    return materialize_in_small_tasks(flows, "page-moves")

@@ -13,7 +13,7 @@ import pytest
 from footfall.models.propagation import propagate_types
 from footfall.plans import partitioning
 from footfall.plans.settings import session_settings
-from footfall.queries import files, metrics, stores
+from footfall.queries import audience, files, metrics, stores
 from footfall.sources.csv import read_event_csv
 from footfall.sources.tables import read_log
 from tests.support import assert_matches_sql, at, bag, run_sql
@@ -94,3 +94,8 @@ def test_links_for_type_propagation_are_gathered_in_small_tasks(spark, log_dir,
 def test_visits_are_found_in_small_tasks(spark, log_dir, split_stages):
     with split_stages(3):
         assert_matches_sql(metrics.rf_metrics_by_visit(spark, log_dir), log_dir, metrics.RF_METRICS_BY_VISIT_SQL)
+
+
+def test_moves_between_pages_are_found_and_counted_in_small_tasks(spark, log_dir, split_stages):
+    with split_stages(6):
+        assert_matches_sql(audience.page_flows(spark, log_dir), log_dir, audience.PAGE_FLOWS_SQL)
