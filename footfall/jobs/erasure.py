rf_erase_users: stop repeating work in every erasure run

Symptom: Every erasure run searched the log, the rollup and the metrics in full, then shuffled by partition rows that were already stored by partition.
Evidence: On 8 M views the job read 93.8 M rows in 66 stages. Each of the two runs read 14 M rows just to search, and shuffled 190 MB to rewrite.
Fix: UserData.erase takes several days and finds the partitions of all their runs in one scan. Runs still commit one by one, oldest first. The task that reads a file writes it anew, unless the users are too many to broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1838 -> 1551 s, shuffle 7.72 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 5.56 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 7994 -> 6142 s, shuffle 46.57 -> 23.95 GB, spill 0.21 -> 0.20 GB, read 36.46 -> 32.07 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 1787 -> 1607 s, shuffle 7.00 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 5.16 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -1,6 +1,8 @@
 """Erasure of users from everything that is stored about them."""
 
 import datetime as dt
+from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +14,13 @@ from footfall.jobs.rollup_store import RollupStore
 from footfall.operators.enrich import identified, typed_views
 from footfall.operators.metrics import metrics_from_log, metrics_schema
 from footfall.plans.lineage import materialize
-from footfall.plans.sizing import broadcast_if_small, task_count
+from footfall.plans.partitioning import small_tasks
+from footfall.plans.sizing import broadcast_if_small, is_small, task_count
 from footfall.request import MetricRequest
 from footfall.storage.partitioned import PartitionedTable
 
+_MOST_ROWS_PER_FILE = 10_000_000
+
 
 class UserData:
     """The log and the daily rollup, both by date, and a request's metrics in buckets of users."""
@@ -38,24 +43,28 @@ class UserData:
         metrics = metrics_from_log(views, lookup, self._request).withColumn("bucket", bucket)
         self.metrics.replace(self.metrics.partitions(), metrics, progress=0)
 
-    def erase(self, requests: DataFrame, through: dt.date) -> list[str]:
+    def erase(self, requests: DataFrame, through: dt.date | Collection[dt.date]) -> list[str]:
         """Remove all rows of the users who asked for it up to and including a day.
 
-        Only the user column is searched, and only partitions that hold such a user are rewritten. So a
+        Several days make a run each, oldest first, and the stores are searched once for all of them. Only
+        the user column is searched, and a run rewrites only partitions that hold one of its users. So a
         repeated run finds nothing to do, one after a stop does the rest, and a request that was entered
         late is not missed.
 
         Returns the superseded folders that earlier runs wrote. They may hold erased rows, and the erasure
         is complete only once their owner has deleted them. Those that this object wrote are deleted here.
         """
-        due = identified(requests).where(F.col("requested_at").cast("date") <= date_literal(through))
-        users = broadcast_if_small(materialize(due.select("user_id").distinct(), "erased-users"))
-        left = []
-        for table in (self.log, self.rollup.table, self.metrics):
-            if touched := table.partitions_of(table.read().join(users, "user_id", "left_semi")):
-                table.replace(touched, table.read(touched).join(users, "user_id", "left_anti"), table.progress())
-            left += table.purge()
-        return left
+        runs = _users_by_run(requests, [through] if isinstance(through, dt.date) else through)
+        if not runs:
+            return []
+        tables = (self.log, self.rollup.table, self.metrics)
+        found, left = _search(tables, runs), {}
+        for run, users in enumerate(runs):
+            for store, table in enumerate(tables):
+                if touched := table.partitions_of(found.where((F.col("run") == run) & (F.col("store") == store))):
+                    _rewrite_without(table, touched, users)
+                left[store] = table.purge()
+        return [folder for folders in left.values() for folder in folders]
 
     def holdings(self) -> DataFrame:
         """One row per user in any store: their rows in the log and the rollup, and their metrics."""
@@ -69,3 +78,39 @@ class UserData:
             .groupBy("user_id")
             .agg(*counts, *metrics)
         )
+
+
+def _users_by_run(requests: DataFrame, last_days: Collection[dt.date]) -> list[DataFrame]:
+    """The users of each run, oldest run first. Whoever asked twice belongs to the run of their first request."""
+    asked_on = F.min(F.col("requested_at").cast("date")).alias("asked_on")
+    waiting, runs = identified(requests).groupBy("user_id").agg(asked_on), []
+    for day in sorted(set(last_days)):
+        is_due = F.col("asked_on") <= date_literal(day)
+        runs.append(materialize(waiting.where(is_due).select("user_id"), "erased-users"))
+        waiting = waiting.where(~is_due)
+    return runs
+
+
+def _search(tables: Sequence[PartitionedTable], runs: Sequence[DataFrame]) -> DataFrame:
+    """A row for each ``run``, ``store`` and partition of that store that holds a user of the run."""
+    stored, users = _numbered([table.read() for table in tables], "store"), _numbered(runs, "run")
+    found = stored.join(broadcast_if_small(users), "user_id").select("run", "store", "event_date", "day", "bucket")
+    # These are no more rows per run than the stores have folders, so picking from them needs no shuffle.
+    return materialize(found.distinct(), "erased-partitions").coalesce(1)
+
+
+def _numbered(parts: Sequence[DataFrame], name: str) -> DataFrame:
+    """The rows of all parts, with the position of their part in a column of this name."""
+    labelled = (part.withColumn(name, F.lit(position)) for position, part in enumerate(parts))
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), labelled)
+
+
+def _rewrite_without(table: PartitionedTable, partitions: Sequence[str], users: DataFrame) -> None:
+    """Replace some partitions with their rows of all other users.
+
+    After a broadcast join the rows still lie by partition, so the task that read a file writes it anew.
+    Users too many to broadcast make the join scatter the rows, and the table has to regroup them.
+    """
+    kept = table.read(partitions).join(broadcast_if_small(users), "user_id", "left_anti")
+    with small_tasks(kept):
+        table.replace(partitions, kept, table.progress(), _MOST_ROWS_PER_FILE if is_small(users) else 0)

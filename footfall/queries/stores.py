@@ -253,8 +253,8 @@ def rf_erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
     stores = UserData(spark, working_folder(spark, "user-data"), both_metrics([365]))
     stores.build(*read_log(spark, data_dir))
     requests = read_table(spark, data_dir, "erasure_requests")
-    for through in _catch_up_runs(requests.select(F.col("requested_at").alias("received_at"))):
-        stores.erase(requests, through)
+    through = _catch_up_runs(requests.select(F.col("requested_at").alias("received_at")))
+    stores.erase(requests, through)
     return stores.holdings()
 
 

@@ -1,7 +1,9 @@
 """Builders and comparisons shared by the tests."""
 
 import datetime as dt
+import uuid
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -67,3 +69,21 @@ def assert_matches_sql(df, data_dir, sql):
 
 def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def counted_work(spark):
+    """A counter that, after the block, holds what the block's stages read and shuffled."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, scheduler = context.statusTracker(), context._jsc.sc()
+    scheduler.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    for stage in map(scheduler.statusStore().lastStageAttempt, filter(tracker.getStageInfo, stages)):
+        work["rows_read"] += stage.inputRecords()
+        work["rows_shuffled"] += stage.shuffleWriteRecords()
+        work["bytes_shuffled"] += stage.shuffleWriteBytes()

@@ -10,9 +10,10 @@ from footfall.cli import main
 from footfall.jobs.erasure import UserData
 from footfall.jobs.event_store import FeedStore
 from footfall.jobs.retention import RetainedLog
+from footfall.plans.settings import session_settings
 from footfall.storage.partitioned import PartitionedTable
 from footfall.storage.versioned import VersionedTable
-from tests.support import TODAY, Stopped, bag, days_ago, table
+from tests.support import TODAY, Stopped, bag, counted_work, days_ago, table
 
 
 @pytest.fixture
@@ -47,6 +48,46 @@ def test_erasure_resumes_after_a_stop_and_leaves_no_trace(spark, lookup, tmp_pat
     assert data_files(tmp_path) == files
 
 
+def test_runs_of_an_erasure_share_one_search_and_shuffle_no_stored_rows(spark, lookup, tmp_path):
+    views = [(user, days_ago(1 + user % 2), 1) for user in range(1000)]
+    requests = table(spark, "erasure_requests", [(user, user, days_ago(user // 2)) for user in range(4)])
+    data = UserData(spark, str(tmp_path), MetricRequest(["news"], ["dur"], [], TODAY))
+    data.build(table(spark, "page_views", views), lookup)
+    stored = 3 * len(views)
+
+    with counted_work(spark) as work:
+        data.erase(requests, [days_ago(1).date(), TODAY])
+    # One pass to search, and one for each run to rewrite.
+    assert 2 * stored < work["rows_read"] < 3.1 * stored
+    assert work["rows_shuffled"] < 0.1 * stored
+    assert bag(data.holdings().select("user_id")) == bag((user,) for user in range(4, 1000))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_each_run_rewrites_only_what_holds_its_users(spark, lookup, tmp_path, stop_before_marker, broadcast_limit):
+    others = [(user, days_ago(age), 1) for user in (None, 5, 5, 6, 7) for age in (1, 2)]
+    views = [*others, (1, days_ago(1), 1), (2, days_ago(2), None), (2, None, 1)]
+    requests = [(1, 1, days_ago(0)), (2, 1, days_ago(9)), (3, 2, days_ago(0)), (3, 2, days_ago(0))]
+    requests = table(spark, "erasure_requests", [*requests, (4, None, days_ago(9)), (5, 5, None), (6, 6, days_ago(-1))])
+    data = UserData(spark, str(tmp_path), MetricRequest(["news"], ["dur"], [], TODAY))
+    data.build(table(spark, "page_views", views), lookup)
+    runs, untouched = [TODAY, days_ago(9).date()], data_files(tmp_path / "rollup", age=2)
+    assert data.erase(requests, []) == []
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        stop_before_marker("log/_commits/00000003")
+        with pytest.raises(Stopped):
+            data.erase(requests, runs)
+        assert {row.user_id for row in data.holdings().collect()} == {None, 2, 5, 6, 7}
+        after_first_run = data_files(tmp_path, age=1)
+        assert data.erase(requests, runs) == []
+
+    assert len(after_first_run) == 2 and data_files(tmp_path, age=1) == after_first_run
+    assert data_files(tmp_path / "rollup", age=2) == untouched
+    assert len(data_files(tmp_path / "log")) == 2
+    assert bag(data.holdings()) == bag([(None, 2, 2, 2, 1), (5, 4, 2, 4, 1), (6, 2, 2, 2, 1), (7, 2, 2, 2, 1)])
+
+
 @pytest.mark.parametrize("stopped_table", ["summary", "log"])
 def test_expiry_keeps_every_view_counted_once(spark, lookup, tmp_path, stop_before_marker, stopped_table):
     views = [(1, days_ago(age), 1) for age in (9, 10, 10, 30)] + [(2, days_ago(20), 1), (3, None, 1)]
