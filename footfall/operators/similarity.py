related_pages: shuffle only what the overlap counts need

Symptom: related_pages shuffled about 16 times the size of its log.
Evidence: On 8 M views it wrote 920 MB of shuffle and read 1,029 MB. Each page id carried its audience size through four shuffles, two of which only served to bring a user's pages together.
Fix: Links are shuffled by user once, into partitions that grow in number with the log, and pages travel on as bare ids. Audience sizes are joined to the summed counts instead, and are still broadcast only when known to be small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1580 -> 1259 s, shuffle 7.56 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 17 -> 31 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 7708 -> 6142 s, shuffle 46.71 -> 20.31 GB, spill 6.82 -> 0.00 GB, read 5.34 -> 5.34 GB, longest task 60 -> 48 s, peak JVM execution memory of a task 1040 -> 772 MB; with hot keys, at 1 GB of input CPU 1313 -> 856 s, shuffle 5.77 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.75 GB, longest task 17 -> 26 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.plans.lineage import materialize
+from footfall.plans.partitioning import split_by
 from footfall.plans.sizing import broadcast_if_small, task_count
 from footfall.plans.workers import expose_package
 
 _TILE = ["block", "other_block"]
-_PAGES = "array<struct<web_pageid: bigint, readers: bigint>>"
 # A term says that each of its ``pages`` shares so many ``users`` with each of its ``others``.
-_TERMS = f"block bigint, other_block bigint, pages {_PAGES}, others {_PAGES}, users array<bigint>"
+# The terms of a single user go without that column.
+_TERMS = "block bigint, other_block bigint, pages array<bigint>, others array<bigint>, users array<bigint>"
 _RELATED = "web_pageid bigint, related_pageid bigint, shared_users bigint, similarity double"
 _TERMS_AT_ONCE = 2048
 
@@ -25,38 +26,50 @@ def related_pages(views: DataFrame, top: int, block_pages: int = 512) -> DataFra
     Shared readers are the product of the user-page matrix with itself. Pages are dealt into blocks of about
     ``block_pages``, and each pair of blocks is multiplied in a matrix of bounded size, from which only the
     best of each page leave. Pairs of pages are never rows, even for a crawler that has read them all. The
-    readers of a popular page are first summed up in many lots.
+    readers of a popular page are first summed up in many lots. Pages travel as bare ids, and only those
+    sums are given the sizes of their audiences.
     """
     expose_package(views.sparkSession)
     links = materialize(views.select("user_id", "web_pageid").dropna().distinct(), "page-readers")
     audiences = materialize(links.groupBy("web_pageid").agg(F.count("*").alias("readers")), "audiences")
     blocks = audiences.count() // block_pages + 1
     shelves = (
-        links.join(broadcast_if_small(audiences), "web_pageid")
+        split_by(links, "user_id")
         .groupBy("user_id", F.pmod(F.xxhash64("web_pageid"), F.lit(blocks)).alias("block"))
-        .agg(F.collect_list(F.struct("web_pageid", "readers")).alias("pages"))
+        .agg(F.collect_list("web_pageid").alias("pages"))
     )
+    # A join with itself would fetch and gather the shelves twice.
+    of_same_user = F.collect_list(F.struct("block", "pages")).over(Window.partitionBy("user_id"))
     terms = (
-        shelves.join(shelves.toDF("user_id", "other_block", "others"), "user_id")
+        shelves.withColumn("of_same_user", of_same_user)
+        .select(*shelves.columns, F.inline("of_same_user").alias("other_block", "others"))
         .where("block < other_block OR block = other_block AND size(pages) > 1")
-        .withColumn("users", F.array_repeat(F.lit(1), F.size("others")))
-        .withColumn("lot", F.pmod(F.xxhash64("user_id"), F.lit(task_count(links))))
+        .select(*_TILE, "pages", "others", F.pmod(F.xxhash64("user_id"), F.lit(task_count(links))).alias("lot"))
     )
 
     def sum_lot(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = _Tile(batches).as_terms()
+        tile = _Tile()
+        for batch in batches:
+            tile.add(batch)
+        sums = tile.as_terms()
         yield pa.record_batch({name: pa.repeat(at, len(sums["pages"])) for name, at in zip(_TILE, key)} | sums)
 
     def best_of_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = _Tile(batches)
-        yield _best_of_rows(tile.shared, tile.rows, tile.columns, top)
+        tile, readers = _Tile(), {}
+        for batch in batches:
+            readers.update(zip(batch["pages"].flatten().to_pylist(), batch["readers"].to_pylist()))
+            tile.add(batch.filter(batch["others"].value_lengths().to_numpy() > 0))
+        rows, columns = ([(page, readers[page]) for page in side] for side in (tile.rows, tile.columns))
+        yield _best_of_rows(tile.shared, rows, columns, top)
         if tile.rows.keys() != tile.columns.keys():
-            yield _best_of_rows(tile.shared.T, tile.columns, tile.rows, top)
+            yield _best_of_rows(tile.shared.T, columns, rows, top)
 
     order = Window.partitionBy("web_pageid").orderBy(F.desc("similarity"), "related_pageid")
     return (
         terms.groupBy(*_TILE, "lot")
         .applyInArrow(sum_lot, _TERMS)
+        .join(broadcast_if_small(audiences), F.col("pages")[0] == F.col("web_pageid"))
+        .drop("web_pageid")
         .groupBy(*_TILE)
         .applyInArrow(best_of_tile, _RELATED)
         .withColumn("related_rank", F.row_number().over(order))
@@ -66,43 +79,43 @@ def related_pages(views: DataFrame, top: int, block_pages: int = 512) -> DataFra
 
 
 class _Tile:
-    """The sum of some terms as the matrix ``shared``. Its rows and columns stand for ``(page, readers)``."""
+    """The sum of some terms as the matrix ``shared``. Its ``rows`` and ``columns`` stand for pages."""
 
-    def __init__(self, batches: Iterator[pa.RecordBatch]) -> None:
+    def __init__(self) -> None:
         self.rows, self.columns, self.shared = {}, {}, np.zeros((0, 0))
-        for batch in batches:
-            for start in range(0, len(batch), _TERMS_AT_ONCE):
-                terms = batch.slice(start, _TERMS_AT_ONCE)
-                users = terms["users"].flatten().to_numpy()
-                total = _spread(terms["pages"], 1, self.rows).T @ _spread(terms["others"], users, self.columns)
-                total[: self.shared.shape[0], : self.shared.shape[1]] += self.shared
-                self.shared = total
+
+    def add(self, batch: pa.RecordBatch) -> None:
+        for start in range(0, len(batch), _TERMS_AT_ONCE):
+            terms = batch.slice(start, _TERMS_AT_ONCE)
+            users = terms["users"].flatten().to_numpy() if "users" in terms.column_names else 1
+            total = _spread(terms["pages"], 1, self.rows).T @ _spread(terms["others"], users, self.columns)
+            total[: self.shared.shape[0], : self.shared.shape[1]] += self.shared
+            self.shared = total
 
     def as_terms(self) -> dict[str, pa.Array]:
-        """One term for each row."""
-        kind = pa.struct({"web_pageid": pa.int64(), "readers": pa.int64()})
+        """One term for each page. It has no ``others`` if the page is only among the columns."""
+        pages = [*self.rows, *(page for page in self.columns if page not in self.rows)]
         row, column = self.shared.nonzero()
-        numbers = np.arange(len(self.rows) + 1, dtype=np.int32)
+        numbers = np.arange(len(pages) + 1, dtype=np.int32)
         bounds = np.searchsorted(row, numbers).astype(np.int32)
         return {
-            "pages": pa.ListArray.from_arrays(numbers, pa.array(list(self.rows), kind)),
-            "others": pa.ListArray.from_arrays(bounds, pa.array(list(self.columns), kind).take(column.copy())),
+            "pages": pa.ListArray.from_arrays(numbers, pa.array(pages, pa.int64())),
+            "others": pa.ListArray.from_arrays(bounds, pa.array(list(self.columns), pa.int64()).take(column.copy())),
             "users": pa.ListArray.from_arrays(bounds, self.shared[row, column].astype(np.int64)),
         }
 
 
-def _spread(lists: pa.ListArray, values: np.ndarray | int, numbers: dict[tuple[int, int], int]) -> np.ndarray:
+def _spread(lists: pa.ListArray, values: np.ndarray | int, numbers: dict[int, int]) -> np.ndarray:
     """A row for each list of pages, with the values in their columns. New pages get the next ``numbers``."""
-    pages, readers = (field.to_numpy() for field in lists.flatten().flatten())
-    distinct, first, inverse = np.unique(pages, return_index=True, return_inverse=True)
-    known = [numbers.setdefault(page, len(numbers)) for page in zip(distinct.tolist(), readers[first].tolist())]
+    distinct, inverse = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    known = [numbers.setdefault(page, len(numbers)) for page in distinct.tolist()]
     matrix = np.zeros((len(lists), len(numbers)))
     matrix[np.repeat(np.arange(len(lists)), lists.value_lengths()), np.array(known)[inverse]] = values
     return matrix
 
 
-def _best_of_rows(shared: np.ndarray, rows: dict, columns: dict, top: int) -> pa.RecordBatch:
-    (pages, readers), (others, other_readers) = np.array(list(rows)).T, np.array(list(columns)).T
+def _best_of_rows(shared: np.ndarray, rows: list, columns: list, top: int) -> pa.RecordBatch:
+    (pages, readers), (others, other_readers) = np.array(rows).T, np.array(columns).T
     similarity = shared / (readers[:, None] + other_readers - shared) * (pages[:, None] != others)
     best = np.lexsort((np.broadcast_to(others, shared.shape), -similarity))[:, :top]
     row, place = np.nonzero(np.take_along_axis(similarity, best, axis=1))

@@ -1,14 +1,17 @@
 """The reports on a few rows each, against values worked out by hand."""
 
 import datetime as dt
+import random
 from itertools import product
 
 import pytest
 
 from footfall.operators.similarity import related_pages
+from footfall.plans import partitioning
+from footfall.plans.settings import session_settings
 from footfall.queries import audience, metrics, profiles
 from footfall.sources.tables import SCHEMAS, read_table, table_from_rows
-from tests.support import assert_matches_sql, at, bag, days_ago
+from tests.support import assert_matches_sql, at, bag, counted_work, days_ago, physical_plan, table
 
 NEWS, MOVIES, SPORT = 1, 2, 3
 LOOKUP = [(NEWS, "news"), (MOVIES, "movies"), (SPORT, "sport")]
@@ -128,6 +131,29 @@ def test_related_pages_do_not_depend_on_the_size_of_the_blocks(spark, awkward_di
     assert_matches_sql(related, awkward_dir, audience.RELATED_PAGES_SQL)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_related_pages_count_each_known_reader_once(spark, broadcast_limit):
+    far = -(2**63)
+    read = [(0, 1), (0, 1), (0, 2), (0, far), (0, None), (-1, 1), (-1, 2), (5, 2), (6, 2), (7, 9), (None, 1), (None, 9)]
+    views = table(spark, "page_views", [(user, None, page) for user, page in read])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        related = bag(related_pages(views, top=2, block_pages=1))
+    first = [(far, 1, 1, 1, 0.5), (1, 1, far, 1, 0.5), (2, 1, 1, 2, 0.5)]
+    second = [(far, 2, 2, 1, 0.25), (1, 2, 2, 2, 0.5), (2, 2, far, 1, 0.25)]
+    assert related == bag(first + second)
+
+
+def test_related_pages_shuffle_bare_ids_and_only_once_by_user(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "TASK_BYTES", 16 << 10)
+    draw = random.Random(1)
+    views = [(user, None, page) for user in range(1000) for page in draw.sample(range(300), 10)]
+    related = related_pages(table(spark, "page_views", views), top=1, block_pages=64)
+    assert physical_plan(related).count("Exchange hashpartitioning(user_id") == 1
+    with counted_work(spark) as work:
+        assert len(related.collect()) == 300
+    assert work["bytes_shuffled"] < 90 * len(views)
+
+
 def test_views_per_user_leave_out_only_null_users(run):
     views = [(1, None, None), *aged(1, 1, 1), *aged(2, 1), *aged(None, 1)]
     assert run(profiles.profile_events_per_user, views) == bag([(3, 1, 0.5, 0.75), (1, 1, 0.5, 0.25)])
