@@ -1,9 +1,9 @@
 """Enlarging a log for load tests, by repeating it under new user ids."""
 
-from collections.abc import Callable
+from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.enrich import identified
@@ -13,7 +13,45 @@ from footfall.plans.sizing import broadcast_if_small
 _COPY_KEYS = ["copy_no", "source_user_id"]
 
 
-def user_copier(views: DataFrame, copies: int) -> Callable[[DataFrame], DataFrame]:
+@dataclass(frozen=True, eq=False)
+class UserCopier:
+    """Repeats rows under ids that are shifted by ``span`` from copy to copy or, given ``retries``, hashed."""
+
+    copies: int
+    span: int
+    retries: DataFrame | None = None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        repeated = _repeat(rows, self.copies)
+        if self.retries is None:
+            return repeated.withColumn("user_id", F.col("source_user_id") + self._shift())
+        return _with_hashed_ids(repeated, self.retries).drop("attempt")
+
+    def count_views(self, copied: DataFrame, users: DataFrame) -> DataFrame:
+        """Each source user's id in each copy, with the number of ``copied`` rows that have it as ``views``.
+
+        A shifted id tells its source. So the log's distinct ``users`` are read only if the ids are hashed.
+        """
+        if self.retries is None:
+            counts = (
+                copied.groupBy("copy_no", "user_id")
+                .agg(F.count("*").alias("views"))
+                .withColumn("source_user_id", F.col("user_id") - self._shift())
+            )
+        else:
+            counts = (
+                self(users)
+                .unionByName(copied.withColumn("is_view", F.lit(True)), allowMissingColumns=True)
+                .groupBy("copy_no", "user_id")
+                .agg(F.max("source_user_id").alias("source_user_id"), F.count("is_view").alias("views"))
+            )
+        return counts.select(*_COPY_KEYS, "user_id", "views")
+
+    def _shift(self) -> Column:
+        return F.col("copy_no").cast("bigint") * self.span
+
+
+def user_copier(views: DataFrame, copies: int) -> UserCopier:
     """A transformation that repeats rows about the log's users, with new ids in every copy but the first.
 
     It adds ``copy_no`` (from 0) and ``source_user_id``. No two users share an id, within a copy or across
@@ -28,11 +66,10 @@ def user_copier(views: DataFrame, copies: int) -> Callable[[DataFrame], DataFram
     span = greatest - least + 1
 
     if max(greatest, 0) + span * copies < 2**63:
-        shifted = F.col("source_user_id") + F.col("copy_no").cast("bigint") * span
-        return lambda rows: _repeat(rows, copies).withColumn("user_id", shifted)
+        return UserCopier(copies, span)
 
     retries = _settle_collisions(_repeat(identified(views).select("user_id").distinct(), copies))
-    return lambda rows: _with_hashed_ids(_repeat(rows, copies), retries).drop("attempt")
+    return UserCopier(copies, span, retries)
 
 
 def _repeat(rows: DataFrame, copies: int) -> DataFrame:

@@ -8,7 +8,7 @@ import logging
 import math
 from contextlib import AbstractContextManager, nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.plans.lineage import materialize
@@ -62,6 +62,15 @@ def small_tasks(df: DataFrame) -> AbstractContextManager[None]:
     return session_settings(df.sparkSession, settings)
 
 
+def narrow_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a task takes a third of ``TASK_BYTES`` of a shuffle, unless the setting is finer.
+
+    This is for counts by id. Their rows compress so well that a usual task would get too many groups.
+    """
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    return session_settings(spark, {advisory: min(byte_setting(spark, advisory), TASK_BYTES // 3)})
+
+
 def materialize_in_small_tasks(df: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows now, since a lazy result would run under the settings of whoever reads it."""
     with small_tasks(df):

@@ -8,7 +8,7 @@ from footfall.jobs.request_batch import run_requests
 from footfall.jobs.tuning import compare_layouts, compare_partitionings, write_amplified_log
 from footfall.operators.metrics import metrics_from_log
 from footfall.operators.requests import validate_requests
-from footfall.plans.partitioning import materialize_in_small_tasks
+from footfall.plans.partitioning import materialize_in_small_tasks, narrow_shuffles
 from footfall.queries.inputs import event_files, lookup_file
 from footfall.queries.presets import LONG_WINDOWS, PAST_REPORT_DATE, SHORT_WINDOWS, both_metrics
 from footfall.queries.sql_parts import ANY_TYPE, CSV_EVENTS, CSV_LOOKUP, counted_views, wide_metrics
@@ -179,4 +179,5 @@ def amplify_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write four copies of the log as gzipped event files, and return each user's id and rows in each copy."""
     views = read_table(spark, data_dir, "page_views")
     users = write_amplified_log(views, working_folder(spark, "amplified-log"), copies=4, gzip=True)
-    return materialize_in_small_tasks(users, "amplified-users")
+    with narrow_shuffles(spark):
+        return materialize_in_small_tasks(users, "amplified-users")

@@ -12,12 +12,12 @@ from footfall.jobs import metrics_job
 from footfall.jobs.ingest import CheckedEvents
 from footfall.jobs.metrics_job import read_result
 from footfall.jobs.request_batch import run_requests
-from footfall.jobs.tuning import compare_layouts, compare_partitionings
+from footfall.jobs.tuning import compare_layouts, compare_partitionings, write_amplified_log
 from footfall.operators.amplify import user_copier
 from footfall.queries.files import amplify_event_log, layout_comparison, partitioning_comparison
 from footfall.sinks import csv as sinks
 from footfall.sources.tables import read_log, read_table
-from tests.support import TODAY, bag, days_ago, table
+from tests.support import TODAY, bag, counted_work, days_ago, table
 
 HEADER = "USER_ID,pageview_a_dur,pageview_a_fre_7,pageview_b_dur,pageview_b_fre_7"
 
@@ -193,6 +193,22 @@ def test_each_copy_of_the_log_has_users_of_its_own(spark, request, tables):
     assert bag(amplify_event_log(spark, data_dir)) == bag(rows)
 
 
+def test_enlarging_reads_the_log_twice_and_its_copies_once(spark, small_dir, tmp_path):
+    views = read_table(spark, small_dir, "page_views")
+    with counted_work(spark) as work:
+        rows = write_amplified_log(views, str(tmp_path), copies=3).collect()
+    assert sum(row.views for row in rows) == 3 * views.count()
+    headers = len(list(tmp_path.glob("copy_no=*/part-*")))
+    assert work["rows_read"] == (2 + 3) * views.count() + headers
+
+
+@pytest.mark.parametrize("users", [[], [None, None], [-5, -5, -1, 0, 2**40, None], [-(2**63), 0, 0, 2**63 - 1, None]])
+def test_copied_ids_lead_back_to_their_source(spark, tmp_path, users):
+    views = table(spark, "page_views", [(user, None, None) for user in users])
+    copied = bag(user_copier(views, 3)(views).select("copy_no", "source_user_id", "user_id"))
+    assert bag(write_amplified_log(views, str(tmp_path), copies=3)) == bag((*ids, n) for ids, n in copied.items())
+
+
 def test_a_hashed_id_that_is_taken_is_drawn_again(spark):
     def copied(users):
         views = table(spark, "page_views", [(user, None, None) for user in users])
