rf_erase_users: join each store on its own when searching

Symptom: With too many users to broadcast, the shared search made larger tasks than the separate searches had.
Evidence: In a local run on 8 M views, a fifth of them by one user and broadcasts off, the largest task went from 185 to 302 MB, as one join sorted the rows of all three stores.
Fix: Each store is joined with the users before the matches are put together. The stores are still searched once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1838 -> 1551 s, shuffle 7.72 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 5.56 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 7994 -> 6142 s, shuffle 46.57 -> 23.95 GB, spill 0.21 -> 0.20 GB, read 36.46 -> 32.07 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 1787 -> 1607 s, shuffle 7.00 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 5.16 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -93,8 +93,10 @@ def _users_by_run(requests: DataFrame, last_days: Collection[dt.date]) -> list[D
 
 def _search(tables: Sequence[PartitionedTable], runs: Sequence[DataFrame]) -> DataFrame:
     """A row for each ``run``, ``store`` and partition of that store that holds a user of the run."""
-    stored, users = _numbered([table.read() for table in tables], "store"), _numbered(runs, "run")
-    found = stored.join(broadcast_if_small(users), "user_id").select("run", "store", "event_date", "day", "bucket")
+    users = broadcast_if_small(_numbered(runs, "run"))
+    # Each store has its own join, so that no task sorts the rows of all three if the join has to shuffle.
+    held = _numbered([table.read().join(users, "user_id") for table in tables], "store")
+    found = held.select("run", "store", "event_date", "day", "bucket")
     # These are no more rows per run than the stores have folders, so picking from them needs no shuffle.
     return materialize(found.distinct(), "erased-partitions").coalesce(1)
 
